@@ -1,0 +1,4 @@
+SELECT dataset_id, outcomes.table_path, table_name, title AS description, row_count
+FROM @publish_stage AS outcomes
+JOIN @listed USING (dataset_id)
+WHERE status = 'loaded'

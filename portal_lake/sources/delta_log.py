@@ -1,0 +1,116 @@
+"""Describe freshly written tables in the public Delta Lake log format, so that its readers can open them.
+
+A publish replaces a table whole, so its log is always a single commit with a checkpoint. The actions
+are derived from the list of data files; no connector is needed, and no existing log is read or changed.
+"""
+
+import json
+import time
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from portal_lake.sources.folder import Folder
+from portal_lake.workspace import materialize
+
+LOG_FOLDER = "_delta_log"
+
+_FIRST_VERSION = "0" * 20
+_ACTIONS = ("protocol", "metaData", "add")
+
+
+def write_first_commits(folder: Folder, tables: DataFrame, data_files: DataFrame) -> None:
+    """Write commit 0 and its checkpoint for each ``table_path, table_name, title, fields``.
+
+    The format wants a commit in one file, so a table's actions, one per data file, stream through one task.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (
+            batch.slice(start, stop - start)
+            for batch in batches
+            for start, stop in pairwise([0, *pc.run_end_encode(batch["table_path"]).run_ends.to_pylist()])
+        )
+        for table_path, actions in groupby(runs, key=lambda run: run["table_path"][0].as_py()):
+            _write_log(folder, f"{table_path}/{LOG_FOLDER}", actions)
+        return iter(())
+
+    now = F.lit(time.time_ns() // 1_000_000)
+    actions = (
+        tables.select("table_path", _protocol().alias("protocol"))
+        .unionByName(tables.select("table_path", _metadata(now).alias("metaData")), allowMissingColumns=True)
+        .unionByName(data_files.select("table_path", _add(now).alias("add")), allowMissingColumns=True)
+        .withColumn("line", F.to_json(F.struct(*_ACTIONS), {"ignoreNullFields": "true"}))
+    )
+    in_order = materialize(actions).repartition("table_path").sortWithinPartitions("table_path", "add.path", "metaData.id")
+    in_order.mapInArrow(write, "done boolean").collect()
+
+
+def _write_log(folder: Folder, log_key: str, actions: Iterator[pa.RecordBatch]) -> None:
+    count, checkpoint = 0, None
+    with (
+        folder.create(f"{log_key}/{_FIRST_VERSION}.json") as commit,
+        folder.create(f"{log_key}/{_FIRST_VERSION}.checkpoint.parquet") as sink,
+    ):
+        for batch in actions:
+            commit.write("".join(f"{line}\n" for line in batch["line"].to_pylist()).encode())
+            stored = batch.select(_ACTIONS)
+            checkpoint = checkpoint or pq.ParquetWriter(sink, stored.schema)
+            checkpoint.write_batch(stored)
+            count += batch.num_rows
+        checkpoint.close()
+    folder.write(f"{log_key}/_last_checkpoint", json.dumps({"version": 0, "size": count}).encode())
+
+
+def _protocol() -> Column:
+    """Zone-less timestamps are a table feature; tables without them stay open to the oldest readers."""
+    has_times = F.array_contains("fields.spark_type", "timestamp_ntz")
+    features = F.when(has_times, F.lit(["timestampNtz"]))
+    return F.struct(
+        F.when(has_times, 3).otherwise(1).alias("minReaderVersion"),
+        F.when(has_times, 7).otherwise(2).alias("minWriterVersion"),
+        features.alias("readerFeatures"),
+        features.alias("writerFeatures"),
+    )
+
+
+def _metadata(now: Column) -> Column:
+    fields = F.transform(
+        "fields",
+        lambda field: F.struct(
+            field["field_name"].alias("name"),
+            F.replace(field["spark_type"], F.lit("bigint"), F.lit("long")).alias("type"),
+            F.lit(True).alias("nullable"),
+            _no_entries().alias("metadata"),
+        ),
+    )
+    return F.struct(
+        F.expr("uuid()").alias("id"),
+        F.col("table_name").alias("name"),
+        F.col("title").alias("description"),
+        F.struct(F.lit("parquet").alias("provider"), _no_entries().alias("options")).alias("format"),
+        F.to_json(F.struct(F.lit("struct").alias("type"), fields.alias("fields"))).alias("schemaString"),
+        F.array().cast("array<string>").alias("partitionColumns"),
+        _no_entries().alias("configuration"),
+        now.alias("createdTime"),
+    )
+
+
+def _add(now: Column) -> Column:
+    return F.struct(
+        F.col("file_name").alias("path"),
+        _no_entries().alias("partitionValues"),
+        F.col("size_bytes").alias("size"),
+        now.alias("modificationTime"),
+        F.lit(True).alias("dataChange"),
+        F.to_json(F.struct(F.col("row_count").alias("numRecords"))).alias("stats"),
+    )
+
+
+def _no_entries() -> Column:
+    return F.create_map().cast("map<string,string>")
