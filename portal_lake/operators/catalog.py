@@ -108,21 +108,25 @@ def name_collisions(records: DataFrame) -> DataFrame:
 
 def license_rollup(summaries: DataFrame) -> DataFrame:
     """Datasets and gaps in their documentation by portal and licence, with ``'ALL'`` for subtotals."""
-    grain = F.element_at(F.lit(["both", "portal", "license", "total"]), F.grouping_id().cast("int") + 1)
-    is_undescribed = F.coalesce(F.trim("description"), F.lit("")) == ""
-    counts = ("dataset_count", "undescribed", "undated")
+    finest = summaries.groupBy("portal", "license_name").agg(
+        F.count("*").alias("dataset_count"),
+        F.count_if(F.coalesce(F.trim("description"), F.lit("")) == "").alias("undescribed"),
+        F.count_if(F.col("pub_date").isNull()).alias("undated"),
+        F.max("pub_date").alias("newest"),
+    )
+    totals = [
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("dataset_count", "undescribed", "undated")),
+        F.max("newest").alias("newest_pub_date"),
+    ]
+    grain = F.lit(["both", "portal", "license"])[F.grouping_id().cast("int")].alias("grain")
+    groupings = [["portal", "license_name"], ["portal"], ["license_name"]]
+    # The grand total is not a grouping set, because those give no row when there are no datasets.
     return (
-        summaries.groupBy("portal", "license_name")
-        .agg(
-            F.count("*").alias("dataset_count"),
-            F.count_if(is_undescribed).alias("undescribed"),
-            F.count_if(F.col("pub_date").isNull()).alias("undated"),
-            F.max("pub_date").alias("newest"),
-        )
-        .cube("portal", "license_name")
-        .agg(grain.alias("grain"), *(F.sum(name).alias(name) for name in counts), F.max("newest").alias("newest_pub_date"))
+        finest.groupingSets(groupings, "portal", "license_name")
+        .agg(grain, *totals)
+        .unionByName(finest.agg(F.lit("total").alias("grain"), *totals), allowMissingColumns=True)
         .fillna("ALL", ["portal", "license_name"])
-        .select("grain", "portal", "license_name", *counts, "newest_pub_date")
+        .select("grain", "portal", "license_name", "dataset_count", "undescribed", "undated", "newest_pub_date")
     )
 
 

@@ -6,7 +6,6 @@ from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
 from portal_lake.settings import BROADCAST_BYTES, ROWS_PER_SALT
 from portal_lake.workspace import materialize_measured
@@ -108,8 +107,8 @@ def _with_salts(rows: DataFrame, salts: DataFrame, keys: Sequence[str], name: st
 
 def _own_salt(rows: DataFrame, salts: str) -> Column:
     """A salt taken from the row's content, so that a retried task sends it the same way."""
-    plain_columns = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    return F.when(F.col(salts) > 1, F.pmod(F.xxhash64(*plain_columns), salts)).otherwise(0)
+    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
+    return F.when(F.col(salts) > 1, F.pmod(F.xxhash64(*hashable), salts)).otherwise(0)
 
 
 def _every_salt(salts: str) -> Column:

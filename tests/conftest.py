@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from portal_lake.session import build_session
 from portal_lake.settings import BROADCAST_BYTES, BYTES_PER_TASK, ROWS_PER_SALT
 from portal_lake.sources.lake import Lake
+from tests.awkward_tables import awkward_tables, write_tables
 from tests.helpers import configured
 
 
@@ -50,3 +51,13 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     }
     with configured(spark, settings):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -11,3 +11,13 @@ from tests.helpers import assert_matches_sql
 def test_plan_on_sample_tables(spark, data_root, name):
     data_dir = data_root / "sf0.01"
     assert_matches_sql(PLANS[name](spark, str(data_dir)), statement(name), data_dir)
+
+
+@pytest.mark.parametrize("name", stated_plans())
+def test_plan_on_awkward_tables(spark, awkward_dir, as_if_large, name):
+    assert_matches_sql(PLANS[name](spark, str(awkward_dir)), statement(name), awkward_dir)
+
+
+@pytest.mark.parametrize("name", stated_plans())
+def test_plan_on_empty_tables(spark, empty_dir, name):
+    assert_matches_sql(PLANS[name](spark, str(empty_dir)), statement(name), empty_dir)
