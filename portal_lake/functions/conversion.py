@@ -6,21 +6,14 @@ neither a null marker nor convertible is a *bad value*.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from portal_lake.functions.evaluation import let
 
-# The stored types, each with its field in a typed cell.
-VALUE_FIELDS = {
-    "bigint": "long_value",
-    "double": "double_value",
-    "timestamp_ntz": "time_value",
-    "boolean": "flag_value",
-    "string": "text_value",
-}
-STORED_TYPES = tuple(VALUE_FIELDS)
+STORED_TYPES = ("bigint", "double", "timestamp_ntz", "boolean", "string")
 
 # Texts that mean "no value" in any column that is not a string.
 NULL_MARKERS = ("", "NA", "N/A", "NULL", "null", "NaN")
@@ -51,30 +44,43 @@ def convert(text: Column, spark_type: str) -> Column:
     return F.when(is_valid, value)
 
 
-def is_bad(text: Column, spark_type: Column) -> Column:
-    """Whether ``text`` is a bad value for a type that differs from row to row."""
-    fails = F.when(spark_type == "string", False)
-    for name in _SPELLINGS:
-        fails = fails.when(spark_type == name, convert(text, name).isNull())
-    return fails & ~is_missing(text)
+def group_by_type(fields: Column) -> Column:
+    """A struct with, for each stored type, the array of those ``fields`` that have it."""
+
+    def having(spark_type: str) -> Column:
+        return F.filter(fields, lambda field: field["spark_type"] == spark_type).alias(spark_type)
+
+    return F.struct(*map(having, STORED_TYPES))
 
 
-def convert_record(cells: Column, fields: Column) -> Column:
-    """Convert one row's texts, given in the order of ``fields``, to ``struct<typed, faults>``.
+def convert_record(grouped_fields: Column, text_of: Callable[[Column], Column]) -> Column:
+    """Convert one record to ``struct<typed, faults>``, given :func:`group_by_type` of its fields.
 
-    ``typed`` has a struct per cell, with the value in the field for its type and null in the other
-    four; that lets one DataFrame carry the rows of tables with different schemas. ``faults`` names the
-    bad values.
+    ``text_of`` finds a field's text in the record. ``typed`` has an array of values per stored type, which
+    lets one DataFrame carry the rows of tables with different schemas. ``faults`` names the bad values.
     """
 
-    def checked(texts: Column, typed: Column) -> Column:
-        def fault_at(field: Column, place: Column) -> Column:
-            bad = fault("bad_value", field["field_name"], field["spark_type"], texts[place])
-            return F.when(_is_empty(typed[place]) & ~is_missing(texts[place]), bad)
+    def values(spark_type: str) -> Column:
+        converted = F.transform(grouped_fields[spark_type], lambda field: convert(text_of(field), spark_type))
+        return converted.alias(spark_type)
+
+    def failed(typed: Column, spark_type: str) -> Column:
+        return F.filter(grouped_fields[spark_type], lambda _, index: typed[spark_type][index].isNull())
+
+    def checked(typed: Column) -> Column:
+        without_value = F.concat(*(failed(typed, spark_type) for spark_type in _SPELLINGS))
+        faults = F.transform(
+            F.filter(without_value, lambda field: ~is_missing(text_of(field))),
+            lambda field: fault("bad_value", field["field_name"], field["spark_type"], text_of(field)),
+        )
+        return F.struct(typed.alias("typed"), faults.alias("faults"))
 
-        return F.struct(typed.alias("typed"), F.array_compact(F.transform(fields, fault_at)).alias("faults"))
+    return let(F.struct(*map(values, STORED_TYPES)), checked)
 
-    return let(cells, lambda texts: let(F.zip_with(texts, fields, _typed_cell), lambda typed: checked(texts, typed)))
+
+def concat_records(typed: Column) -> Column:
+    """An array of the ``typed`` structs of several records as one such struct, record after record."""
+    return F.struct(*(F.flatten(typed[spark_type]).alias(spark_type) for spark_type in STORED_TYPES))
 
 
 def fault(
@@ -86,16 +92,3 @@ def fault(
     """Why a row was set aside. A fault of the whole row or file names no field."""
     parts = {"field_name": field_name, "reason": reason, "spark_type": spark_type, "cell_value": cell_value}
     return F.struct(*(F.lit(part).cast("string").alias(name) for name, part in parts.items()))
-
-
-def _typed_cell(text: Column, field: Column) -> Column:
-    return F.struct(
-        *(F.when(field["spark_type"] == name, convert(text, name)).alias(slot) for name, slot in VALUE_FIELDS.items())
-    )
-
-
-def _is_empty(cell: Column) -> Column:
-    empty = F.lit(True)
-    for slot in reversed(VALUE_FIELDS.values()):
-        empty &= cell[slot].isNull()
-    return empty

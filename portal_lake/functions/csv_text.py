@@ -5,6 +5,9 @@ files each have their own header, and a ragged row is a fault to report with its
 are split here instead: commas, LF or CRLF line ends, and double quotes that are doubled inside a field.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _NEXT_RECORD = rf"(?:\A\uFEFF)?+(?:\r?\n)*+({_RECORD})"
 _QUOTED_FIELD = rf'(?s)"({_QUOTED_TEXT})"?(.*)'
-_NEEDS_QUOTES = r'[",\r\n\uFEFF]'
+_NEED_QUOTES = ',"\n\r\ufeff'
 
 
 def csv_header(text: Column) -> Column:
@@ -52,4 +55,4 @@ def _line(fields: Column) -> Column:
 
 def _quoted(field: Column) -> Column:
     quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(field.rlike(_NEEDS_QUOTES), quoted).otherwise(field)
+    return F.when(reduce(or_, map(field.contains, _NEED_QUOTES)), quoted).otherwise(field)

@@ -4,9 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def position(names: Column, name: Column) -> Column:
+    """The first place of ``name`` in ``names``, from 0, or -1."""
+    return (F.array_position(names, name) - 1).cast("int")
+
+
 def positions(names: Column, wanted: Column) -> Column:
-    """For each wanted name its first place in ``names``, from 0, or -1."""
-    return F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
+    """The :func:`position` of each wanted name."""
+    return F.transform(wanted, lambda name: position(names, name))
 
 
 def pick(cells: Column, places: Column) -> Column:

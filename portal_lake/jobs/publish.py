@@ -11,20 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portal_lake.functions import naming
-from portal_lake.functions.conversion import convert_record, fault
+from portal_lake.functions.conversion import concat_records, convert_record, fault, group_by_type
 from portal_lake.functions.evaluation import let
+from portal_lake.functions.records import position
 from portal_lake.jobs.stage import staged_csv_files
 from portal_lake.operators.datasets import loadable
 from portal_lake.operators.joins import Lookup
 from portal_lake.operators.stage import check_files, file_records
 from portal_lake.sources.delta_log import write_first_commits
-from portal_lake.sources.files import move_files, read_files
+from portal_lake.sources.files import read_files
 from portal_lake.sources.lake import Draft, Lake
 from portal_lake.sources.table_writer import (
     DATA_FILE_SCHEMA,
     DEFAULT_LAYOUT,
     TableLayout,
-    placements,
+    place_data_files,
     table_spec,
     write_data_files,
 )
@@ -117,46 +118,30 @@ def table_targets(listed: Lookup) -> Lookup:
 
 
 def file_chunks(files: DataFrame) -> DataFrame:
-    """For each file, the typed cells of its sound records and a note on the file and its faulty ones."""
-
-    def checked(record: Column) -> Column:
-        return let(
-            convert_record(record["cells"], F.col("fields")),
-            lambda converted: F.struct(
-                record["row_no"].alias("row_no"),
-                record["raw"].alias("record"),
-                F.when(record["ragged"], F.array(fault("ragged"))).otherwise(converted["faults"]).alias("faults"),
-                converted["typed"].alias("typed"),
-            ),
+    """For each file, the typed values of its sound records and a note on the file and its faulty ones."""
+
+    def chunk(records: Column) -> Column:
+        sound = F.filter(records, lambda record: F.size(record["faults"]) == 0)
+        faulty = F.filter(records, lambda record: F.size(record["faults"]) > 0)
+        note = F.struct(
+            "dataset_id",
+            "object_key",
+            "verdict",
+            "header",
+            F.size(sound).alias("sound_rows"),
+            F.transform(faulty, lambda record: record.dropFields("typed")).alias("faulty"),
         )
+        is_file = F.col("file_bytes").isNotNull()
+        return F.struct(let(sound["typed"], concat_records).alias("typed"), F.when(is_file, note).alias("note"))
 
-    sound = F.filter("records", lambda record: F.size(record["faults"]) == 0)
-    faulty = F.filter("records", lambda record: F.size(record["faults"]) > 0)
-    note = F.struct(
-        "dataset_id",
-        "object_key",
-        "verdict",
-        "header",
-        F.size(sound).alias("sound_rows"),
-        F.transform(faulty, lambda record: record.dropFields("typed")).alias("faulty"),
-    )
-    return (
-        check_files(files)
-        .withColumn("records", F.transform(file_records(), checked))
-        .select(
-            "table_path",
-            "table_spec",
-            F.flatten(sound["typed"]).alias("cells"),
-            F.when(F.col("file_bytes").isNotNull(), note).alias("note"),
-        )
-    )
+    return check_files(files).select("table_path", "table_spec", F.inline(F.array(let(_converted_records(), chunk))))
 
 
 def quarantined(notes: DataFrame) -> DataFrame:
     """Each faulty record, whole and with its header, and each rejected file, which has no ``row_no``."""
-    place = ("dataset_id", "object_key", "header")
-    rejected = notes.where(F.col("verdict") != "accepted").select(*place, F.array(fault(F.col("verdict"))).alias("faults"))
-    return notes.select(*place, F.inline("faulty")).unionByName(rejected, allowMissingColumns=True)
+    whole_file = _entry(F.lit(None), F.lit(None), F.array(fault(F.col("verdict"))))
+    entries = F.when(F.col("verdict") == "accepted", F.col("faulty")).otherwise(F.array(whole_file))
+    return notes.select("dataset_id", "object_key", "header", F.inline(entries))
 
 
 def store_quarantine(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
@@ -166,7 +151,7 @@ def store_quarantine(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
 
 def commit_tables(draft: Draft, tables: Lookup, data_files: DataFrame, options: PublishOptions) -> None:
     """Make the draft's loose ``data_files`` the content of ``tables``, and record them in the manifest."""
-    move_files(draft.folder, placements(data_files))
+    place_data_files(draft.folder, data_files)
     if options.table_format == "delta":
         write_first_commits(draft.folder, tables.rows, data_files)
     draft.promote_all(tables.rows.select("table_path"))
@@ -187,6 +172,28 @@ def table_totals(data_files: DataFrame) -> DataFrame:
     )
 
 
+def _converted_records() -> Column:
+    """``row_no, record, faults, typed`` of each record of a checked file."""
+
+    def converted(record: Column, index: Column, grouped_fields: Column) -> Column:
+        ragged = F.when(F.size(record) != F.size("header"), F.array(fault("ragged")))
+        return let(
+            convert_record(grouped_fields, lambda field: F.get(record, field["place"])),
+            lambda row: _entry(index + 1, record, ragged.otherwise(row["faults"])).withField("typed", row["typed"]),
+        )
+
+    header = F.col("header")
+    placed = F.transform("fields", lambda field: field.withField("place", position(header, field["field_name"])))
+    return let(
+        let(placed, group_by_type),
+        lambda grouped: F.transform(file_records(), lambda record, index: converted(record, index, grouped)),
+    )
+
+
+def _entry(row_no: Column, record: Column, faults: Column) -> Column:
+    return F.struct(row_no.alias("row_no"), record.alias("record"), faults.alias("faults"))
+
+
 def _report(datasets: DataFrame, written: DataFrame, notes: DataFrame, options: PublishOptions) -> DataFrame:
     def faults(reason: str) -> Column:
         return F.sum(F.size(F.filter(F.flatten("faulty.faults"), lambda found: found["reason"] == reason)))

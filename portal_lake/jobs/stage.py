@@ -42,7 +42,8 @@ def stage_pages(lake: Lake, listed: Lookup, pages: DataFrame) -> Staged:
         ledger = write_pages(draft.folder, pages, loose_key)
         complete = complete_downloads(listed, ledger)
         written = complete.attach(ledger.where(F.col("row_count") > 0), "semi")
-        numbered = Ordered.of(written, ["dataset_id"], ["page_offset"]).with_running(part_no=rows_before()).rows
+        in_order = Ordered.of(written.select(*PAGE_KEY, "object_key", "size_bytes"), ["dataset_id"], ["page_offset"])
+        numbered = in_order.with_running(part_no=rows_before()).rows
         part_key = naming.part_key(F.col("part_no"))
         move_files(draft.folder, numbered.select("object_key", part_key))
         descriptors = complete.rows.select(naming.descriptor_key(), F.encode("raw_json", "UTF-8").alias("file_bytes"))

@@ -7,12 +7,13 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portal_lake.settings import BROADCAST_BYTES, ROWS_PER_SALT
+from portal_lake.settings import BROADCAST_BYTES, MATCHES_PER_TILE, ROWS_PER_SALT, SHUFFLE_PARTITIONS
 from portal_lake.workspace import materialize_measured
 
-# Bounds the broadcast list of hot keys, two integers each. A key that misses the list holds less than
-# a 100,000th of the rows and is joined unsalted.
-_MAX_HOT_KEYS = 100_000
+# A salt takes at most this part of an average partition, so that a few can meet in one without harm.
+_SALTS_PER_PARTITION = 8
+# Bounds the broadcast list of tiled keys, two integers each. Any less frequent key is a single tile.
+_MAX_TILED_KEYS = 100_000
 
 
 @dataclass(frozen=True)
@@ -25,9 +26,9 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
-        """Compute ``rows`` now and measure them."""
-        stored, size = materialize_measured(rows)
-        return cls(stored, tuple(keys), size <= BROADCAST_BYTES.of(rows.sparkSession))
+        """Compute ``rows`` now and measure them, uncompressed since that is how a broadcast holds them."""
+        stored, sizes = materialize_measured(rows, compressed=False)
+        return cls(stored, tuple(keys), sum(sizes) <= BROADCAST_BYTES.of(rows.sparkSession))
 
     def where(self, condition: Column) -> "Lookup":
         return replace(self, rows=self.rows.where(condition))
@@ -43,16 +44,19 @@ class Lookup:
         return salted_join(rows, self.rows, self.keys, how)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", count_in: DataFrame | None = None
+) -> DataFrame:
     """Inner, left, semi or anti join that spreads each hot key over as many tasks as its rows need.
 
-    Only the lookup rows of hot keys are copied. The rows of any other key end up in one partition.
+    Only the lookup rows of hot keys are copied, and the rows of any other key end up in one partition.
+    Hot keys are found in an extra pass over ``rows``, or over ``count_in`` if that is cheaper to read and
+    has about the same keys.
     """
-    salts = _salts_per_key(rows, keys, ROWS_PER_SALT.of(rows.sparkSession))
-    spread = _with_salts(rows, salts, keys).withColumn("_salt", _own_salt(rows, "_salts"))
-    copies = _with_salts(lookup, salts, keys).withColumn("_salt", _every_salt("_salts"))
-    clustered = spread.drop("_salts").repartition(*keys, "_salt")
-    return clustered.join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    salts = _hot_keys(rows if count_in is None else count_in, keys)
+    spread = _with_salts(rows, salts, keys).withColumn("_salt", _own_salt(rows, "_salts")).drop("_salts")
+    copies = _with_salts(lookup, salts, keys).withColumn("_salt", _every_salt("_salts")).drop("_salts")
+    return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,8 +65,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     The matches of such a key are cut into tiles of bounded size, each joined on its own. Both sides are
     read more than once, so pass stored tables.
     """
-    tile_side = isqrt(ROWS_PER_SALT.of(left.sparkSession))
-    rows, columns = _salts_per_key(left, keys, tile_side), _salts_per_key(right, keys, tile_side)
+    rows, columns = _tiled_keys(left, keys), _tiled_keys(right, keys)
 
     def with_grid(side: DataFrame) -> DataFrame:
         return _with_salts(_with_salts(side, rows, keys, "_rows"), columns, keys, "_columns")
@@ -75,7 +78,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
         *right.columns, _every_salt("_rows").alias("_row"), _own_salt(right, "_columns").alias("_column")
     )
     # A fixed count, because the output can be far larger than the input that Spark would size tasks by.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = SHUFFLE_PARTITIONS.of(left.sparkSession)
     return left_tiles.repartition(tasks, *tile).join(right_tiles.hint("merge"), tile).drop("_row", "_column")
 
 
@@ -87,14 +90,24 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return Lookup.of(rows.groupBy(*keys).agg(*aggregates), keys).attach(rows)
 
 
-def _salts_per_key(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
-    return (
-        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_key_hash")
-        .limit(_MAX_HOT_KEYS)
-    )
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The salts of each key that needs several. Having more than a set share each, these keys are few."""
+    spark, counts = rows.sparkSession, _key_counts(rows, keys)
+    share = counts.agg(F.sum("count")).scalar() / (_SALTS_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark))
+    return _split(counts, F.greatest(share, F.lit(ROWS_PER_SALT.of(spark))))
+
+
+def _tiled_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    tile_side = F.lit(isqrt(MATCHES_PER_TILE.of(rows.sparkSession)))
+    return _split(_key_counts(rows, keys), tile_side).orderBy(F.desc("_salts"), "_key_hash").limit(_MAX_TILED_KEYS)
+
+
+def _key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+
+
+def _split(counts: DataFrame, rows_per_salt: Column) -> DataFrame:
+    return counts.select("_key_hash", F.ceil(F.col("count") / rows_per_salt).alias("_salts")).where("_salts > 1")
 
 
 def _with_salts(rows: DataFrame, salts: DataFrame, keys: Sequence[str], name: str = "_salts") -> DataFrame:

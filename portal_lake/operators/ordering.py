@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from portal_lake.operators.joins import with_group_totals
-from portal_lake.workspace import materialize
+from portal_lake.workspace import materialize_measured
 
 _BEFORE = (Window.unboundedPreceding, -1)
 
@@ -85,6 +85,7 @@ class Ordered:
 
     sliced: DataFrame
     keys: tuple[str, ...]
+    slices: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Ordered":
@@ -95,7 +96,8 @@ class Ordered:
             .withColumns({"_slice": F.spark_partition_id(), "_sequence": F.monotonically_increasing_id()})
         )
         # Slice borders come from a sample, so the slices are stored before anything relies on them.
-        return cls(materialize(sliced), tuple(keys))
+        stored, sizes = materialize_measured(sliced)
+        return cls(stored, tuple(keys), len(sizes))
 
     @property
     def rows(self) -> DataFrame:
@@ -104,7 +106,11 @@ class Ordered:
     def with_running(self, **columns: Running) -> "Ordered":
         """Add one column per keyword."""
         inside = Window.partitionBy(*self.keys, "_slice").orderBy("_sequence")
-        local = self.sliced.withColumns({name: run.over(run.value, inside) for name, run in columns.items()})
+        values = {name: run.over(run.value, inside) for name, run in columns.items()}
+        if self.slices == 1:
+            whole = {name: run.combine(values[name], F.lit(None)) for name, run in columns.items()}
+            return replace(self, sliced=self.sliced.coalesce(1).withColumns(whole))
+        local = self.sliced.withColumns(values)
         # Only the first and last group of a slice can cross a border: at most two rows per slice.
         borders = F.broadcast(self._borders(columns))
         joined = local.join(borders, F.struct(*self.keys, "_slice") == F.col("_border"), "left")

@@ -7,7 +7,7 @@ value is collapsed on the map side.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from portal_lake.functions.conversion import convert, is_bad, is_missing
+from portal_lake.functions.conversion import convert, is_missing
 from portal_lake.functions.descriptor import declared_columns
 from portal_lake.functions.naming import DATASET_KEY
 from portal_lake.operators.joins import Lookup

@@ -80,39 +80,33 @@ def check_files(files: DataFrame) -> DataFrame:
 
 
 def file_records() -> Column:
-    """``row_no, ragged, raw, cells`` of each record of a checked file; none if it was rejected.
+    """The fields of each record of a checked file, as they are written; none if it was rejected."""
+    return F.when(_is_accepted(), csv_records(F.col("file_bytes").cast("string"))).otherwise(F.array())
 
-    ``raw`` is the record as written, and ``cells`` holds its text for each declared field, bound by name.
-    """
 
-    def records(places: Column) -> Column:
-        return F.transform(
-            csv_records(F.col("file_bytes").cast("string")),
-            lambda raw, index: F.struct(
-                (index + 1).alias("row_no"),
-                (F.size(raw) != F.size("header")).alias("ragged"),
-                raw.alias("raw"),
-                pick(raw, places).alias("cells"),
-            ),
+def stage_rows(checked: DataFrame) -> DataFrame:
+    """One row per record of an accepted file. ``cells`` has its text for each declared field, bound by name."""
+    return (
+        checked.withColumn("places", positions(F.col("header"), F.col("fields.field_name")))
+        .select("*", F.posexplode(file_records()).alias("index", "record"))
+        .select(
+            "dataset_id",
+            "object_key",
+            "fields",
+            (F.col("index") + 1).alias("row_no"),
+            pick(F.col("record"), F.col("places")).alias("cells"),
+            (F.size("record") != F.size("header")).alias("ragged"),
         )
-
-    places = positions(F.col("header"), F.col("fields.field_name"))
-    return F.when(_is_accepted(), let(places, records)).otherwise(F.array())
+    )
 
 
 def stage_cells(checked: DataFrame) -> DataFrame:
     """One row per record of an accepted file and declared field."""
+    field_name = F.col("fields")[F.col("place")]["field_name"].alias("field_name")
     return (
-        checked.select("*", F.inline(file_records()))
+        stage_rows(checked)
         .select("*", F.posexplode("cells").alias("place", "cell_value"))
-        .select(
-            "dataset_id",
-            "object_key",
-            "row_no",
-            F.col("fields")[F.col("place")]["field_name"].alias("field_name"),
-            "cell_value",
-            "ragged",
-        )
+        .select("dataset_id", "object_key", "row_no", field_name, "cell_value", "ragged")
     )
 
 
@@ -152,14 +146,14 @@ def refresh_diff(listed: Lookup, files: DataFrame, pages: DataFrame) -> DataFram
     Ragged rows are left out on both sides.
     """
     schemas = loadable(listed).select("fields")
-    old = check_files(schemas.attach(csv_files(files))).select("dataset_id", F.inline(file_records()))
+    old = stage_rows(check_files(schemas.attach(csv_files(files))))
     new = page_rows(schemas.attach(pages)).withColumn(
         "cells", pick(F.col("cells"), positions(F.col("names"), F.col("fields.field_name")))
     )
 
     def contents(rows: DataFrame, is_new: bool) -> DataFrame:
-        content = digest(F.transform("cells", lambda cell: F.coalesce(cell, F.lit(""))))
-        return rows.where(~F.col("ragged")).select("dataset_id", content.alias("content"), F.lit(is_new).alias("is_new"))
+        content = digest(F.transform("cells", lambda cell: F.coalesce(cell, F.lit("")))).alias("content")
+        return rows.where(~F.col("ragged")).select("dataset_id", content, F.lit(is_new).alias("is_new"))
 
     # A row per dataset that is neither old nor new gives datasets without rows their zeros.
     return (

@@ -16,11 +16,16 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The largest stored size of a lookup table that is broadcast; larger ones take a salted join.
-BROADCAST_BYTES = Setting("spark.portal_lake.broadcastBytes", 8 * MIB)
+# The largest uncompressed size of a lookup table that is broadcast; larger ones take a salted join.
+BROADCAST_BYTES = Setting("spark.portal_lake.broadcastBytes", 32 * MIB)
 
-# A key with more rows than this is spread over several tasks.
-ROWS_PER_SALT = Setting("spark.portal_lake.rowsPerSalt", 250_000)
+# A key with no more rows than this is never split, whatever its share of all rows.
+ROWS_PER_SALT = Setting("spark.portal_lake.rowsPerSalt", 20_000)
+
+# The matches in one tile of a join whose key is frequent on both sides.
+MATCHES_PER_TILE = Setting("spark.portal_lake.matchesPerTile", 250_000)
 
 # The bytes of files that one task reads.
-BYTES_PER_TASK = Setting("spark.portal_lake.bytesPerTask", 256 * MIB)
+BYTES_PER_TASK = Setting("spark.portal_lake.bytesPerTask", 512 * MIB)
+
+SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

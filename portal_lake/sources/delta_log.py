@@ -7,15 +7,15 @@ are derived from the list of data files; no connector is needed, and no existing
 import json
 import time
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import groupby
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portal_lake.sources.folder import Folder
+from portal_lake.sources.tasks import runs
 from portal_lake.workspace import materialize
 
 LOG_FOLDER = "_delta_log"
@@ -31,12 +31,8 @@ def write_first_commits(folder: Folder, tables: DataFrame, data_files: DataFrame
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = (
-            batch.slice(start, stop - start)
-            for batch in batches
-            for start, stop in pairwise([0, *pc.run_end_encode(batch["table_path"]).run_ends.to_pylist()])
-        )
-        for table_path, actions in groupby(runs, key=lambda run: run["table_path"][0].as_py()):
+        pieces = (batch[run] for batch in batches for _, run in runs(batch["table_path"]))
+        for table_path, actions in groupby(pieces, key=lambda piece: piece["table_path"][0].as_py()):
             _write_log(folder, f"{table_path}/{LOG_FOLDER}", actions)
         return iter(())
 
@@ -47,8 +43,8 @@ def write_first_commits(folder: Folder, tables: DataFrame, data_files: DataFrame
         .unionByName(data_files.select("table_path", _add(now).alias("add")), allowMissingColumns=True)
         .withColumn("line", F.to_json(F.struct(*_ACTIONS), {"ignoreNullFields": "true"}))
     )
-    in_order = materialize(actions).repartition("table_path").sortWithinPartitions("table_path", "add.path", "metaData.id")
-    in_order.mapInArrow(write, "done boolean").collect()
+    by_table = materialize(actions).repartition("table_path")
+    by_table.sortWithinPartitions("table_path", "add.path", "metaData.id").mapInArrow(write, "done boolean").collect()
 
 
 def _write_log(folder: Folder, log_key: str, actions: Iterator[pa.RecordBatch]) -> None:

@@ -37,7 +37,7 @@ class Folder:
         return cls(default.rstrip("/") + location)
 
     def __reduce__(self):
-        return type(self), (self.root,)
+        return Folder, (self.root,)
 
     def __repr__(self) -> str:
         return f"Folder({self.root!r})"
@@ -75,8 +75,11 @@ class Folder:
             return file.read()
 
     def create(self, key: str) -> NativeFile:
-        self._make_parent(key)
-        return self._files.open_output_stream(_checked(key), compression=None)
+        try:
+            return self._files.open_output_stream(_checked(key), compression=None)
+        except FileNotFoundError:
+            self._make_parent(key)
+            return self._files.open_output_stream(_checked(key), compression=None)
 
     def write(self, key: str, content: bytes) -> None:
         """Write a file so that it is never seen half-written under its name."""
@@ -95,10 +98,6 @@ class Folder:
             if self.exists(source) or not self.exists(target):
                 raise
 
-    def new_subfolder(self, parent: str) -> "OwnedFolder":
-        """Create a uniquely named folder under ``parent``, the only kind that the library removes."""
-        return OwnedFolder(self._files, _checked(parent))
-
     def _make_parent(self, key: str) -> None:
         if self.renames_folders:
             self._files.base_fs.create_dir(self._files.base_path + posixpath.dirname(_checked(key)))
@@ -112,18 +111,18 @@ class Folder:
         return arrow_fs.SubTreeFileSystem(bucket.rstrip("/") + path, files)
 
 
-class OwnedFolder:
-    """A folder that this process has just created under a random name, and so may remove again."""
+class OwnedFolder(Folder):
+    """A new folder with a random name under ``key``. It is the only kind that the library removes."""
 
-    def __init__(self, files: arrow_fs.FileSystem, parent: str):
-        self._files = files
+    def __init__(self, parent: Folder, key: str):
         self.name = uuid.uuid4().hex
-        self.key = f"{parent}/{self.name}"
-        files.create_dir(self.key)
+        self._parent, self._key = parent, f"{_checked(key)}/{self.name}"
+        super().__init__(parent.uri(self._key))
+        parent._files.create_dir(self._key)
 
     def remove(self) -> None:
-        if self._files.get_file_info(self.key).type != arrow_fs.FileType.NotFound:
-            self._files.delete_dir(self.key)
+        if self._parent.exists(self._key):
+            self._parent._files.delete_dir(self._key)
 
 
 def _checked(key: str) -> str:

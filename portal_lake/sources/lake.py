@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portal_lake.sources.files import list_files, move_files
-from portal_lake.sources.folder import Folder
+from portal_lake.sources.folder import Folder, OwnedFolder
 from portal_lake.sources.tasks import for_each, one_row, spread
 
 DRAFT_FOLDER = "drafts"
@@ -37,7 +37,7 @@ class Lake:
 
         What was not promoted is removed at the end. After an error it is kept for inspection.
         """
-        own = self.folder.new_subfolder(DRAFT_FOLDER)
+        own = OwnedFolder(self.folder, DRAFT_FOLDER)
         yield Draft(self, own.name)
         own.remove()
 

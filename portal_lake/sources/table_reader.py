@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from portal_lake.functions.conversion import VALUE_FIELDS
 from portal_lake.sources.files import list_files, share_out
 from portal_lake.sources.lake import Lake
 from portal_lake.sources.tasks import flat_map, spread
@@ -19,8 +18,15 @@ _DATA_FILE = r"(?s)\A(.*)/([^/._][^/]*)\z"
 _FOOTER_SCHEMA = """
     table_path string, file_name string, size_bytes bigint, row_count bigint, group_rows array<bigint>,
     field_names array<string>, spark_types array<string>"""
+_VALUE_FIELDS = {
+    "bigint": "long_value",
+    "double": "double_value",
+    "timestamp_ntz": "time_value",
+    "boolean": "flag_value",
+    "string": "text_value",
+}
 _VALUE_SCHEMA = "table_path string, field_name string, spark_type string, " + ", ".join(
-    f"{field} {spark_type}" for spark_type, field in VALUE_FIELDS.items()
+    f"{field} {spark_type}" for spark_type, field in _VALUE_FIELDS.items()
 )
 
 
@@ -84,8 +90,8 @@ def scan_values(lake: Lake, table_paths: DataFrame) -> DataFrame:
 
 def _long_form(table_path: str, name: str, values: pa.Array, schema: pa.Schema) -> pa.RecordBatch:
     spark_type = _spark_type(values.type)
-    columns = {field: pa.nulls(len(values), schema.field(field).type) for field in VALUE_FIELDS.values()}
-    columns[VALUE_FIELDS[spark_type]] = values
+    columns = {field: pa.nulls(len(values), schema.field(field).type) for field in _VALUE_FIELDS.values()}
+    columns[_VALUE_FIELDS[spark_type]] = values
     labels = [pa.repeat(label, len(values)) for label in (table_path, name, spark_type)]
     return pa.record_batch([*labels, *columns.values()], schema=schema)
 

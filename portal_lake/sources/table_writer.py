@@ -4,21 +4,20 @@ import json
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from portal_lake.functions.conversion import VALUE_FIELDS
+from portal_lake.functions.conversion import STORED_TYPES
 from portal_lake.settings import MIB
 from portal_lake.sources.folder import Folder
 from portal_lake.sources.lake import Lake
+from portal_lake.sources.tasks import for_each, runs, spread
 from portal_lake.workspace import materialize
 
 # Where data files wait until the job that wrote them has succeeded.
@@ -64,7 +63,8 @@ def write_table(
 
 def table_spec(table_name: Column, title: Column, fields: Column) -> Column:
     """What :func:`write_data_files` needs to know about a table, as one text."""
-    spec = F.struct(table_name.alias("table_name"), title.alias("title"), fields.alias("fields"))
+    footer = F.struct(table_name.alias("table_name"), title.alias("title")).alias("footer")
+    spec = F.struct(fields["field_name"].alias("names"), fields["spark_type"].alias("types"), footer)
     return F.to_json(spec, {"ignoreNullFields": "true"}).alias("table_spec")
 
 
@@ -74,9 +74,9 @@ def write_data_files(
     """Write the data files of any number of tables in one pass, without a shuffle.
 
     Spark's writer takes one schema per job, which would mean a job per table. Here each row of
-    ``chunks`` holds a ``table_path``, its ``table_spec``, the typed ``cells`` of some of its rows, row
-    after row, and a ``note``. A task starts a new file whenever the table changes, so chunks should come
-    clustered by table. A table whose chunks have no cells gets a file without rows.
+    ``chunks`` holds a ``table_path``, its ``table_spec``, the ``typed`` values of some of its rows and a
+    ``note``. A task starts a new file whenever the table changes, so chunks should come clustered by
+    table. A table whose chunks have no values gets a file without rows.
 
     Returns the files written, as ``DATA_FILE_SCHEMA``, and the fields of the non-null notes, which lets
     callers keep faults from the same pass. Files lie in ``LOOSE_FOLDER`` under names unique to the task
@@ -95,19 +95,22 @@ def write_data_files(
             yield pa.record_batch({"file": pa.array(files, arrow_file_type), "note": pa.nulls(len(files), note_type)})
 
     schema = StructType([StructField("file", file_type), StructField("note", chunks.schema["note"].dataType)])
-    receipts = materialize(chunks.select("table_path", "table_spec", "cells", "note").mapInArrow(write, schema))
-    return (
-        receipts.where(F.col("file").isNotNull()).select("file.*"),
-        receipts.where(F.col("note").isNotNull()).select("note.*"),
-    )
+    receipts = materialize(chunks.select("table_path", "table_spec", "typed", "note").mapInArrow(write, schema))
+    return receipts.where("file IS NOT NULL").select("file.*"), receipts.where("note IS NOT NULL").select("note.*")
 
 
-def placements(files: DataFrame) -> DataFrame:
-    """The moves that take loose data files into their tables' folders."""
-    return files.select(
-        F.concat_ws("/", F.lit(LOOSE_FOLDER), "file_name").alias("source"),
-        F.concat_ws("/", "table_path", "file_name").alias("target"),
-    )
+def place_data_files(folder: Folder, files: DataFrame) -> None:
+    """Move loose data files into their tables' folders."""
+
+    def place(file: dict) -> None:
+        folder.move(_loose_key(file["file_name"]), f"{file['table_path']}/{file['file_name']}")
+
+    for_each(spread(files.select("table_path", "file_name")), place)
+
+
+def _loose_key(file_name: str) -> str:
+    """Each task attempt has a folder of its own, which its file names start with."""
+    return f"{LOOSE_FOLDER}/{file_name.rpartition('-')[0]}/{file_name}"
 
 
 class _PartitionWriter:
@@ -116,18 +119,18 @@ class _PartitionWriter:
     def __init__(self, folder: Folder, layout: TableLayout):
         self._folder = folder
         self._layout = layout
+        self._attempt = uuid.uuid4().hex
         self._open: _DataFile | None = None
         self._written: list[dict] = []
 
     def append(self, batch: pa.RecordBatch) -> None:
-        run_ends = pc.run_end_encode(batch["table_path"]).run_ends.to_pylist()
-        for start, stop in pairwise([0, *run_ends]):
-            table_path = batch["table_path"][start].as_py()
+        specs, typed = batch["table_spec"], dict(zip(STORED_TYPES, batch["typed"].flatten(), strict=True))
+        for table_path, chunks in runs(batch["table_path"]):
             if self._open is None or self._open.table_path != table_path or self._open.is_full:
-                self.close()
-                spec = json.loads(batch["table_spec"][start].as_py())
-                self._open = _DataFile(self._folder, table_path, spec, self._layout)
-            self._open.append(batch["cells"].slice(start, stop - start).flatten())
+                file_name = f"part-{self._attempt}-{len(self.close()):05d}.parquet"
+                spec = json.loads(specs[chunks.start].as_py())
+                self._open = _DataFile(self._folder, table_path, file_name, spec, self._layout)
+            self._open.append({spark_type: values[chunks].flatten() for spark_type, values in typed.items()})
 
     def close(self) -> list[dict]:
         """Finish the open file and return all files so far."""
@@ -140,36 +143,34 @@ class _PartitionWriter:
 class _DataFile:
     """One Parquet file, with the table's name and title in its footer."""
 
-    def __init__(self, folder: Folder, table_path: str, spec: dict, layout: TableLayout):
+    def __init__(self, folder: Folder, table_path: str, file_name: str, spec: dict, layout: TableLayout):
         self.table_path = table_path
+        self._file_name = file_name
+        self._spec = spec
         self._layout = layout
-        self._names = [field["field_name"] for field in spec["fields"]]
-        self._slots = [VALUE_FIELDS[field["spark_type"]] for field in spec["fields"]]
-        self._footer = {key: text for key, text in spec.items() if key != "fields"}
-        self._file_name = f"part-{uuid.uuid4().hex}.parquet"
-        self._sink = folder.create(f"{LOOSE_FOLDER}/{self._file_name}")
+        self._sink = folder.create(_loose_key(file_name))
         self._writer: pq.ParquetWriter | None = None
         self._held: pa.Table | None = None
         self._row_count = 0
-        self._null_counts = np.zeros(len(self._names), np.int64)
+        self._null_counts = np.zeros(len(spec["names"]), np.int64)
 
     @property
     def is_full(self) -> bool:
         return self._sink.tell() >= self._layout.file_bytes
 
-    def append(self, cells: pa.StructArray) -> None:
-        width = len(self._names)
-        row_starts = np.arange(0, len(cells), width)
-        columns = [cells.field(slot).take(row_starts + place) for place, slot in enumerate(self._slots)]
-        rows = pa.Table.from_arrays(columns, self._names, metadata=self._footer)
+    def append(self, typed: dict[str, pa.Array]) -> None:
+        columns = _columns(typed, self._spec["types"])
+        rows = pa.Table.from_arrays(columns, self._spec["names"], metadata=self._spec["footer"])
         self._row_count += rows.num_rows
         self._null_counts += [column.null_count for column in columns]
         if self._writer is None:
             self._writer, self._held = pq.ParquetWriter(self._sink, rows.schema), rows
         else:
             self._held = pa.concat_tables([self._held, rows])
-        held = self._held.num_rows
-        self._flush(held if self._held.nbytes >= _MAX_GROUP_BYTES else held - held % self._layout.max_rows_per_group)
+        if full_groups := self._held.num_rows // self._layout.max_rows_per_group:
+            self._flush(full_groups * self._layout.max_rows_per_group)
+        elif self._held.get_total_buffer_size() >= _MAX_GROUP_BYTES:
+            self._flush(self._held.num_rows)
 
     def close(self) -> dict:
         self._flush(self._held.num_rows)
@@ -188,3 +189,14 @@ class _DataFile:
         if rows:
             self._writer.write_table(self._held.slice(0, rows), self._layout.max_rows_per_group)
             self._held = self._held.slice(rows)
+
+
+def _columns(typed: dict[str, pa.Array], column_types: list[str]) -> list[pa.Array]:
+    """Cut values that come row after row, in an array per type, into the table's columns."""
+
+    def of_type(spark_type: str) -> Iterator[pa.Array]:
+        values, width = typed[spark_type], column_types.count(spark_type)
+        return (values[first::width] for first in range(width))
+
+    remaining = {spark_type: of_type(spark_type) for spark_type in typed}
+    return [next(remaining[spark_type]) for spark_type in column_types]

@@ -1,9 +1,10 @@
 """Run input and output, such as requests and file operations, for the rows of a DataFrame."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from itertools import batched, pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -48,3 +49,10 @@ def for_each(rows: DataFrame, action: Callable[[dict], None]) -> None:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to every core, for rows that are small but each stand for much work."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def runs(keys: pa.Array) -> Iterator[tuple[str, slice]]:
+    """Each run of equal ``keys``, as that key and the slice that the run takes up."""
+    encoded = pc.run_end_encode(keys)
+    slices = (slice(start, stop) for start, stop in pairwise([0, *encoded.run_ends.to_pylist()]))
+    return zip(encoded.values.to_pylist(), slices, strict=True)

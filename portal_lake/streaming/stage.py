@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 from portal_lake.jobs.publish import file_chunks, quarantined, table_targets
 from portal_lake.operators.joins import Lookup
 from portal_lake.operators.stage import csv_files
-from portal_lake.sources.files import move_files, read_files
+from portal_lake.sources.files import read_files
 from portal_lake.sources.lake import Lake
-from portal_lake.sources.table_writer import DATA_FILE_SCHEMA, DEFAULT_LAYOUT, TableLayout, placements, write_data_files
+from portal_lake.sources.table_writer import (
+    DATA_FILE_SCHEMA,
+    DEFAULT_LAYOUT,
+    TableLayout,
+    place_data_files,
+    write_data_files,
+)
 from portal_lake.sources.versioned import KeyedTable, SnapshotTable
 from portal_lake.streaming.job import StreamJob
 from portal_lake.workspace import materialize
@@ -48,7 +54,7 @@ class StageLoad(StreamJob):
             written, notes = write_data_files(self.lake.folder, file_chunks(contents), self.layout)
             self.notes.upsert(notes.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
             recorded.replace(written)
-        move_files(self.lake.folder, placements(recorded.read()))
+        place_data_files(self.lake.folder, recorded.read())
 
     def files(self) -> DataFrame:
         """The verdict on each file so far, and how many of its records were loaded and quarantined."""

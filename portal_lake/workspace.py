@@ -3,30 +3,27 @@
 import atexit
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portal_lake.sources.folder import Folder
+from portal_lake.sources.folder import Folder, OwnedFolder
 
 _WORKSPACE = "portal-lake"
+_SCRATCH = f"{_WORKSPACE}/scratch"
 
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
 
-def shared_folder(spark: SparkSession) -> Folder:
-    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
-    context = spark.sparkContext
-    location = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if location is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        location = tempfile.mkdtemp(prefix=f"{_WORKSPACE}-")
-        context.setCheckpointDir(location)
-    return Folder.at(spark, location)
+_scoped_scratch: ContextVar[Folder | None] = ContextVar("scoped_scratch", default=None)
 
 
 def fresh_location(spark: SparkSession, purpose: str) -> str:
     """An unused location in the shared folder, for output that outlives the process."""
-    return shared_folder(spark).uri(f"{_WORKSPACE}/{purpose}-{uuid.uuid4().hex[:12]}")
+    return Folder.at(spark, _shared_location(spark)).uri(f"{_WORKSPACE}/{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,21 +32,48 @@ def materialize(rows: DataFrame) -> DataFrame:
     The scan survives the loss of any executor, prunes columns, and gives the planner a true size where
     it could only guess, as after ``explode`` or a Python step. Scratch tables go when the process ends.
     """
-    return materialize_measured(rows)[0]
+    return _store(rows, _NO_MARKER)[0]
+
+
+def materialize_measured(rows: DataFrame, compressed: bool = True) -> tuple[DataFrame, list[int]]:
+    """:func:`materialize`, also returning the bytes of each stored partition."""
+    stored, folder, key = _store(rows, _NO_MARKER if compressed else _NO_MARKER | _UNCOMPRESSED)
+    return stored, [file.size for file in folder.data_files(key)]
+
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables of this block at its end, for a process that runs indefinitely."""
+    scratch = OwnedFolder(Folder.at(spark, _shared_location(spark)), _SCRATCH)
+    outer = _scoped_scratch.set(scratch)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(outer)
+        scratch.remove()
 
-def materialize_measured(rows: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`materialize`, also returning the bytes that the table takes."""
-    spark = rows.sparkSession
-    folder = shared_folder(spark)
-    key = f"{_scratch_key(folder.root)}/{uuid.uuid4().hex}"
-    rows.write.parquet(folder.uri(key))
-    stored = spark.read.schema(rows.schema).parquet(folder.pattern(key))
-    return stored, sum(file.size for file in folder.data_files(key))
+
+def _store(rows: DataFrame, options: dict[str, str]) -> tuple[DataFrame, Folder, str]:
+    spark, key = rows.sparkSession, uuid.uuid4().hex
+    folder = _scoped_scratch.get() or _process_scratch(spark, _shared_location(spark))
+    rows.write.options(**options).parquet(folder.uri(key))
+    return spark.read.schema(rows.schema).parquet(folder.pattern(key)), folder, key
 
 
 @cache
-def _scratch_key(root: str) -> str:
-    scratch = Folder(root).new_subfolder(f"{_WORKSPACE}/scratch")
+def _process_scratch(spark: SparkSession, location: str) -> Folder:
+    scratch = OwnedFolder(Folder.at(spark, location), _SCRATCH)
     atexit.register(scratch.remove)
-    return scratch.key
+    return scratch
+
+
+def _shared_location(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session on one machine may fall back on a temporary one."""
+    context = spark.sparkContext
+    location = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if location is not None:
+        return location
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix=f"{_WORKSPACE}-"))
+    return context.getCheckpointDir()
