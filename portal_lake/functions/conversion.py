@@ -52,6 +52,11 @@ def is_bad(text: Column, spark_type: Column) -> Column:
     return fails & ~is_missing(text)
 
 
+def wider_type(spark_type: Column, fits_double: Column) -> Column:
+    """The type for a column with values that are bad for ``spark_type``, given whether all of them are doubles."""
+    return F.when((spark_type == "bigint") & fits_double, "double").otherwise("string")
+
+
 def group_by_type(fields: Column) -> Column:
     """A struct with, for each stored type, the array of those ``fields`` that have it."""
 

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,]*+'
+# A quote opens quoted text only at the start of a field. Anywhere else it is a character like any other.
+_AT_FIELD_START = r"(?<=[,\n]|\A|\A\uFEFF)"
+_RECORD = rf'(?:[^"\r\n]++|(?="){_AT_FIELD_START}"{_QUOTED_TEXT}"?+|"|\r(?!\n))*+'
 _NEXT_RECORD = rf"(?:\A\uFEFF)?+(?:\r?\n)*+({_RECORD})"
 _QUOTED_FIELD = rf'(?s)"({_QUOTED_TEXT})"?(.*)'
 _NEED_QUOTES = ',"\n\r\ufeff'

@@ -66,8 +66,13 @@ def declared_columns(raw_json: Column) -> Column:
 
 def declared_fields(raw_json: Column) -> Column:
     """The dataset's schema: ``field_name, spark_type`` of every column that has a name, in order."""
-    named = F.filter(_column_entries(raw_json, _COLUMN), lambda column: column["fieldName"].isNotNull())
-    return F.transform(named, lambda column: _field(column["fieldName"], _stored_type(column)))
+    return named_fields(declared_columns(raw_json))
+
+
+def named_fields(columns: Column) -> Column:
+    """:func:`declared_fields`, for a caller that has the :func:`declared_columns` already."""
+    named = F.filter(columns, lambda column: column["field_name"].isNotNull())
+    return F.transform(named, lambda column: _field(column["field_name"], column["spark_type"]))
 
 
 def declared_names(raw_json: Column) -> Column:
@@ -94,8 +99,11 @@ def override_types(fields: Column, overrides: Column) -> Column:
     return F.transform(fields, overridden)
 
 
-def descriptor_verdict(raw_json: Column, portal: Column, dataset_id: Column) -> Column:
-    """``'ok'`` if the dataset can be loaded safely from this descriptor, else the first reason against."""
+def descriptor_verdict(raw_json: Column, portal: Column, dataset_id: Column, field_names: Column) -> Column:
+    """``'ok'`` if the dataset can be loaded safely from this descriptor, else the first reason against.
+
+    ``field_names`` are its :func:`declared_names`.
+    """
 
     def of_names(names: Column) -> Column:
         usable = F.transform(F.filter(names, lambda name: name != ""), lambda name: F.lower(name))
@@ -110,7 +118,7 @@ def descriptor_verdict(raw_json: Column, portal: Column, dataset_id: Column) ->
         lambda identity: F.when(identity.isNull(), "not_json")
         .when(~identity["id"].eqNullSafe(dataset_id), "wrong_id")
         .when(~dataset_id.rlike(r"\A[a-z0-9-]+\z") | ~is_path_segment(portal), "unsafe_name")
-        .otherwise(let(declared_names(raw_json), of_names)),
+        .otherwise(let(field_names, of_names)),
     )
 
 

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often ``body`` or its lambdas use it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """``body(value)`` with ``value`` computed once, however often ``body`` or its lambdas use it.
+
+    Spark shares no subexpressions inside lambdas. A fold over nothing hands its start value on as a variable.
+    """
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def once(value: Column) -> Column:

@@ -24,3 +24,8 @@ def from_epoch_seconds(seconds: Column) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """Exact seconds from ``start`` to ``end``, as a decimal."""
     return (end - start).cast("decimal(20,6)")
+
+
+def milliseconds_between(start: Column, end: Column) -> Column:
+    """Whole milliseconds from ``start`` to ``end``."""
+    return F.floor(seconds_between(start, end) * 1000).cast("bigint")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portal_lake.functions.naming import DEFAULT_CATALOG
 from portal_lake.operators.casting import quoted
 from portal_lake.operators.catalog import ENTRY_COLUMNS, TABLE_NAME, current_entries, merge_entries
 from portal_lake.sources.lake import Lake
@@ -37,6 +38,15 @@ def register(lake: Lake, entries: DataFrame) -> DataFrame:
     return stored
 
 
+def open_table(lake: Lake, schema_name: str, table_name: str, catalog_name: str = DEFAULT_CATALOG) -> DataFrame:
+    """Look a name up in the lake's catalog, declare that table to the session, and return it."""
+    is_wanted = F.array(*TABLE_NAME) == F.lit([catalog_name, schema_name, table_name])
+    entry = catalog(lake).read().where(is_wanted).first()
+    if entry is None:
+        raise LookupError(f"the catalog has no table {catalog_name}.{schema_name}.{table_name}")
+    return expose_table(lake, schema_name, table_name, entry.table_path, entry.title)
+
+
 def expose_table(lake: Lake, schema_name: str, table_name: str, table_path: str, title: str | None) -> DataFrame:
     """Declare a published table to Spark SQL as ``schema_name.table_name`` and return it by that name.
 

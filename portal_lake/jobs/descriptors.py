@@ -16,4 +16,5 @@ def descriptor_snapshot(lake: Lake) -> SnapshotTable:
 def save_descriptors(lake: Lake, descriptors: DataFrame) -> DataFrame:
     """Replace the snapshot, keeping each text byte for byte. Names that are unsafe in a key are skipped."""
     is_safe = is_path_segment(F.col("portal")) & is_path_segment(F.col("dataset_id"))
-    return descriptor_snapshot(lake).replace(descriptors.where(is_safe).select(*DATASET_KEY, descriptor_key(), "raw_json"))
+    keyed = descriptors.where(is_safe).select(*DATASET_KEY, descriptor_key(), "raw_json")
+    return descriptor_snapshot(lake).replace(keyed)

@@ -1,13 +1,16 @@
 """The whole job: descriptor, pages, CSV stage, typed table and catalog entry, for many datasets at once."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portal_lake.functions.conversion import STORED_TYPES
 from portal_lake.functions.naming import DEFAULT_CATALOG, DEFAULT_SCHEMA
 from portal_lake.jobs.catalog import expose_table, refused_entries, register
 from portal_lake.jobs.publish import LENIENT, STRICT, PublishOptions, publish_files
 from portal_lake.jobs.stage import Staged, pages_to_stage, stage_pages
-from portal_lake.operators.catalog import entries_of
+from portal_lake.operators.catalog import ENTRY_COLUMNS, entries_of, with_namespace
 from portal_lake.operators.datasets import list_datasets, loadable
 from portal_lake.operators.joins import Lookup
 from portal_lake.sources.lake import Lake
@@ -23,6 +26,26 @@ class IngestError(RuntimeError):
     """A dataset that was asked for by itself could not be loaded."""
 
 
+def dataset_list(
+    spark: SparkSession,
+    portal: str,
+    dataset_ids: Sequence[str],
+    catalog_name: str = DEFAULT_CATALOG,
+    schema_name: str = DEFAULT_SCHEMA,
+    types: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """A list of some datasets of one portal, to be registered alike. ``types`` sets the types of fields by hand."""
+    types = types or {}
+    if unknown := set(types.values()).difference(STORED_TYPES):
+        raise ValueError(f"cannot store {', '.join(sorted(unknown))}; the stored types are {', '.join(STORED_TYPES)}")
+    overrides = F.array(*(F.struct(F.lit(name), F.lit(spark_type)) for name, spark_type in types.items()))
+    return one_row(spark, portal=portal, catalog_name=catalog_name, schema_name=schema_name).select(
+        "*",
+        F.explode(F.lit(sorted(set(dataset_ids))).cast("array<string>")).alias("dataset_id"),
+        overrides.cast("array<struct<field_name: string, spark_type: string>>").alias("type_overrides"),
+    )
+
+
 def ingest_responses(
     lake: Lake,
     datasets: DataFrame,
@@ -44,6 +67,9 @@ def ingest_from_portals(
     apply_overrides: bool = False,
 ) -> DataFrame:
     """Ingest each ``portal, dataset_id`` from its portal. A page is staged by the task that fetched it."""
+    repeated = datasets.groupBy("dataset_id").count().where(F.col("count") > 1).first()
+    if repeated is not None:
+        raise ValueError(f"{repeated.dataset_id} is listed twice; both would be staged in one folder")
     listed = list_datasets(fetch_descriptors(datasets, client, paging.readers), apply_overrides)
     pages = download_pages(loadable(listed).select("portal", "fields").rows, client, paging)
     return load_staged(lake, listed, stage_pages(lake, listed, pages), options)
@@ -60,7 +86,7 @@ def ingest_dataset(
     schema_name: str = DEFAULT_SCHEMA,
 ) -> DataFrame:
     """Ingest one dataset of any size, declare it to Spark SQL and return its table."""
-    wanted = one_row(lake.spark, portal=portal, dataset_id=dataset_id, catalog_name=catalog_name, schema_name=schema_name)
+    wanted = dataset_list(lake.spark, portal, [dataset_id], catalog_name, schema_name)
     [outcome] = ingest_from_portals(lake, wanted, client, paging, options).collect()
     if outcome.status != "loaded":
         raise IngestError(f"dataset {dataset_id} of {portal} was not loaded: {outcome.status}")
@@ -75,15 +101,15 @@ def load_staged(lake: Lake, listed: Lookup, staged: Staged, options: PublishOpti
     ``status`` is ``refused`` for an unsound descriptor, ``incomplete`` for a missing or unreadable page,
     ``failed`` for faulty rows, and otherwise ``loaded``, with the catalog entry and the table's totals.
     """
-    published = publish_files(lake, staged.datasets, staged.files, options).report
-    entries = entries_of(published.where(F.col("status") == "loaded"))
-    register(lake, entries)
+    published = with_namespace(publish_files(lake, staged.datasets, staged.files, options).report)
+    is_loaded = F.col("status") == "loaded"
+    register(lake, entries_of(published.where(is_loaded)))
     not_published = F.when(F.col("verdict") == "ok", "incomplete").otherwise("refused")
-    outcomes = published.select("dataset_id", "status", "table_path", "row_count", "null_cells")
+    entry = (F.when(is_loaded, F.col(name)).alias(name) for name in ENTRY_COLUMNS)
+    outcomes = published.select("dataset_id", "status", *entry, "row_count", "null_cells")
     return (
         listed.rows.select("dataset_id", "verdict")
-        .join(outcomes.join(entries, "table_path", "left"), "dataset_id", "left")
-        .select(
-            "dataset_id", F.coalesce("status", not_published).alias("status"), *entries.columns, "row_count", "null_cells"
-        )
+        .join(outcomes, "dataset_id", "left")
+        .withColumn("status", F.coalesce("status", not_published))
+        .drop("verdict")
     )

@@ -1,4 +1,4 @@
-"""Upkeep of one large table: compaction, and refreshing single partitions."""
+"""Upkeep of one table: compaction, rollback, and refreshing single partitions."""
 
 from math import ceil
 from typing import NamedTuple
@@ -6,7 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portal_lake.operators.joins import Lookup
+from portal_lake.jobs.manifest import manifest, record_table
+from portal_lake.sources.delta_log import LOG_FOLDER
 from portal_lake.sources.files import list_subfolders
 from portal_lake.sources.lake import Lake
 from portal_lake.sources.table_reader import data_files
@@ -26,6 +27,8 @@ def compact(lake: Lake, table_path: str, layout: TableLayout = DEFAULT_LAYOUT) -
 
     The new files replace the old only if they hold as many rows.
     """
+    if lake.folder.exists(f"{table_path}/{LOG_FOLDER}"):
+        raise ValueError(f"{table_path} has a Delta log, which new files would not be in; publish it again instead")
     table = lake.read(table_path)
     row_count = table.count()
     listing = data_files(lake, one_row(lake.spark, table_path=table_path))
@@ -40,9 +43,17 @@ def compact(lake: Lake, table_path: str, layout: TableLayout = DEFAULT_LAYOUT) -
             raise RuntimeError(f"compacting {table_path} gave {rewritten} rows instead of {row_count}")
         files_after = len(draft.folder.data_files(table_path))
         draft.promote(table_path)
+    _update_manifest(lake, table_path)
     return Compaction(row_count, files_before, files_after)
 
 
+def roll_back(lake: Lake, table_path: str) -> DataFrame:
+    """Undo the last replacement of a table, and return it. Its stage and catalog entry stay as they are."""
+    lake.bring_back(table_path)
+    _update_manifest(lake, table_path)
+    return lake.read(table_path)
+
+
 def upsert_partitions(
     lake: Lake, table_path: str, rows: DataFrame, partition: str, key: str, layout: TableLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
@@ -68,9 +79,13 @@ def upsert_partitions(
     return read_table()
 
 
+def _update_manifest(lake: Lake, table_path: str) -> None:
+    if manifest(lake).exists():
+        record_table(lake, table_path)
+
+
 def _in_partitions_of(table: DataFrame, rows: DataFrame, partition: str) -> DataFrame:
-    """A plain equality join lets Spark skip the other folders, so the null partition is taken separately."""
-    touched = Lookup.of(rows.select(partition).distinct(), [partition])
-    is_null = F.col(partition).isNull()
-    nulls = table.where(is_null & F.lit(not touched.rows.where(is_null).isEmpty()))
-    return touched.where(F.col(partition) == F.col(partition)).attach(table, "semi").unionByName(nulls)
+    """A filter by literal values, so that Spark opens no other folder. There is one value per touched folder."""
+    label = F.col(partition).cast("string")
+    touched = [row[0] for row in rows.select(label).distinct().collect()]
+    return table.where(label.isin(touched) | (label.isNull() & F.lit(None in touched)))

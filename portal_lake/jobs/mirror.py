@@ -4,15 +4,14 @@ The work is a fixed number of Spark jobs however many datasets there are. Small
 get one file each, while a large one is spread over as many tasks as it needs.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portal_lake.functions.conversion import convert_record, fault, group_by_type
-from portal_lake.functions.evaluation import let, once
-from portal_lake.functions.json_text import json_object
+from portal_lake.functions.conversion import group_by_type
 from portal_lake.functions.naming import DATASET_KEY
 from portal_lake.jobs import publish
 from portal_lake.jobs.publish import LENIENT, PublishOptions
+from portal_lake.operators.chunks import record_chunks
 from portal_lake.operators.datasets import describe_datasets
 from portal_lake.operators.joins import Lookup, salted_join
 from portal_lake.operators.records import distinct_records
@@ -27,12 +26,13 @@ def mirror(lake: Lake, descriptors: DataFrame, records: DataFrame, options: Publ
     """
     facts = describe_datasets(descriptors.select(*DATASET_KEY, "raw_json")).drop("raw_json")
     described = Lookup.of(facts, DATASET_KEY)
-    targets = publish.table_targets(described).rows.withColumn("fields", group_by_type(F.col("fields")))
+    grouped_fields = group_by_type(F.col("fields")).alias("grouped_fields")
+    targets = publish.table_targets(described).select("table_path", "table_spec", grouped_fields).rows
     # A row without a row_id for each dataset, so that one without records still gets its table.
     rows = distinct_records(records).unionByName(targets.select(*DATASET_KEY), allowMissingColumns=True)
     clustered = salted_join(rows, targets, DATASET_KEY, count_in=records).sortWithinPartitions(*DATASET_KEY)
     with lake.draft() as draft:
-        written, faulty = write_data_files(draft.folder, _record_chunks(clustered), options.layout)
+        written, faulty = write_data_files(draft.folder, record_chunks(clustered), options.layout)
         report = Lookup.of(_report(described.rows, written, faulty, options), ["table_path"])
         loaded = report.where(F.col("status") == "loaded")
         publish.store_quarantine(lake, draft.run, faulty)
@@ -40,20 +40,6 @@ def mirror(lake: Lake, descriptors: DataFrame, records: DataFrame, options: Publ
     return report.rows
 
 
-def _record_chunks(rows: DataFrame) -> DataFrame:
-    def converted(cells: Column) -> Column:
-        return F.when(cells.isNotNull(), convert_record(F.col("fields"), lambda field: cells[field["field_name"]]))
-
-    faults = F.coalesce("converted.faults", F.array(fault("not_json")))
-    note = F.struct(*DATASET_KEY, "row_id", "record_json", faults.alias("faults"))
-    return rows.withColumn("converted", once(let(json_object(F.col("record_json")), converted))).select(
-        "table_path",
-        "table_spec",
-        F.when(F.size(faults) == 0, F.col("converted.typed")).alias("typed"),
-        F.when((F.size(faults) > 0) & F.col("row_id").isNotNull(), note).alias("note"),
-    )
-
-
 def _report(datasets: DataFrame, written: DataFrame, faulty: DataFrame, options: PublishOptions) -> DataFrame:
     is_refused = F.col("verdict") != "ok"
     is_failed = F.lit(options.on_fault == "fail") & (F.col("quarantined_rows") > 0)

@@ -4,35 +4,31 @@ All datasets share one pass, in which each file is read, checked, converted and
 are never shuffled. A dataset's table is replaced only after all its values have been seen.
 """
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portal_lake.functions import naming
-from portal_lake.functions.conversion import concat_records, convert_record, fault, group_by_type
-from portal_lake.functions.evaluation import let
-from portal_lake.functions.records import position
+from portal_lake.functions.conversion import convert, wider_type
+from portal_lake.functions.descriptor import override_types
+from portal_lake.jobs.manifest import record_files
 from portal_lake.jobs.stage import staged_csv_files
+from portal_lake.operators.chunks import file_chunks, quarantined
 from portal_lake.operators.datasets import loadable
 from portal_lake.operators.joins import Lookup
-from portal_lake.operators.stage import check_files, file_records
 from portal_lake.sources.delta_log import write_first_commits
 from portal_lake.sources.files import read_files
 from portal_lake.sources.lake import Draft, Lake
-from portal_lake.sources.table_writer import (
-    DATA_FILE_SCHEMA,
-    DEFAULT_LAYOUT,
-    TableLayout,
-    place_data_files,
-    table_spec,
-    write_data_files,
-)
+from portal_lake.sources.table_writer import DEFAULT_LAYOUT, TableLayout, place_data_files, table_spec, write_data_files
 from portal_lake.sources.versioned import SnapshotTable
 
 QUARANTINE_FOLDER = "quarantine"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class PublishOptions:
@@ -73,10 +69,12 @@ def publish_stage(lake: Lake, listed: Lookup, options: PublishOptions = STRICT)
 def publish_files(lake: Lake, listed: Lookup, files: DataFrame, options: PublishOptions = STRICT) -> Publication:
     """Publish the given ``dataset_id, object_key, size_bytes``. A dataset without any gets an empty table."""
     targets = table_targets(listed)
+    # A row without a file for each dataset, so that one without files still reaches the writer.
     folders = targets.rows.select("*", naming.stage_path().alias("object_key"))
     sources = targets.attach(files.select("dataset_id", "object_key", "size_bytes"))
     contents = read_files(lake.folder, sources.unionByName(folders, allowMissingColumns=True))
     with lake.draft() as draft:
+        logger.info("Converting staged files to tables in %s", draft.folder.root)
         written, notes = write_data_files(draft.folder, file_chunks(contents), options.layout)
         report = Lookup.of(_report(listed.rows, written, notes, options), ["table_path"])
         loaded = report.where(F.col("status") == "loaded")
@@ -86,15 +84,28 @@ def publish_files(lake: Lake, listed: Lookup, files: DataFrame, options: Publish
     return Publication(report.rows, data_files, quarantine)
 
 
+def publish_widening(lake: Lake, listed: Lookup, options: PublishOptions = STRICT) -> DataFrame:
+    """Publish the stage, giving each column with bad values the narrowest type that holds all of them.
+
+    The declared types are tried first, and only the datasets that fail on them are read a second time. The
+    report lists the changed columns of each dataset in ``widened``.
+    """
+    first = publish_stage(lake, listed, replace(options, on_fault="fail"))
+    failed = first.report.where(F.col("status") == "failed")
+    again = listed.rows.join(failed, "dataset_id", "semi").join(_wider_types(first.quarantine), "dataset_id", "left")
+    again = again.withColumn("fields", override_types(F.col("fields"), F.col("widened")))
+    second = publish_stage(lake, Lookup.of(again, listed.keys), options)
+    return (
+        first.report.where(F.col("status") != "failed")
+        .unionByName(second.report, allowMissingColumns=True)
+        .withColumn("widened", F.coalesce("widened", F.array()))
+    )
+
+
 def column_report(publication: Publication) -> DataFrame:
     """For each column of each dataset that was not refused: its type, bad values and stored values."""
     column = ["dataset_id", "field_name"]
-    bad = (
-        publication.quarantine.select("dataset_id", F.inline("faults"))
-        .where(F.col("reason") == "bad_value")
-        .groupBy(*column)
-        .agg(F.count("*").alias("bad_values"))
-    )
+    bad = _bad_values(publication.quarantine).groupBy(*column).agg(F.count("*").alias("bad_values"))
     filled = (
         publication.data_files.select("table_path", "row_count", F.posexplode("null_counts").alias("place", "nulls"))
         .groupBy("table_path", "place")
@@ -117,33 +128,6 @@ def table_targets(listed: Lookup) -> Lookup:
     return loadable(listed).select("fields", "table_path", spec)
 
 
-def file_chunks(files: DataFrame) -> DataFrame:
-    """For each file, the typed values of its sound records and a note on the file and its faulty ones."""
-
-    def chunk(records: Column) -> Column:
-        sound = F.filter(records, lambda record: F.size(record["faults"]) == 0)
-        faulty = F.filter(records, lambda record: F.size(record["faults"]) > 0)
-        note = F.struct(
-            "dataset_id",
-            "object_key",
-            "verdict",
-            "header",
-            F.size(sound).alias("sound_rows"),
-            F.transform(faulty, lambda record: record.dropFields("typed")).alias("faulty"),
-        )
-        is_file = F.col("file_bytes").isNotNull()
-        return F.struct(let(sound["typed"], concat_records).alias("typed"), F.when(is_file, note).alias("note"))
-
-    return check_files(files).select("table_path", "table_spec", F.inline(F.array(let(_converted_records(), chunk))))
-
-
-def quarantined(notes: DataFrame) -> DataFrame:
-    """Each faulty record, whole and with its header, and each rejected file, which has no ``row_no``."""
-    whole_file = _entry(F.lit(None), F.lit(None), F.array(fault(F.col("verdict"))))
-    entries = F.when(F.col("verdict") == "accepted", F.col("faulty")).otherwise(F.array(whole_file))
-    return notes.select("dataset_id", "object_key", "header", F.inline(entries))
-
-
 def store_quarantine(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
     """Keep what a job set aside under ``quarantine/{name}``, and return it as stored."""
     return SnapshotTable(lake, f"{QUARANTINE_FOLDER}/{name}", rows.schema).replace(rows)
@@ -155,13 +139,8 @@ def commit_tables(draft: Draft, tables: Lookup, data_files: DataFrame, options:
     if options.table_format == "delta":
         write_first_commits(draft.folder, tables.rows, data_files)
     draft.promote_all(tables.rows.select("table_path"))
-    lines = manifest(draft.lake)
-    lines.replace(tables.attach(lines.read(), "anti").unionByName(data_files))
-
-
-def manifest(lake: Lake) -> SnapshotTable:
-    """A line for each data file of each published table."""
-    return SnapshotTable(lake, "manifest", DATA_FILE_SCHEMA)
+    record_files(draft.lake, tables, data_files)
+    logger.info("Published run %s; what it set aside is under %s/%s", draft.run, QUARANTINE_FOLDER, draft.run)
 
 
 def table_totals(data_files: DataFrame) -> DataFrame:
@@ -172,28 +151,23 @@ def table_totals(data_files: DataFrame) -> DataFrame:
     )
 
 
-def _converted_records() -> Column:
-    """``row_no, record, faults, typed`` of each record of a checked file."""
+def _bad_values(quarantine: DataFrame) -> DataFrame:
+    return quarantine.select("dataset_id", F.inline("faults")).where(F.col("reason") == "bad_value")
 
-    def converted(record: Column, index: Column, grouped_fields: Column) -> Column:
-        ragged = F.when(F.size(record) != F.size("header"), F.array(fault("ragged")))
-        return let(
-            convert_record(grouped_fields, lambda field: F.get(record, field["place"])),
-            lambda row: _entry(index + 1, record, ragged.otherwise(row["faults"])).withField("typed", row["typed"]),
-        )
 
-    header = F.col("header")
-    placed = F.transform("fields", lambda field: field.withField("place", position(header, field["field_name"])))
-    return let(
-        let(placed, group_by_type),
-        lambda grouped: F.transform(file_records(), lambda record, index: converted(record, index, grouped)),
+def _wider_types(quarantine: DataFrame) -> DataFrame:
+    """Per dataset, an override for each column that has bad values."""
+    fits_double = F.bool_and(convert(F.col("cell_value"), "double").isNotNull())
+    override = F.struct("field_name", wider_type(F.col("spark_type"), fits_double).alias("spark_type"))
+    return (
+        _bad_values(quarantine)
+        .groupBy("dataset_id", "field_name", "spark_type")
+        .agg(override.alias("override"))
+        .groupBy("dataset_id")
+        .agg(F.sort_array(F.collect_list("override")).alias("widened"))
     )
 
 
-def _entry(row_no: Column, record: Column, faults: Column) -> Column:
-    return F.struct(row_no.alias("row_no"), record.alias("record"), faults.alias("faults"))
-
-
 def _report(datasets: DataFrame, written: DataFrame, notes: DataFrame, options: PublishOptions) -> DataFrame:
     def faults(reason: str) -> Column:
         return F.sum(F.size(F.filter(F.flatten("faulty.faults"), lambda found: found["reason"] == reason)))

@@ -1,5 +1,6 @@
 """Write downloaded pages to the stage as CSV files, with each dataset's descriptor beside them."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +13,15 @@ from portal_lake.operators.joins import Lookup
 from portal_lake.operators.ordering import Ordered, rows_before
 from portal_lake.operators.pages import PAGE_KEY, page_grid, requested_pages
 from portal_lake.operators.stage import csv_files, descriptor_files, in_stage, parse_descriptors
-from portal_lake.sources.files import list_files, list_subfolders, move_files, read_files, write_files
+from portal_lake.sources.files import list_files, list_subfolders, move_files, read_files, write_and_list, write_files
 from portal_lake.sources.folder import Folder
 from portal_lake.sources.lake import Lake
 from portal_lake.sources.table_writer import LOOSE_FOLDER
+from portal_lake.sources.tasks import fill_cores
 from portal_lake.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 
 class Staged(NamedTuple):
     """The datasets whose stage was replaced, and their CSV files."""
@@ -38,6 +42,7 @@ def stage_pages(lake: Lake, listed: Lookup, pages: DataFrame) -> Staged:
     and which pages have rows, so the files get their numbers by being renamed.
     """
     with lake.draft() as draft:
+        logger.info("Staging pages in %s", draft.folder.root)
         loose_key = F.format_string(f"{LOOSE_FOLDER}/%s/%d.csv", *PAGE_KEY)
         ledger = write_pages(draft.folder, pages, loose_key)
         complete = complete_downloads(listed, ledger)
@@ -66,7 +71,7 @@ def write_pages(folder: Folder, pages: DataFrame, object_key: Column) -> DataFra
         .withColumn("file_bytes", F.when(row_count > 0, csv_document(grid).cast("binary")))
         .drop("grid", "fields", "json_body", "csv_rows")
     )
-    return write_files(folder, files)
+    return write_and_list(folder, files)
 
 
 def complete_downloads(listed: Lookup, ledger: DataFrame) -> Lookup:
@@ -78,7 +83,7 @@ def complete_downloads(listed: Lookup, ledger: DataFrame) -> Lookup:
 def restore_stage(lake: Lake, archive: DataFrame) -> None:
     """Unpack a table of ``object_key, file_bytes`` into the stage, ignoring keys that point elsewhere."""
     is_safe = naming.is_path_segment(F.col("dataset_id")) & naming.is_path_segment(F.col("file_name"))
-    write_files(lake.folder, in_stage(archive).where(is_safe).select("object_key", "file_bytes"))
+    write_files(lake.folder, fill_cores(in_stage(archive).where(is_safe).select("object_key", "file_bytes")))
 
 
 def list_stage(lake: Lake) -> DataFrame:

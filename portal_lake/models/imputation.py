@@ -24,10 +24,10 @@ def impute(rows: DataFrame, test_one_in: int = 10) -> DataFrame:
 
     ``baseline`` is the measure's median, which the estimate should beat.
     """
-    split = (
-        F.when(F.col("data_value").isNull(), "missing").when(F.col("row_id") % test_one_in == 0, "test").otherwise("train")
-    )
-    placed = rows.dropna(subset=OBSERVATION_KEY).select("row_id", *OBSERVATION_KEY, split.alias("split_name"), "data_value")
+    is_held_out = F.col("row_id") % test_one_in == 0
+    split = F.when(F.col("data_value").isNull(), "missing").when(is_held_out, "test").otherwise("train")
+    labelled = rows.withColumn("split_name", split).select("row_id", *OBSERVATION_KEY, "split_name", "data_value")
+    placed = labelled.dropna(subset=OBSERVATION_KEY)
     fitted = _with_median_residual(materialize(placed).withColumn("level", F.lit(0.0)), ["measure_id"])
     fitted = fitted.withColumns({"level": F.col("effect"), "baseline": F.sinh("effect")}).drop("effect")
     for keys in _EFFECTS:

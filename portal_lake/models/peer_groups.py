@@ -35,19 +35,21 @@ def profiles(rows: DataFrame) -> DataFrame:
     medians = materialize(observations(rows).groupBy(*SERIES_KEY).agg(F.median("data_value").alias("value")))
     # One row per measure, that is, per coordinate of a profile.
     axes = Window.orderBy("measure_id")
+    spread = F.when(F.min("value") < F.max("value"), F.stddev_pop("value"))
     scales = (
         medians.groupBy("measure_id")
-        .agg(F.avg("value").alias("mean"), F.when(F.min("value") < F.max("value"), F.stddev_pop("value")).alias("spread"))
+        .agg(F.avg("value").alias("mean"), spread.alias("spread"))
         .withColumn("axis", F.row_number().over(axes))
         .withColumn("axes", F.count("*").over(Window.partitionBy()).cast("int"))
     )
     score = F.try_divide(F.col("value") - F.col("mean"), "spread")
+    scores = F.map_from_entries(F.collect_list(F.struct("axis", score)))
     profile = F.transform(F.sequence(F.lit(1), "axes"), lambda axis: F.coalesce(F.col("scores")[axis], F.lit(0.0)))
     return (
         Lookup.of(scales, ["measure_id"])
         .attach(medians)
         .groupBy("location_code", "axes")
-        .agg(F.count("*").alias("measures"), F.map_from_entries(F.collect_list(F.struct("axis", score))).alias("scores"))
+        .agg(F.count("*").alias("measures"), scores.alias("scores"))
         .select("location_code", "measures", profile.alias("profile"))
     )
 

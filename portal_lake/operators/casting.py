@@ -34,8 +34,9 @@ def cast_rows(rows: DataFrame, schema: str | StructType) -> CastRows:
         has_fault |= is_bad
         faults.append(F.when(is_bad, fault("bad_value", field.name, field.dataType.simpleString(), _source(field))))
 
+    columns = (values.get(field.name, _source(field)).alias(field.name) for field in schema)
     return CastRows(
-        converted.where(~has_fault).select(*(values.get(field.name, _source(field)).alias(field.name) for field in schema)),
+        converted.where(~has_fault).select(*columns),
         converted.where(has_fault).withColumn("faults", F.array_compact(F.array(*faults))).drop("_converted"),
     )
 

@@ -23,17 +23,18 @@ _BM25_B = 0.75
 
 
 def entries_of(summaries: DataFrame) -> DataFrame:
-    """Catalog entries for summarized datasets. An absent or null catalog or schema takes the default."""
+    """Catalog entries for summarized datasets."""
+    return with_namespace(summaries).select(*ENTRY_COLUMNS)
 
-    def namespace(name: str, default: str) -> Column:
-        return F.coalesce(name, F.lit(default)) if name in summaries.columns else F.lit(default)
 
-    return summaries.withColumns(
-        {
-            "catalog_name": namespace("catalog_name", DEFAULT_CATALOG),
-            "schema_name": namespace("schema_name", DEFAULT_SCHEMA),
-        }
-    ).select(*ENTRY_COLUMNS)
+def with_namespace(datasets: DataFrame) -> DataFrame:
+    """Give ``catalog_name`` and ``schema_name`` their defaults where they are absent or null."""
+
+    def or_default(name: str, default: str) -> Column:
+        return F.coalesce(name, F.lit(default)) if name in datasets.columns else F.lit(default)
+
+    defaults = {"catalog_name": DEFAULT_CATALOG, "schema_name": DEFAULT_SCHEMA}
+    return datasets.withColumns({name: or_default(name, default) for name, default in defaults.items()})
 
 
 def current_entries(records: DataFrame) -> DataFrame:

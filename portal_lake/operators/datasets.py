@@ -1,10 +1,12 @@
 """Turn a list of datasets into everything that staging, publishing and registering need to know."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portal_lake.functions import descriptor, naming
-from portal_lake.functions.evaluation import once
+from portal_lake.functions.evaluation import let, once
 from portal_lake.operators.joins import Lookup
 
 
@@ -13,19 +15,16 @@ def describe_datasets(datasets: DataFrame, apply_overrides: bool = False) -> Dat
 
     With ``apply_overrides``, ``fields`` takes the types in the ``type_overrides`` column.
     """
-    raw_json = F.col("raw_json")
-    fields = descriptor.declared_fields(raw_json)
+    fields = F.col("facts.fields")
     if apply_overrides:
         fields = descriptor.override_types(fields, F.col("type_overrides"))
-    facts = F.struct(
-        descriptor.descriptor_verdict(raw_json, F.col("portal"), F.col("dataset_id")).alias("verdict"),
+    return datasets.withColumn("facts", _facts()).select(
+        *datasets.columns,
+        "facts.verdict",
         fields.alias("fields"),
-        descriptor.labels(raw_json).alias("labels"),
-    )
-    return (
-        datasets.withColumn("facts", once(facts))
-        .select("*", "facts.verdict", "facts.fields", "facts.labels.*", naming.table_name(), naming.table_path())
-        .drop("facts")
+        "facts.labels.*",
+        naming.table_name(),
+        naming.table_path(),
     )
 
 
@@ -37,3 +36,18 @@ def list_datasets(datasets: DataFrame, apply_overrides: bool = False) -> Lookup:
 def loadable(listed: Lookup) -> Lookup:
     """The datasets whose descriptor passed its checks."""
     return listed.where(F.col("verdict") == "ok")
+
+
+@cache
+def _facts() -> Column:
+    raw_json = F.col("raw_json")
+
+    def of_columns(columns: Column) -> Column:
+        verdict = descriptor.descriptor_verdict(raw_json, F.col("portal"), F.col("dataset_id"), columns["field_name"])
+        return F.struct(
+            verdict.alias("verdict"),
+            descriptor.named_fields(columns).alias("fields"),
+            descriptor.labels(raw_json).alias("labels"),
+        )
+
+    return once(let(descriptor.declared_columns(raw_json), of_columns))

@@ -51,7 +51,8 @@ def scan_fetches(fetches: DataFrame) -> DataFrame:
 
 def validate_fetches(fetches: DataFrame) -> DataFrame:
     """The verdict on each fetch. Repeats are dropped after the text has been, which keeps the shuffle small."""
-    verdict = descriptor.descriptor_verdict(F.col("raw_json"), F.col("portal"), F.col("dataset_id"))
+    raw_json = F.col("raw_json")
+    verdict = descriptor.descriptor_verdict(raw_json, *map(F.col, DATASET_KEY), descriptor.declared_names(raw_json))
     return fetches.select("fetch_id", *DATASET_KEY, verdict.alias("verdict")).distinct()
 
 

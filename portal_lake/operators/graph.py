@@ -109,4 +109,5 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
 def _is_settled(edges: DataFrame) -> bool:
     """Whether the edges form separate stars: a node that points at another is in no further edge."""
     ends = edges.select(F.posexplode(F.array("node", "component")).alias("end", "id"))
-    return ends.groupBy("id").agg(F.count("*").alias("edges"), F.min("end").alias("end")).where("edges > 1 AND end = 0").isEmpty()
+    degrees = ends.groupBy("id").agg(F.count("*").alias("edges"), F.bool_or(F.col("end") == 0).alias("points"))
+    return degrees.where(F.col("points") & (F.col("edges") > 1)).isEmpty()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from portal_lake.functions.evaluation import let, once
 from portal_lake.functions.text import point
 from portal_lake.operators.joins import Lookup
-from portal_lake.operators.ordering import Ordered, exact_median, latest, rows_before
+from portal_lake.operators.ordering import Ordered, exact_median, rows_before
 from portal_lake.workspace import materialize
 
 INDICATOR_SCHEMA = """
@@ -32,8 +32,10 @@ _SCORE_LIMIT = 3.5
 
 def observations(rows: DataFrame, *extra_columns: str) -> DataFrame:
     """Key, ``row_id``, ``data_value`` and ``extra_columns`` of each observation."""
-    needed = [*OBSERVATION_KEY, "data_value"]
-    return latest(rows.select(*needed, "row_id", *extra_columns).dropna(subset=needed), OBSERVATION_KEY, ["row_id"])
+    # Column by column rather than as a struct, so that numbers alone are aggregated by hash and not by sort.
+    revised = (F.max_by(name, "row_id").alias(name) for name in ("data_value", *extra_columns))
+    complete = rows.dropna(subset=[*OBSERVATION_KEY, "data_value"])
+    return complete.groupBy(*OBSERVATION_KEY).agg(F.max("row_id").alias("row_id"), *revised)
 
 
 def source_view(rows: DataFrame, source: str) -> DataFrame:
@@ -141,6 +143,7 @@ def map_grid(rows: DataFrame) -> DataFrame:
 def outliers(rows: DataFrame, min_observations: int = 5) -> DataFrame:
     """The observations far from their series' median, measured in its median absolute deviation."""
     values = F.col("series.data_value")
+    deviations = F.transform(values, lambda value: F.abs(value - F.col("series_median")))
     score = _MAD_FACTOR * (F.col("data_value") - F.col("series_median")) / F.col("series_mad")
     return (
         observations(rows)
@@ -148,7 +151,7 @@ def outliers(rows: DataFrame, min_observations: int = 5) -> DataFrame:
         .agg(F.collect_list(F.struct("row_id", "report_year", "data_value")).alias("series"))
         .where(F.size("series") >= min_observations)
         .withColumn("series_median", once(_median(values)))
-        .withColumn("series_mad", once(_median(F.transform(values, lambda value: F.abs(value - F.col("series_median"))))))
+        .withColumn("series_mad", once(_median(deviations)))
         .where(F.col("series_mad") > 0)
         .select("*", F.inline("series"))
         .select("row_id", *OBSERVATION_KEY, "data_value", "series_median", "series_mad", score.alias("score"))

@@ -37,11 +37,11 @@ class Lookup:
         """The keys and ``columns``."""
         return replace(self, rows=self.rows.select(*self.keys, *columns))
 
-    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows.join(lookup, keys, how)``: by broadcast if the lookup is small, else salted."""
+    def attach(self, rows: DataFrame, how: str = "inner", count_in: DataFrame | None = None) -> DataFrame:
+        """``rows.join(lookup, keys, how)``: by broadcast if the lookup is small, else a :func:`salted_join`."""
         if self.is_small:
             return rows.join(F.broadcast(self.rows), list(self.keys), how)
-        return salted_join(rows, self.rows, self.keys, how)
+        return salted_join(rows, self.rows, self.keys, how, count_in)
 
 
 def salted_join(

@@ -8,7 +8,7 @@ from portal_lake.functions.evaluation import let
 from portal_lake.functions.naming import DATASET_KEY
 from portal_lake.functions.records import digest
 from portal_lake.operators.graph import connected_components, follow_parents
-from portal_lake.operators.joins import with_group_totals
+from portal_lake.operators.joins import Lookup, with_group_totals
 from portal_lake.workspace import materialize
 
 
@@ -88,12 +88,13 @@ def dataset_families(descriptors: DataFrame, min_fields: int = 3) -> DataFrame:
     numbered = materialize(datasets.withColumn("node", F.monotonically_increasing_id()))
 
     traits = F.array_compact(F.array(digest(F.struct("dataset_id")), "field_set"))
-    alike = with_group_totals(numbered.select("node", F.explode(traits).alias("trait")), ["trait"], F.min("node").alias("other"))
+    holders = numbered.select("node", F.explode(traits).alias("trait"))
+    alike = with_group_totals(holders, ["trait"], F.min("node").alias("other"))
     parents = numbered.select("portal", F.col("dataset_id").alias("parent_id"), F.col("node").alias("other"))
-    views = numbered.join(parents, ["portal", "parent_id"])
+    views = Lookup.of(parents, ["portal", "parent_id"]).attach(numbered)
     components = connected_components(alike.select("node", "other").union(views.select("node", "other")))
 
-    members = numbered.join(components, "node", "left").select(*DATASET_KEY, F.coalesce("component", "node").alias("family"))
+    members = numbered.join(components, "node", "left").withColumn("family", F.coalesce("component", "node"))
     smallest = F.min(F.struct(*(F.col(name).alias(f"family_{name}") for name in DATASET_KEY)))
     families = with_group_totals(members, ["family"], smallest.alias("smallest"), F.count("*").alias("family_size"))
     return families.select(*DATASET_KEY, "smallest.*", "family_size")

@@ -20,7 +20,8 @@ _BEFORE = (Window.unboundedPreceding, -1)
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row of each key that is greatest in ``order``, nulls being least; reduced before the shuffle."""
     others = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_winner"))
+    # Spark sorts by the keys for this aggregate, which is fastest with the most selective key first.
+    winners = rows.groupBy(*reversed(keys)).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_winner"))
     return winners.select(*(name if name in keys else f"_winner.{name}" for name in rows.columns))
 
 

@@ -34,15 +34,13 @@ def similar_schemas(descriptors: DataFrame, threshold: Fraction = _FOUR_FIFTHS,
         .withColumn("set_id", digest(F.col("names")))
     )
     sets = members.select("set_id", "names").distinct()
-    equal = sets.select(F.col("set_id").alias("left_id"), F.col("set_id").alias("right_id"), F.lit(1.0).alias("similarity"))
+    equal = sets.select("set_id", "set_id", F.lit(1.0)).toDF("left_id", "right_id", "similarity")
     matches = _similar_sets(sets, threshold).unionByName(equal)
     for side in ("left", "right"):
-        datasets = members.select(F.col("set_id").alias(f"{side}_id"), "dataset.*").withColumnsRenamed(
-            {name: f"{side}_{name}" for name in DATASET_KEY}
-        )
+        datasets = members.select(F.col("set_id").alias(f"{side}_id"), F.col("dataset").alias(side))
         matches = tiled_join(materialize(matches), datasets, [f"{side}_id"])
 
-    left, right = (F.struct(*(F.col(f"{side}_{name}").alias(name) for name in DATASET_KEY)) for side in ("left", "right"))
+    left, right = F.col("left"), F.col("right")
     ordered = {"a": F.least(left, right), "b": F.greatest(left, right)}
     return matches.where((F.col("left_id") != F.col("right_id")) | (left < right)).select(
         *(dataset[name].alias(f"{name}_{suffix}") for suffix, dataset in ordered.items() for name in DATASET_KEY),
@@ -98,12 +96,14 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     size = F.size("elements")
     prefix = F.slice("elements", 1, (size - _share_of(size, threshold) + 1).cast("int"))
     prefixes = materialize(
-        rarest_first.select("set_id", F.col("elements.name").alias("names"), F.posexplode(prefix).alias("place", "element"))
+        rarest_first.withColumn("names", F.col("elements.name"))
+        .select("set_id", "names", F.posexplode(prefix).alias("place", "element"))
         .where(F.col("element.holders") > 1)
         .select("set_id", "names", "place", "element.name")
     )
     # The smaller set of a pair must share a larger part of its elements, so its prefix is shorter.
-    smaller = prefixes.where(F.col("place") <= F.size("names") - _share_of(F.size("names"), 2 * threshold / (1 + threshold)))
+    shared_by_smaller = _share_of(F.size("names"), 2 * threshold / (1 + threshold))
+    smaller = prefixes.where(F.col("place") <= F.size("names") - shared_by_smaller)
     left = smaller.select(F.col("set_id").alias("left_id"), F.col("names").alias("left"), "name")
     right = prefixes.select(F.col("set_id").alias("right_id"), F.col("names").alias("right"), "name")
 

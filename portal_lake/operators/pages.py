@@ -83,10 +83,16 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
 
 def download_gaps(responses: DataFrame) -> DataFrame:
     """The runs of row offsets, below the last one requested, that no page covers."""
-    requests = responses.groupBy(*PAGE_KEY).agg(F.count_distinct("request_id").alias("requests"))
-    sizes = requested_pages(responses).select(*PAGE_KEY, once(F.array_size(page_records())).alias("rows"))
+    # Responses are measured where they are read, so that none of their content is shuffled.
+    answer = F.when(_succeeded(), F.struct("request_id", F.array_size(page_records()).alias("rows")))
+    sizes = (
+        responses.select(*PAGE_KEY, "request_id", answer.alias("answer"))
+        .distinct()
+        .groupBy(*PAGE_KEY)
+        .agg(F.count("*").alias("requests"), F.max_by("answer.rows", "answer.request_id").alias("rows"))
+    )
     page_end = F.when(F.col("rows") > 0, F.col("page_offset") + F.col("rows"))
-    offsets = Ordered.of(materialize(requests.join(sizes, list(PAGE_KEY))), ["dataset_id"], ["page_offset"])
+    offsets = Ordered.of(sizes, ["dataset_id"], ["page_offset"])
     # The offsets at or past one end of coverage lie in one gap, except the last, which closes it.
     return (
         offsets.with_running(covered_to=max_before(page_end))

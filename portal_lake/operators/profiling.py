@@ -7,14 +7,15 @@ value is collapsed on the map side.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from portal_lake.functions.conversion import convert, is_bad, is_missing
-from portal_lake.functions.descriptor import declared_columns
+from portal_lake.functions.conversion import convert, is_bad, is_missing, wider_type
+from portal_lake.functions.descriptor import declared_columns, declared_names
 from portal_lake.functions.naming import DATASET_KEY
 from portal_lake.operators.joins import Lookup
-from portal_lake.operators.records import FIELD_KEY, parsed_records, record_cells
+from portal_lake.operators.records import FIELD_KEY, distinct_records, parsed_records, record_cells, with_cells
 from portal_lake.workspace import materialize
 
-_NARROWEST_FIRST = ("bigint", "double", "boolean", "timestamp_ntz")
+# The types that a field can be inferred to have, narrowest first, each with its bit in a set of types.
+_TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4, "timestamp_ntz": 8}
 
 
 def field_statistics(parsed: DataFrame, *aggregates: Column) -> DataFrame:
@@ -62,17 +63,29 @@ def top_values(records: DataFrame, top: int = 20) -> DataFrame:
 
 def infer_types(records: DataFrame) -> DataFrame:
     """The narrowest type that all values of each field fit. Codes with leading zeros stay text."""
-    value = F.col("cell_value")
-    usable = ~is_missing(value)
-    fits = (F.bool_and(~usable | convert(value, name).isNotNull()).alias(name) for name in _NARROWEST_FIRST)
-    inferred = F.when((F.col("usable_values") == 0) | F.col("has_code"), "string")
-    for name in _NARROWEST_FIRST:
-        inferred = inferred.when(F.col(name), name)
+    fitting = (F.when(F.col("types").bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items())
     return (
         record_cells(records)
+        .withColumn("types", _fitting_types(F.trim("cell_value")))
         .groupBy(*FIELD_KEY)
-        .agg(F.count_if(usable).alias("usable_values"), F.bool_or(value.rlike(r"\A *+0[0-9]++ *+\z")).alias("has_code"), *fits)
-        .select(*FIELD_KEY, "usable_values", inferred.otherwise("string").alias("inferred_type"))
+        .agg(F.count("types").alias("usable_values"), F.bit_and("types").alias("types"))
+        .select(*FIELD_KEY, "usable_values", F.coalesce(*fitting, F.lit("string")).alias("inferred_type"))
+    )
+
+
+def undeclared_fields(descriptors: DataFrame, records: DataFrame) -> DataFrame:
+    """The fields that records fill but their descriptor does not declare, so that publishing drops them.
+
+    ``declared_as`` is a declared name that differs in case only, if there is one.
+    """
+    declared = descriptors.select(*DATASET_KEY, F.array_compact(declared_names(F.col("raw_json"))).alias("names"))
+    filled = record_cells(records).groupBy(*FIELD_KEY).agg(F.count("*").alias("cells"))
+    declared_as = F.get(F.filter("names", lambda name: F.lower(name) == F.lower("field_name")), 0)
+    return (
+        Lookup.of(declared, DATASET_KEY)
+        .attach(filled, count_in=records)
+        .where(~F.array_contains("names", F.col("field_name")))
+        .select(*FIELD_KEY, "cells", declared_as.alias("declared_as"))
     )
 
 
@@ -87,7 +100,7 @@ def type_conformance(descriptors: DataFrame, records: DataFrame) -> DataFrame:
 
     value, bad_value = F.col("cell_value"), F.col("bad_value")
     findings = (
-        schemas.attach(parsed_records(records))
+        with_cells(schemas.attach(distinct_records(records), count_in=records))
         .select("*", F.inline("columns"))
         .withColumn("cell_value", F.col("cells")[F.col("field_name")])
         .groupBy(*DATASET_KEY, "ordinal", F.when(is_bad(value, F.col("spark_type")), value).alias("bad_value"))
@@ -100,11 +113,7 @@ def type_conformance(descriptors: DataFrame, records: DataFrame) -> DataFrame:
             F.bool_and(bad_value.isNull() | convert(bad_value, "double").isNotNull()).alias("fits_double"),
         )
     )
-    suggested = (
-        F.when(F.col("bad_values") == 0, None)
-        .when((F.col("spark_type") == "bigint") & F.col("fits_double"), "double")
-        .otherwise("string")
-    )
+    suggested = F.when(F.col("bad_values") > 0, wider_type(F.col("spark_type"), F.col("fits_double")))
     return (
         schemas.rows.select(*DATASET_KEY, F.inline("columns"))
         .join(findings, [*DATASET_KEY, "ordinal"], "left")
@@ -112,3 +121,23 @@ def type_conformance(descriptors: DataFrame, records: DataFrame) -> DataFrame:
         .withColumn("suggested_type", suggested)
         .drop("fits_double")
     )
+
+
+def _fitting_types(text: Column) -> Column:
+    """The bits of the types that a trimmed ``text`` fits; null if it is missing. The first test that passes decides."""
+
+    def bits(*names: str) -> int:
+        return sum(_TYPE_BITS[name] for name in names)
+
+    def converts(name: str) -> Column:
+        return convert(text, name).isNotNull()
+
+    return (
+        F.when(is_missing(text), None)
+        .when(text.isin("0", "1"), bits("bigint", "double", "boolean"))
+        .when(text.startswith("0") & text.rlike(r"\A[0-9]++\z"), bits())
+        .when(converts("double"), F.when(converts("bigint"), bits("bigint", "double")).otherwise(bits("double")))
+        .when(converts("timestamp_ntz"), bits("timestamp_ntz"))
+        .when(converts("boolean"), bits("boolean"))
+        .otherwise(bits())
+    )

@@ -4,12 +4,15 @@ A row's *versions* are its stored record and its changes, ordered by the time of
 stored record comes first, then the changes by ``change_id``. When a change arrived never matters.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portal_lake.functions.evaluation import once
 from portal_lake.functions.json_text import json_object
 from portal_lake.functions.naming import DATASET_KEY
+from portal_lake.functions.times import utc_literal
 from portal_lake.operators.ordering import Ordered, following, latest
 
 ROW_KEY = (*DATASET_KEY, "row_id")
@@ -22,13 +25,19 @@ VERSION_SCHEMA = """
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """Key and text of each record, without the copies that repeated reads leave."""
-    return records.select(*ROW_KEY, "record_json").distinct()
+    text = F.first("record_json").alias("record_json")
+    return records.groupBy(*reversed(ROW_KEY)).agg(text).select(*ROW_KEY, "record_json")
 
 
-def parsed_records(records: DataFrame) -> DataFrame:
-    """The distinct records that are JSON objects, with their non-null ``cells`` by field name."""
+def with_cells(records: DataFrame) -> DataFrame:
+    """The records that are JSON objects, with their non-null ``cells`` by field name instead of their text."""
     cells = F.map_filter(json_object(F.col("record_json")), lambda _, cell: cell.isNotNull())
-    return distinct_records(records).select(*ROW_KEY, once(cells).alias("cells")).where(F.col("cells").isNotNull())
+    return records.withColumn("cells", once(cells)).where(F.col("cells").isNotNull()).drop("record_json")
+
+
+def parsed_records(records: DataFrame) -> DataFrame:
+    """Key and ``cells`` of each distinct record that is a JSON object."""
+    return with_cells(distinct_records(records))
 
 
 def record_cells(records: DataFrame) -> DataFrame:
@@ -51,7 +60,7 @@ def merge_versions(versions: DataFrame) -> DataFrame:
     """The last version of each row. A delete stays, so that an older edit cannot bring the row back."""
     version = F.struct("updated_at", "change_id", "is_deleted", "record_json")
     return (
-        versions.groupBy(*ROW_KEY)
+        versions.groupBy(*reversed(ROW_KEY))
         .agg(
             F.max_by(version, F.struct("updated_at", "change_id")).alias("last"),
             F.bool_or("was_stored").alias("was_stored"),
@@ -77,6 +86,12 @@ def change_outcomes(merged: DataFrame) -> DataFrame:
     return merged.where("was_changed").select(*ROW_KEY, outcome.alias("outcome"), "updated_at", "record_json")
 
 
+def as_of(records: DataFrame, changes: DataFrame, moment: datetime) -> DataFrame:
+    """The rows in force at ``moment``. Later versions are filtered out in the scans."""
+    versions = stored_versions(records).unionByName(changed_versions(changes))
+    return live_rows(merge_versions(versions.where(F.col("updated_at") <= utc_literal(moment))))
+
+
 def history(records: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version that was ever in force, from its edit until the next edit or delete."""
     moment = [*ROW_KEY, "updated_at"]

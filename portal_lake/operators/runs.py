@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from portal_lake.functions import naming
 from portal_lake.functions.descriptor import UNKNOWN_LICENSE, descriptor_field
 from portal_lake.functions.naming import DATASET_KEY
-from portal_lake.functions.times import from_epoch_seconds
-from portal_lake.operators.ordering import latest
+from portal_lake.functions.times import from_epoch_seconds, milliseconds_between
+from portal_lake.operators.ordering import Ordered, latest, max_before
 
 STEPS = ("describe", "stage", "publish", "register")
 RUN_KEY = (*DATASET_KEY, "run_id")
@@ -105,5 +105,41 @@ def restart_plan(run_log: DataFrame) -> DataFrame:
     )
 
 
+def overlapping_runs(run_log: DataFrame) -> DataFrame:
+    """The runs that began while an earlier run of their dataset was still going, and so shared its stage.
+
+    Each is reported once, against the earlier run that lasted longest, so the result never outgrows the runs.
+    """
+    times = F.min("logged_at").alias("started_at"), F.max("logged_at").alias("ended_at")
+    runs = Ordered.of(run_log.groupBy(*RUN_KEY).agg(*times), DATASET_KEY, ["started_at", "run_id"])
+    overlap_ms = milliseconds_between(F.col("started_at"), F.least("ended_at", "earlier.ended_at")).alias("overlap_ms")
+    return (
+        runs.with_running(earlier=max_before(F.struct("ended_at", "run_id")))
+        .rows.where(F.col("started_at") < F.col("earlier.ended_at"))
+        .select(*RUN_KEY, "started_at", "ended_at", F.col("earlier.run_id").alias("earlier_run_id"), overlap_ms)
+    )
+
+
+def step_reliability(run_log: DataFrame) -> DataFrame:
+    """Per portal and step: the runs that reached it, how each left it, and how many needed further attempts."""
+    is_done, has_failed = F.col("is_done"), F.col("has_failed")
+    return (
+        run_log.groupBy(*RUN_KEY, "step_name")
+        .agg(
+            F.bool_or(F.col("outcome") == "succeeded").alias("is_done"),
+            F.bool_or(F.col("outcome") == "failed").alias("has_failed"),
+            F.max("attempt").alias("attempts"),
+        )
+        .groupBy("portal", "step_name")
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(is_done).alias("succeeded"),
+            F.count_if(~is_done & has_failed).alias("failed"),
+            F.count_if(~is_done & ~has_failed).alias("unfinished"),
+            F.count_if(F.col("attempts") > 1).alias("retried"),
+        )
+    )
+
+
 def _succeeded(step: str) -> Column:
     return (F.col("step_name") == step) & (F.col("outcome") == "succeeded")

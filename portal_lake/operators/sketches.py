@@ -7,7 +7,7 @@ from portal_lake.functions.conversion import convert
 from portal_lake.functions.descriptor import declared_columns
 from portal_lake.functions.naming import DATASET_KEY
 from portal_lake.operators.joins import Lookup
-from portal_lake.operators.records import FIELD_KEY, parsed_records, record_cells
+from portal_lake.operators.records import FIELD_KEY, distinct_records, record_cells, with_cells
 
 # 4,096 HyperLogLog registers, for a standard error of 1.6%.
 _LOG2_REGISTERS = 12
@@ -42,8 +42,7 @@ def quantiles(descriptors: DataFrame, records: DataFrame) -> DataFrame:
         "names", lambda name: F.struct(name.alias("field_name"), convert(F.col("cells")[name], "double").alias("value"))
     )
     return (
-        Lookup.of(names, DATASET_KEY)
-        .attach(parsed_records(records))
+        with_cells(Lookup.of(names, DATASET_KEY).attach(distinct_records(records), count_in=records))
         .select(*DATASET_KEY, F.inline(values))
         .where(F.col("value").isNotNull())
         .groupBy(*FIELD_KEY)

@@ -73,6 +73,16 @@ def restart_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.restart_plan(read_input(spark, data_dir, "run_log"))
 
 
+def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that worked on a dataset at the same time as another, and may have mixed two downloads."""
+    return runs.overlapping_runs(read_input(spark, data_dir, "run_log"))
+
+
+def step_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each step of the ingest succeeds, fails, stops or is retried, by portal."""
+    return runs.step_reliability(read_input(spark, data_dir, "run_log"))
+
+
 def download_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portal's download time as a line in the dataset's size, for planning refresh windows."""
     return download_times(read_input(spark, data_dir, "run_log"))

@@ -1,6 +1,7 @@
 """One large dataset of indicators: typing it, storing it well, and analysing it."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +21,9 @@ from portal_lake.sources.inputs import read_input
 from portal_lake.sources.table_reader import read_footers
 from portal_lake.sources.table_writer import TableLayout, write_table
 from portal_lake.sources.tasks import one_row
-from portal_lake.workspace import materialize
 
 _TABLE_PATH = f"{TABLE_FOLDER}/indicators"
-_LAYOUTS = (TableLayout(0, 100_000), TableLayout(1_000, 2_000))
+_ROWS_PER_GROUP = ((0, 100_000), (1_000, 2_000))
 _MEASURES = tuple(f"M{number:02d}" for number in range(1, 13))
 
 
@@ -37,13 +37,13 @@ def cast_projection(spark: SparkSession, data_dir: str, root: str | None = None)
 def table_layout(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the table with large and with small row groups, and confirm the bounds from the stored files."""
     lake, rows = open_lake(spark, root), _typed(spark, data_dir)
-    settings = None
-    for layout in _LAYOUTS:
-        table_path = f"{_TABLE_PATH}-{layout.max_rows_per_group}"
-        write_table(lake, rows, table_path, layout)
+    written = []
+    for min_rows, max_rows in _ROWS_PER_GROUP:
+        table_path = f"{_TABLE_PATH}-{max_rows}"
+        write_table(lake, rows, table_path, TableLayout(min_rows, max_rows))
+        written.append(one_row(spark, table_path=table_path, max_rows=max_rows, min_rows=min_rows))
         rows = lake.read(table_path)
-        setting = one_row(spark, table_path=table_path, max_rows=layout.max_rows_per_group, min_rows=layout.min_rows_per_group)
-        settings = setting if settings is None else settings.union(setting)
+    settings = reduce(DataFrame.union, written)
     return (
         read_footers(lake, settings.select("table_path"))
         .join(settings, "table_path")

@@ -12,6 +12,7 @@ from portal_lake.functions.times import utc_literal
 from portal_lake.jobs import publish
 from portal_lake.jobs.catalog import import_catalog
 from portal_lake.jobs.ingest import ingest_responses
+from portal_lake.jobs.manifest import files_by_table, verify_tables
 from portal_lake.jobs.mirror import mirror
 from portal_lake.jobs.resume import ResumableDownload
 from portal_lake.jobs.stage import with_staged_descriptors
@@ -29,7 +30,8 @@ def ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataF
     lake = open_lake(spark, root)
     import_catalog(lake, read_input(spark, data_dir, "catalog_records"))
     report = ingest_responses(lake, read_input(spark, data_dir, "datasets"), read_input(spark, data_dir, "api_pages"))
-    return report.select("dataset_id", "status", *TABLE_NAME, "table_path", "title", "license_name", "pub_date", *_TOTALS)
+    labels = ("title", "license_name", "pub_date")
+    return report.select("dataset_id", "status", *TABLE_NAME, "table_path", *labels, *_TOTALS)
 
 
 def ingest_resume(
@@ -39,8 +41,8 @@ def ingest_resume(
     lake, listed = open_lake(spark, root), listed_datasets(spark, data_dir)
     responses = read_input(spark, data_dir, "api_pages")
     ResumableDownload(lake, "latest").stage(listed, responses.where(F.col("requested_at") < utc_literal(stopped_at)))
-    report = ResumableDownload(lake, "latest").finish(listed, responses)
-    return report.where(F.col("status") != "refused").select("dataset_id", "status", "pages_kept", "pages_added", *_TOTALS)
+    report = ResumableDownload(lake, "latest").finish(listed, responses).where(F.col("status") != "refused")
+    return report.select("dataset_id", "status", "pages_kept", "pages_added", *_TOTALS)
 
 
 def mirror_portals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -61,12 +63,19 @@ def publish_with_overrides(spark: SparkSession, data_dir: str, root: str | None
     """Publish with hand-set column types, for datasets whose sample misled the type rule; one row per column."""
     listed = listed_datasets(spark, data_dir, apply_overrides=True)
     columns = publish.column_report(publish.publish_stage(staged_lake(spark, data_dir, root), listed))
-    derived = listed.rows.select("dataset_id", F.inline(declared_fields(F.col("raw_json"))).alias("field_name", "derived_type"))
-    return columns.join(derived, ["dataset_id", "field_name"]).select(
+    derived_types = F.inline(declared_fields(F.col("raw_json"))).alias("field_name", "derived_type")
+    return columns.join(listed.rows.select("dataset_id", derived_types), ["dataset_id", "field_name"]).select(
         "dataset_id", "field_name", "derived_type", "stored_type", "bad_values", "status", "filled_values"
     )
 
 
+def publish_with_widening(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish every stage, widening the columns whose values do not fit, so that only ragged rows fail a dataset."""
+    report = publish.publish_widening(staged_lake(spark, data_dir, root), listed_datasets(spark, data_dir))
+    widened = F.col("widened.field_name").alias("widened_fields"), F.col("widened.spark_type").alias("widened_types")
+    return report.select("dataset_id", "status", *widened, "row_count")
+
+
 def stage_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the sound rows of every stage and quarantine the rest; one row per fault."""
     lake, listed = staged_lake(spark, data_dir, root), listed_datasets(spark, data_dir)
@@ -77,8 +86,8 @@ def stage_quarantine(spark: SparkSession, data_dir: str, root: str | None = None
 def transactional_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish each stage as a Delta table with name, description and checkpoint, for other engines to read."""
     lake, listed = staged_lake(spark, data_dir, root), listed_datasets(spark, data_dir)
-    report = publish.publish_stage(lake, listed, publish.PublishOptions(table_format="delta")).report
-    return _loaded(report).select("dataset_id", "table_path", "table_name", F.col("title").alias("description"), "row_count")
+    tables = _loaded(publish.publish_stage(lake, listed, publish.PublishOptions(table_format="delta")).report)
+    return tables.select("dataset_id", "table_path", "table_name", F.col("title").alias("description"), "row_count")
 
 
 def table_overwrite(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -92,7 +101,7 @@ def table_overwrite(spark: SparkSession, data_dir: str, root: str | None = None)
         .select(*table, F.col("row_count").alias("rows_before"))
         .join(_loaded(second).select(*table, "status"), table, "full")
     )
-    outcome = F.when(F.col("status").isNull(), "kept").when(F.col("rows_before").isNull(), "created").otherwise("replaced")
+    outcome = F.when(F.isnull("status"), "kept").when(F.isnull("rows_before"), "created").otherwise("replaced")
     return tables.join(describe_tables(lake, tables.select("table_path")), "table_path").select(
         "dataset_id", outcome.alias("outcome"), "field_names", "spark_types", "rows_before", "row_count"
     )
@@ -102,17 +111,14 @@ def table_manifest(spark: SparkSession, data_dir: str, root: str | None = None)
     """Publish the stage, and list each table's data files from the stored manifest."""
     lake = staged_lake(spark, data_dir, root)
     publish.publish_stage(lake, listed_datasets(spark, data_dir))
-    return (
-        publish.manifest(lake)
-        .read()
-        .groupBy(naming.dataset_of_table(), "table_path")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.count("*").alias("file_count"),
-            F.sum("size_bytes").alias("total_bytes"),
-            F.sort_array(F.collect_list("file_name")).alias("file_names"),
-        )
-    )
+    return files_by_table(lake).select(naming.dataset_of_table(), "*")
+
+
+def table_verification(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the stage, and check that each table's folder holds exactly the files that the manifest records."""
+    lake = staged_lake(spark, data_dir, root)
+    publish.publish_stage(lake, listed_datasets(spark, data_dir))
+    return verify_tables(lake)
 
 
 def table_scan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

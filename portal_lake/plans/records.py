@@ -1,5 +1,7 @@
 """The records of all portals: keeping them current, and profiling their fields."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from portal_lake.jobs.records import merge_changes, store_records
@@ -21,6 +23,16 @@ def record_history(spark: SparkSession, data_dir: str, root: str | None = None)
     return keep(open_lake(spark, root), "history/records", history)
 
 
+def records_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 3, 15)) -> DataFrame:
+    """The rows as they stood at ``moment``, to reproduce what an earlier analysis saw."""
+    return records.as_of(_records(spark, data_dir), read_input(spark, data_dir, "record_changes"), moment)
+
+
+def undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that publishing drops without a word, because the dataset's descriptor does not declare them."""
+    return profiling.undeclared_fields(fetched_descriptors(spark, data_dir), _records(spark, data_dir))
+
+
 def type_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every derived column type tested against all real values, with an override where a load would fail."""
     return profiling.type_conformance(fetched_descriptors(spark, data_dir), _records(spark, data_dir))

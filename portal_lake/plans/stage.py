@@ -10,6 +10,7 @@ from portal_lake.operators.pages import PAGE_KEY, answered_pages
 from portal_lake.plans.common import listed_datasets, open_lake, staged_lake
 from portal_lake.sources.files import read_files
 from portal_lake.sources.inputs import read_input
+from portal_lake.sources.tasks import fill_cores
 
 
 def stage_write(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -56,7 +57,7 @@ def stage_cleanup_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a full refresh from the latest download would add to and remove from each stage."""
     pages = answered_pages(read_input(spark, data_dir, "api_pages"))
-    return stage.refresh_diff(listed_datasets(spark, data_dir), _archive(spark, data_dir), pages)
+    return stage.refresh_diff(listed_datasets(spark, data_dir), fill_cores(_archive(spark, data_dir)), pages)
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:

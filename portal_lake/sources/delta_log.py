@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portal_lake.sources.folder import Folder
-from portal_lake.sources.tasks import runs
+from portal_lake.sources.tasks import execute, runs
 from portal_lake.workspace import materialize
 
 LOG_FOLDER = "_delta_log"
@@ -44,7 +44,7 @@ def write_first_commits(folder: Folder, tables: DataFrame, data_files: DataFrame
         .withColumn("line", F.to_json(F.struct(*_ACTIONS), {"ignoreNullFields": "true"}))
     )
     by_table = materialize(actions).repartition("table_path")
-    by_table.sortWithinPartitions("table_path", "add.path", "metaData.id").mapInArrow(write, "done boolean").collect()
+    execute(by_table.sortWithinPartitions("table_path", "add.path", "metaData.id").mapInArrow(write, "done boolean"))
 
 
 def _write_log(folder: Folder, log_key: str, actions: Iterator[pa.RecordBatch]) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from portal_lake.settings import BYTES_PER_TASK, MIB
 from portal_lake.sources.folder import Folder
-from portal_lake.sources.tasks import flat_map, for_each, one_row, spread
+from portal_lake.sources.tasks import execute, flat_map, for_each, one_row, spread
 from portal_lake.workspace import materialize
 
 # What opening a file costs, in bytes that could be read in the same time.
@@ -75,12 +75,25 @@ def read_files(folder: Folder, files: DataFrame) -> DataFrame:
     return listing.mapInArrow(read, StructType([*listing.schema, StructField("file_bytes", BinaryType())]))
 
 
-def write_files(folder: Folder, files: DataFrame) -> DataFrame:
-    """Write each non-null ``file_bytes`` under its ``object_key``, and return the other columns.
+def write_files(folder: Folder, files: DataFrame) -> None:
+    """Write each non-null ``file_bytes`` under its ``object_key``.
 
     Each file appears whole or not at all, so a task can be repeated.
     """
+    execute(_writing(folder, files))
 
+
+def write_and_list(folder: Folder, files: DataFrame) -> DataFrame:
+    """:func:`write_files`, returning the rows with ``size_bytes`` in the place of ``file_bytes``."""
+    return materialize(_writing(folder, files.withColumn("size_bytes", F.octet_length("file_bytes").cast("bigint"))))
+
+
+def move_files(folder: Folder, moves: DataFrame) -> None:
+    """Move files from the key in the first column to the key in the second."""
+    for_each(spread(moves.toDF("source", "target")), lambda row: folder.move(row["source"], row["target"]))
+
+
+def _writing(folder: Folder, files: DataFrame) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, content in zip(batch["object_key"].to_pylist(), batch["file_bytes"], strict=True):
@@ -88,10 +101,4 @@ def write_files(folder: Folder, files: DataFrame) -> DataFrame:
                     folder.write(key, content.as_buffer())
             yield batch.drop_columns("file_bytes")
 
-    sized = files.withColumn("size_bytes", F.octet_length("file_bytes").cast("bigint"))
-    return materialize(sized.mapInArrow(write, sized.drop("file_bytes").schema))
-
-
-def move_files(folder: Folder, moves: DataFrame) -> None:
-    """Move files from the key in the first column to the key in the second."""
-    for_each(spread(moves.toDF("source", "target")), lambda row: folder.move(row["source"], row["target"]))
+    return files.mapInArrow(write, files.drop("file_bytes").schema)

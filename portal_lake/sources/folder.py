@@ -4,6 +4,8 @@ import os
 import posixpath
 import re
 import uuid
+from collections.abc import Mapping
+from datetime import UTC, datetime
 from functools import cached_property
 
 from pyarrow import NativeFile
@@ -11,37 +13,46 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 _URI = re.compile(r"(?P<scheme>[A-Za-z][A-Za-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)?", re.DOTALL)
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_S3_SCHEMES = ("s3", "s3a", "s3n")
 _SCHEMES_WITH_FOLDERS = ("file", "hdfs", "viewfs")
 
+# Hadoop's settings for an S3 store, and Arrow's name for each.
+_S3_OPTIONS = {
+    "fs.s3a.endpoint": "endpoint_override",
+    "fs.s3a.endpoint.region": "region",
+    "fs.s3a.access.key": "access_key",
+    "fs.s3a.secret.key": "secret_key",
+    "fs.s3a.session.token": "session_token",
+}
+
 
 class Folder:
-    """Files addressed by keys relative to a root URI. It pickles as that URI alone."""
+    """Files addressed by keys relative to a root URI. Each task that receives one connects by itself."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, s3_options: Mapping[str, str] | None = None):
         if not _URI.fullmatch(root):
             raise ValueError(f"{root!r} is not a URI; use Folder.at to resolve a path")
         self.root = root.rstrip("/")
+        self.s3_options = dict(s3_options or {})
 
     @classmethod
     def at(cls, spark: SparkSession, location: str | os.PathLike) -> "Folder":
-        """The folder at a URI, or at a path on the session's default file system."""
-        location = os.fspath(location)
-        if _URI.fullmatch(location):
-            return cls(location)
-        default = spark.sql("SET fs.defaultFS").collect()[0].value
-        if default.startswith("file:"):
-            return cls(f"file://{os.path.abspath(location)}")
-        if not location.startswith("/"):
-            raise ValueError(f"give an absolute path or a URI instead of {location!r}")
-        return cls(default.rstrip("/") + location)
+        """The folder at a URI, or at a path on the session's default file system.
+
+        An S3 store is reached through the endpoint and with the keys that the session has for it.
+        """
+        root = _as_uri(spark, os.fspath(location))
+        return cls(root, _s3_options(spark) if _URI.fullmatch(root)["scheme"] in _S3_SCHEMES else None)
 
     def __reduce__(self):
-        return Folder, (self.root,)
+        return type(self), (self.root, self.s3_options)
 
     def __repr__(self) -> str:
         return f"Folder({self.root!r})"
 
+    def child(self, key: str) -> "Folder":
+        return type(self)(self.uri(key), self.s3_options)
+
     @property
     def renames_folders(self) -> bool:
         """Whether a rename is one atomic step. Object stores copy file by file instead."""
@@ -107,24 +118,45 @@ class Folder:
         scheme, authority, path = _URI.fullmatch(self.root).groups(default="")
         if scheme == "file":
             return arrow_fs.SubTreeFileSystem(path, arrow_fs.LocalFileSystem())
-        files, bucket = arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}")
+        if scheme in _S3_SCHEMES:
+            return arrow_fs.SubTreeFileSystem(authority + path, arrow_fs.S3FileSystem(**self.s3_options))
+        files, bucket = arrow_fs.FileSystem.from_uri(f"{scheme}://{authority}")
         return arrow_fs.SubTreeFileSystem(bucket.rstrip("/") + path, files)
 
 
-class OwnedFolder(Folder):
-    """A new folder with a random name under ``key``. It is the only kind that the library removes."""
+class OwnedFolder:
+    """A new folder under ``key``, with a unique name that sorts by time. No other kind is ever removed."""
 
     def __init__(self, parent: Folder, key: str):
-        self.name = uuid.uuid4().hex
+        self.name = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
         self._parent, self._key = parent, f"{_checked(key)}/{self.name}"
-        super().__init__(parent.uri(self._key))
         parent._files.create_dir(self._key)
+        self.folder = parent.child(self._key)
 
     def remove(self) -> None:
         if self._parent.exists(self._key):
             self._parent._files.delete_dir(self._key)
 
 
+def _as_uri(spark: SparkSession, location: str) -> str:
+    if _URI.fullmatch(location):
+        return location
+    default = spark.sql("SET fs.defaultFS").first().value
+    if default.startswith("file:"):
+        return f"file://{os.path.abspath(location)}"
+    if not location.startswith("/"):
+        raise ValueError(f"give an absolute path or a URI instead of {location!r}")
+    return default.rstrip("/") + location
+
+
+def _s3_options(spark: SparkSession) -> dict[str, str]:
+    values = {
+        option: spark.conf.get(setting, None) or spark.conf.get(f"spark.hadoop.{setting}", None)
+        for setting, option in _S3_OPTIONS.items()
+    }
+    return {option: value for option, value in values.items() if value}
+
+
 def _checked(key: str) -> str:
     key = key.rstrip("/")
     if any(segment in ("", ".", "..") for segment in key.split("/")):

@@ -38,24 +38,30 @@ class Lake:
         What was not promoted is removed at the end. After an error it is kept for inspection.
         """
         own = OwnedFolder(self.folder, DRAFT_FOLDER)
-        yield Draft(self, own.name)
+        yield Draft(self, own.name, f"{DRAFT_FOLDER}/{own.name}/")
         own.remove()
 
+    def bring_back(self, key: str) -> None:
+        """Exchange the folder ``key`` for its most recently retired version. Doing so again undoes it."""
+        runs = sorted((entry.path for entry in self.folder.entries(RETIRED_FOLDER)), reverse=True)
+        source = next((run for run in runs if self.folder.data_files(f"{run}/{key}")), None)
+        if source is None:
+            raise FileNotFoundError(f"the lake has no earlier version of {key}")
+        with self.draft() as draft:
+            Draft(self, draft.run, f"{source}/").promote(key)
+
 
 @dataclass(frozen=True)
 class Draft:
-    """Folders under ``drafts/{run}/``, laid out as they will be under the lake's root."""
+    """The folders under ``prefix``, laid out as they will be under the lake's root once ``run`` promotes them."""
 
     lake: Lake
     run: str
-
-    @property
-    def prefix(self) -> str:
-        return f"{DRAFT_FOLDER}/{self.run}/"
+    prefix: str
 
     @property
     def folder(self) -> Folder:
-        return Folder(self.lake.folder.uri(self.prefix))
+        return self.lake.folder.child(self.prefix)
 
     def promote(self, key: str) -> None:
         """Put the drafted folder ``key`` in the place of the live one."""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from portal_lake.functions.naming import DATASET_KEY
 from portal_lake.operators.pages import page_records, page_rows
 from portal_lake.sources.portal import Page, PortalClient
 from portal_lake.sources.tasks import flat_map
@@ -70,8 +71,8 @@ def download_pages(datasets: DataFrame, client: PortalClient, paging: Paging = D
 
     def split(row: dict) -> Iterator[dict]:
         starts = _range_starts(lambda offset: bool(fetch(row, offset, 1).row_count), paging)
-        for start, stop in pairwise([*starts, None]):
-            yield {**row, "range_start": start, "range_stop": stop}
+        for number, (start, stop) in enumerate(pairwise([*starts, None])):
+            yield {**row, "range_no": number, "range_start": start, "range_stop": stop}
 
     def read(row: dict) -> Iterator[dict]:
         offset, stop = row["range_start"], row["range_stop"]
@@ -84,9 +85,12 @@ def download_pages(datasets: DataFrame, client: PortalClient, paging: Paging = D
             offset += page.row_count
 
     # Stored, so that a task that runs again reads the same ranges even if the dataset has grown.
-    range_schema = _extended(datasets, "range_start bigint, range_stop bigint")
+    range_schema = _extended(datasets, "range_no int, range_start bigint, range_stop bigint")
     ranges = materialize(flat_map(datasets.repartition(paging.readers), split, range_schema))
-    return flat_map(ranges.repartition(paging.readers), read, _extended(datasets, _PAGE_COLUMNS), _PAGES_PER_BATCH)
+    # No two ranges of a dataset wait for the same reader.
+    reader = (F.pmod(F.hash(*DATASET_KEY), F.lit(paging.readers)) + F.col("range_no")) % paging.readers
+    assigned = ranges.repartitionById(paging.readers, reader)
+    return flat_map(assigned, read, _extended(datasets, _PAGE_COLUMNS), _PAGES_PER_BATCH)
 
 
 def download_rows(datasets: DataFrame, client: PortalClient, paging: Paging = DEFAULT_PAGING) -> DataFrame:
@@ -95,7 +99,8 @@ def download_rows(datasets: DataFrame, client: PortalClient, paging: Paging = DE
         "no readable page of %s/%s at offset %d (status %s)", "portal", "dataset_id", "page_offset", "http_status"
     )
     rows = page_rows(download_pages(datasets, client, paging), F.coalesce(page_records(), F.raise_error(problem)))
-    return rows.select(*datasets.columns, (F.col("page_offset") + F.col("row_no") - 1).alias("row_offset"), "names", "cells")
+    row_offset = F.col("page_offset") + F.col("row_no") - 1
+    return rows.select(*datasets.columns, row_offset.alias("row_offset"), "names", "cells")
 
 
 def _range_starts(has_row_at: Callable[[int], bool], paging: Paging) -> range:

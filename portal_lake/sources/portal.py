@@ -6,10 +6,12 @@ import json
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 from http import HTTPStatus
 from http.client import HTTPException
+from itertools import count
 from urllib.parse import quote, urlencode
 
 # The portal API: its two addresses, the header for an access token, and its built-in row id.
@@ -61,7 +63,10 @@ def https_get(url: str, headers: Mapping[str, str], timeout: float) -> Response:
 
 @dataclass(frozen=True)
 class PortalClient:
-    """How to talk to portals. Timeouts, throttling and server errors are retried with growing waits."""
+    """How to talk to portals.
+
+    Timeouts, throttling, server errors and pages that arrive cut off are retried with growing waits.
+    """
 
     app_token: str | None = field(default=None, repr=False)
     timeout: float = 60
@@ -71,30 +76,30 @@ class PortalClient:
 
     def descriptor(self, portal: str, dataset_id: str) -> str | None:
         """The descriptor's text as it came; ``None`` if the request failed."""
-        response = self._get(_url(_DESCRIPTOR_URL, portal=portal, dataset_id=dataset_id))
-        return response.body.decode(errors="replace") if response.status == HTTPStatus.OK else None
+        for response in self._attempts(_url(_DESCRIPTOR_URL, portal=portal, dataset_id=dataset_id)):
+            if response.status == HTTPStatus.OK:
+                return response.body.decode(errors="replace")
+        return None
 
     def page(self, portal: str, dataset_id: str, content_type: str, offset: int, limit: int) -> Page:
         """Up to ``limit`` rows from ``offset``, in the order of the row id so that pages do not overlap."""
         url = _url(_PAGE_URL, portal=portal, dataset_id=dataset_id, content_type=content_type)
-        response = self._get(f"{url}?{urlencode({'$limit': limit, '$offset': offset, '$order': _ROW_ID})}")
-        if response.status != HTTPStatus.OK:
-            return Page(response.status)
-        try:
-            text = response.body.decode("utf-8-sig")
-            return _json_page(text) if content_type == "json" else _csv_page(text)
-        except (ValueError, csv.Error):
-            return Page(response.status)
-
-    def _get(self, url: str) -> Response:
+        decode = _json_page if content_type == "json" else _csv_page
+        for response in self._attempts(f"{url}?{urlencode({'$limit': limit, '$offset': offset, '$order': _ROW_ID})}"):
+            if response.status == HTTPStatus.OK:
+                with suppress(ValueError, csv.Error):
+                    return decode(response.body.decode("utf-8-sig"))
+        return Page(response.status)
+
+    def _attempts(self, url: str) -> Iterator[Response]:
+        """Responses for as long as the caller asks for another, or until the portal refuses the request."""
         headers = {_TOKEN_HEADER: self.app_token} if self.app_token else {}
-        response = self.transport(url, headers, self.timeout)
-        for retry in range(self.attempts - 1):
-            if response.status not in _RETRIED_STATUSES:
-                break
-            time.sleep(min(max(response.retry_after, self.first_wait * 2**retry), _MAX_WAIT_SECONDS))
+        for attempt in count(1):
             response = self.transport(url, headers, self.timeout)
-        return response
+            yield response
+            if attempt >= self.attempts or response.status not in (HTTPStatus.OK, *_RETRIED_STATUSES):
+                return
+            time.sleep(min(max(response.retry_after, self.first_wait * 2 ** (attempt - 1)), _MAX_WAIT_SECONDS))
 
 
 def _url(template: str, **parts: str) -> str:

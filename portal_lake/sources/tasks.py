@@ -26,24 +26,29 @@ def flat_map(
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = (result for batch in batches for row in batch.to_pylist() for result in action(row))
         for chunk in batched(results, batch_rows):
             yield pa.RecordBatch.from_pylist(list(chunk), arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(apply, schema)
 
 
 def for_each(rows: DataFrame, action: Callable[[dict], None]) -> None:
     """Call ``action`` for each row. A lost task runs again, so ``action`` must be safe to repeat."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 action(row)
         return iter(())
 
-    rows.mapInArrow(run, "done boolean").collect()
+    execute(rows.mapInArrow(apply, "done boolean"))
+
+
+def execute(rows: DataFrame) -> None:
+    """Compute ``rows`` for what their tasks do, and discard them."""
+    rows.write.format("noop").mode("overwrite").save()
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -51,6 +56,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def fill_cores(scan: DataFrame) -> DataFrame:
+    """:func:`spread` a scan that is too small for Spark to split over all cores. A large one is not shuffled."""
+    return spread(scan) if scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism else scan
+
+
 def runs(keys: pa.Array) -> Iterator[tuple[str, slice]]:
     """Each run of equal ``keys``, as that key and the slice that the run takes up."""
     encoded = pc.run_end_encode(keys)

@@ -91,21 +91,23 @@ class KeyedTable(SnapshotTable):
         return cls(lake, key, schema, keys, lambda rows: latest(rows, keys, order))
 
     def read(self) -> DataFrame:
-        """The merged rows. Stored rows whose key has no pending change pass through unmerged."""
+        """The merged rows. While few keys have pending changes, the other stored rows are not shuffled."""
         versions = self._live_versions()
         pending = _changes(versions)
         if not pending:
             return self._scan(versions)
         changes = self._scan(pending)
         if len(pending) == len(versions):
-            return self.merge(changes).select(*self.schema.names)
+            return self._merged(changes)
         stored = self._scan(versions[:1])
-        changed = Lookup.of(changes.select(*self.keys).distinct(), self.keys)
-        merged = self.merge(changes.unionByName(changed.attach(stored, "semi")))
-        return changed.attach(stored, "anti").unionByName(merged).select(*self.schema.names)
+        changed = Lookup.of(changes.select(*self.keys), self.keys)
+        if not changed.is_small:
+            return self._merged(stored.union(changes))
+        touched = self._merged(changes.unionByName(changed.attach(stored, "semi")))
+        return touched.unionByName(changed.attach(stored, "anti"))
 
     def upsert(self, rows: DataFrame) -> None:
-        self._write(self.merge(rows.select(*self.schema.names)), "changes")
+        self._write(self._merged(rows), "changes")
         if len(_changes(self._live_versions())) >= self.fold_after:
             self.fold()
 
@@ -113,6 +115,9 @@ class KeyedTable(SnapshotTable):
         """Rewrite the table with its pending upserts applied, and return it as stored."""
         return self.replace(self.read())
 
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows.select(*self.schema.names)).select(*self.schema.names)
+
 
 def _changes(versions: Sequence[str]) -> list[str]:
     return [key for key in versions if key.endswith("-changes")]

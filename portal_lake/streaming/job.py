@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from portal_lake.sources.lake import Lake
+from portal_lake.workspace import scratch_scope
 
 # State that no watermark ever clears belongs on disk rather than on the heap.
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _MAX_BYTES_PER_BATCH = 64 * 1024**3
@@ -41,10 +44,15 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume. Without a ``trigger`` the query takes what has arrived, then stops."""
+
+        def store_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.lake.spark):
+                self.store(batch, batch_id)
+
         writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(self.store)
+            .foreachBatch(store_batch)
             .option("checkpointLocation", self.lake.folder.uri(f"{self.key}/checkpoint"))
             .trigger(**(trigger or {"availableNow": True}))
         )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portal_lake.jobs.publish import file_chunks, quarantined, table_targets
+from portal_lake.jobs.publish import table_targets
+from portal_lake.operators.chunks import FILE_NOTE_SCHEMA, file_chunks, quarantined
 from portal_lake.operators.joins import Lookup
 from portal_lake.operators.stage import csv_files
 from portal_lake.sources.files import read_files
@@ -19,12 +20,6 @@ from portal_lake.sources.versioned import KeyedTable, SnapshotTable
 from portal_lake.streaming.job import StreamJob
 from portal_lake.workspace import materialize
 
-_NOTE_SCHEMA = """
-    dataset_id string, object_key string, verdict string, header array<string>, sound_rows int,
-    faulty array<struct<row_no: int, record: array<string>,
-        faults: array<struct<field_name: string, reason: string, spark_type: string, cell_value: string>>>>,
-    batch_id bigint"""
-
 
 class StageLoad(StreamJob):
     """Appends the sound records of each new file to its dataset's table, and quarantines the others.
@@ -40,7 +35,8 @@ class StageLoad(StreamJob):
         super().__init__(lake)
         self.targets = table_targets(listed)
         self.layout = layout
-        self.notes = KeyedTable.by_latest(lake, f"{self.key}/files", _NOTE_SCHEMA, ["object_key"], ["batch_id"])
+        schema = f"{FILE_NOTE_SCHEMA}, batch_id bigint"
+        self.notes = KeyedTable.by_latest(lake, f"{self.key}/files", schema, ["object_key"], ["batch_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return csv_files(stream).select("dataset_id", "object_key", "size_bytes").dropDuplicates(["object_key"])

@@ -1,11 +1,13 @@
 """Watch the steps of ingest runs as their log lines arrive."""
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portal_lake.functions.times import seconds_between, utc_literal
+from portal_lake.functions.times import milliseconds_between, utc_literal
 from portal_lake.operators.joins import Lookup
 from portal_lake.operators.runs import LINE_ORDER, RUN_KEY
 from portal_lake.sources.lake import Lake
@@ -16,6 +18,8 @@ _ATTEMPT_KEY = (*RUN_KEY, "step_name", "attempt")
 _ATTEMPT_SCHEMA = """
     portal string, dataset_id string, run_id bigint, step_name string, attempt int, started_at timestamp_ntz,
     end struct<logged_at: timestamp_ntz, log_id: bigint, outcome: string>"""
+# A batch with lines on more days than this reads the journal from its first line to its last.
+_MAX_SPANS = 32
 
 
 class StepMonitor(StreamJob):
@@ -38,16 +42,12 @@ class StepMonitor(StreamJob):
         return lines.select(*_ATTEMPT_KEY, *LINE_ORDER, "outcome")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        [(earliest, newest)] = batch.agg(F.min("logged_at"), F.max("logged_at")).collect()
-        if earliest is None:
+        is_nearby = self._near_lines_of(batch)
+        if is_nearby is None:
             return
-        journal = f"{self.key}/journal"
-        batch.write.mode("append").parquet(self.lake.folder.uri(journal))
-        nearby = (
-            batch.sparkSession.read.schema(batch.schema)
-            .parquet(self.lake.folder.pattern(journal))
-            .where(F.col("logged_at").between(utc_literal(earliest) - self.patience, utc_literal(newest) + self.patience))
-        )
+        folder, journal = self.lake.folder, f"{self.key}/journal"
+        batch.sortWithinPartitions("logged_at").write.mode("append").parquet(folder.uri(journal))
+        nearby = batch.sparkSession.read.schema(batch.schema).parquet(folder.pattern(journal)).where(is_nearby)
         is_start = F.col("outcome") == "started"
         starts = nearby.where(is_start).groupBy(*_ATTEMPT_KEY).agg(F.min("logged_at").alias("started_at"))
         touched = starts.join(batch.select(*_ATTEMPT_KEY).distinct(), list(_ATTEMPT_KEY), "semi")
@@ -57,15 +57,26 @@ class StepMonitor(StreamJob):
 
     def attempts(self) -> DataFrame:
         """Every started attempt, with its end's ``outcome`` and ``elapsed_ms``, or ``stalled`` without one."""
-        elapsed_ms = F.floor(seconds_between(F.col("started_at"), F.col("end.logged_at")) * 1000)
         return self.table.read().select(
             *_ATTEMPT_KEY,
             "started_at",
             F.coalesce("end.outcome", F.lit("stalled")).alias("outcome"),
-            elapsed_ms.cast("bigint").alias("elapsed_ms"),
+            milliseconds_between(F.col("started_at"), F.col("end.logged_at")).alias("elapsed_ms"),
         )
 
+    def _near_lines_of(self, batch: DataFrame) -> Column | None:
+        """A filter for the journal's scan, with a span per day so that one late line does not widen it to weeks."""
+        bounds = F.min("logged_at").alias("first"), F.max("logged_at").alias("last")
+        spans = batch.groupBy(F.col("logged_at").cast("date")).agg(*bounds).take(_MAX_SPANS + 1)
+        if len(spans) > _MAX_SPANS:
+            spans = batch.agg(*bounds).collect()
+        within = [
+            F.col("logged_at").between(utc_literal(span.first) - self.patience, utc_literal(span.last) + self.patience)
+            for span in spans
+        ]
+        return reduce(or_, within) if within else None
+
 
 def _earliest_pair(pairs: DataFrame) -> DataFrame:
-    pair = F.struct("started_at", F.col("end").isNull().alias("is_open"), "end")
-    return pairs.groupBy(*_ATTEMPT_KEY).agg(F.min(pair).alias("pair")).select(*_ATTEMPT_KEY, "pair.started_at", "pair.end")
+    earliest = F.min(F.struct("started_at", F.col("end").isNull().alias("is_open"), "end"))
+    return pairs.groupBy(*_ATTEMPT_KEY).agg(earliest.alias("pair")).select(*_ATTEMPT_KEY, "pair.started_at", "pair.end")

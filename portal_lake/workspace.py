@@ -45,7 +45,7 @@ def materialize_measured(rows: DataFrame, compressed: bool = True) -> tuple[Data
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables of this block at its end, for a process that runs indefinitely."""
     scratch = OwnedFolder(Folder.at(spark, _shared_location(spark)), _SCRATCH)
-    outer = _scoped_scratch.set(scratch)
+    outer = _scoped_scratch.set(scratch.folder)
     try:
         yield
     finally:
@@ -64,7 +64,7 @@ def _store(rows: DataFrame, options: dict[str, str]) -> tuple[DataFrame, Folder,
 def _process_scratch(spark: SparkSession, location: str) -> Folder:
     scratch = OwnedFolder(Folder.at(spark, location), _SCRATCH)
     atexit.register(scratch.remove)
-    return scratch
+    return scratch.folder
 
 
 def _shared_location(spark: SparkSession) -> str:
