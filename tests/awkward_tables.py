@@ -21,7 +21,10 @@ GOOD_TEXTS = {
     "double": ["1.5", ".5", "5.", "-1e-3", "2E+2", " 3 ", "NaN", "N/A", "-0.0"],
     "timestamp_ntz": ["2024-03-10 02:30:00", "2020-02-29", "0001-01-01T00:00:00.000001", "1582-10-10", "NULL"],
     "boolean": ["true", "FALSE", " 1", "0", ""],
-    "string": ["", "NA", " padded ", 'say "hi"', "a,b", "two\nlines", "cr\r\nlf", "lone\rcr", "back\\", "日本😀", "﻿x", "ﬁ"],
+    "string": [
+        *("", "NA", " padded ", 'say "hi"', "a,b", "two\nlines"),
+        *("cr\r\nlf", "lone\rcr", "back\\", "日本😀", "\ufeffx", "ﬁ"),
+    ],
 }
 BAD_TEXTS = ["3.0x", "1,204.5", "2021-02-30", "1e999", "Infinity", "\t1", "١", "2020-01-01T24:00:00", "yes", "1\n"]
 
@@ -64,11 +67,12 @@ def _moment(chance: random.Random, steps: int = 6) -> datetime:
 
 def _datasets() -> list[tuple]:
     overrides = [("order", "boolean"), ("order", "string"), ("order", "int"), ("gone", "double"), (None, None), None]
+    one_column = descriptor("one", {"only": "string"}, name=None, license={"name": ""})
     plain = ("clean", "1-digit", "ragged", "gappy", "no-pages", "only-empty", "odd-headers")
     return [
         *((name, PORTAL, None, None, None, descriptor(name, FIELDS)) for name in plain),
         ("bad-order", PORTAL, "City", None, overrides, descriptor("bad-order", FIELDS)),
-        ("one", OTHER_PORTAL, None, "other", [], descriptor("one", {"only": "string"}, name=None, license={"name": ""})),
+        ("one", OTHER_PORTAL, None, "other", [], one_column),
         ("up", "..", None, None, None, descriptor("up", FIELDS)),
         ("..", PORTAL, None, None, None, descriptor("..", FIELDS)),
         ("a/b", PORTAL, None, None, None, descriptor("a/b", FIELDS)),
@@ -106,7 +110,8 @@ def _responses(chance: random.Random) -> list[tuple]:
             answer(dataset_id, offset, json.dumps(sparse, indent=1) if offset % 8 else _grid(chance, 4))
             answer(dataset_id, offset, '{"error":true}', chance.choice([429, 500, None]))
         answer(dataset_id, 44, chance.choice(["[]", [], [["order"]]]))
-    answer("clean", 40, '[{}, {"order":"x","order":5,"Flag":true,"date":null}, {"näme, full":{"z": [1, 2.5], "a":"é"}}]')
+    unquoted = '[{}, {"order":"x","order":5,"Flag":true,"date":null}, {"näme, full":{"z": [1, 2.5], "a":"é"}}]'
+    answer("clean", 40, unquoted)
     answer("ragged", 40, [["order", "order", "Flag"], ["1", "2"], ["1", "2", "true", "surplus"], None, []])
     answer("bad-order", 40, '[{"order":"1.5"}]')
     answer("one", 0, [["only"], [""], [None], ["x"], ["x"], *([text] for text in GOOD_TEXTS["string"])])
@@ -115,7 +120,8 @@ def _responses(chance: random.Random) -> list[tuple]:
     answer("odd-headers", 0, [["unknown"], ["1"]])
     answer("odd-headers", 1, [[None, "", "order", "order"], ["a", "b", "1", "x"], ["a", "c", "1", "x"]])
     answer("odd-headers", 3, [None, ["1"]])
-    for offset, page in [(3, "[{},{}]"), (4, "[{},{},{},{},{}]"), (5, "[{}]"), (9, "[1]"), (12, "[{}] x"), (13, "[null]")]:
+    gappy = {3: "[{},{}]", 4: "[{},{},{},{},{}]", 5: "[{}]", 9: "[1]", 12: "[{}] x", 13: "[null]"}
+    for offset, page in gappy.items():
         answer("gappy", offset, page)
     answer("gappy", 15, None)
     answer("gappy", 16, "[{}]", kind="xml")
@@ -131,10 +137,13 @@ def _stage_files(chance: random.Random) -> list[tuple]:
         for part in range(6):
             text = io.StringIO()
             csv.writer(text, quoting=chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerows(_grid(chance, part))
-            files[f"stage/{dataset_id}/PART-{part:03d}.csv"] = text.getvalue().encode(chance.choice(["utf-8", "utf-8-sig"]))
+            encoding = chance.choice(["utf-8", "utf-8-sig"])
+            files[f"stage/{dataset_id}/PART-{part:03d}.csv"] = text.getvalue().encode(encoding)
         files[f"stage/{dataset_id}/metadata.json"] = descriptor(dataset_id, FIELDS).encode()
     files |= {
-        "stage/clean/_hidden name #1 %20 a=b.csv": b'\n\r\norder,"n\xc3\xa4me, full"\n\n1,a"b\n2,"a"b\n3,"never\nclosed,',
+        "stage/clean/_hidden name #1 %20 a=b.csv": (
+            b'\n\r\norder,"n\xc3\xa4me, full"\n\n1,a"b\n2,"a"b\n3,"never\nclosed,'
+        ),
         "stage/clean/.csv": b"order,order\n1,x\n,",
         "stage/clean/empty.csv": b"",
         "stage/clean/blank.csv": b"\n\n",
@@ -156,32 +165,40 @@ def _stage_files(chance: random.Random) -> list[tuple]:
         "stage/loose.csv": b"order\n1\n",
         "elsewhere/clean/PART-000.csv": b"order\n1\n",
     }
-    ages = {"stage/listy/metadata.json": timedelta(hours=720), "stage/no-columns/metadata.json": timedelta(hours=720.001)}
-    return [(key, datetime(2024, 3, 31) - ages.get(key, timedelta()), content) for key, content in files.items()]
+    hours = {"stage/listy/metadata.json": 720, "stage/no-columns/metadata.json": 720.001}
+    return [(key, datetime(2024, 3, 31) - timedelta(hours=hours.get(key, 0)), data) for key, data in files.items()]
 
 
 def _fetches(chance: random.Random) -> list[tuple]:
-    samples = [[], None, {}, "[]", [{"item": 2}], [{"item": " -3 "}], [{"item": 2.5}], [{"item": "2e3"}], [{}], [7], [None]]
-    numbers = [{"fieldName": f"n{n}", "dataTypeName": "number", "cachedContents": {"top": top}} for n, top in enumerate(samples)]
-    odd_columns = [7, None, [], {"dataTypeName": "date"}, {"fieldName": "n0", "dataTypeName": "Number"}, {"fieldName": ""}]
+    samples = [[], None, {}, "[]", *([{"item": item}] for item in (2, " -3 ", 2.5, "2e3")), [{}], [7], [None]]
+    numbers = [
+        {"fieldName": f"n{n}", "dataTypeName": "number", "cachedContents": {"top": top}}
+        for n, top in enumerate(samples)
+    ]
+    repeated = {"fieldName": "n0", "dataTypeName": "Number"}
+    odd_columns = [7, None, [], {"dataTypeName": "date"}, repeated, {"fieldName": ""}]
+    odd_members = {"license": ["x"], "publicationDate": "1", "columns": {}, "description": " ", "tags": 7}
+    kinds = {"s": "[1]", "t": "true", "n": -1.5, "z": None, "o": {}}
     answers = [
         ("samples", descriptor("samples", columns=numbers)),
         ("odd-columns", descriptor("odd-columns", columns=[*numbers[:2], *odd_columns])),
-        ("odd-members", descriptor("odd-members", license=["x"], publicationDate="1", columns={}, description=" ", tags=7)),
-        ("kinds", descriptor("kinds", publicationDate=1.0, rowsUpdatedAt=10**13, s="[1]", t="true", n=-1.5, z=None, o={})),
+        ("odd-members", descriptor("odd-members", **odd_members)),
+        ("kinds", descriptor("kinds", publicationDate=1.0, rowsUpdatedAt=10**13, **kinds)),
         ("repeats", '{"id":"repeats","name":"first","k":{"a":1,"a":2},"k":{"b":[],"b":0},"\\u00e9\\"":"\\\\"}'),
         ("..", descriptor("..", FIELDS)),
         ("Upper", descriptor("Upper", FIELDS, publicationDate=-62135596800)),
-        *(("never", text) for text in (None, "", "null", "[]", "{}", '{"id":"never"', '{"id":"never"}}', "{'id':'never'}")),
+        *(("never", text) for text in (None, "", "null", "[]", "{}")),
+        *(("never", text) for text in ('{"id":"never"', '{"id":"never"}}', "{'id':'never'}")),
     ]
     fetches = [(PORTAL, dataset_id, _moment(chance), text) for dataset_id, text in answers]
     names = [*FIELDS, "ORDER", "x", "y", "z"]
     for _ in range(220):
         number = chance.choice([0, chance.randrange(45), chance.randrange(45)])
         parent = chance.choice([None, "absent", f"d{chance.randrange(45)}", *[f"d{number + 1}"] * 6, f"d{number - 3}"])
+        chosen = chance.sample(names, chance.randint(0, 8))
         text = descriptor(
             f"d{number}",
-            {name: FIELDS.get(name, chance.choice(["string", "double"])) for name in chance.sample(names, chance.randint(0, 8))},
+            {name: FIELDS.get(name, chance.choice(["string", "double"])) for name in chosen},
             name=chance.choice(["Water quality", "water-WATER inspection 2", "Noise"]),
             description=chance.choice([None, None, "", "Qualité de l'eau: quality"]),
             license=chance.choice([None, None, {"name": "ALL"}]),
@@ -223,18 +240,21 @@ def _changes(chance: random.Random) -> list[tuple]:
 
 
 def _indicators(chance: random.Random) -> list[dict]:
-    points = ["POINT (-0.5 0.5)", "POINT (180 -90)", "POINT (180.1 0)", "POINT(1 2)", "POINT (1. 2)", "POINT (1 2)\n", None]
+    malformed = ["POINT (180.1 0)", "POINT(1 2)", "POINT (1. 2)", "POINT (1 2)\n", None]
+    points = ["POINT (-0.5 0.5)", "POINT (180 -90)", *malformed]
+    values = [*map(str, range(8)), "1000", "-0.0", "2.5e0", " 3 ", None]
+    releases = [*GOOD_TEXTS["timestamp_ntz"][1:], "2022-12-31 23:59:59.999999"] * 9 + ["2023-01-01"]
     return [
         {
             "row_id": row_id,
             "location_code": chance.choice([None, *(f"L{number}" for number in range(14))]),
-            "location_name": chance.choice([None, "Zeta", "alpha", "Écluse", "😀", "￿"]),
+            "location_name": chance.choice([None, "Zeta", "alpha", "Écluse", "😀", "\uffff"]),
             "report_year": chance.choice([*map(str, range(2016, 2024)), " 2020 ", "2020.0", "NA", "-5"]),
             "measure_id": chance.choice(["M01", "M01", "M01", "M02", "M12", "m01", None]),
-            "data_value": chance.choice([*map(str, range(8)), "1000", "-0.0", "2.5e0", " 3 ", None, chance.choice(BAD_TEXTS)]),
+            "data_value": chance.choice([*values, chance.choice(BAD_TEXTS)]),
             "geolocation": chance.choice(points),
             "source_note": chance.choice(["Table 12: a", "table 120", " Table 12", "Table 1", None]),
-            "released_at": chance.choice([*GOOD_TEXTS["timestamp_ntz"][1:], "2022-12-31 23:59:59.999999"] * 9 + ["2023-01-01"]),
+            "released_at": chance.choice(releases),
             "is_final": chance.choice(GOOD_TEXTS["boolean"]),
             "topic_name": chance.choice(GOOD_TEXTS["string"]),
         }
@@ -251,7 +271,8 @@ def _catalog_records(chance: random.Random) -> list[tuple]:
         labels = chance.choice(["Noise", None]), chance.choice([None, ""])
         pub_date = chance.choice([None, datetime(2024, 3, 10, 2, 30)])
         schema_name = chance.choice(["sdoh", "sdoh", "SDOH"])
-        records.append((record_id, "PublicHealth", schema_name, table_name, *labels, path, "Unknown", pub_date, _moment(chance)))
+        entry = ("PublicHealth", schema_name, table_name, *labels, path, "Unknown", pub_date)
+        records.append((record_id, *entry, _moment(chance)))
     return records
 
 

@@ -2,20 +2,28 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
 from portal_lake.session import build_session
-from portal_lake.settings import BROADCAST_BYTES, BYTES_PER_TASK, ROWS_PER_SALT
+from portal_lake.settings import BROADCAST_BYTES, BYTES_PER_TASK, MATCHES_PER_TILE, ROWS_PER_SALT
 from portal_lake.sources.lake import Lake
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.helpers import configured
 
+# Each example is a whole batch of values and costs a Spark job.
+hypothesis.settings.register_profile(
+    "spark", max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(hypothesis.HealthCheck)
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
-        "local[4]",
+        # A task gets a second attempt, as it would on a cluster.
+        "local[4, 2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
@@ -45,6 +53,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     settings = {
         BROADCAST_BYTES.key: "-1",
         ROWS_PER_SALT.key: "9",
+        MATCHES_PER_TILE.key: "9",
         BYTES_PER_TASK.key: "500000",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

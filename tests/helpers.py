@@ -2,17 +2,22 @@
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from portal_lake.operators.datasets import list_datasets
+from portal_lake.operators.joins import Lookup
 from portal_lake.sources.inputs import INPUT_SCHEMAS
+from portal_lake.sources.lake import Lake
 
 PORTAL = "data.test.example"
 
@@ -42,6 +47,41 @@ def frame(spark: SparkSession, schema: str, rows: list[tuple] | list[dict]) -> D
     return spark.createDataFrame(arrow_table(schema, rows), INPUT_SCHEMAS.get(schema, schema))
 
 
+def listed(spark: SparkSession, *descriptors: str) -> Lookup:
+    """The dataset list for some descriptors of one portal."""
+    rows = [{"dataset_id": json.loads(text)["id"], "portal": PORTAL, "raw_json": text} for text in descriptors]
+    return list_datasets(frame(spark, "datasets", rows))
+
+
+def response(request_id: int, dataset_id: str, offset: int, page: str | list | None, status: int | None = 200) -> dict:
+    """A row of ``api_pages``: a JSON page if given as text, else a CSV page."""
+    content_type, column = ("json", "json_body") if isinstance(page, str) else ("csv", "csv_rows")
+    request = {"request_id": request_id, "dataset_id": dataset_id, "page_offset": offset, "page_limit": 10}
+    answer = {"content_type": content_type, "http_status": status, column: page}
+    return {**request, **answer, "requested_at": datetime(2024, 3, 30)}
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: list, of: str = "string") -> list:
+    """The result of a column function for each of some values, in order."""
+    rows = frame(spark, f"value {of}", [(value,) for value in values])
+    return rows.select(function(F.col("value"))).toArrow().column(0).to_pylist()
+
+
+def put_files(lake: Lake, files: dict[str, str | bytes]) -> None:
+    for key, content in files.items():
+        lake.folder.write(key, content.encode() if isinstance(content, str) else content)
+
+
+def files_in(lake: Lake, key: str) -> dict[str, bytes]:
+    """Every file under ``key`` by its path from there."""
+    paths = [entry.path for entry in lake.folder.entries(key, recursive=True) if entry.is_file]
+    return {path.removeprefix(f"{key}/"): lake.folder.read(path) for path in paths}
+
+
+def table_of(dataset_id: str) -> str:
+    return f"delta/{PORTAL}/{dataset_id}"
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
