@@ -74,7 +74,8 @@ def convert_record(grouped_fields: Column, text_of: Callable[[Column], Column])
     """
 
     def values(spark_type: str) -> Column:
-        converted = F.transform(grouped_fields[spark_type], lambda field: convert(text_of(field), spark_type))
+        texts = F.transform(grouped_fields[spark_type], lambda field: text_of(field))
+        converted = texts if spark_type == "string" else F.transform(texts, lambda text: convert(text, spark_type))
         return converted.alias(spark_type)
 
     def failed(typed: Column, spark_type: str) -> Column:

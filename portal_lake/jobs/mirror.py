@@ -7,14 +7,13 @@ get one file each, while a large one is spread over as many tasks as it needs.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portal_lake.functions.conversion import group_by_type
 from portal_lake.functions.naming import DATASET_KEY
 from portal_lake.jobs import publish
 from portal_lake.jobs.publish import LENIENT, PublishOptions
-from portal_lake.operators.chunks import record_chunks
+from portal_lake.operators.chunks import block_chunks
 from portal_lake.operators.datasets import describe_datasets
 from portal_lake.operators.joins import Lookup, salted_join
-from portal_lake.operators.records import distinct_records
+from portal_lake.operators.records import record_blocks
 from portal_lake.sources.lake import Lake
 from portal_lake.sources.table_writer import write_data_files
 
@@ -26,13 +25,13 @@ def mirror(lake: Lake, descriptors: DataFrame, records: DataFrame, options: Publ
     """
     facts = describe_datasets(descriptors.select(*DATASET_KEY, "raw_json")).drop("raw_json")
     described = Lookup.of(facts, DATASET_KEY)
-    grouped_fields = group_by_type(F.col("fields")).alias("grouped_fields")
-    targets = publish.table_targets(described).select("table_path", "table_spec", grouped_fields).rows
-    # A row without a row_id for each dataset, so that one without records still gets its table.
-    rows = distinct_records(records).unionByName(targets.select(*DATASET_KEY), allowMissingColumns=True)
-    clustered = salted_join(rows, targets, DATASET_KEY, count_in=records).sortWithinPartitions(*DATASET_KEY)
+    targets = publish.table_targets(described).rows
+    # A block without records for each dataset, so that one that has none still gets its table.
+    blocks = record_blocks(records).unionByName(targets.select(*DATASET_KEY), allowMissingColumns=True)
+    clustered = salted_join(blocks, targets, DATASET_KEY, count_in=records).sortWithinPartitions(*DATASET_KEY)
     with lake.draft() as draft:
-        written, faulty = write_data_files(draft.folder, record_chunks(clustered), options.layout)
+        written, notes = write_data_files(draft.folder, block_chunks(clustered), options.layout)
+        faulty = notes.select(*DATASET_KEY, F.inline("faulty"))
         report = Lookup.of(_report(described.rows, written, faulty, options), ["table_path"])
         loaded = report.where(F.col("status") == "loaded")
         publish.store_quarantine(lake, draft.run, faulty)

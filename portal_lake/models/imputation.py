@@ -6,6 +6,8 @@ spreading. Values are fitted on the ``asinh`` scale, where effects multiply as t
 but zero and negative values are allowed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from portal_lake.workspace import materialize
 
 _EFFECTS = (("measure_id", "report_year"), SERIES_KEY)
 _MEDIAN_ACCURACY = 1_000
-# sinh overflows a double a little beyond this.
+# Spark's asinh and sinh overflow a little beyond these.
+_MAX_VALUE = 1e150
 _MAX_LEVEL = 709.0
 
 
@@ -27,12 +30,16 @@ def impute(rows: DataFrame, test_one_in: int = 10) -> DataFrame:
     is_held_out = F.col("row_id") % test_one_in == 0
     split = F.when(F.col("data_value").isNull(), "missing").when(is_held_out, "test").otherwise("train")
     labelled = rows.withColumn("split_name", split).select("row_id", *OBSERVATION_KEY, "split_name", "data_value")
-    placed = labelled.dropna(subset=OBSERVATION_KEY)
-    fitted = _with_median_residual(materialize(placed).withColumn("level", F.lit(0.0)), ["measure_id"])
+    placed = materialize(labelled.dropna(subset=OBSERVATION_KEY))
+
+    def with_effect(fitted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return _median_residuals(fitted, keys).attach(fitted, "left", count_in=placed)
+
+    fitted = with_effect(placed.withColumn("level", F.lit(0.0)), ["measure_id"])
     fitted = fitted.withColumns({"level": F.col("effect"), "baseline": F.sinh("effect")}).drop("effect")
     for keys in _EFFECTS:
         level = F.col("level") + F.coalesce("effect", F.lit(0.0))
-        fitted = _with_median_residual(fitted, keys).withColumn("level", level).drop("effect")
+        fitted = with_effect(fitted, keys).withColumn("level", level).drop("effect")
     estimate = F.when(F.abs("level") < _MAX_LEVEL, F.sinh("level")).otherwise(F.col("baseline"))
     return fitted.where(F.col("split_name") != "train").select(*placed.columns, estimate.alias("estimate"), "baseline")
 
@@ -47,11 +54,12 @@ def imputation_error(imputed: DataFrame) -> DataFrame:
     return imputed.where(tested).agg(F.count("*").alias("test_rows"), *errors)
 
 
-def _with_median_residual(rows: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFrame:
-    residual = F.signum("data_value") * F.asinh(F.least(F.abs("data_value"), F.lit(1e150))) - F.col("level")
+def _median_residuals(rows: DataFrame, keys: Sequence[str]) -> Lookup:
+    """The median ``effect`` by which each group's training values lie above their ``level``."""
+    residual = F.signum("data_value") * F.asinh(F.least(F.abs("data_value"), F.lit(_MAX_VALUE))) - F.col("level")
     effects = (
         rows.where(F.col("split_name") == "train")
         .groupBy(*keys)
         .agg(F.percentile_approx(residual, 0.5, _MEDIAN_ACCURACY).alias("effect"))
     )
-    return Lookup.of(effects, keys).attach(rows, "left")
+    return Lookup.of(effects, keys)

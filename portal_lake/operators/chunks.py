@@ -6,13 +6,14 @@ sound rows, and a ``note`` on what was set aside. The table writer turns chunks
 The expressions here take thousands of calls into the JVM to build, so each is built only once.
 """
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portal_lake.functions.conversion import concat_records, convert_record, fault, group_by_type
-from portal_lake.functions.evaluation import let, once
+from portal_lake.functions.evaluation import let
 from portal_lake.functions.json_text import json_object
 from portal_lake.functions.naming import DATASET_KEY
 from portal_lake.functions.records import position
@@ -29,16 +30,9 @@ def file_chunks(files: DataFrame) -> DataFrame:
     return check_files(files).select("table_path", "table_spec", _file_chunk())
 
 
-def record_chunks(records: DataFrame) -> DataFrame:
-    """A chunk per JSON record, given its dataset's ``grouped_fields``. Only a faulty record gets a note."""
-    faults = F.coalesce("converted.faults", F.array(fault("not_json")))
-    note = F.struct(*DATASET_KEY, "row_id", "record_json", faults.alias("faults"))
-    return records.withColumn("converted", _converted_json_record()).select(
-        "table_path",
-        "table_spec",
-        F.when(F.size(faults) == 0, F.col("converted.typed")).alias("typed"),
-        F.when((F.size(faults) > 0) & F.col("row_id").isNotNull(), note).alias("note"),
-    )
+def block_chunks(blocks: DataFrame) -> DataFrame:
+    """A chunk per block of JSON records, given its dataset's ``fields``. A note lists the ``faulty`` records."""
+    return blocks.select("table_path", "table_spec", _block_chunk())
 
 
 def quarantined(file_notes: DataFrame) -> DataFrame:
@@ -50,50 +44,66 @@ def quarantined(file_notes: DataFrame) -> DataFrame:
 
 @cache
 def _file_chunk() -> Column:
-    def chunk(records: Column) -> Column:
-        sound = F.filter(records, lambda record: F.size(record["faults"]) == 0)
-        faulty = F.filter(records, lambda record: F.size(record["faults"]) > 0)
-        note = F.struct(
-            "dataset_id",
-            "object_key",
-            "verdict",
-            "header",
-            F.size(sound).alias("sound_rows"),
-            F.transform(faulty, lambda record: record.dropFields("typed")).alias("faulty"),
-        )
-        is_file = F.col("file_bytes").isNotNull()
-        return F.struct(let(sound["typed"], concat_records).alias("typed"), F.when(is_file, note).alias("note"))
-
-    return F.inline(F.array(let(_converted_csv_records(), chunk)))
-
-
-def _converted_csv_records() -> Column:
-    """``row_no, record, faults, typed`` of each record of a checked file."""
+    header = F.col("header")
 
     def converted(record: Column, index: Column, grouped_fields: Column) -> Column:
-        ragged = F.when(F.size(record) != F.size("header"), F.array(fault("ragged")))
+        ragged = F.when(F.size(record) != F.size(header), F.array(fault("ragged")))
         return let(
             convert_record(grouped_fields, lambda field: F.get(record, field["place"])),
             lambda row: _entry(index + 1, record, ragged.otherwise(row["faults"])).withField("typed", row["typed"]),
         )
 
-    header = F.col("header")
+    def note(sound_rows: Column, faulty: Column) -> Column:
+        of_file = F.struct("dataset_id", "object_key", "verdict", header, sound_rows.alias("sound_rows"))
+        return F.when(F.col("file_bytes").isNotNull(), of_file.withField("faulty", faulty))
+
     placed = F.transform("fields", lambda field: field.withField("place", position(header, field["field_name"])))
-    return let(
-        let(placed, group_by_type),
-        lambda grouped: F.transform(file_records(), lambda record, index: converted(record, index, grouped)),
-    )
+    return _chunk(placed, file_records(), converted, note)
 
 
 @cache
-def _converted_json_record() -> Column:
-    """``struct<typed, faults>`` of the row's record; null if that is no JSON object."""
+def _block_chunk() -> Column:
+    def converted(record: Column, _: Column, grouped_fields: Column) -> Column:
+        def of_cells(cells: Column) -> Column:
+            return F.when(cells.isNotNull(), convert_record(grouped_fields, lambda field: cells[field["field_name"]]))
+
+        def entry(row: Column) -> Column:
+            faults = F.coalesce(row["faults"], F.array(fault("not_json")))
+            return record.withField("faults", faults).withField("typed", row["typed"])
 
-    def converted(cells: Column) -> Column:
-        record = convert_record(F.col("grouped_fields"), lambda field: cells[field["field_name"]])
-        return F.when(cells.isNotNull(), record)
+        return let(let(json_object(record["record_json"]), of_cells), entry)
+
+    def note(_: Column, faulty: Column) -> Column:
+        return F.when(F.size(faulty) > 0, F.struct(*DATASET_KEY, faulty.alias("faulty")))
+
+    return _chunk(F.col("fields"), F.col("records"), converted, note)
+
+
+def _chunk(
+    fields: Column,
+    records: Column,
+    converted: Callable[[Column, Column, Column], Column],
+    note: Callable[[Column, Column], Column],
+) -> Column:
+    """The columns ``typed`` and ``note`` for an array of records.
+
+    ``converted(record, index, grouped_fields)`` gives a struct with the record's ``faults`` and ``typed``
+    values. ``note(sound_rows, faulty)`` gets the structs of the faulty records, without their values.
+    """
+
+    def convert_all(grouped_fields: Column) -> Column:
+        return F.transform(records, lambda record, index: converted(record, index, grouped_fields))
+
+    def split(entries: Column) -> Column:
+        sound = F.filter(entries, lambda entry: F.size(entry["faults"]) == 0)
+        faulty = F.filter(entries, lambda entry: F.size(entry["faults"]) > 0)
+        return F.struct(
+            let(sound["typed"], concat_records).alias("typed"),
+            note(F.size(sound), F.transform(faulty, lambda entry: entry.dropFields("typed"))).alias("note"),
+        )
 
-    return once(let(json_object(F.col("record_json")), converted))
+    entries = let(let(fields, group_by_type), convert_all)
+    return F.inline(F.array(let(entries, split)))
 
 
 def _entry(row_no: Column, record: Column, faults: Column) -> Column:

@@ -69,8 +69,14 @@ def _possible_pairs(fields: DataFrame) -> DataFrame:
 
 
 def _never_repeating(pairs: DataFrame, rows: DataFrame, among: Column) -> DataFrame:
-    """The pairs on which no two of the chosen records agree."""
-    stored = Lookup.of(pairs, DATASET_KEY)
+    """The pairs on which no two of the chosen records agree. Records are chosen by a pair's first field alone."""
+    firsts = pairs.groupBy(*DATASET_KEY, "first", "commonest", "records").agg(F.collect_list("second").alias("seconds"))
+    stored = Lookup.of(firsts, DATASET_KEY)
+
+    def paired(side: DataFrame) -> DataFrame:
+        return side.withColumn("second", F.explode("seconds")).drop("seconds")
+
     values = (F.col("cells")[F.col(name)].alias(f"{name}_value") for name in ("first", "second"))
-    repeating = stored.attach(rows).where(among).groupBy(*_PAIR_KEY, *values).count().where(F.col("count") > 1)
-    return stored.rows.join(repeating.select(*_PAIR_KEY).distinct(), list(_PAIR_KEY), "anti")
+    counts = paired(stored.attach(rows).where(among)).groupBy(*_PAIR_KEY, *values).count()
+    repeating = counts.where(F.col("count") > 1).select(*_PAIR_KEY).distinct()
+    return paired(stored.rows).join(repeating, list(_PAIR_KEY), "anti")

@@ -109,6 +109,7 @@ class Ordered:
         inside = Window.partitionBy(*self.keys, "_slice").orderBy("_sequence")
         values = {name: run.over(run.value, inside) for name, run in columns.items()}
         if self.slices == 1:
+            # Spark found that all rows fit one task, so there are no borders and nothing to shuffle.
             whole = {name: run.combine(values[name], F.lit(None)) for name, run in columns.items()}
             return replace(self, sliced=self.sliced.coalesce(1).withColumns(whole))
         local = self.sliced.withColumns(values)

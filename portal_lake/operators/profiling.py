@@ -25,13 +25,13 @@ def field_statistics(parsed: DataFrame, *aggregates: Column) -> DataFrame:
     """
     # Each record also gives one cell without a name, which counts the records in the same pass.
     cells = F.array_append(F.map_entries("cells"), F.lit(None).cast("struct<key: string, value: string>"))
-    fields = materialize(
+    values = (
         parsed.select(*DATASET_KEY, F.inline(cells).alias("field_name", "cell_value"))
         .groupBy(*FIELD_KEY, "cell_value")
         .agg(F.count("*").alias("occurrences"))
-        .groupBy(*FIELD_KEY)
-        .agg(F.sum("occurrences").alias("filled"), F.count("*").alias("distinct_values"), *aggregates)
     )
+    counts = F.sum("occurrences").alias("filled"), F.count("*").alias("distinct_values")
+    fields = materialize(values.groupBy(*FIELD_KEY).agg(*counts, *aggregates))
     records = fields.where(F.col("field_name").isNull()).select(*DATASET_KEY, F.col("filled").alias("records"))
     return fields.where(F.col("field_name").isNotNull()).join(records, list(DATASET_KEY))
 

@@ -22,11 +22,25 @@ VERSION_SCHEMA = """
     portal string, dataset_id string, row_id bigint, updated_at timestamp_ntz, change_id bigint,
     is_deleted boolean, record_json string, was_stored boolean, was_changed boolean"""
 
+# At most 256 records to a block.
+_LOG2_BLOCK_ROWS = 8
+
+
+def record_blocks(records: DataFrame) -> DataFrame:
+    """Each dataset's ``records`` in arrays of neighbouring rows, without the copies that repeated reads leave.
+
+    A block spans a fixed range of row ids, so its size is bounded however large the dataset is and however
+    often a row repeats. Shuffled one by one, a dataset's rows would be scattered over all tasks, and
+    aggregates per field could no longer shrink before their own shuffle.
+    """
+    block = F.shiftright("row_id", _LOG2_BLOCK_ROWS).alias("block")
+    distinct = F.collect_set(F.struct("row_id", "record_json")).alias("records")
+    return records.groupBy(block, *DATASET_KEY).agg(distinct).drop("block")
+
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """Key and text of each record, without the copies that repeated reads leave."""
-    text = F.first("record_json").alias("record_json")
-    return records.groupBy(*reversed(ROW_KEY)).agg(text).select(*ROW_KEY, "record_json")
+    """Key and text of each record, once."""
+    return record_blocks(records).select(*DATASET_KEY, F.inline("records"))
 
 
 def with_cells(records: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Estimates of field statistics from mergeable sketches, whose size does not grow with the data."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from portal_lake.functions.conversion import convert
 from portal_lake.functions.descriptor import declared_columns
+from portal_lake.functions.evaluation import once
 from portal_lake.functions.naming import DATASET_KEY
 from portal_lake.operators.joins import Lookup
 from portal_lake.operators.records import FIELD_KEY, distinct_records, record_cells, with_cells
@@ -24,8 +27,7 @@ def cardinalities(records: DataFrame) -> DataFrame:
     grains = F.array(_grain("dataset", F.col("dataset_id")), _grain("portal", F.lit("ALL")))
     estimate = F.least(F.greatest(F.hll_sketch_estimate("sketch"), F.lit(1)), "cells")
     return (
-        record_cells(records)
-        .groupBy(*FIELD_KEY)
+        _grouped(record_cells(records), FIELD_KEY)
         .agg(F.count("*").alias("cells"), sketch.alias("sketch"))
         .select(F.inline(grains), "portal", "field_name", "cells", "sketch")
         .groupBy("grain", *FIELD_KEY)
@@ -38,14 +40,15 @@ def quantiles(descriptors: DataFrame, records: DataFrame) -> DataFrame:
     """Exact count and range, and estimated quantiles, of every column declared as a number."""
     numbers = F.filter(declared_columns(F.col("raw_json")), lambda column: column["source_type"] == "number")
     names = descriptors.select(*DATASET_KEY, F.array_distinct(numbers["field_name"]).alias("names"))
-    values = F.transform(
-        "names", lambda name: F.struct(name.alias("field_name"), convert(F.col("cells")[name], "double").alias("value"))
-    )
-    return (
+    values = (
         with_cells(Lookup.of(names, DATASET_KEY).attach(distinct_records(records), count_in=records))
-        .select(*DATASET_KEY, F.inline(values))
+        .select(*DATASET_KEY, "names", F.explode("cells").alias("field_name", "cell_value"))
+        .where(F.array_contains("names", F.col("field_name")))
+        .withColumn("value", once(convert(F.col("cell_value"), "double")))
         .where(F.col("value").isNotNull())
-        .groupBy(*FIELD_KEY)
+    )
+    return (
+        _grouped(values, FIELD_KEY)
         .agg(
             F.count("*").alias("value_count"),
             F.min("value").alias("min_value"),
@@ -53,7 +56,7 @@ def quantiles(descriptors: DataFrame, records: DataFrame) -> DataFrame:
             F.percentile_approx("value", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("estimates"),
         )
         .withColumns({name: F.col("estimates")[place] for place, name in enumerate(_QUANTILES)})
-        .drop("estimates")
+        .drop("_hash", "estimates")
     )
 
 
@@ -63,8 +66,7 @@ def frequent_values(records: DataFrame, share: float = 0.045, min_cells: int = 1
         raise ValueError("share must be from 0.01 to 1; the sketch cannot resolve less")
     candidates = F.expr(f"approx_top_k(cell_value, {2 * int(1 / share)}, {_TRACKED_VALUES})")
     return (
-        record_cells(records)
-        .groupBy("field_name")
+        _grouped(record_cells(records), ["field_name"])
         .agg(F.count("*").alias("cells"), candidates.alias("candidates"))
         .where(F.col("cells") >= min_cells)
         .select("field_name", "cells", F.inline("candidates").alias("item", "count_estimate"))
@@ -73,5 +75,10 @@ def frequent_values(records: DataFrame, share: float = 0.045, min_cells: int = 1
     )
 
 
+def _grouped(cells: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Spark fills many sketches by sorting, first on a few bytes of the first key, so a ``_hash`` leads the keys."""
+    return cells.groupBy(F.hash(*keys).alias("_hash"), *keys)
+
+
 def _grain(name: str, dataset_id: Column) -> Column:
     return F.struct(F.lit(name).alias("grain"), dataset_id.alias("dataset_id"))

@@ -6,6 +6,10 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Rows here are cheap to move but costly to parse, so small shuffles should still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # One ingest compiles more than the default 100 classes, which the next would all compile again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

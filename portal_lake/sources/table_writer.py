@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from portal_lake.functions.conversion import STORED_TYPES
 from portal_lake.settings import MIB
 from portal_lake.sources.folder import Folder
 from portal_lake.sources.lake import Lake
@@ -124,7 +123,7 @@ class _PartitionWriter:
         self._written: list[dict] = []
 
     def append(self, batch: pa.RecordBatch) -> None:
-        specs, typed = batch["table_spec"], dict(zip(STORED_TYPES, batch["typed"].flatten(), strict=True))
+        specs, typed = batch["table_spec"], dict(zip(batch["typed"].type.names, batch["typed"].flatten(), strict=True))
         for table_path, chunks in runs(batch["table_path"]):
             if self._open is None or self._open.table_path != table_path or self._open.is_full:
                 file_name = f"part-{self._attempt}-{len(self.close()):05d}.parquet"

@@ -16,6 +16,7 @@ from portal_lake.sources.lake import Lake
 
 _COMPLETE = "_COMPLETE"
 _VERSION = re.compile(r"(?P<number>\d{8})-(?P<kind>full|changes)")
+_SHARE_TO_FOLD = 0.2
 
 
 class SnapshotTable:
@@ -68,7 +69,8 @@ class KeyedTable(SnapshotTable):
 
     ``merge`` reduces rows to one per key. Its result must not depend on their order, on repeats or on
     how they were split, which makes late and replayed upserts harmless. Upserts are stored beside the
-    last full version, applied by :meth:`read`, and folded in after ``fold_after`` of them.
+    last full version and applied by :meth:`read`. Every ``fold_after`` upserts they are folded in, if they
+    have grown to a share of the table that is worth rewriting it for.
     """
 
     def __init__(
@@ -108,13 +110,17 @@ class KeyedTable(SnapshotTable):
 
     def upsert(self, rows: DataFrame) -> None:
         self._write(self._merged(rows), "changes")
-        if len(_changes(self._live_versions())) >= self.fold_after:
+        if len(self._versions()) % self.fold_after == 0 and self._pending_share() >= _SHARE_TO_FOLD:
             self.fold()
 
     def fold(self) -> DataFrame:
         """Rewrite the table with its pending upserts applied, and return it as stored."""
         return self.replace(self.read())
 
+    def _pending_share(self) -> float:
+        sizes = {key: sum(file.size for file in self.lake.folder.data_files(key)) for key in self._live_versions()}
+        return sum(sizes[key] for key in _changes(list(sizes))) / sum(sizes.values())
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows.select(*self.schema.names)).select(*self.schema.names)
 

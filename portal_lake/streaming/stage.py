@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portal_lake.functions.naming import STAGE_FOLDER
 from portal_lake.jobs.publish import table_targets
 from portal_lake.operators.chunks import FILE_NOTE_SCHEMA, file_chunks, quarantined
 from portal_lake.operators.joins import Lookup
@@ -38,6 +39,17 @@ class StageLoad(StreamJob):
         schema = f"{FILE_NOTE_SCHEMA}, batch_id bigint"
         self.notes = KeyedTable.by_latest(lake, f"{self.key}/files", schema, ["object_key"], ["batch_id"])
 
+    def landed_files(self, files_per_batch: int = 100_000) -> DataFrame:
+        """Announcements from watching the stage, for a store without notifications. Files must land whole."""
+        files = (
+            self.lake.spark.readStream.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length bigint, content binary")
+            .option("maxFilesPerTrigger", files_per_batch)
+            .load(f"{self.lake.folder.pattern(STAGE_FOLDER)}/*/*.csv")
+        )
+        key = F.substring_index("path", "/", -3)
+        return files.select(key.alias("object_key"), F.col("length").alias("size_bytes"))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return csv_files(stream).select("dataset_id", "object_key", "size_bytes").dropDuplicates(["object_key"])
 

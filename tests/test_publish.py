@@ -144,15 +144,15 @@ def mirrored(lake, schemas: dict[str, dict], records: list[tuple[str, str | None
 
 def test_mirroring_gives_each_dataset_its_own_schema_and_splits_a_large_one(lake, as_if_large):
     schemas = {"large": NUMBER, "mixed": {"f": "boolean", "s": "string", "n": "double"}, "empty": FIELDS}
-    records = [("large", f'{{"n":"{n}"}}') for n in range(300)]
+    records = [("large", f'{{"n":"{n}"}}') for n in range(12_000)]
     records += [("mixed", text) for text in ('{"n":"2","s":{"k":[1]},"f":true}', "{}", '{"n":"x"}', "[", None)]
     report = mirrored(lake, schemas, records)
 
     assert rows_of(report, "dataset_id", "quarantined_rows") == [("empty", 0), ("large", 0), ("mixed", 3)]
     assert {name: dict(lake.read(table_of(name)).dtypes) for name in schemas} == schemas
-    assert rows_of(lake.read(table_of("large"))) == [(n,) for n in range(300)]
+    assert rows_of(lake.read(table_of("large"))) == [(n,) for n in range(12_000)]
     assert rows_of(lake.read(table_of("mixed"))) == [(None, None, None), (True, '{"k":[1]}', 2.0)]
-    assert manifest(lake).read().agg(F.max("row_count")).first()[0] < 150
+    assert manifest(lake).read().agg(F.max("row_count")).first()[0] < 6_000
 
 
 def test_strict_mirroring_keeps_the_table_of_a_dataset_with_a_fault(lake):

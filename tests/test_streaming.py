@@ -119,6 +119,14 @@ def test_a_staged_file_is_appended_once(spark, lake):
     assert rows_of(job.quarantine(), "object_key", "record") == [("stage/d/b.csv", ["x"])]
 
 
+def test_watching_the_stage_picks_up_new_files(spark, lake):
+    job = StageLoad(lake, listed(spark, descriptor("d", {"n": "bigint"})))
+    for number, name in enumerate(["PART-000.csv", "odd +name %20.csv"]):
+        put_files(lake, {f"stage/d/{name}": f"n\n{number}\n", "stage/d/metadata.json": "{}"})
+        job.start(job.landed_files()).awaitTermination()
+    assert rows_of(lake.read(table_of("d"))) == [(0,), (1,)]
+
+
 def test_a_late_start_changes_which_end_is_its_own(lake):
     def lines(*events: tuple[int, str, int]) -> list[dict]:
         step = {"portal": PORTAL, "dataset_id": "d", "step_name": "stage", "attempt": 1}
