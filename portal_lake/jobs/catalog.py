@@ -1,5 +1,7 @@
 """Keep the lake's catalog, and make its tables known to Spark SQL."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from portal_lake.sources.versioned import SnapshotTable
 _ENTRY_SCHEMA = """
     catalog_name string, schema_name string, table_name string, title string, description string,
     table_path string, license_name string, pub_date timestamp_ntz"""
+_PROPERTIES = ("catalog_name", "description", "license_name", "pub_date")
 
 
 def catalog(lake: Lake) -> SnapshotTable:
@@ -39,15 +42,23 @@ def register(lake: Lake, entries: DataFrame) -> DataFrame:
 
 
 def open_table(lake: Lake, schema_name: str, table_name: str, catalog_name: str = DEFAULT_CATALOG) -> DataFrame:
-    """Look a name up in the lake's catalog, declare that table to the session, and return it."""
+    """Look a name up in the lake's catalog, declare that table to the session with its labels, and return it."""
     is_wanted = F.array(*TABLE_NAME) == F.lit([catalog_name, schema_name, table_name])
     entry = catalog(lake).read().where(is_wanted).first()
     if entry is None:
         raise LookupError(f"the catalog has no table {catalog_name}.{schema_name}.{table_name}")
-    return expose_table(lake, schema_name, table_name, entry.table_path, entry.title)
-
-
-def expose_table(lake: Lake, schema_name: str, table_name: str, table_path: str, title: str | None) -> DataFrame:
+    properties = {name: str(entry[name]) for name in _PROPERTIES if entry[name] is not None}
+    return expose_table(lake, schema_name, table_name, entry.table_path, entry.title, properties)
+
+
+def expose_table(
+    lake: Lake,
+    schema_name: str,
+    table_name: str,
+    table_path: str,
+    title: str | None,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Declare a published table to Spark SQL as ``schema_name.table_name`` and return it by that name.
 
     An earlier declaration is dropped, since the columns may have changed. That touches no files.
@@ -60,4 +71,7 @@ def expose_table(lake: Lake, schema_name: str, table_name: str, table_path: str,
     home = lake.folder.uri(f"schemas/{schema_name}")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema_name)} LOCATION :home", {"home": home})
     spark.catalog.createTable(name, path=lake.folder.uri(table_path), source="parquet", description=title)
+    if properties:
+        settings = ", ".join(f"{key} = :{key}" for key in properties)
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({settings})", dict(properties))
     return spark.table(name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from portal_lake.functions.conversion import STORED_TYPES
 from portal_lake.functions.naming import DEFAULT_CATALOG, DEFAULT_SCHEMA
-from portal_lake.jobs.catalog import expose_table, refused_entries, register
+from portal_lake.jobs.catalog import open_table, refused_entries, register
 from portal_lake.jobs.publish import LENIENT, STRICT, PublishOptions, publish_files
 from portal_lake.jobs.stage import Staged, pages_to_stage, stage_pages
 from portal_lake.operators.catalog import ENTRY_COLUMNS, entries_of, with_namespace
@@ -92,7 +92,7 @@ def ingest_dataset(
         raise IngestError(f"dataset {dataset_id} of {portal} was not loaded: {outcome.status}")
     if not refused_entries(lake).read().isEmpty():
         raise IngestError(f"the name {schema_name}.{outcome.table_name} belongs to a table at another location")
-    return expose_table(lake, schema_name, outcome.table_name, outcome.table_path, outcome.title)
+    return open_table(lake, schema_name, outcome.table_name, catalog_name)
 
 
 def load_staged(lake: Lake, listed: Lookup, staged: Staged, options: PublishOptions = STRICT) -> DataFrame:

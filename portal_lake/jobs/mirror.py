@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from portal_lake.functions.naming import DATASET_KEY
 from portal_lake.jobs import publish
-from portal_lake.jobs.publish import LENIENT, PublishOptions
+from portal_lake.jobs.publish import LENIENT, Publication, PublishOptions
 from portal_lake.operators.chunks import block_chunks
 from portal_lake.operators.datasets import describe_datasets
 from portal_lake.operators.joins import Lookup, salted_join
@@ -32,11 +32,8 @@ def mirror(lake: Lake, descriptors: DataFrame, records: DataFrame, options: Publ
     with lake.draft() as draft:
         written, notes = write_data_files(draft.folder, block_chunks(clustered), options.layout)
         faulty = notes.select(*DATASET_KEY, F.inline("faulty"))
-        report = Lookup.of(_report(described.rows, written, faulty, options), ["table_path"])
-        loaded = report.where(F.col("status") == "loaded")
-        publish.store_quarantine(lake, draft.run, faulty)
-        publish.commit_tables(draft, loaded, loaded.attach(written, "semi"), options)
-    return report.rows
+        report = _report(described.rows, written, faulty, options)
+        return publish.commit_tables(draft, Publication(report, written, faulty), options).report
 
 
 def _report(datasets: DataFrame, written: DataFrame, faulty: DataFrame, options: PublishOptions) -> DataFrame:

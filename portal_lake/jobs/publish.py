@@ -11,6 +11,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from portal_lake.concurrency import concurrently
 from portal_lake.functions import naming
 from portal_lake.functions.conversion import convert, wider_type
 from portal_lake.functions.descriptor import override_types
@@ -76,12 +77,8 @@ def publish_files(lake: Lake, listed: Lookup, files: DataFrame, options: Publish
     with lake.draft() as draft:
         logger.info("Converting staged files to tables in %s", draft.folder.root)
         written, notes = write_data_files(draft.folder, file_chunks(contents), options.layout)
-        report = Lookup.of(_report(listed.rows, written, notes, options), ["table_path"])
-        loaded = report.where(F.col("status") == "loaded")
-        data_files = loaded.attach(written, "semi")
-        quarantine = store_quarantine(lake, draft.run, quarantined(notes))
-        commit_tables(draft, loaded, data_files, options)
-    return Publication(report.rows, data_files, quarantine)
+        report = _report(listed.rows, written, notes, options)
+        return commit_tables(draft, Publication(report, written, quarantined(notes)), options)
 
 
 def publish_widening(lake: Lake, listed: Lookup, options: PublishOptions = STRICT) -> DataFrame:
@@ -133,14 +130,22 @@ def store_quarantine(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
     return SnapshotTable(lake, f"{QUARANTINE_FOLDER}/{name}", rows.schema).replace(rows)
 
 
-def commit_tables(draft: Draft, tables: Lookup, data_files: DataFrame, options: PublishOptions) -> None:
-    """Make the draft's loose ``data_files`` the content of ``tables``, and record them in the manifest."""
-    place_data_files(draft.folder, data_files)
+def commit_tables(draft: Draft, drafted: Publication, options: PublishOptions) -> Publication:
+    """Make the draft's loose data files the content of the ``loaded`` tables, and return what was stored."""
+    report, quarantine, _ = concurrently(
+        draft.lake.spark,
+        lambda: Lookup.of(drafted.report, ["table_path"]),
+        lambda: store_quarantine(draft.lake, draft.run, drafted.quarantine),
+        lambda: place_data_files(draft.folder, drafted.data_files),
+    )
+    loaded = report.where(F.col("status") == "loaded")
+    data_files = loaded.attach(drafted.data_files, "semi")
     if options.table_format == "delta":
-        write_first_commits(draft.folder, tables.rows, data_files)
-    draft.promote_all(tables.rows.select("table_path"))
-    record_files(draft.lake, tables, data_files)
+        write_first_commits(draft.folder, loaded.rows, data_files)
+    draft.promote_all(loaded.rows.select("table_path"))
+    record_files(draft.lake, loaded, data_files)
     logger.info("Published run %s; what it set aside is under %s/%s", draft.run, QUARANTINE_FOLDER, draft.run)
+    return Publication(report.rows, data_files, quarantine)
 
 
 def table_totals(data_files: DataFrame) -> DataFrame:

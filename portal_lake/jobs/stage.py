@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from portal_lake.concurrency import concurrently
 from portal_lake.functions import naming
 from portal_lake.functions.csv_text import csv_document
 from portal_lake.operators.datasets import loadable
@@ -45,16 +46,13 @@ def stage_pages(lake: Lake, listed: Lookup, pages: DataFrame) -> Staged:
         logger.info("Staging pages in %s", draft.folder.root)
         loose_key = F.format_string(f"{LOOSE_FOLDER}/%s/%d.csv", *PAGE_KEY)
         ledger = write_pages(draft.folder, pages, loose_key)
-        complete = complete_downloads(listed, ledger)
-        written = complete.attach(ledger.where(F.col("row_count") > 0), "semi")
-        in_order = Ordered.of(written.select(*PAGE_KEY, "object_key", "size_bytes"), ["dataset_id"], ["page_offset"])
-        numbered = in_order.with_running(part_no=rows_before()).rows
-        part_key = naming.part_key(F.col("part_no"))
-        move_files(draft.folder, numbered.select("object_key", part_key))
-        descriptors = complete.rows.select(naming.descriptor_key(), F.encode("raw_json", "UTF-8").alias("file_bytes"))
-        write_files(draft.folder, descriptors)
+        complete, files = concurrently(
+            lake.spark,
+            lambda: _write_descriptors(draft.folder, complete_downloads(listed, ledger)),
+            lambda: _number_files(draft.folder, ledger),
+        )
         draft.promote_all(complete.rows.select(naming.stage_path()))
-    return Staged(complete, numbered.select(part_key, *PAGE_KEY, "size_bytes"))
+    return Staged(complete, complete.attach(files, "semi", count_in=ledger))
 
 
 def write_pages(folder: Folder, pages: DataFrame, object_key: Column) -> DataFrame:
@@ -105,3 +103,18 @@ def with_staged_descriptors(lake: Lake, datasets: DataFrame) -> DataFrame:
     """``datasets`` with the ``raw_json`` that each was staged under; null if that is missing or unreadable."""
     staged = materialize(load_descriptors(lake).select("dataset_id", "raw_json"))
     return datasets.drop("raw_json").join(staged, "dataset_id", "left")
+
+
+def _write_descriptors(folder: Folder, datasets: Lookup) -> Lookup:
+    content = F.encode("raw_json", "UTF-8").alias("file_bytes")
+    write_files(folder, datasets.rows.select(naming.descriptor_key(), content))
+    return datasets
+
+
+def _number_files(folder: Folder, ledger: DataFrame) -> DataFrame:
+    """Move the written pages into their datasets' folders, numbered by offset, and list them there."""
+    written = ledger.where(F.col("row_count") > 0).select(*PAGE_KEY, "object_key", "size_bytes")
+    numbered = Ordered.of(written, ["dataset_id"], ["page_offset"]).with_running(part_no=rows_before()).rows
+    part_key = naming.part_key(F.col("part_no"))
+    move_files(folder, numbered.select("object_key", part_key))
+    return numbered.select(part_key, *PAGE_KEY, "size_bytes")

@@ -11,8 +11,9 @@ from portal_lake.functions.text import words
 from portal_lake.workspace import materialize
 
 _TEXT_FIELDS = "name string, description string, category string, tags array<string>"
-# Keeps the model, which has a weight per word and category, to a fixed size per category.
-_VOCABULARY_SIZE = 1 << 16
+# The model has a weight per word and category. With many categories it takes fewer words, to keep its size.
+_MAX_WORDS = 1 << 16
+_MAX_WEIGHTS = 1 << 22
 
 
 def suggest_categories(descriptors: DataFrame, test_one_in: int = 5) -> DataFrame:
@@ -46,13 +47,11 @@ def _predict(training: DataFrame, examples: DataFrame) -> DataFrame:
     if training.where(F.size("words") > 0).isEmpty():
         commonest = training.agg(F.mode("known_category", deterministic=True)).scalar()
         return examples.withColumn("predicted_category", commonest)
-    model = Pipeline(
-        stages=[
-            StringIndexer(inputCol="known_category", outputCol="label"),
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE),
-            NaiveBayes(rawPredictionCol="", probabilityCol=""),
-        ]
-    ).fit(training)
-    indexer, vectorizer, classifier = model.stages
-    names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
-    return names.transform(classifier.transform(vectorizer.transform(examples)))
+    indexer = StringIndexer(inputCol="known_category", outputCol="label").fit(training)
+    vocabulary_size = min(_MAX_WORDS, max(_MAX_WEIGHTS // len(indexer.labels), 1))
+    stages = [
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size),
+        NaiveBayes(rawPredictionCol="", probabilityCol=""),
+        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels),
+    ]
+    return Pipeline(stages=stages).fit(indexer.transform(training)).transform(examples)

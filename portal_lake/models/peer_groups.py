@@ -1,10 +1,13 @@
 """Group places whose indicators look alike."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from portal_lake.concurrency import concurrently
 from portal_lake.operators.indicators import SERIES_KEY, observations
 from portal_lake.operators.joins import Lookup
 from portal_lake.workspace import materialize
@@ -58,5 +61,6 @@ def _assign(places: DataFrame, groups: int, restarts: int) -> DataFrame:
     if places.isEmpty():
         return places.withColumn("cluster_no", F.lit(0))
     vectors = places.withColumn("features", array_to_vector("profile"))
-    models = (KMeans(k=groups, seed=seed, predictionCol="cluster_no").fit(vectors) for seed in range(restarts))
+    runs = (KMeans(k=groups, seed=seed, predictionCol="cluster_no") for seed in range(restarts))
+    models = concurrently(places.sparkSession, *(partial(run.fit, vectors) for run in runs))
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors).drop("features")

@@ -7,10 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from portal_lake.session import build_session
-from portal_lake.settings import BROADCAST_BYTES, BYTES_PER_TASK, MATCHES_PER_TILE, ROWS_PER_SALT
 from portal_lake.sources.lake import Lake
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.helpers import configured
+from tests.helpers import AS_IF_LARGE, configured
 
 # Each example is a whole batch of values and costs a Spark job.
 hypothesis.settings.register_profile(
@@ -49,16 +48,7 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the ways meant for large ones: no broadcasts, salted keys, many slices."""
-    settings = {
-        BROADCAST_BYTES.key: "-1",
-        ROWS_PER_SALT.key: "9",
-        MATCHES_PER_TILE.key: "9",
-        BYTES_PER_TASK.key: "500000",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with configured(spark, settings):
+    with configured(spark, AS_IF_LARGE):
         yield
 
 

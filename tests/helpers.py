@@ -16,11 +16,22 @@ from pyspark.sql.types import StructType
 
 from portal_lake.operators.datasets import list_datasets
 from portal_lake.operators.joins import Lookup
+from portal_lake.settings import BROADCAST_BYTES, BYTES_PER_TASK, MATCHES_PER_TILE, ROWS_PER_SALT
 from portal_lake.sources.inputs import INPUT_SCHEMAS
 from portal_lake.sources.lake import Lake
 
 PORTAL = "data.test.example"
 
+# Make small inputs take the ways meant for large ones: no broadcasts, salted keys, many slices.
+AS_IF_LARGE = {
+    BROADCAST_BYTES.key: "-1",
+    ROWS_PER_SALT.key: "9",
+    MATCHES_PER_TILE.key: "9",
+    BYTES_PER_TASK.key: "500000",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _DECLARED = {
     "bigint": {"dataTypeName": "number", "cachedContents": {"top": [{"item": "1"}]}},
     "double": {"dataTypeName": "number"},

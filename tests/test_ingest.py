@@ -53,6 +53,15 @@ def test_one_failing_dataset_spares_the_others_and_a_second_run_changes_nothing(
     assert rows_of(open_table(lake, "sdoh", "good")) == list(enumerate(TEXTS))
 
 
+def test_labels_of_any_text_become_table_properties(spark, lake):
+    description = "It's ${env:HOME} \\ :home \"quoted\"\n'); --"
+    portal = FakePortal().publish(descriptor("d", FIELDS, description=description), [])
+    assert ingest_dataset(lake, portal.client, PORTAL, "d").isEmpty()
+    properties = dict(rows_of(spark.sql("SHOW TBLPROPERTIES sdoh.d")))
+    assert properties.pop("option.path") == lake.folder.uri(table_of("d"))
+    assert properties == {"catalog_name": "PublicHealth", "description": description, "license_name": "Unknown"}
+
+
 def test_a_single_dataset_that_cannot_be_loaded_is_an_error(lake):
     with pytest.raises(IngestError, match="refused"):
         ingest_dataset(lake, FakePortal().client, PORTAL, "unknown")

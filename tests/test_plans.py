@@ -1,23 +1,34 @@
 """Every plan that has a SQL statement returns what the statement does."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from portal_lake.plans.registry import PLANS
 from portal_lake.plans.sql import stated_plans, statement
-from tests.helpers import assert_matches_sql
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, configured
 
 
-@pytest.mark.parametrize("name", stated_plans())
-def test_plan_on_sample_tables(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert_matches_sql(PLANS[name](spark, str(data_dir)), statement(name), data_dir)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark, data_root, awkward_dir, empty_dir) -> Iterator[dict[str, Future]]:
+    """The selected plans run a few at a time, since their jobs are too small to keep the cores busy."""
+    data_dir, settings = {
+        "sample": (data_root / "sf0.01", {}),
+        "awkward": (awkward_dir, AS_IF_LARGE),
+        "empty": (empty_dir, {}),
+    }[request.param]
 
+    def compare(name: str) -> None:
+        assert_matches_sql(PLANS[name](spark, str(data_dir)), statement(name), data_dir)
 
-@pytest.mark.parametrize("name", stated_plans())
-def test_plan_on_awkward_tables(spark, awkward_dir, as_if_large, name):
-    assert_matches_sql(PLANS[name](spark, str(awkward_dir)), statement(name), awkward_dir)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    with configured(spark, settings), ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", stated_plans())
-def test_plan_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(PLANS[name](spark, str(empty_dir)), statement(name), empty_dir)
+def test_plan_matches_its_statement(comparisons, name):
+    comparisons[name].result()
