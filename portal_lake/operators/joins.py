@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of all rows."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from math import isqrt
@@ -14,6 +15,8 @@ from portal_lake.workspace import materialize_measured
 _SALTS_PER_PARTITION = 8
 # Bounds the broadcast list of tiled keys, two integers each. Any less frequent key is a single tile.
 _MAX_TILED_KEYS = 100_000
+# Types whose values can depend on the order in which an attempt happened to see its input.
+_MAY_VARY = re.compile("array<|map<|double|float")
 
 
 @dataclass(frozen=True)
@@ -119,9 +122,9 @@ def _with_salts(rows: DataFrame, salts: DataFrame, keys: Sequence[str], name: st
 
 
 def _own_salt(rows: DataFrame, salts: str) -> Column:
-    """A salt taken from the row's content, so that a retried task sends it the same way."""
-    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
-    return F.when(F.col(salts) > 1, F.pmod(F.xxhash64(*hashable), salts)).otherwise(0)
+    """A salt that a retried task gives the row again: from its content and, to part equal rows, its partition."""
+    stable = [name for name, data_type in rows.dtypes if not _MAY_VARY.search(data_type)]
+    return F.when(F.col(salts) > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *stable), salts)).otherwise(0)
 
 
 def _every_salt(salts: str) -> Column:

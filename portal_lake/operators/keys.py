@@ -18,7 +18,7 @@ def candidate_keys(records: DataFrame) -> DataFrame:
     Most pairs are ruled out by their fields' counts alone, and most of the rest among the few records
     that share one field's commonest value. Only what is left is checked against all records.
     """
-    rows = materialize(parsed_records(records).where(F.size("cells") > 0).drop("row_id"))
+    rows = materialize(parsed_records(records).where(F.size("cells") > 0))
     complete = field_statistics(
         rows, F.max("occurrences").alias("most_repeats"), F.max_by("cell_value", "occurrences").alias("commonest")
     ).where((F.col("filled") == F.col("records")) & (F.col("records") >= 2))

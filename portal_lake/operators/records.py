@@ -35,7 +35,7 @@ def record_blocks(records: DataFrame) -> DataFrame:
     """
     block = F.shiftright("row_id", _LOG2_BLOCK_ROWS).alias("block")
     distinct = F.collect_set(F.struct("row_id", "record_json")).alias("records")
-    return records.groupBy(block, *DATASET_KEY).agg(distinct).drop("block")
+    return records.groupBy(block, *DATASET_KEY).agg(distinct)
 
 
 def distinct_records(records: DataFrame) -> DataFrame:

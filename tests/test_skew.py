@@ -45,6 +45,19 @@ def test_a_salted_join_spreads_the_hot_key(skewed, labels, as_if_large):
     assert largest_share(salted_join(skewed, labels, ["key"], "left")) < 0.3
 
 
+def test_a_salted_join_spreads_copies_of_one_row(spark, labels, as_if_large):
+    copies = spark.range(ROWS, numPartitions=48).select(F.lit("hot").alias("key"))
+    assert largest_share(salted_join(copies, labels, ["key"])) < 0.3
+
+
+def test_a_row_goes_the_same_way_whatever_order_its_arrays_came_out_in(skewed, labels, as_if_large):
+    def destinations(*elements: str) -> list[tuple]:
+        joined = salted_join(skewed.withColumn("gathered", F.array(*elements)), labels, ["key"])
+        return rows_of(joined.select("place", F.spark_partition_id()))
+
+    assert destinations("place", "value") == destinations("value", "place")
+
+
 def test_a_tiled_join_spreads_a_key_that_is_hot_on_both_sides(skewed, as_if_large):
     left = skewed.where("place < 100").select("key", "place")
     right = skewed.where("place >= 1400").select("key", "value")
