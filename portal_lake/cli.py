@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from portal_lake.functions.naming import DEFAULT_CATALOG, DEFAULT_SCHEMA
 from portal_lake.jobs import maintenance
-from portal_lake.jobs.catalog import catalog, open_table, refused_entries
+from portal_lake.jobs.catalog import catalog, open_table
 from portal_lake.jobs.ingest import INGEST_PAGING, dataset_list, ingest_from_portals
 from portal_lake.jobs.manifest import verify_tables
 from portal_lake.jobs.publish import PublishOptions
@@ -42,12 +42,11 @@ def ingest(args: argparse.Namespace) -> int:
     client = PortalClient(app_token=os.environ.get(TOKEN_VARIABLE), timeout=args.timeout)
     lake = _lake(args)
     datasets = dataset_list(lake.spark, args.portal, args.dataset_ids, args.catalog, args.schema, dict(args.type))
-    report = ingest_from_portals(lake, datasets, client, paging, options, apply_overrides=True)
+    report = ingest_from_portals(
+        lake, datasets, client, paging, options, apply_overrides=True, only_changed=args.only_changed
+    )
     _deliver(report.drop("description"), args)
-    has_clash = not refused_entries(lake).read().isEmpty()
-    if has_clash:
-        logger.error("Some names belong to tables at other locations; see %s", refused_entries(lake).key)
-    return int(has_clash or not report.where(F.col("status") != "loaded").isEmpty())
+    return int(not report.where(F.col("status") != "loaded").isEmpty())
 
 
 def tables(args: argparse.Namespace) -> None:
@@ -136,6 +135,7 @@ def _add_ingest_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--portal", required=True, help="host name of the portal")
     parser.add_argument("dataset_ids", nargs="+", metavar="DATASET_ID")
     parser.add_argument("--type", type=_pair, action="append", default=[], metavar="FIELD=TYPE", help="set a type")
+    parser.add_argument("--only-changed", action="store_true", help="skip datasets not updated since their last load")
     option("--catalog", DEFAULT_CATALOG, "catalog to register the tables in")
     option("--schema", DEFAULT_SCHEMA, "schema to register the tables in")
     option("--page-size", INGEST_PAGING.limit, "rows per request")

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portal_lake.functions.conversion import STORED_TYPES
-from portal_lake.functions.naming import DEFAULT_CATALOG, DEFAULT_SCHEMA
+from portal_lake.functions.naming import DEFAULT_CATALOG, DEFAULT_SCHEMA, dataset_of_table
 from portal_lake.jobs.catalog import open_table, refused_entries, register
-from portal_lake.jobs.publish import LENIENT, STRICT, PublishOptions, publish_files
+from portal_lake.jobs.publish import LENIENT, STRICT, Publication, PublishOptions, publish_files
+from portal_lake.jobs.run_log import RunRecorder, run_log
 from portal_lake.jobs.stage import Staged, pages_to_stage, stage_pages
 from portal_lake.operators.catalog import ENTRY_COLUMNS, entries_of, with_namespace
 from portal_lake.operators.datasets import list_datasets, loadable
 from portal_lake.operators.joins import Lookup
+from portal_lake.operators.runs import refresh_plan
 from portal_lake.sources.lake import Lake
 from portal_lake.sources.paging import Paging, download_pages, fetch_descriptors
 from portal_lake.sources.portal import PortalClient
@@ -65,14 +67,36 @@ def ingest_from_portals(
     paging: Paging = INGEST_PAGING,
     options: PublishOptions = STRICT,
     apply_overrides: bool = False,
+    only_changed: bool = False,
 ) -> DataFrame:
-    """Ingest each ``portal, dataset_id`` from its portal. A page is staged by the task that fetched it."""
+    """Ingest each ``portal, dataset_id`` from its portal, and add the run to the lake's log.
+
+    A page is staged by the task that fetched it. The report is that of :func:`load_staged`, except that a
+    table whose name belongs to another location has the status ``name_taken``. With ``only_changed``, a
+    dataset that the portal has not updated since its last finished run is left alone, and out of the report.
+    """
     repeated = datasets.groupBy("dataset_id").count().where(F.col("count") > 1).first()
     if repeated is not None:
         raise ValueError(f"{repeated.dataset_id} is listed twice; both would be staged in one folder")
+    run = RunRecorder(lake)
+
     listed = list_datasets(fetch_descriptors(datasets, client, paging.readers), apply_overrides)
-    pages = download_pages(loadable(listed).select("portal", "fields").rows, client, paging)
-    return load_staged(lake, listed, stage_pages(lake, listed, pages), options)
+    if only_changed:
+        due = refresh_plan(listed.rows, run_log(lake)).where(F.col("action") != "skip")
+        listed = Lookup.of(listed.rows.join(due, "dataset_id", "semi"), listed.keys)
+    run.end_step()
+
+    staged = stage_pages(lake, listed, download_pages(loadable(listed).select("portal", "fields").rows, client, paging))
+    run.end_step()
+
+    publication = publish_files(lake, staged.datasets, staged.files, options)
+    run.end_step()
+
+    report = _with_name_clashes(lake, _register(lake, listed, publication))
+    run.end_step()
+
+    run.log(report)
+    return report
 
 
 def ingest_dataset(
@@ -90,8 +114,6 @@ def ingest_dataset(
     [outcome] = ingest_from_portals(lake, wanted, client, paging, options).collect()
     if outcome.status != "loaded":
         raise IngestError(f"dataset {dataset_id} of {portal} was not loaded: {outcome.status}")
-    if not refused_entries(lake).read().isEmpty():
-        raise IngestError(f"the name {schema_name}.{outcome.table_name} belongs to a table at another location")
     return open_table(lake, schema_name, outcome.table_name, catalog_name)
 
 
@@ -101,15 +123,24 @@ def load_staged(lake: Lake, listed: Lookup, staged: Staged, options: PublishOpti
     ``status`` is ``refused`` for an unsound descriptor, ``incomplete`` for a missing or unreadable page,
     ``failed`` for faulty rows, and otherwise ``loaded``, with the catalog entry and the table's totals.
     """
-    published = with_namespace(publish_files(lake, staged.datasets, staged.files, options).report)
+    return _register(lake, listed, publish_files(lake, staged.datasets, staged.files, options))
+
+
+def _register(lake: Lake, listed: Lookup, publication: Publication) -> DataFrame:
+    published = with_namespace(publication.report)
     is_loaded = F.col("status") == "loaded"
     register(lake, entries_of(published.where(is_loaded)))
     not_published = F.when(F.col("verdict") == "ok", "incomplete").otherwise("refused")
     entry = (F.when(is_loaded, F.col(name)).alias(name) for name in ENTRY_COLUMNS)
     outcomes = published.select("dataset_id", "status", *entry, "row_count", "null_cells")
     return (
-        listed.rows.select("dataset_id", "verdict")
+        listed.rows.select("dataset_id", "portal", "verdict")
         .join(outcomes, "dataset_id", "left")
         .withColumn("status", F.coalesce("status", not_published))
         .drop("verdict")
     )
+
+
+def _with_name_clashes(lake: Lake, report: DataFrame) -> DataFrame:
+    clashes = refused_entries(lake).read().select(dataset_of_table(), F.lit("name_taken").alias("clash"))
+    return report.join(clashes, "dataset_id", "left").withColumn("status", F.coalesce("clash", "status")).drop("clash")

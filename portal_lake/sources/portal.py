@@ -1,11 +1,13 @@
 """Requests to an open-data portal: a dataset's descriptor, or one page of its rows."""
 
 import csv
+import gzip
 import io
 import json
 import time
 import urllib.error
 import urllib.request
+import zlib
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import suppress
 from dataclasses import dataclass, field
@@ -47,17 +49,18 @@ Transport = Callable[[str, Mapping[str, str], float], Response]
 
 
 def https_get(url: str, headers: Mapping[str, str], timeout: float) -> Response:
-    """The default transport. The headers are not passed on if the portal redirects."""
-    request = urllib.request.Request(url)
+    """The default transport, which accepts compressed answers. ``headers`` are not passed on in a redirect."""
+    request = urllib.request.Request(url, headers={"Accept-Encoding": "gzip"})
     for name, value in headers.items():
         request.add_unredirected_header(name, value)
     try:
         with urllib.request.urlopen(request, timeout=timeout) as answer:
-            return Response(answer.status, answer.read())
+            is_compressed = answer.headers.get("Content-Encoding") == "gzip"
+            return Response(answer.status, gzip.decompress(answer.read()) if is_compressed else answer.read())
     except urllib.error.HTTPError as error:
         wait = error.headers.get("Retry-After", "")
         return Response(error.code, retry_after=int(wait) if wait.isdecimal() else 0)
-    except (OSError, HTTPException):
+    except (OSError, HTTPException, EOFError, zlib.error):
         return Response(None)
 
 

@@ -12,8 +12,10 @@ from portal_lake.jobs.catalog import catalog, open_table, refused_entries, regis
 from portal_lake.jobs.ingest import IngestError, dataset_list, ingest_dataset, ingest_from_portals
 from portal_lake.jobs.manifest import verify_tables
 from portal_lake.jobs.resume import ResumableDownload
+from portal_lake.jobs.run_log import run_log
 from portal_lake.operators.catalog import ENTRY_COLUMNS, entries_of
 from portal_lake.operators.descriptors import summarize
+from portal_lake.operators.runs import loads, restart_plan
 from portal_lake.sources.folder import Folder
 from portal_lake.sources.paging import Paging
 from portal_lake.sources.portal import PortalClient, Response
@@ -53,6 +55,26 @@ def test_one_failing_dataset_spares_the_others_and_a_second_run_changes_nothing(
     assert rows_of(open_table(lake, "sdoh", "good")) == list(enumerate(TEXTS))
 
 
+def test_a_scheduled_refresh_takes_only_what_is_new_updated_or_unfinished(spark, lake):
+    long_ago, far_ahead = 86_400, 10**11
+    portal = FakePortal()
+    for name, records in {"still": RECORDS, "updated": RECORDS, "mended": [{"n": "x"}]}.items():
+        portal.publish(descriptor(name, FIELDS, rowsUpdatedAt=long_ago), records)
+    datasets = dataset_list(spark, PORTAL, [*portal.records, "new"])
+
+    ingest_from_portals(lake, datasets, portal.client, Paging(readers=2), only_changed=True)
+    stopped = rows_of(restart_plan(run_log(lake)), "dataset_id", "resume_step", "last_error")
+    assert stopped == [("mended", "publish", "failed"), ("new", "describe", "refused")]
+
+    for name, updated_at in {"updated": far_ahead, "mended": long_ago, "new": long_ago}.items():
+        portal.publish(descriptor(name, FIELDS, rowsUpdatedAt=updated_at), RECORDS[:2])
+    report = ingest_from_portals(lake, datasets, portal.client, Paging(readers=2), only_changed=True)
+    assert rows_of(report, "dataset_id", "status") == [("mended", "loaded"), ("new", "loaded"), ("updated", "loaded")]
+    logged = rows_of(loads(run_log(lake)), "dataset_id", "rows_done")
+    assert logged == [("mended", 2), ("new", 2), ("still", 9), ("updated", 2), ("updated", 9)]
+    assert restart_plan(run_log(lake)).isEmpty()
+
+
 def test_labels_of_any_text_become_table_properties(spark, lake):
     description = "It's ${env:HOME} \\ :home \"quoted\"\n'); --"
     portal = FakePortal().publish(descriptor("d", FIELDS, description=description), [])
@@ -67,6 +89,15 @@ def test_a_single_dataset_that_cannot_be_loaded_is_an_error(lake):
         ingest_dataset(lake, FakePortal().client, PORTAL, "unknown")
 
 
+def test_a_dataset_cannot_take_the_name_of_one_from_another_portal(lake):
+    client = FakePortal().publish(descriptor("d", FIELDS), RECORDS).client
+    ingest_dataset(lake, client, PORTAL, "d")
+    with pytest.raises(IngestError, match="name_taken"):
+        ingest_dataset(lake, client, "other.example", "d")
+    assert rows_of(catalog(lake).read(), "table_path") == [(table_of("d"),)]
+    assert rows_of(restart_plan(run_log(lake)), "portal", "resume_step") == [("other.example", "register")]
+
+
 def test_one_id_on_two_portals_is_refused_before_any_request(spark, lake):
     datasets = dataset_list(spark, PORTAL, ["d"]).union(dataset_list(spark, "other.example", ["d"]))
     with pytest.raises(ValueError, match="d is listed twice"):

@@ -1,5 +1,6 @@
 """The HTTP client, without a network. The token and the broken answers are made up for the tests."""
 
+import gzip
 import io
 import urllib.error
 import urllib.request
@@ -76,15 +77,17 @@ def test_csv_rows_are_counted_without_the_header(body, rows):
 
 
 def test_the_default_transport_turns_every_outcome_into_a_response(monkeypatch):
-    throttled = Message()
-    throttled["Retry-After"] = "7"
+    throttled, compressed = Message(), Message()
+    throttled["Retry-After"], compressed["Content-Encoding"] = "7", "gzip"
     url = f"https://{PORTAL}/"
     outcomes = [
         addinfourl(io.BytesIO(b"[]"), Message(), url, 200),
+        addinfourl(io.BytesIO(gzip.compress(b"[]")), compressed, url, 200),
         urllib.error.HTTPError(url, 429, "", throttled, None),
         TimeoutError(),
+        addinfourl(io.BytesIO(gzip.compress(b"[]")[:-3]), compressed, url, 200),
     ]
     monkeypatch.setattr(urllib.request, "urlopen", urlopen := Mock(side_effect=outcomes))
     responses = [https_get(url, {"X-App-Token": TOKEN}, 60) for _ in outcomes]
-    assert responses == [Response(200, b"[]"), Response(429, retry_after=7), Response(None)]
+    assert responses == [*[Response(200, b"[]")] * 2, Response(429, retry_after=7), *[Response(None)] * 2]
     assert list(urlopen.call_args.args[0].unredirected_hdrs.values()) == [TOKEN]
