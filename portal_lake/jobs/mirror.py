@@ -30,8 +30,7 @@ def mirror(lake: Lake, descriptors: DataFrame, records: DataFrame, options: Publ
     blocks = record_blocks(records).unionByName(targets.select(*DATASET_KEY), allowMissingColumns=True)
     clustered = salted_join(blocks, targets, DATASET_KEY, count_in=records).sortWithinPartitions(*DATASET_KEY)
     with lake.draft() as draft:
-        written, notes = write_data_files(draft.folder, block_chunks(clustered), options.layout)
-        faulty = notes.select(*DATASET_KEY, F.inline("faulty"))
+        written, faulty = write_data_files(draft.folder, block_chunks(clustered), options.layout)
         report = _report(described.rows, written, faulty, options)
         return publish.commit_tables(draft, Publication(report, written, faulty), options).report
 

@@ -175,11 +175,11 @@ def _wider_types(quarantine: DataFrame) -> DataFrame:
 
 def _report(datasets: DataFrame, written: DataFrame, notes: DataFrame, options: PublishOptions) -> DataFrame:
     def faults(reason: str) -> Column:
-        return F.sum(F.size(F.filter(F.flatten("faulty.faults"), lambda found: found["reason"] == reason)))
+        return F.sum(F.size(F.filter("faults", lambda found: found["reason"] == reason)))
 
     is_accepted = F.col("verdict") == "accepted"
     counts = {
-        "files_used": F.count_if(is_accepted),
+        "files_used": F.count_if(is_accepted & (F.col("row_no") == 0)),
         "files_rejected": F.count_if(~is_accepted),
         "ragged_rows": faults("ragged"),
         "bad_values": faults("bad_value"),

@@ -1,7 +1,7 @@
 """Check and convert the rows of many datasets in one DataFrame, although each has a schema of its own.
 
 A *chunk* is some rows of one table: its ``table_path`` and ``table_spec``, the ``typed`` values of the
-sound rows, and a ``note`` on what was set aside. The table writer turns chunks into data files.
+sound rows, and ``notes`` on what was set aside. The table writer turns chunks into data files.
 
 The expressions here take thousands of calls into the JVM to build, so each is built only once.
 """
@@ -21,44 +21,51 @@ from portal_lake.operators.stage import check_files, file_records
 
 FILE_NOTE_SCHEMA = """
     dataset_id string, object_key string, verdict string, header array<string>, sound_rows int,
-    faulty array<struct<row_no: int, record: array<string>,
-        faults: array<struct<field_name: string, reason: string, spark_type: string, cell_value: string>>>>"""
+    row_no int, record array<string>,
+    faults array<struct<field_name: string, reason: string, spark_type: string, cell_value: string>>"""
 
 
 def file_chunks(files: DataFrame) -> DataFrame:
-    """A chunk per CSV file, given its dataset's ``fields``. Every file gets a ``FILE_NOTE_SCHEMA`` note."""
+    """A chunk per CSV file, given its dataset's ``fields``, with notes as ``FILE_NOTE_SCHEMA``.
+
+    Each faulty record gets a note. So does each file as a whole, as row 0, with its number of ``sound_rows``.
+    """
     return check_files(files).select("table_path", "table_spec", _file_chunk())
 
 
 def block_chunks(blocks: DataFrame) -> DataFrame:
-    """A chunk per block of JSON records, given its dataset's ``fields``. A note lists the ``faulty`` records."""
+    """A chunk per block of JSON records, given its dataset's ``fields``. The notes are the faulty records."""
     return blocks.select("table_path", "table_spec", _block_chunk())
 
 
 def quarantined(file_notes: DataFrame) -> DataFrame:
-    """Each faulty record, whole and with its header, and each rejected file, which has no ``row_no``."""
-    whole_file = _entry(F.lit(None), F.lit(None), F.array(fault(F.col("verdict"))))
-    entries = F.when(F.col("verdict") == "accepted", F.col("faulty")).otherwise(F.array(whole_file))
-    return file_notes.select("dataset_id", "object_key", "header", F.inline(entries))
+    """Each faulty record, whole and with its header, and as row 0 each rejected file."""
+    return file_notes.where(F.size("faults") > 0).drop("verdict", "sound_rows")
 
 
 @cache
 def _file_chunk() -> Column:
-    header = F.col("header")
+    header, verdict = F.col("header"), F.col("verdict")
 
     def converted(record: Column, index: Column, grouped_fields: Column) -> Column:
-        ragged = F.when(F.size(record) != F.size(header), F.array(fault("ragged")))
-        return let(
-            convert_record(grouped_fields, lambda field: F.get(record, field["place"])),
-            lambda row: _entry(index + 1, record, ragged.otherwise(row["faults"])).withField("typed", row["typed"]),
-        )
+        def entry(row: Column) -> Column:
+            faults = F.when(F.size(record) != F.size(header), F.array(fault("ragged"))).otherwise(row["faults"])
+            return _struct(row_no=index + 1, record=record, faults=faults, typed=row["typed"])
+
+        return let(convert_record(grouped_fields, lambda field: F.get(record, field["place"])), entry)
+
+    def note(sound_rows: Column, row_no: Column, record: Column, faults: Column) -> Column:
+        of_file = {name: F.col(name) for name in ("dataset_id", "object_key", "verdict", "header")}
+        return _struct(**of_file, sound_rows=sound_rows, row_no=row_no, record=record, faults=faults)
 
-    def note(sound_rows: Column, faulty: Column) -> Column:
-        of_file = F.struct("dataset_id", "object_key", "verdict", header, sound_rows.alias("sound_rows"))
-        return F.when(F.col("file_bytes").isNotNull(), of_file.withField("faulty", faulty))
+    def notes(sound_rows: Column, faulty: Column) -> Column:
+        rejection = F.when(verdict == "accepted", F.array()).otherwise(F.array(fault(verdict)))
+        on_file = F.array(note(sound_rows, F.lit(0), F.lit(None), rejection))
+        on_records = F.transform(faulty, lambda row: note(F.lit(None), row["row_no"], row["record"], row["faults"]))
+        return F.when(F.col("file_bytes").isNotNull(), F.concat(on_file, on_records))
 
     placed = F.transform("fields", lambda field: field.withField("place", position(header, field["field_name"])))
-    return _chunk(placed, file_records(), converted, note)
+    return _chunk(placed, file_records(), converted, notes)
 
 
 @cache
@@ -69,26 +76,27 @@ def _block_chunk() -> Column:
 
         def entry(row: Column) -> Column:
             faults = F.coalesce(row["faults"], F.array(fault("not_json")))
-            return record.withField("faults", faults).withField("typed", row["typed"])
+            return _struct(record=record, faults=faults, typed=row["typed"])
 
         return let(let(json_object(record["record_json"]), of_cells), entry)
 
-    def note(_: Column, faulty: Column) -> Column:
-        return F.when(F.size(faulty) > 0, F.struct(*DATASET_KEY, faulty.alias("faulty")))
+    def note(row: Column) -> Column:
+        record = {name: row["record"][name] for name in ("row_id", "record_json")}
+        return _struct(**{name: F.col(name) for name in DATASET_KEY}, **record, faults=row["faults"])
 
-    return _chunk(F.col("fields"), F.col("records"), converted, note)
+    return _chunk(F.col("fields"), F.col("records"), converted, lambda _, faulty: F.transform(faulty, note))
 
 
 def _chunk(
     fields: Column,
     records: Column,
     converted: Callable[[Column, Column, Column], Column],
-    note: Callable[[Column, Column], Column],
+    notes: Callable[[Column, Column], Column],
 ) -> Column:
-    """The columns ``typed`` and ``note`` for an array of records.
+    """The columns ``typed`` and ``notes`` for an array of records.
 
     ``converted(record, index, grouped_fields)`` gives a struct with the record's ``faults`` and ``typed``
-    values. ``note(sound_rows, faulty)`` gets the structs of the faulty records, without their values.
+    values. ``notes(sound_rows, faulty)`` gets the number of sound records and the structs of the others.
     """
 
     def convert_all(grouped_fields: Column) -> Column:
@@ -97,14 +105,11 @@ def _chunk(
     def split(entries: Column) -> Column:
         sound = F.filter(entries, lambda entry: F.size(entry["faults"]) == 0)
         faulty = F.filter(entries, lambda entry: F.size(entry["faults"]) > 0)
-        return F.struct(
-            let(sound["typed"], concat_records).alias("typed"),
-            note(F.size(sound), F.transform(faulty, lambda entry: entry.dropFields("typed"))).alias("note"),
-        )
+        return _struct(typed=let(sound["typed"], concat_records), notes=notes(F.size(sound), faulty))
 
     entries = let(let(fields, group_by_type), convert_all)
     return F.inline(F.array(let(entries, split)))
 
 
-def _entry(row_no: Column, record: Column, faults: Column) -> Column:
-    return F.struct(row_no.alias("row_no"), record.alias("record"), faults.alias("faults"))
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -79,7 +79,7 @@ def publish_with_widening(spark: SparkSession, data_dir: str, root: str | None =
 def stage_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the sound rows of every stage and quarantine the rest; one row per fault."""
     lake, listed = staged_lake(spark, data_dir, root), listed_datasets(spark, data_dir)
-    records = publish.publish_stage(lake, listed, publish.LENIENT).quarantine.where(F.col("row_no").isNotNull())
+    records = publish.publish_stage(lake, listed, publish.LENIENT).quarantine.where(F.col("row_no") > 0)
     return records.select("dataset_id", "object_key", "row_no", F.inline("faults"))
 
 

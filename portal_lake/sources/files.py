@@ -10,17 +10,18 @@ from datetime import UTC
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from portal_lake.operators.ordering import Ordered, sum_before
 from portal_lake.settings import BYTES_PER_TASK, MIB
 from portal_lake.sources.folder import Folder
 from portal_lake.sources.tasks import execute, flat_map, for_each, one_row, spread
 from portal_lake.workspace import materialize
 
-# What opening a file costs, in bytes that could be read in the same time.
-_OPEN_COST = 64 * 1024
+# What opening a file costs, in bytes that could be read and converted in the same time.
+_OPEN_COST = 2 * 1024
 _BATCH_BYTES = 16 * MIB
 
 
@@ -47,14 +48,14 @@ def list_files(folder: Folder, folder_keys: DataFrame, recursive: bool = False)
 
 
 def share_out(files: DataFrame) -> DataFrame:
-    """Partition a listing by its total ``size_bytes``, keeping neighbours in ``object_key`` together."""
-    spark = files.sparkSession
-    total = Observation()
-    cost = F.sum(F.coalesce("size_bytes", F.lit(0)) + _OPEN_COST)
-    stored = materialize(files.observe(total, cost.alias("cost")))
-    tasks = ceil((total.get["cost"] or 0) / BYTES_PER_TASK.of(spark))
-    tasks = max(tasks, spark.sparkContext.defaultParallelism)
-    return stored.repartitionByRange(tasks, "object_key").sortWithinPartitions("object_key")
+    """Cut a listing into runs of neighbours in ``object_key`` that take about equally long to read."""
+    spark, cost = files.sparkSession, F.coalesce("size_bytes", F.lit(0)) + _OPEN_COST
+    ordered = Ordered.of(files, [], ["object_key"])
+    total = ordered.rows.agg(F.sum(cost)).first()[0] or 1
+    tasks = max(ceil(total / BYTES_PER_TASK.of(spark)), spark.sparkContext.defaultParallelism)
+    task = F.floor(F.col("_cost_before") / total * tasks).cast("int")
+    placed = ordered.with_running(_cost_before=sum_before(cost)).rows
+    return placed.repartitionById(tasks, task).sortWithinPartitions("object_key").drop("_cost_before")
 
 
 def read_files(folder: Folder, files: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from portal_lake.settings import MIB
 from portal_lake.sources.folder import Folder
@@ -73,13 +73,13 @@ def write_data_files(
     """Write the data files of any number of tables in one pass, without a shuffle.
 
     Spark's writer takes one schema per job, which would mean a job per table. Here each row of
-    ``chunks`` holds a ``table_path``, its ``table_spec``, the ``typed`` values of some of its rows and a
-    ``note``. A task starts a new file whenever the table changes, so chunks should come clustered by
-    table. A table whose chunks have no values gets a file without rows.
+    ``chunks`` holds a ``table_path``, its ``table_spec``, the ``typed`` values of some of its rows and an
+    array of ``notes``. A task starts a new file whenever the table changes, so chunks should come
+    clustered by table. A table whose chunks have no values gets a file without rows.
 
-    Returns the files written, as ``DATA_FILE_SCHEMA``, and the fields of the non-null notes, which lets
-    callers keep faults from the same pass. Files lie in ``LOOSE_FOLDER`` under names unique to the task
-    attempt; those of failed attempts are not returned, and so never reach a table.
+    Returns the files written, as ``DATA_FILE_SCHEMA``, and a row per note, which lets callers keep faults
+    from the same pass. Files lie in ``LOOSE_FOLDER`` under names unique to the task attempt; those of
+    failed attempts are not returned, and so never reach a table.
     """
     file_type = StructType.fromDDL(DATA_FILE_SCHEMA)
     arrow_file_type = to_arrow_type(file_type)
@@ -88,13 +88,13 @@ def write_data_files(
         writer, note_type = _PartitionWriter(folder, layout), None
         for batch in batches:
             writer.append(batch)
-            notes, note_type = batch["note"].drop_null(), batch["note"].type
+            notes, note_type = batch["notes"].flatten(), batch["notes"].type.value_type
             yield pa.record_batch({"file": pa.nulls(len(notes), arrow_file_type), "note": notes})
         if files := writer.close():
             yield pa.record_batch({"file": pa.array(files, arrow_file_type), "note": pa.nulls(len(files), note_type)})
 
-    schema = StructType([StructField("file", file_type), StructField("note", chunks.schema["note"].dataType)])
-    receipts = materialize(chunks.select("table_path", "table_spec", "typed", "note").mapInArrow(write, schema))
+    schema = StructType().add("file", file_type).add("note", chunks.schema["notes"].dataType.elementType)
+    receipts = materialize(chunks.select("table_path", "table_spec", "typed", "notes").mapInArrow(write, schema))
     return receipts.where("file IS NOT NULL").select("file.*"), receipts.where("note IS NOT NULL").select("note.*")
 
 

@@ -37,7 +37,7 @@ class StageLoad(StreamJob):
         self.targets = table_targets(listed)
         self.layout = layout
         schema = f"{FILE_NOTE_SCHEMA}, batch_id bigint"
-        self.notes = KeyedTable.by_latest(lake, f"{self.key}/files", schema, ["object_key"], ["batch_id"])
+        self.notes = KeyedTable.by_latest(lake, f"{self.key}/notes", schema, ["object_key", "row_no"], ["batch_id"])
 
     def landed_files(self, files_per_batch: int = 100_000) -> DataFrame:
         """Announcements from watching the stage, for a store without notifications. Files must land whole."""
@@ -66,13 +66,8 @@ class StageLoad(StreamJob):
 
     def files(self) -> DataFrame:
         """The verdict on each file so far, and how many of its records were loaded and quarantined."""
-        return self.notes.read().select(
-            "object_key",
-            "dataset_id",
-            "verdict",
-            F.col("sound_rows").cast("bigint").alias("rows_loaded"),
-            F.size("faulty").cast("bigint").alias("rows_quarantined"),
-        )
+        counts = F.sum("sound_rows").alias("rows_loaded"), F.count_if(F.col("row_no") > 0).alias("rows_quarantined")
+        return self.notes.read().groupBy("object_key", "dataset_id", "verdict").agg(*counts)
 
     def quarantine(self) -> DataFrame:
         return quarantined(self.notes.read())

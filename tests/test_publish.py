@@ -63,8 +63,8 @@ def test_the_quarantine_holds_faulty_records_whole_and_names_rejected_files(spar
     assert rows_of(quarantine.select("object_key", "row_no", "record", "faults.reason")) == [
         ("stage/d/a.csv", 2, ["x", "bad"], ["bad_value"]),
         ("stage/d/a.csv", 3, ["3"], ["ragged"]),
-        ("stage/d/b.csv", None, None, ["not_utf8"]),
-        ("stage/d/c.csv", None, None, ["no_declared_column"]),
+        ("stage/d/b.csv", 0, None, ["not_utf8"]),
+        ("stage/d/c.csv", 0, None, ["no_declared_column"]),
     ]
 
 

@@ -11,6 +11,7 @@ from portal_lake.operators import ordering
 from portal_lake.operators.joins import Lookup, salted_join, tiled_join
 from portal_lake.operators.ordering import Ordered, exact_median
 from portal_lake.settings import BROADCAST_BYTES
+from portal_lake.sources.files import share_out
 from tests.helpers import configured, frame, rows_of
 
 ROWS = 1_500
@@ -97,6 +98,13 @@ def test_running_values_across_slices_equal_a_window(skewed, as_if_large, keys):
     assert rows_of(ordered.rows) == rows_of(expected)
 
 
+def test_files_are_shared_out_by_bytes_rather_than_by_number(spark, as_if_large):
+    sizes = [(f"file-{number:04d}", 100_000 if number < 30 else 10) for number in range(1_000)]
+    shares = share_out(frame(spark, "object_key string, size_bytes bigint", sizes))
+    assert rows_of(shares) == sizes
+    assert max(rows_of(shares.groupBy(F.spark_partition_id()).sum("size_bytes"), "sum(size_bytes)")) < (600_000,)
+
+
 def test_the_median_is_exact(skewed, as_if_large):
     rows = rows_of(skewed.dropna(), "key", "value")
     expected = {key: statistics.median(value for other, value in rows if other == key) for key, _ in set(rows)}
