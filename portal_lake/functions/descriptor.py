@@ -1,7 +1,6 @@
 """What the lake reads from a descriptor, the JSON document in which a portal describes a dataset.
 
-Lists are parsed as text and their elements one by one, so that an element of the wrong shape costs
-only its own value.
+A member of the wrong shape costs only its own value, never that of its neighbours.
 """
 
 from pyspark.sql import Column
@@ -25,7 +24,8 @@ SQL_TYPES = {
 }
 
 _LABELS = "name string, description string, license struct<name:string>, publicationDate bigint"
-_COLUMN = "fieldName string, dataTypeName string, cachedContents struct<top:array<string>>"
+_SAMPLE = "struct<item: string>"
+_COLUMN = "struct<fieldName: string, dataTypeName: string, cachedContents: struct<top: array<{sample}>>>"
 
 
 def descriptor_field(raw_json: Column, key: str, data_type: str = "string") -> Column:
@@ -54,7 +54,7 @@ def labels(raw_json: Column) -> Column:
 def declared_columns(raw_json: Column) -> Column:
     """``field_name, source_type, sample_size, spark_type`` of every column entry, in order."""
     return F.transform(
-        _column_entries(raw_json, _COLUMN),
+        _column_entries(raw_json),
         lambda column: F.struct(
             column["fieldName"].alias("field_name"),
             column["dataTypeName"].alias("source_type"),
@@ -77,7 +77,7 @@ def named_fields(columns: Column) -> Column:
 
 def declared_names(raw_json: Column) -> Column:
     """The name of every column entry, in order; null for an entry without one."""
-    return _column_entries(raw_json, "fieldName string")["fieldName"]
+    return _column_entries(raw_json)["fieldName"]
 
 
 def sql_type(spark_type: Column) -> Column:
@@ -122,18 +122,27 @@ def descriptor_verdict(raw_json: Column, portal: Column, dataset_id: Column, fie
     )
 
 
-def _column_entries(raw_json: Column, schema: str) -> Column:
-    entries = F.coalesce(descriptor_field(raw_json, "columns", "array<string>"), F.array())
-    return F.transform(entries, lambda entry: F.from_json(entry, schema))
+def _column_entries(raw_json: Column) -> Column:
+    """One odd element makes Spark drop its whole list, so such a descriptor is parsed again element by element."""
+
+    def with_parsed_samples(column: Column) -> Column:
+        samples = F.transform(column["cachedContents"]["top"], lambda text: F.from_json(text, _SAMPLE))
+        return column.withField("cachedContents", F.struct(samples.alias("top")))
+
+    one_by_one = F.transform(
+        descriptor_field(raw_json, "columns", "array<string>"),
+        lambda text: let(F.from_json(text, _COLUMN.format(sample="string")), with_parsed_samples),
+    )
+    schema = f"columns array<{_COLUMN.format(sample=_SAMPLE)}>, odd_text string"
+    at_once = F.from_json(raw_json, schema, {"columnNameOfCorruptRecord": "odd_text"})
+    entries = let(at_once, lambda parsed: F.when(parsed["odd_text"].isNull(), parsed["columns"]).otherwise(one_by_one))
+    return F.coalesce(entries, F.array())
 
 
 def _stored_type(column: Column) -> Column:
     """A number column is whole if the portal's sample of frequent values holds only whole numbers."""
     source_type = column["dataTypeName"]
-    whole_sample = F.forall(
-        column["cachedContents"]["top"],
-        lambda entry: convert(descriptor_field(entry, "item"), "bigint").isNotNull(),
-    )
+    whole_sample = F.forall(column["cachedContents"]["top"], lambda entry: convert(entry["item"], "bigint").isNotNull())
     return (
         F.when(source_type == "number", F.when(whole_sample, "bigint").otherwise("double"))
         .when(source_type == "date", "timestamp_ntz")
