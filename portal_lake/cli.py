@@ -39,12 +39,11 @@ def ingest(args: argparse.Namespace) -> int:
     """Copy datasets from a portal into typed tables, and register them in the lake's catalog."""
     paging = Paging(args.page_size, args.content_type, args.readers)
     options = PublishOptions(args.on_fault, args.format, TableLayout(args.min_rows_per_group, args.max_rows_per_group))
-    client = PortalClient(app_token=os.environ.get(TOKEN_VARIABLE), timeout=args.timeout)
+    client = PortalClient(app_token=os.environ.get(TOKEN_VARIABLE), timeout=args.timeout, attempts=args.attempts)
     lake = _lake(args)
     datasets = dataset_list(lake.spark, args.portal, args.dataset_ids, args.catalog, args.schema, dict(args.type))
-    report = ingest_from_portals(
-        lake, datasets, client, paging, options, apply_overrides=True, only_changed=args.only_changed
-    )
+    choices = {"apply_overrides": True, "only_changed": args.only_changed, "resume_as": args.resume_as}
+    report = ingest_from_portals(lake, datasets, client, paging, options, **choices)
     _deliver(report.drop("description"), args)
     return int(not report.where(F.col("status") != "loaded").isEmpty())
 
@@ -136,12 +135,14 @@ def _add_ingest_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("dataset_ids", nargs="+", metavar="DATASET_ID")
     parser.add_argument("--type", type=_pair, action="append", default=[], metavar="FIELD=TYPE", help="set a type")
     parser.add_argument("--only-changed", action="store_true", help="skip datasets not updated since their last load")
+    parser.add_argument("--resume-as", metavar="NAME", help="keep the pages, so that a rerun fetches only the rest")
     option("--catalog", DEFAULT_CATALOG, "catalog to register the tables in")
     option("--schema", DEFAULT_SCHEMA, "schema to register the tables in")
     option("--page-size", INGEST_PAGING.limit, "rows per request")
     option("--content-type", INGEST_PAGING.content_type, "form to request rows in", choices=CONTENT_TYPES)
     option("--readers", INGEST_PAGING.readers, "most requests open at a time")
     option("--timeout", float(PortalClient.timeout), "seconds to wait for an answer")
+    option("--attempts", PortalClient.attempts, "times to try each request")
     option("--format", "delta", "table format", choices=("delta", "parquet"))
     option("--on-fault", "fail", "whether a faulty row fails its dataset", choices=("fail", "quarantine"))
     option("--min-rows-per-group", DEFAULT_LAYOUT.min_rows_per_group, "rows that a row group should have")

@@ -9,11 +9,13 @@ from portal_lake.functions.conversion import STORED_TYPES
 from portal_lake.functions.naming import DEFAULT_CATALOG, DEFAULT_SCHEMA, dataset_of_table
 from portal_lake.jobs.catalog import open_table, refused_entries, register
 from portal_lake.jobs.publish import LENIENT, STRICT, Publication, PublishOptions, publish_files
+from portal_lake.jobs.resume import ResumableDownload
 from portal_lake.jobs.run_log import RunRecorder, run_log
 from portal_lake.jobs.stage import Staged, pages_to_stage, stage_pages
 from portal_lake.operators.catalog import ENTRY_COLUMNS, entries_of, with_namespace
 from portal_lake.operators.datasets import list_datasets, loadable
 from portal_lake.operators.joins import Lookup
+from portal_lake.operators.pages import PAGE_KEY
 from portal_lake.operators.runs import refresh_plan
 from portal_lake.sources.lake import Lake
 from portal_lake.sources.paging import Paging, download_pages, fetch_descriptors
@@ -60,20 +62,41 @@ def ingest_responses(
     return load_staged(lake, listed, stage_pages(lake, listed, pages_to_stage(listed, responses)), options)
 
 
+def resume_responses(
+    download: ResumableDownload, listed: Lookup, responses: DataFrame, options: PublishOptions = STRICT
+) -> DataFrame:
+    """Stage the recorded pages that a stopped ``download`` lacks, then publish and register.
+
+    The report also counts the files that earlier runs had staged, ``pages_kept``, and ``pages_added``.
+    """
+    added = download.stage(listed, responses).select(*PAGE_KEY, F.lit(True).alias("is_added"))
+    staged = download.staged(listed)
+    counts = (
+        staged.files.join(added, list(PAGE_KEY), "left")
+        .groupBy("dataset_id")
+        .agg(F.count_if(F.col("is_added").isNull()).alias("pages_kept"), F.count("is_added").alias("pages_added"))
+    )
+    report = load_staged(download.lake, listed, staged, options)
+    return report.join(counts, "dataset_id", "left").fillna(0, ["pages_kept", "pages_added"])
+
+
 def ingest_from_portals(
     lake: Lake,
     datasets: DataFrame,
     client: PortalClient,
     paging: Paging = INGEST_PAGING,
     options: PublishOptions = STRICT,
+    *,
     apply_overrides: bool = False,
     only_changed: bool = False,
+    resume_as: str | None = None,
 ) -> DataFrame:
     """Ingest each ``portal, dataset_id`` from its portal, and add the run to the lake's log.
 
     A page is staged by the task that fetched it. The report is that of :func:`load_staged`, except that a
     table whose name belongs to another location has the status ``name_taken``. With ``only_changed``, a
     dataset that the portal has not updated since its last finished run is left alone, and out of the report.
+    With ``resume_as``, pages are kept under that name, and a run with the same name fetches only the rest.
     """
     repeated = datasets.groupBy("dataset_id").count().where(F.col("count") > 1).first()
     if repeated is not None:
@@ -86,7 +109,7 @@ def ingest_from_portals(
         listed = Lookup.of(listed.rows.join(due, "dataset_id", "semi"), listed.keys)
     run.end_step()
 
-    staged = stage_pages(lake, listed, download_pages(loadable(listed).select("portal", "fields").rows, client, paging))
+    staged = _download(lake, listed, client, paging, resume_as)
     run.end_step()
 
     publication = publish_files(lake, staged.datasets, staged.files, options)
@@ -126,6 +149,15 @@ def load_staged(lake: Lake, listed: Lookup, staged: Staged, options: PublishOpti
     return _register(lake, listed, publish_files(lake, staged.datasets, staged.files, options))
 
 
+def _download(lake: Lake, listed: Lookup, client: PortalClient, paging: Paging, resume_as: str | None) -> Staged:
+    if resume_as is None:
+        wanted = loadable(listed).select("portal", "fields")
+        return stage_pages(lake, listed, download_pages(wanted.rows, client, paging))
+    download = ResumableDownload(lake, resume_as)
+    download.fetch(listed, client, paging)
+    return download.staged(listed)
+
+
 def _register(lake: Lake, listed: Lookup, publication: Publication) -> DataFrame:
     published = with_namespace(publication.report)
     is_loaded = F.col("status") == "loaded"

@@ -3,24 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portal_lake.jobs.ingest import load_staged
-from portal_lake.jobs.publish import STRICT, PublishOptions
 from portal_lake.jobs.stage import Staged, complete_downloads, pages_to_stage, write_pages
+from portal_lake.operators.datasets import loadable
 from portal_lake.operators.joins import Lookup
 from portal_lake.operators.pages import PAGE_KEY
 from portal_lake.sources.lake import Lake
+from portal_lake.sources.paging import Paging, download_ranges, plan_ranges
+from portal_lake.sources.portal import PortalClient
 from portal_lake.sources.versioned import KeyedTable
 
 _LEDGER_SCHEMA = """
-    dataset_id string, page_offset bigint, request_id bigint, object_key string, size_bytes bigint, row_count int"""
+    dataset_id string, page_offset bigint, request_id bigint, object_key string, size_bytes bigint, row_count int,
+    range_no int, range_stop bigint"""
 
 
 class ResumableDownload:
     """Pages staged under ``downloads/{name}/``, and a ledger of them.
 
     A page enters the ledger only after its file is whole, and only the ledger says what to publish.
-    Half-written and superseded files are therefore never read. Use a new name for each download, and
-    whenever a descriptor has changed.
+    Half-written and superseded files are therefore never read. A line without a ``row_count`` is a page
+    that is still wanted. Use a new name for each download, and whenever a descriptor has changed.
     """
 
     def __init__(self, lake: Lake, name: str):
@@ -29,30 +31,43 @@ class ResumableDownload:
         self.ledger = KeyedTable.by_latest(lake, f"{self.key}/ledger", _LEDGER_SCHEMA, PAGE_KEY, ["request_id"])
 
     def stage(self, listed: Lookup, responses: DataFrame) -> DataFrame:
-        """Stage the pages that are new or supersede a staged one, and return their ledger lines."""
+        """Stage the recorded pages that are new or supersede a staged one, and return their ledger lines."""
         known = self.ledger.read().select(*PAGE_KEY, F.col("request_id").alias("staged_id"))
-        pending = (
+        return self._write(
             pages_to_stage(listed, responses)
             .join(known, list(PAGE_KEY), "left")
             .where(F.col("staged_id").isNull() | (F.col("request_id") > F.col("staged_id")))
         )
-        object_key = F.format_string("%s/stage/%s/PAGE-%012d-%d.csv", F.lit(self.key), *PAGE_KEY, "request_id")
-        lines = write_pages(self.lake.folder, pending, object_key)
-        self.ledger.upsert(lines)
-        return lines
 
-    def finish(self, listed: Lookup, responses: DataFrame, options: PublishOptions = STRICT) -> DataFrame:
-        """Stage what is missing, then publish and register.
+    def fetch(self, listed: Lookup, client: PortalClient, paging: Paging, pages_per_pass: int = 1_000) -> None:
+        """Request from the portals only what the ledger lacks, for as long as that brings pages.
 
-        The report also counts the files that earlier runs had staged, ``pages_kept``, and ``pages_added``.
+        Progress is recorded after every ``pages_per_pass`` of each range, so a stop loses no more than those.
         """
-        added = self.stage(listed, responses).select(*PAGE_KEY, F.lit(True).alias("is_added"))
+        datasets = loadable(listed).select("portal", "fields")
+        begun = self.ledger.read().select("dataset_id").distinct()
+        ranges = plan_ranges(datasets.rows.join(begun, "dataset_id", "anti"), client, paging)
+        self._record(ranges.withColumns({"page_offset": F.col("range_start"), "request_id": F.lit(0)}))
+
+        has_arrived = F.col("row_count").isNotNull()
+        while True:
+            wanted = self.ledger.read().where(~has_arrived).withColumn("request_id", F.col("request_id") + 1)
+            ranges = wanted.selectExpr("dataset_id", "request_id", "range_no", "page_offset range_start", "range_stop")
+            lines = self._write(download_ranges(datasets.attach(ranges), client, paging, pages_per_pass))
+            arrived, missing = lines.agg(F.count_if(has_arrived), F.count_if(~has_arrived)).first()
+            if arrived == 0 or missing == 0:
+                return
+
+    def staged(self, listed: Lookup) -> Staged:
+        """The datasets that are complete, and the files of all."""
         ledger = self.ledger.fold()
-        files = ledger.where(F.col("row_count") > 0)
-        counts = (
-            files.join(added, list(PAGE_KEY), "left")
-            .groupBy("dataset_id")
-            .agg(F.count_if(F.col("is_added").isNull()).alias("pages_kept"), F.count("is_added").alias("pages_added"))
-        )
-        report = load_staged(self.lake, listed, Staged(complete_downloads(listed, ledger), files), options)
-        return report.join(counts, "dataset_id", "left").fillna(0, ["pages_kept", "pages_added"])
+        return Staged(complete_downloads(listed, ledger), ledger.where(F.col("row_count") > 0))
+
+    def _write(self, pages: DataFrame) -> DataFrame:
+        object_key = F.format_string("%s/stage/%s/PAGE-%012d-%d.csv", F.lit(self.key), *PAGE_KEY, "request_id")
+        lines = write_pages(self.lake.folder, pages, object_key)
+        self._record(lines)
+        return lines
+
+    def _record(self, lines: DataFrame) -> None:
+        self.ledger.upsert(lines.to(self.ledger.schema))

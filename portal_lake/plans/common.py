@@ -1,5 +1,7 @@
 """What several plans start from: their lake, the listed datasets and the current descriptors."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from portal_lake.jobs.stage import restore_stage
@@ -11,8 +13,11 @@ from portal_lake.sources.lake import Lake
 from portal_lake.sources.versioned import SnapshotTable
 from portal_lake.workspace import fresh_location
 
+logger = logging.getLogger(__name__)
+
 
 def open_lake(spark: SparkSession, root: str | None) -> Lake:
+    """The lake at ``root``, or a new one in the session's shared folder."""
     return Lake(spark, root or fresh_location(spark, "lake"))
 
 
@@ -34,4 +39,5 @@ def fetched_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep(lake: Lake, key: str, rows: DataFrame) -> DataFrame:
     """Store ``rows`` as the latest version of the table ``key``, and return them as stored."""
+    logger.info("Storing %s", lake.folder.uri(key))
     return SnapshotTable(lake, key, rows.schema).replace(rows)

@@ -11,7 +11,7 @@ from portal_lake.functions.naming import DATASET_KEY
 from portal_lake.functions.times import utc_literal
 from portal_lake.jobs import publish
 from portal_lake.jobs.catalog import import_catalog
-from portal_lake.jobs.ingest import ingest_responses
+from portal_lake.jobs.ingest import ingest_responses, resume_responses
 from portal_lake.jobs.manifest import files_by_table, verify_tables
 from portal_lake.jobs.mirror import mirror
 from portal_lake.jobs.resume import ResumableDownload
@@ -41,7 +41,7 @@ def ingest_resume(
     lake, listed = open_lake(spark, root), listed_datasets(spark, data_dir)
     responses = read_input(spark, data_dir, "api_pages")
     ResumableDownload(lake, "latest").stage(listed, responses.where(F.col("requested_at") < utc_literal(stopped_at)))
-    report = ResumableDownload(lake, "latest").finish(listed, responses).where(F.col("status") != "refused")
+    report = resume_responses(ResumableDownload(lake, "latest"), listed, responses).where(F.col("status") != "refused")
     return report.select("dataset_id", "status", "pages_kept", "pages_added", *_TOTALS)
 
 

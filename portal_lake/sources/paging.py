@@ -22,6 +22,7 @@ from portal_lake.workspace import materialize
 
 CONTENT_TYPES = ("json", "csv")
 
+_RANGE_COLUMNS = "range_no int, range_start bigint, range_stop bigint"
 _PAGE_COLUMNS = "page_offset bigint, page_limit int, http_status int, json_body string, csv_rows array<array<string>>"
 _PAGES_PER_BATCH = 32
 
@@ -57,40 +58,50 @@ def fetch_descriptors(datasets: DataFrame, client: PortalClient, readers: int =
     return flat_map(wanted.repartition(readers), fetch, _extended(wanted, "raw_json string"))
 
 
-def download_pages(datasets: DataFrame, client: PortalClient, paging: Paging = DEFAULT_PAGING) -> DataFrame:
-    """Every page of each ``portal, dataset_id``, the closing empty one included; other columns are kept.
+def plan_ranges(datasets: DataFrame, client: PortalClient, paging: Paging = DEFAULT_PAGING) -> DataFrame:
+    """Cut each ``portal, dataset_id`` into ``range_no, range_start, range_stop``; other columns are kept.
 
-    A ``content_type`` column overrides that of ``paging``. A request that keeps failing ends its range
-    with a page without content, so that the gap cannot go unnoticed.
+    The ranges are stored, so that a task that runs again reads the same ones even if the dataset has grown.
     """
-    if "content_type" not in datasets.columns:
-        datasets = datasets.withColumn("content_type", F.lit(paging.content_type))
-
-    def fetch(row: dict, offset: int, limit: int) -> Page:
-        return client.page(row["portal"], row["dataset_id"], row["content_type"], offset, limit)
 
     def split(row: dict) -> Iterator[dict]:
-        starts = _range_starts(lambda offset: bool(fetch(row, offset, 1).row_count), paging)
+        starts = _range_starts(lambda offset: bool(_page(client, paging, row, offset, 1).row_count), paging)
         for number, (start, stop) in enumerate(pairwise([*starts, None])):
             yield {**row, "range_no": number, "range_start": start, "range_stop": stop}
 
+    return materialize(flat_map(datasets.repartition(paging.readers), split, _extended(datasets, _RANGE_COLUMNS)))
+
+
+def download_ranges(
+    ranges: DataFrame, client: PortalClient, paging: Paging = DEFAULT_PAGING, max_pages: int | None = None
+) -> DataFrame:
+    """The pages of each range, a dataset's closing empty one included; other columns are kept.
+
+    A range that a failing request or ``max_pages`` cuts short ends with a page without content, at the
+    offset from which to go on. What is missing can therefore not go unnoticed.
+    """
+
     def read(row: dict) -> Iterator[dict]:
-        offset, stop = row["range_start"], row["range_stop"]
+        offset, stop, pages = row["range_start"], row["range_stop"], 0
         while stop is None or offset < stop:
             limit = paging.limit if stop is None else min(paging.limit, stop - offset)
-            page = fetch(row, offset, limit)
+            page = Page(None) if pages == max_pages else _page(client, paging, row, offset, limit)
             yield {**row, **vars(page), "page_offset": offset, "page_limit": limit}
             if not page.row_count:
                 return
-            offset += page.row_count
+            offset, pages = offset + page.row_count, pages + 1
 
-    # Stored, so that a task that runs again reads the same ranges even if the dataset has grown.
-    range_schema = _extended(datasets, "range_no int, range_start bigint, range_stop bigint")
-    ranges = materialize(flat_map(datasets.repartition(paging.readers), split, range_schema))
+    if "content_type" not in ranges.columns:
+        ranges = ranges.withColumn("content_type", F.lit(paging.content_type))
     # No two ranges of a dataset wait for the same reader.
     reader = (F.pmod(F.hash(*DATASET_KEY), F.lit(paging.readers)) + F.col("range_no")) % paging.readers
     assigned = ranges.repartitionById(paging.readers, reader)
-    return flat_map(assigned, read, _extended(datasets, _PAGE_COLUMNS), _PAGES_PER_BATCH)
+    return flat_map(assigned, read, _extended(ranges, _PAGE_COLUMNS), _PAGES_PER_BATCH)
+
+
+def download_pages(datasets: DataFrame, client: PortalClient, paging: Paging = DEFAULT_PAGING) -> DataFrame:
+    """Every page of each ``portal, dataset_id``. A ``content_type`` column overrides that of ``paging``."""
+    return download_ranges(plan_ranges(datasets, client, paging), client, paging)
 
 
 def download_rows(datasets: DataFrame, client: PortalClient, paging: Paging = DEFAULT_PAGING) -> DataFrame:
@@ -103,6 +114,11 @@ def download_rows(datasets: DataFrame, client: PortalClient, paging: Paging = DE
     return rows.select(*datasets.columns, row_offset.alias("row_offset"), "names", "cells")
 
 
+def _page(client: PortalClient, paging: Paging, dataset: dict, offset: int, limit: int) -> Page:
+    content_type = dataset.get("content_type", paging.content_type)
+    return client.page(dataset["portal"], dataset["dataset_id"], content_type, offset, limit)
+
+
 def _range_starts(has_row_at: Callable[[int], bool], paging: Paging) -> range:
     """Cut a dataset into at most one range per reader, with a logarithmic number of requests."""
     filled, empty = 0, 1

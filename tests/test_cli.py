@@ -14,7 +14,7 @@ from tests.helpers import PORTAL, descriptor, put_files, rows_of, table_of
 @pytest.fixture(autouse=True)
 def portal(spark, monkeypatch: pytest.MonkeyPatch) -> FakePortal:
     fake = FakePortal()
-    connect = Mock(side_effect=lambda **settings: PortalClient(**settings, transport=fake), timeout=60)
+    connect = Mock(side_effect=lambda **settings: PortalClient(**settings, transport=fake), timeout=60, attempts=5)
     monkeypatch.setattr(cli, "PortalClient", connect)
     monkeypatch.setattr(cli, "build_session", lambda master, conf: spark)
     monkeypatch.setenv(cli.TOKEN_VARIABLE, TOKEN)

@@ -9,7 +9,7 @@ import pytest
 from pyspark import TaskContext
 
 from portal_lake.jobs.catalog import catalog, open_table, refused_entries, register
-from portal_lake.jobs.ingest import IngestError, dataset_list, ingest_dataset, ingest_from_portals
+from portal_lake.jobs.ingest import IngestError, dataset_list, ingest_dataset, ingest_from_portals, resume_responses
 from portal_lake.jobs.manifest import verify_tables
 from portal_lake.jobs.resume import ResumableDownload
 from portal_lake.jobs.run_log import run_log
@@ -128,11 +128,25 @@ def test_a_restart_keeps_staged_pages_and_ignores_half_written_files(spark, lake
     put_files(lake, {first_key: "n,text\n0,from the first run\n", f"{first_key}-cut.csv": 'n,text\n9,"cut'})
 
     responses = frame(spark, "api_pages", [*early, page(3, 1, "again"), page(4, 2, "last")])
-    report = ResumableDownload(lake, "today").finish(datasets, responses)
+    report = resume_responses(ResumableDownload(lake, "today"), datasets, responses)
     assert rows_of(report, "status", "pages_kept", "pages_added") == [("loaded", 1, 2)]
     assert rows_of(lake.read(table_of("d"))) == [(0, "from the first run"), (1, "again"), (2, "last")]
 
 
+def test_a_resumed_download_requests_only_the_pages_that_it_lacks(spark, lake):
+    def portal_saying(text: str, **faults: int) -> PortalClient:
+        records = [{"n": str(n), "text": text} for n in range(20)]
+        return FakePortal(**faults).publish(descriptor("d", FIELDS), records).client
+
+    datasets, paging = listed(spark, descriptor("d", FIELDS)), Paging(2, readers=2)
+    download = ResumableDownload(lake, "today")
+    download.fetch(datasets, portal_saying("first", broken_offset=6), paging, pages_per_pass=2)
+    assert download.staged(datasets).datasets.rows.isEmpty()
+
+    ingest_from_portals(lake, dataset_list(spark, PORTAL, ["d"]), portal_saying("second"), paging, resume_as="today")
+    assert rows_of(lake.read(table_of("d"))) == [(n, "second" if 6 <= n < 10 else "first") for n in range(20)]
+
+
 def lose_first_attempt() -> None:
     """End the worker process of a task's first attempt at once, as the loss of its executor would."""
     task = TaskContext.get()
