@@ -28,11 +28,15 @@ logger = logging.getLogger(__name__)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if it found a dataset or table in need of attention."""
+    """Run one command. The exit status is 1 if a dataset or table needs attention, and 2 for a wrong request."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("portal_lake").setLevel(logging.INFO)
-    return args.command(args) or 0
+    try:
+        return args.command(args) or 0
+    except (LookupError, ValueError, FileNotFoundError) as error:
+        logger.error("%s", error)
+        return 2
 
 
 def ingest(args: argparse.Namespace) -> int:
@@ -82,8 +86,7 @@ def rollback(args: argparse.Namespace) -> None:
 
 def plans(args: argparse.Namespace) -> None:
     """List the ready-made plans."""
-    for name, plan in PLANS.items():
-        print(f"{name:<28}{_summary(plan)}")
+    print("\n".join(f"{name:<28}{_summary(plan)}" for name, plan in PLANS.items()))
 
 
 def run(args: argparse.Namespace) -> None:

@@ -1,8 +1,10 @@
-"""Records held as parallel arrays of field names and cells."""
+"""Bind the cells of records by name, and tell records apart."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LOG2_BLOCK_IDS = 8
+
 
 def position(names: Column, name: Column) -> Column:
     """The first place of ``name`` in ``names``, from 0, or -1."""
@@ -27,3 +29,12 @@ def bind(cells_by_name: Column, wanted: Column) -> Column:
 def digest(content: Column) -> Column:
     """SHA-256 of an array or struct, so that rows are compared without shuffling their text."""
     return F.unhex(F.sha2(F.to_json(content), 256))
+
+
+def id_block(id_column: str) -> Column:
+    """The ``block`` of 256 neighbouring ids that a row is in.
+
+    As a grouping key it bounds a set of distinct rows, however many rows share the other keys and however
+    often one repeats. Such a set drops copies before the shuffle.
+    """
+    return F.shiftright(id_column, _LOG2_BLOCK_IDS).alias("block")

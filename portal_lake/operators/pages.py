@@ -7,7 +7,7 @@ array of objects; a CSV page is its header followed by rows. Any other page is *
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portal_lake.functions.evaluation import once
+from portal_lake.functions.evaluation import let, once
 from portal_lake.functions.json_text import json_objects
 from portal_lake.functions.records import bind, digest
 from portal_lake.operators.joins import Lookup
@@ -46,8 +46,11 @@ def page_grid(field_names: Column) -> Column:
 
     A CSV page keeps its own header. A JSON page has none, so it gets ``field_names``.
     """
-    bound = F.transform(json_objects(F.col("json_body")), lambda row: bind(row, field_names))
-    return _by_content_type(F.concat(F.array(field_names), bound), F.col("csv_rows"))
+
+    def under(header: Column) -> Column:
+        return F.concat(F.array(header), F.transform(json_objects(F.col("json_body")), lambda row: bind(row, header)))
+
+    return _by_content_type(let(field_names, under), F.col("csv_rows"))
 
 
 def page_rows(pages: DataFrame, records: Column | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from portal_lake.functions.evaluation import once
 from portal_lake.functions.json_text import json_object
 from portal_lake.functions.naming import DATASET_KEY
+from portal_lake.functions.records import id_block
 from portal_lake.functions.times import utc_literal
 from portal_lake.operators.ordering import Ordered, following, latest
 
@@ -22,20 +23,15 @@ VERSION_SCHEMA = """
     portal string, dataset_id string, row_id bigint, updated_at timestamp_ntz, change_id bigint,
     is_deleted boolean, record_json string, was_stored boolean, was_changed boolean"""
 
-# At most 256 records to a block.
-_LOG2_BLOCK_ROWS = 8
-
 
 def record_blocks(records: DataFrame) -> DataFrame:
     """Each dataset's ``records`` in arrays of neighbouring rows, without the copies that repeated reads leave.
 
-    A block spans a fixed range of row ids, so its size is bounded however large the dataset is and however
-    often a row repeats. Shuffled one by one, a dataset's rows would be scattered over all tasks, and
-    aggregates per field could no longer shrink before their own shuffle.
+    A block has a bounded size. Shuffled one by one instead, a dataset's rows would be scattered over all
+    tasks, and aggregates per field could no longer shrink before their own shuffle.
     """
-    block = F.shiftright("row_id", _LOG2_BLOCK_ROWS).alias("block")
     distinct = F.collect_set(F.struct("row_id", "record_json")).alias("records")
-    return records.groupBy(block, *DATASET_KEY).agg(distinct)
+    return records.groupBy(id_block("row_id"), *DATASET_KEY).agg(distinct)
 
 
 def distinct_records(records: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from portal_lake.functions.descriptor import declared_fields
 from portal_lake.functions.naming import DATASET_KEY
+from portal_lake.functions.records import id_block
 from portal_lake.operators.descriptors import FETCH_ORDER, good_fetches, summarize
 from portal_lake.operators.joins import with_group_totals
 from portal_lake.sources.lake import Lake
 from portal_lake.sources.versioned import KeyedTable
 from portal_lake.streaming.job import StreamJob
+from portal_lake.workspace import materialize
 
 
 class CatalogUpsert(StreamJob):
@@ -32,7 +34,10 @@ class CatalogUpsert(StreamJob):
 
 
 class SchemaRegistry(StreamJob):
-    """Keeps every schema that each dataset has had, as text in which the order of columns counts."""
+    """Keeps every schema that each dataset has had, as text in which the order of columns counts.
+
+    The state holds the ids of each schema's fetches, in blocks, and the table has a line per block.
+    """
 
     name = "schema_registry"
 
@@ -41,10 +46,11 @@ class SchemaRegistry(StreamJob):
     def __init__(self, lake: Lake):
         super().__init__(lake)
         schema = """
-            portal string, dataset_id string, schema_text string, fetches bigint, first_seen timestamp_ntz,
-            last_fetch struct<fetched_at: timestamp_ntz, fetch_id: bigint>"""
-        # A schema's count only ever grows, so the line with the most fetches is the latest.
-        self.table = KeyedTable.by_latest(lake, f"{self.key}/schemas", schema, self._SCHEMA_KEY, ["fetches"])
+            portal string, dataset_id string, schema_text string, block bigint, fetches bigint,
+            first_seen timestamp_ntz, last_fetch struct<fetched_at: timestamp_ntz, fetch_id: bigint>"""
+        # A block's count only ever grows, so the line with the most fetches is the latest.
+        keys = [*self._SCHEMA_KEY, "block"]
+        self.table = KeyedTable.by_latest(lake, f"{self.key}/schemas", schema, keys, ["fetches"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         columns = F.transform(
@@ -53,10 +59,9 @@ class SchemaRegistry(StreamJob):
         return (
             good_fetches(stream)
             .select(*DATASET_KEY, *FETCH_ORDER, F.array_join(columns, ", ").alias("schema_text"))
-            .dropDuplicates(["fetch_id"])
-            .groupBy(*self._SCHEMA_KEY)
+            .groupBy(*self._SCHEMA_KEY, id_block("fetch_id"))
             .agg(
-                F.count("*").alias("fetches"),
+                F.size(F.collect_set("fetch_id")).cast("bigint").alias("fetches"),
                 F.min("fetched_at").alias("first_seen"),
                 F.max(F.struct(*FETCH_ORDER)).alias("last_fetch"),
             )
@@ -67,7 +72,10 @@ class SchemaRegistry(StreamJob):
 
     def schemas(self) -> DataFrame:
         """The register, with ``is_current`` for the schema of each dataset's latest fetch."""
-        return with_group_totals(self.table.read(), DATASET_KEY, F.max("last_fetch").alias("newest")).select(
+        totals = F.sum("fetches"), F.min("first_seen"), F.max("last_fetch")
+        summed = self.table.read().groupBy(*self._SCHEMA_KEY).agg(*totals)
+        register = materialize(summed.toDF(*self._SCHEMA_KEY, "fetches", "first_seen", "last_fetch"))
+        return with_group_totals(register, DATASET_KEY, F.max("last_fetch").alias("newest")).select(
             *self._SCHEMA_KEY,
             "fetches",
             "first_seen",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portal_lake.functions.records import id_block
 from portal_lake.operators.joins import Lookup
 from portal_lake.operators.pages import PAGE_KEY, answered_pages, page_records, page_rows
 from portal_lake.sources.lake import Lake
@@ -51,28 +52,36 @@ class PageIngest(StreamJob):
 
 
 class RequestHealth(StreamJob):
-    """Keeps hourly counts and response times of requests, per dataset, and reports them per portal."""
+    """Keeps hourly counts and response times of requests, and reports them per portal.
+
+    The state holds the distinct requests of each dataset and hour, in blocks of ids. A batch stores new
+    totals for the blocks that it touched.
+    """
 
     name = "request_health"
 
-    _HOUR_KEY = ("dataset_id", "window_start")
+    _BLOCK_KEY = ("dataset_id", "window_start", "block")
     _COUNTS = ("requests", "succeeded", "throttled", "timed_out", "other_errors")
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
         schema = """
-            dataset_id string, window_start timestamp_ntz, requests bigint, succeeded bigint, throttled bigint,
-            timed_out bigint, other_errors bigint, timings bigint, total_elapsed_ms bigint, max_elapsed_ms int"""
-        # An hour's totals only ever grow, so the line with the most requests is the latest.
-        self.table = KeyedTable.by_latest(lake, f"{self.key}/hours", schema, self._HOUR_KEY, ["requests"])
+            dataset_id string, window_start timestamp_ntz, block bigint, requests bigint, succeeded bigint,
+            throttled bigint, timed_out bigint, other_errors bigint, timings bigint, total_elapsed_ms bigint,
+            max_elapsed_ms int"""
+        # A block's totals only ever grow, so the line with the most requests is the latest.
+        self.table = KeyedTable.by_latest(lake, f"{self.key}/hours", schema, self._BLOCK_KEY, ["requests"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        distinct = F.collect_set(F.struct("request_id", "http_status", "elapsed_ms")).alias("requests")
+        return stream.groupBy("dataset_id", F.window("requested_at", "1 hour"), id_block("request_id")).agg(distinct)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         status = F.col("http_status")
         elapsed = F.when(status == 200, F.col("elapsed_ms"))
-        return (
-            stream.select("request_id", "dataset_id", "requested_at", "http_status", "elapsed_ms")
-            .dropDuplicates(["request_id"])
-            .groupBy("dataset_id", F.window("requested_at", "1 hour"))
+        self.table.upsert(
+            batch.select("dataset_id", F.col("window.start").alias("window_start"), "block", F.inline("requests"))
+            .groupBy(*self._BLOCK_KEY)
             .agg(
                 F.count("*").alias("requests"),
                 F.count_if(status == 200).alias("succeeded"),
@@ -83,12 +92,8 @@ class RequestHealth(StreamJob):
                 F.sum(elapsed).alias("total_elapsed_ms"),
                 F.max(elapsed).alias("max_elapsed_ms"),
             )
-            .withColumn("window_start", F.col("window.start"))
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch)
-
     def by_portal(self, datasets: DataFrame) -> DataFrame:
         """The hours of each portal in ``datasets``; requests for other datasets count as ``unlisted``."""
         return (

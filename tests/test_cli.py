@@ -49,6 +49,19 @@ def test_a_plan_runs_by_name(spark, lake, awkward_dir, tmp_path):
     assert cli.main(["run", "step_reliability", *locations]) == 0
 
 
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        (["sql", "--table", "unknown", "SELECT 1"], "no table PublicHealth.sdoh.unknown"),
+        (["rollback", table_of("d")], "no earlier version"),
+        (["ingest", "--portal", PORTAL, "--type", "n=int", "d"], "cannot store int"),
+    ],
+)
+def test_a_wrong_request_is_explained(lake, caplog, command, message):
+    assert cli.main([*command, "--root", lake.folder.root]) == 2
+    assert message in caplog.text
+
+
 def test_every_plan_is_listed_with_its_purpose(capsys):
     cli.main(["plans"])
     purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
