@@ -1,7 +1,9 @@
-"""Keep costly expressions, such as parsers, from being evaluated more than once per row."""
+"""Keep costly expressions, such as parsers, from being built or evaluated more often than needed."""
 
 from collections.abc import Callable
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,3 +23,9 @@ def once(value: Column) -> Column:
     below a generator. Like any generator this must be a whole column of a ``select``.
     """
     return F.explode(F.array(value))
+
+
+def built_once(build: Callable[[], Column]) -> Callable[[], Column]:
+    """Reuse an expression that takes thousands of calls into the JVM to build, for as long as Spark runs."""
+    for_context = lru_cache(maxsize=1)(lambda context: build())
+    return wraps(build)(lambda: for_context(SparkContext.getOrCreate()))

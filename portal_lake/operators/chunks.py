@@ -2,18 +2,15 @@
 
 A *chunk* is some rows of one table: its ``table_path`` and ``table_spec``, the ``typed`` values of the
 sound rows, and ``notes`` on what was set aside. The table writer turns chunks into data files.
-
-The expressions here take thousands of calls into the JVM to build, so each is built only once.
 """
 
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portal_lake.functions.conversion import concat_records, convert_record, fault, group_by_type
-from portal_lake.functions.evaluation import let
+from portal_lake.functions.evaluation import built_once, let
 from portal_lake.functions.json_text import json_object
 from portal_lake.functions.naming import DATASET_KEY
 from portal_lake.functions.records import position
@@ -43,7 +40,7 @@ def quarantined(file_notes: DataFrame) -> DataFrame:
     return file_notes.where(F.size("faults") > 0).drop("verdict", "sound_rows")
 
 
-@cache
+@built_once
 def _file_chunk() -> Column:
     header, verdict = F.col("header"), F.col("verdict")
 
@@ -68,7 +65,7 @@ def _file_chunk() -> Column:
     return _chunk(placed, file_records(), converted, notes)
 
 
-@cache
+@built_once
 def _block_chunk() -> Column:
     def converted(record: Column, _: Column, grouped_fields: Column) -> Column:
         def of_cells(cells: Column) -> Column:

@@ -1,12 +1,10 @@
 """Turn a list of datasets into everything that staging, publishing and registering need to know."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portal_lake.functions import descriptor, naming
-from portal_lake.functions.evaluation import let, once
+from portal_lake.functions.evaluation import built_once, let, once
 from portal_lake.operators.joins import Lookup
 
 
@@ -38,7 +36,7 @@ def loadable(listed: Lookup) -> Lookup:
     return listed.where(F.col("verdict") == "ok")
 
 
-@cache
+@built_once
 def _facts() -> Column:
     raw_json = F.col("raw_json")
 

@@ -16,6 +16,6 @@ _DEFAULTS = {
 
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Leave ``master`` out under ``spark-submit``."""
+    """Get or create a session; ``conf`` overrides the defaults. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("portal-lake").config(map={**_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
