@@ -46,7 +46,7 @@ class StepMonitor(StreamJob):
         if is_nearby is None:
             return
         folder, journal = self.lake.folder, f"{self.key}/journal"
-        batch.sortWithinPartitions("logged_at").write.mode("append").parquet(folder.uri(journal))
+        batch.distinct().sortWithinPartitions("logged_at").write.mode("append").parquet(folder.uri(journal))
         nearby = batch.sparkSession.read.schema(batch.schema).parquet(folder.pattern(journal)).where(is_nearby)
         is_start = F.col("outcome") == "started"
         starts = nearby.where(is_start).groupBy(*_ATTEMPT_KEY).agg(F.min("logged_at").alias("started_at"))
