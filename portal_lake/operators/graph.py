@@ -87,15 +87,16 @@ def _contract(edges: DataFrame) -> DataFrame:
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= _EDGES_IN_MEMORY:
-                yield _stars(pa.Table.from_batches(held))
+                yield as_stars(pa.Table.from_batches(held))
                 held = []
         if held:
-            yield _stars(pa.Table.from_batches(held))
+            yield as_stars(pa.Table.from_batches(held))
 
     return materialize(edges.hint("rebalance", "node").mapInArrow(contract, "node bigint, component bigint"))
 
 
-def _stars(edges: pa.Table) -> pa.RecordBatch:
+def as_stars(edges: pa.Table) -> pa.RecordBatch:
+    """``node, component`` edges that connect the same nodes as ``edges``, at most one per node."""
     nodes, ends = np.unique([column.to_numpy() for column in edges.columns], return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))
     while (root[ends[0]] != root[ends[1]]).any():

@@ -26,13 +26,13 @@ def fresh_location(spark: SparkSession, purpose: str) -> str:
     return Folder.at(spark, _shared_location(spark)).uri(f"{_WORKSPACE}/{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, codec: str = "snappy") -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     The scan survives the loss of any executor, prunes columns, and gives the planner a true size where
     it could only guess, as after ``explode`` or a Python step. Scratch tables go when the process ends.
     """
-    return _store(rows, _NO_MARKER)[0]
+    return _store(rows, _NO_MARKER | {"compression": codec})[0]
 
 
 def materialize_measured(rows: DataFrame, compressed: bool = True) -> tuple[DataFrame, list[int]]:
