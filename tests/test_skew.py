@@ -94,7 +94,7 @@ def test_running_values_across_slices_equal_a_window(skewed, as_if_large, keys):
         last=ordering.previous(value),
         next=ordering.following(value),
     )
-    assert ordered.slices == 8
+    assert ordered.sliced.select("_slice").distinct().count() == 8
     assert rows_of(ordered.rows) == rows_of(expected)
 
 
