@@ -4,7 +4,7 @@ One weight vector over hashed features gives a text its score, and ordered thres
 probability of each grade.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -89,8 +89,24 @@ def fit_grade_model(
     columns, values = examples["columns"].combine_chunks(), examples["values"].combine_chunks()
     features = SparseRows(columns.offsets.to_numpy(), columns.flatten().to_numpy(), values.flatten().to_numpy())
     grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
-    link = CumulativeLink.fit(features, 1 << feature_bits, levels, penalty, iterations)
-    return GradeModel(tuple(grades.tolist()), feature_bits, link)
+    relevance = _relevance(features, 1 << feature_bits, levels)
+    scaled = replace(features, values=features.values * relevance[features.columns])
+    link = CumulativeLink.fit(scaled, len(relevance), levels, penalty, iterations)
+    return GradeModel(tuple(grades.tolist()), feature_bits, replace(link, weights=link.weights * relevance))
+
+
+def _relevance(features: SparseRows, width: int, levels: np.ndarray) -> np.ndarray:
+    """How unevenly each feature occurs across the grades, from 0 to 1: the root of its chi-squared statistic.
+
+    Scaling features by it penalises the many that say nothing more than the few that decide a grade.
+    """
+    levels_of_entries = np.repeat(levels.astype(np.int32), np.diff(features.bounds))
+    everywhere, statistic = np.bincount(features.columns, minlength=width), np.zeros(width)
+    for level, rows in enumerate(np.bincount(levels)):
+        seen = np.bincount(features.columns[levels_of_entries == level], minlength=width)
+        expected = everywhere * rows / len(levels)
+        statistic += (seen - expected) ** 2 / (expected + 1)
+    return np.sqrt(statistic / (statistic.max() or 1)).astype(np.float32)
 
 
 def _valid_texts(docs: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ import pyarrow.compute as pc
 
 from portal_lake.llm.batches import Words, hashes
 
-# An odd constant with well-spread bits, for folding several hashes into one.
+# An odd constant with well-spread bits, which turns small numbers into hashes.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_STEM_LENGTHS = (4, 6)
 
 
 @dataclass(frozen=True)
@@ -32,21 +33,32 @@ class SparseRows:
 
 
 def hashed_features(texts: pa.Array, bits: int) -> SparseRows:
-    """A row of ``2 ** bits`` features per text, each the square root of its share of the text's words.
+    """A row of ``2 ** bits`` features per text.
 
-    A word counts twice: as its term, in lower case and without outer punctuation, and as its style, which is its
-    closing mark, whether it is in capitals, and whether it repeats the word before.
+    A word counts as its term, in lower case and without outer punctuation; as the stems of that term, which let
+    rare forms of a word share what is learned; and as its style: its closing mark, whether it is in capitals, and
+    whether it repeats the word before. A value tells both that a feature occurs and how much of the text it fills.
     """
     words = Words.of(texts)
-    vocabulary = words.vocabulary
-    term = hashes(pc.utf8_lower(pc.ascii_trim(vocabulary, string.punctuation)))
-    mark = pc.index_in(pc.utf8_slice_codeunits(vocabulary, -1), pa.array(list(string.punctuation))).fill_null(-1)
-    look = 2 * (mark.to_numpy() + 2) + pc.utf8_is_upper(vocabulary).to_numpy(zero_copy_only=False)
-    stutters = (np.diff(words.codes, prepend=-1) == 0) & (np.diff(words.rows, prepend=-1) == 0)
-    style = (2 * look[words.codes] + stutters).astype(np.uint64) * _MIXER
-    cells = [words.rows << bits | (hashed >> (64 - bits)).view(np.int64) for hashed in (term[words.codes], style)]
-    filled, counts = np.unique(np.concatenate(cells), return_counts=True)
+    terms = pc.utf8_lower(pc.ascii_trim(words.vocabulary, string.punctuation))
+    forms = [terms, *(pc.utf8_slice_codeunits(terms, 0, length) for length in _STEM_LENGTHS)]
+    hashed = [_styles(words), *(_hash_once_each(form)[words.codes] for form in forms)]
+    cells = np.concatenate([words.rows << bits | (each >> (64 - bits)).view(np.int64) for each in hashed])
+    filled, counts = np.unique(cells, return_counts=True)
     rows = filled >> bits
-    shares = counts / np.bincount(words.rows)[rows]
+    values = counts / (counts + 1) + 2 * np.sqrt(counts / np.bincount(words.rows)[rows])
     bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
-    return SparseRows(bounds, (filled - (rows << bits)).astype(np.int32), np.sqrt(shares).astype(np.float32))
+    return SparseRows(bounds, (filled - (rows << bits)).astype(np.int32), values.astype(np.float32))
+
+
+def _hash_once_each(forms: pa.Array) -> np.ndarray:
+    distinct = forms.dictionary_encode()
+    return hashes(distinct.dictionary)[distinct.indices.to_numpy()]
+
+
+def _styles(words: Words) -> np.ndarray:
+    closing = pc.utf8_slice_codeunits(words.vocabulary, -1)
+    mark = pc.index_in(closing, pa.array(list(string.punctuation))).fill_null(-1).to_numpy()
+    look = 2 * (mark + 2) + pc.utf8_is_upper(words.vocabulary).to_numpy(zero_copy_only=False)
+    stutters = (np.diff(words.codes, prepend=-1) == 0) & (np.diff(words.rows, prepend=-1) == 0)
+    return (2 * look[words.codes] + stutters).astype(np.uint64) * _MIXER
