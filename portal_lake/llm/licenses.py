@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import product
 from operator import and_
 from typing import NamedTuple
 
@@ -74,19 +75,22 @@ class _Pattern:
         return cls(template, words, key_words)
 
     def matches(self, words: list[str], places: dict[str, list[int]], min_coverage: float) -> Iterator[_Match]:
-        """Align the template with the surroundings of each occurrence of the key word that the text has least of."""
+        """Align the template outwards from each occurrence of the key word that the text has least of."""
         pivot = min(self.key_words, key=lambda word: len(places[word]))
-        before, after = (
-            int(_STRETCH * (len(self.words) - 1 - side.index(pivot))) + _SPARE_WORDS
-            for side in (self.words[::-1], self.words)
-        )
-        for place in places[pivot]:
-            start = max(place - before, 0)
-            aligned = [start + own for own, _ in align(words[start : place + after + 1], self.words)]
+        joints = [joint for joint, word in enumerate(self.words) if word == pivot]
+        for place, joint in product(places[pivot], joints):
+            head, tail = self.words[:joint][::-1], self.words[joint + 1 :]
+            before = align(words[max(place - _reach(head), 0) : place][::-1], head)
+            after = align(words[place + 1 : place + 1 + _reach(tail)], tail)
+            aligned = [*(place - 1 - own for own, _ in reversed(before)), place, *(place + 1 + own for own, _ in after)]
             coverage = len(aligned) / len(self.words)
             if coverage >= min_coverage and set(self.key_words) <= {words[own] for own in aligned}:
-                shortfall = len(self.words) - 2 * len(aligned)
-                yield _Match(shortfall, aligned[0], self.template.license, aligned[-1], self.template.category, coverage)
+                shortfall, template = len(self.words) - 2 * len(aligned), self.template
+                yield _Match(shortfall, aligned[0], template.license, aligned[-1], template.category, coverage)
+
+
+def _reach(template_words: list[str]) -> int:
+    return int(_STRETCH * len(template_words)) + _SPARE_WORDS
 
 
 def _plain(word: str) -> str:
