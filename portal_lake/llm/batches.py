@@ -22,7 +22,7 @@ Step = Callable[[pa.RecordBatch], Columns]
 
 def map_texts(rows: DataFrame, step: Step, schema: str) -> DataFrame:
     """Apply ``step`` to slices of about ``CHUNK_BYTES`` of the never-null column ``text``. No text is cut."""
-    return _map_chunks(rows, _text_chunks, step, schema)
+    return _map_chunks(rows, text_chunks, step, schema)
 
 
 def map_buckets(rows: DataFrame, keys: Sequence[str], step: Step, schema: str) -> DataFrame:
@@ -37,6 +37,12 @@ def map_groups(rows: DataFrame, keys: Sequence[str], step: Step, schema: str) ->
     return _map_chunks(rows.sortWithinPartitions(*keys), lambda batches: _whole_groups(batches, keys), step, schema)
 
 
+def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        starts = offsets(pc.binary_length(batch["text"]).to_numpy())[:-1]
+        yield from (batch[start:stop] for start, stop in pairwise(run_bounds(starts // CHUNK_BYTES)))
+
+
 def as_bytes(texts: pa.Array) -> np.ndarray:
     """Each text as a ``bytes`` object of UTF-8."""
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
@@ -98,12 +104,6 @@ def _map_chunks(
     return rows.mapInArrow(apply, schema)
 
 
-def _text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        starts = offsets(pc.binary_length(batch["text"]).to_numpy())[:-1]
-        yield from (batch[start:stop] for start, stop in pairwise(run_bounds(starts // CHUNK_BYTES)))
-
-
 def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     for batch in batches:

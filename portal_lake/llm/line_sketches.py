@@ -1,5 +1,6 @@
 """What the search for similar lines needs to know about a line: its rarest words, its size and a bitmap."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -10,10 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portal_lake.llm.batches import Columns, Words, hashes, map_texts, offsets, ranges, run_bounds
+from portal_lake.llm.batches import Columns, Words, hashes, map_texts, offsets, ranges, run_bounds, text_chunks
 
 # Words are counted in this many hashed cells, so the table that tasks receive has 1 MiB for any vocabulary.
 _RARITY_CELLS = 1 << 20
+# Each task counts all its words by itself, and Spark adds the tables up in rows of this many cells.
+_CELLS_PER_ROW = 32
 # Bitmaps tell long lines apart less well. For this many words of overlap, one more prefix word must be shared.
 _OVERLAP_PER_EXTRA_WORD = 48
 _MAX_EXTRA_WORDS = 4
@@ -75,17 +78,22 @@ def _commonness(texts: DataFrame) -> np.ndarray:
     Any order that all tasks share keeps the search exact, so words that meet in a cell only cost time.
     """
 
-    def count(chunk: pa.RecordBatch) -> Columns:
-        words = Words.of(chunk["text"])
-        occurrences = np.bincount(words.codes, minlength=len(words.vocabulary))
-        return {"cell": (hashes(words.vocabulary) % _RARITY_CELLS).astype(np.int32), "occurrences": occurrences}
-
-    counts = map_texts(texts.select("text"), count, "cell int, occurrences bigint")
-    level = F.ceil(4 * F.log2(1 + F.sum("occurrences"))).cast("smallint").alias("level")
-    levels = counts.groupBy("cell").agg(level).toArrow()
-    table = np.zeros(_RARITY_CELLS, np.uint8)
-    table[levels["cell"].to_numpy()] = levels["level"].to_numpy()
-    return table
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(_RARITY_CELLS, np.int64)
+        for words in (Words.of(chunk["text"]) for chunk in text_chunks(batches)):
+            occurrences = np.bincount(words.codes, minlength=len(words.vocabulary))
+            np.add.at(table, hashes(words.vocabulary) % _RARITY_CELLS, occurrences)
+        rows = table.reshape(-1, _CELLS_PER_ROW)
+        filled = np.flatnonzero(rows.any(axis=1))
+        counts = pa.ListArray.from_arrays(np.arange(len(filled) + 1) * _CELLS_PER_ROW, rows[filled].ravel())
+        yield pa.record_batch({"row": filled, "counts": counts})
+
+    totals = F.array(*(F.sum(F.col("counts")[cell]) for cell in range(_CELLS_PER_ROW))).alias("totals")
+    counted = texts.select("text").mapInArrow(count, "row bigint, counts array<bigint>")
+    summed = counted.groupBy("row").agg(totals).toArrow()
+    table = np.zeros((_RARITY_CELLS // _CELLS_PER_ROW, _CELLS_PER_ROW))
+    table[summed["row"].to_numpy()] = pc.list_flatten(summed["totals"]).to_numpy().reshape(-1, _CELLS_PER_ROW)
+    return np.ceil(4 * np.log2(1 + table.ravel())).astype(np.uint8)
 
 
 def _sketch_lines(jaccard: Jaccard, commonness: np.ndarray, chunk: pa.RecordBatch) -> Columns:
