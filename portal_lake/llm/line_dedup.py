@@ -7,6 +7,7 @@ are compared with all the rest, in tiles of bounded size.
 """
 
 from functools import partial
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,19 +18,18 @@ from portal_lake.llm.columns import disclosed, doc_id, enclosed, has_word, lines
 from portal_lake.llm.line_filters import PROPOSALS, propose_partners, search_tiles
 from portal_lake.llm.line_sketches import Jaccard, first_lines
 from portal_lake.operators.joins import Lookup
-from portal_lake.settings import ROWS_PER_SALT
+from portal_lake.settings import MATCHES_PER_TILE, ROWS_PER_SALT
 from portal_lake.workspace import materialize
 
 _LINE = ["doc_id", "line_no"]
 _OTHER = ["other_doc", "other_line"]
 
 
-def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, tile_lines: int = 2_000) -> DataFrame:
+def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` without the lines whose set of words has a Jaccard similarity of ``threshold`` to an earlier line's.
 
     Earlier means a smaller ``doc_id``, or further up in the same text, whether or not that line stays itself.
     Lines end at ``\\n``, words are case-sensitive, and a line without words always stays. Adds ``removed_lines``.
-    ``tile_lines`` bounds the lines that a task holds to compare them, and changes no result.
 
     Every row is returned, with its other columns; one named ``removed_lines`` is replaced. A null text stays
     null, and one that loses every line becomes empty. A text of any length is read whole. Rows that repeat a
@@ -39,13 +39,14 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, tile_lines: in
     jaccard = Jaccard.at_least(threshold)
     texts = docs.select(doc_id(), whole_text()).where(F.col("doc_id").isNotNull())
     firsts = materialize(first_lines(texts, jaccard))
-    unique = firsts.join(_later_matches(firsts, texts, jaccard, tile_lines), _LINE, "anti")
-    return _keep_lines(_numbers_by_doc(unique).attach(enclosed(docs), "left"))
+    unique = firsts.join(_later_matches(firsts, texts, jaccard), _LINE, "anti")
+    numbers = Lookup.of(unique.groupBy("doc_id").agg(F.collect_list("line_no").alias("numbers")), ["doc_id"])
+    return _keep_lines(numbers.attach(enclosed(docs), "left"))
 
 
-def _later_matches(firsts: DataFrame, texts: DataFrame, jaccard: Jaccard, tile_lines: int) -> DataFrame:
+def _later_matches(firsts: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The lines of ``firsts`` that are similar to an earlier one."""
-    postings = firsts.select(*_LINE, "size", "bits_low", "bits_high", F.posexplode("prefix").alias("position", "token"))
+    postings = firsts.select(*_LINE, "size", "bits", "upper_bits", F.posexplode("prefix").alias("position", "token"))
     salts = F.ceil(F.count("*") / ROWS_PER_SALT.of(firsts.sparkSession)).alias("salts")
     crowded = Lookup.of(postings.groupBy("token").agg(salts).where("salts > 1"), ["token"])
     bucket = F.shiftleft(F.col("token").cast("bigint"), 32) + _share(F.coalesce("salts", F.lit(1)))
@@ -58,26 +59,27 @@ def _later_matches(firsts: DataFrame, texts: DataFrame, jaccard: Jaccard, tile_l
     probes = materialize(partly_searched.select(*_LINE, "size", "token").join(matched, _LINE, "anti").distinct())
     if probes.isEmpty():
         return matched
-    return matched.union(_search_in_full(probes, postings, texts, jaccard, tile_lines))
+    return matched.union(_search_in_full(probes, postings, texts, jaccard))
 
 
 def _verify(proposals: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """The lines that are similar to a partner that they proposed."""
+    """The lines that are similar to a partner that they proposed. Each text is moved once, to meet its partner's."""
+    partner = F.struct(*_OTHER, (F.col("size").cast("bigint") + F.col("other_size")).alias("sizes")).alias("partner")
     pairs = materialize(
-        proposals.groupBy(*_LINE, *_OTHER, (F.col("size").cast("bigint") + F.col("other_size")).alias("sizes"))
+        proposals.groupBy(*_LINE, partner)
         .agg((F.bool_or("has_more") | (F.count("*") >= F.max("words_needed"))).alias("is_candidate"))
         .where("is_candidate")
+        .drop("is_candidate")
     )
-    contents = Lookup.of(_line_texts(texts, pairs.select(*_LINE).union(pairs.select(*_OTHER))), _LINE)
-    partners = contents.attach(pairs.select(F.struct(*_LINE).alias("later"), *_OTHER, "sizes").toDF("later", *_LINE, "sizes"))
-    both = contents.attach(partners.select("later.*", "sizes", F.col("line").alias("partner")), count_in=pairs)
-    overlap = F.size(F.array_intersect(words(F.col("line")), words(F.col("partner")))).cast("bigint")
+    proposed = pairs.select("partner.other_doc", "partner.other_line").toDF(*_LINE).distinct()
+    contents = materialize(_with_lines(pairs.unionByName(proposed, allowMissingColumns=True), texts))
+    earlier = Lookup.of(contents.where(F.isnull("partner")).select(*_LINE, "line").toDF(*_OTHER, "other"), _OTHER)
+    overlap = F.size(F.array_intersect(words(F.col("line")), words(F.col("other")))).cast("bigint")
+    both = earlier.attach(contents.where(F.isnotnull("partner")).select(*_LINE, "line", "partner.*"))
     return both.where(jaccard.is_met(overlap, F.col("sizes"))).select(*_LINE)
 
 
-def _search_in_full(
-    probes: DataFrame, postings: DataFrame, texts: DataFrame, jaccard: Jaccard, tile_lines: int
-) -> DataFrame:
+def _search_in_full(probes: DataFrame, postings: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The lines of ``probes`` that are similar to any earlier line with the same prefix word."""
     reach = probes.groupBy("token").agg(
         F.max("doc_id").alias("last_doc"),
@@ -97,10 +99,11 @@ def _search_in_full(
         .join(probes.withColumn("probes", F.lit(True)), probes.columns, "left")
         .select(*postings.columns, "probes")
     )
+    tile_lines = isqrt(MATCHES_PER_TILE.of(texts.sparkSession))
     grid = members.groupBy("token").agg(
         F.ceil(F.count("probes") / tile_lines).alias("rows"), F.ceil(F.count("*") / tile_lines).alias("columns")
     )
-    placed = Lookup.of(grid, ["token"]).attach(members).join(_line_texts(texts, members), _LINE)
+    placed = _with_lines(Lookup.of(grid, ["token"]).attach(members), texts)
     tiles = placed.select(*postings.columns, "line", F.inline(_places_in_grid()))
     return map_buckets(tiles, ["tile"], partial(search_tiles, jaccard), "doc_id bigint, line_no int")
 
@@ -121,15 +124,12 @@ def _share(shares: Column) -> Column:
     return F.pmod(F.xxhash64(*_LINE), shares)
 
 
-def _numbers_by_doc(chosen: DataFrame) -> Lookup:
-    return Lookup.of(chosen.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers")), ["doc_id"])
-
-
-def _line_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``doc_id, line_no, line``, once for each line in ``wanted``."""
-    split = _numbers_by_doc(wanted).attach(texts).select("doc_id", "numbers", once(lines(F.col("text"))).alias("lines"))
-    picked = F.transform("numbers", lambda number: F.struct(number.alias("line_no"), F.get("lines", number).alias("line")))
-    return split.select("doc_id", F.inline(picked)).groupBy(*_LINE).agg(F.max("line").alias("line"))
+def _with_lines(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``line`` that each row names. The rows travel to their documents, where the lines are picked."""
+    by_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct(*wanted.drop("doc_id").columns)).alias("wanted"))
+    split = Lookup.of(by_doc, ["doc_id"]).attach(texts).select("doc_id", "wanted", once(lines(F.col("text"))).alias("lines"))
+    picked = F.transform("wanted", lambda row: row.withField("line", F.get("lines", row.line_no)))
+    return split.select("doc_id", F.inline(picked)).where(F.isnotnull("line"))
 
 
 def _keep_lines(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from portal_lake.llm.batches import Columns, as_bytes, ranges, run_bounds
-from portal_lake.llm.line_sketches import Jaccard
+from portal_lake.llm.line_sketches import SHORT_LINE, Jaccard
 
 # With more candidates than this a posting proposes only its best, and is searched in full if that one fails.
 _FEW_CANDIDATES = 4
@@ -29,22 +29,24 @@ class Postings:
     line_no: np.ndarray
     size: np.ndarray
     greatest_partner: np.ndarray
-    bits_low: np.ndarray
-    bits_high: np.ndarray
+    bits: np.ndarray
+    upper_bits: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.RecordBatch, jaccard: Jaccard) -> "Postings":
         size = rows["size"].to_numpy().astype(np.int64)
         greatest = jaccard.greatest_partner(size, rows["position"].to_numpy())
-        low, high = (rows[name].to_numpy().view(np.uint64) for name in ("bits_low", "bits_high"))
-        return cls(jaccard, rows["doc_id"].to_numpy(), rows["line_no"].to_numpy(), size, greatest, low, high)
+        bitmaps = (rows[name].to_numpy().view(np.uint64) for name in ("bits", "upper_bits"))
+        return cls(jaccard, rows["doc_id"].to_numpy(), rows["line_no"].to_numpy(), size, greatest, *bitmaps)
 
     def candidates(self, later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         """The pairs that are in this order and pass all filters, as rows: later, earlier, bitmap distance."""
         fits = (self.size[later] <= self.greatest_partner[earlier]) & (self.doc_id[earlier] <= self.doc_id[later])
         later, earlier = later[fits], earlier[fits]
-        distance = sum(np.bitwise_count(bits[later] ^ bits[earlier]) for bits in (self.bits_low, self.bits_high))
-        sizes = self.size[later] + self.size[earlier]
+        own_size, other_size = self.size[later], self.size[earlier]
+        upper = (self.upper_bits[later] ^ self.upper_bits[earlier]) * (np.minimum(own_size, other_size) > SHORT_LINE)
+        distance = np.bitwise_count(upper) + np.bitwise_count(self.bits[later] ^ self.bits[earlier] ^ upper)
+        sizes = own_size + other_size
         is_close = self.jaccard.is_met((sizes - distance) // 2, sizes)
         later, earlier, distance = later[is_close], earlier[is_close], distance[is_close]
         in_order = (self.doc_id[earlier] < self.doc_id[later]) | (self.line_no[earlier] < self.line_no[later])

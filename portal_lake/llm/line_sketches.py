@@ -21,8 +21,11 @@ _CELLS_PER_ROW = 32
 _OVERLAP_PER_EXTRA_WORD = 48
 _MAX_EXTRA_WORDS = 4
 
+# Up to this many distinct words, a bitmap of 64 bits tells lines apart, which keeps their postings small.
+SHORT_LINE = 72
+
 _SKETCHES = """
-    doc_id bigint, line_no int, set_hash bigint, size int, bits_low bigint, bits_high bigint, prefix array<int>"""
+    doc_id bigint, line_no int, set_hash bigint, size int, bits bigint, upper_bits bigint, prefix array<int>"""
 
 
 @dataclass(frozen=True)
@@ -66,9 +69,9 @@ def first_lines(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
     """
     sketches = map_texts(texts, partial(_sketch_lines, jaccard, _commonness(texts)), _SKETCHES)
     return (
-        sketches.groupBy("set_hash", "size", "bits_low", "bits_high", "prefix")
+        sketches.groupBy("set_hash", "size", "bits", "upper_bits", "prefix")
         .agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
-        .select("first.*", "size", "bits_low", "bits_high", "prefix")
+        .select("first.*", "size", "bits", "upper_bits", "prefix")
     )
 
 
@@ -105,15 +108,16 @@ def _sketch_lines(jaccard: Jaccard, commonness: np.ndarray, chunk: pa.RecordBatc
     prefix_lengths = jaccard.prefix_length(sizes)
     prefixes = (tokens[ranges(starts, prefix_lengths)] >> 32).astype(np.int32)
     # Each word flips one of 128 bits, so two bitmaps differ in no more bits than the two sets do in words.
+    # The two halves are kept folded onto each other, and the upper half by itself only for a long line.
     bit = np.uint64(1) << (tokens >> 20 & 63)
-    bits_high = np.bitwise_xor.reduceat(bit * (tokens >> 26 & 1), starts)
+    upper_half = np.bitwise_xor.reduceat(bit * (tokens >> 26 & 1), starts) * (sizes > SHORT_LINE)
     return {
         "doc_id": np.repeat(chunk["doc_id"].to_numpy(), lines_per_doc)[line[starts]],
         "line_no": ranges(0, lines_per_doc)[line[starts]],
         "set_hash": np.add.reduceat(tokens, starts).view(np.int64),
         "size": sizes,
-        "bits_low": (np.bitwise_xor.reduceat(bit, starts) ^ bits_high).view(np.int64),
-        "bits_high": bits_high.view(np.int64),
+        "bits": np.bitwise_xor.reduceat(bit, starts).view(np.int64),
+        "upper_bits": upper_half.view(np.int64),
         "prefix": pa.ListArray.from_arrays(offsets(prefix_lengths), prefixes),
     }
 
