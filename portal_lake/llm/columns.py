@@ -30,14 +30,19 @@ def lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def enclosed(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the whole ``row`` as a struct, so that working columns cannot clash with the caller's."""
-    return docs.select(doc_id(), F.struct("*").alias("row"))
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, and the other columns under numbered names that no working column can clash with."""
+    numbered = docs.select(doc_id(), F.col("text").cast("string"), "*").toDF("doc_id", "text", *_numbered(docs))
+    return numbered.drop(*(alias for alias, name in _numbered(docs).items() if name.lower() == "text"))
 
 
-def disclosed(rows: DataFrame, **results: Column) -> DataFrame:
-    """The columns of the enclosed ``row``, with ``results`` added or put in place of those of the same name."""
-    names = rows.schema["row"].dataType.names
-    own = (results.get(name.lower(), F.col("row").getField(name)).alias(name) for name in names)
-    taken = {name.lower() for name in names}
+def brought_back(rows: DataFrame, docs: DataFrame, **results: Column) -> DataFrame:
+    """The columns of ``docs`` that were :func:`set_aside`. ``results`` are added, or replace those of their name."""
+    results = {"text": F.col("text"), **results}
+    own = (results.get(name.lower(), F.col(alias)).alias(name) for alias, name in _numbered(docs).items())
+    taken = {name.lower() for name in docs.columns}
     return rows.select(*own, *(value.alias(name) for name, value in results.items() if name not in taken))
+
+
+def _numbered(docs: DataFrame) -> dict[str, str]:
+    return {f"given_{number}": name for number, name in enumerate(docs.columns)}

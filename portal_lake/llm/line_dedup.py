@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from portal_lake.functions.evaluation import once
 from portal_lake.llm.batches import map_buckets
-from portal_lake.llm.columns import disclosed, doc_id, enclosed, has_word, lines, whole_text, words
+from portal_lake.llm.columns import brought_back, doc_id, has_word, lines, set_aside, whole_text, words
 from portal_lake.llm.line_filters import PROPOSALS, propose_partners, search_tiles
 from portal_lake.llm.line_sketches import Jaccard, first_lines
 from portal_lake.operators.joins import Lookup
@@ -41,7 +41,9 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     firsts = materialize(first_lines(texts, jaccard))
     unique = firsts.join(_later_matches(firsts, texts, jaccard), _LINE, "anti")
     numbers = Lookup.of(unique.groupBy("doc_id").agg(F.collect_list("line_no").alias("numbers")), ["doc_id"])
-    return _keep_lines(numbers.attach(enclosed(docs), "left"))
+    rebuilt = _with_rest(numbers.attach(set_aside(docs), "left"))
+    removed = F.greatest(F.array_size("lines") - F.array_size("rest"), F.lit(0)).cast("bigint")
+    return brought_back(rebuilt, docs, text=F.array_join("rest", "\n"), removed_lines=removed)
 
 
 def _later_matches(firsts: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFrame:
@@ -132,11 +134,9 @@ def _with_lines(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     return split.select("doc_id", F.inline(picked)).where(F.isnotnull("line"))
 
 
-def _keep_lines(rows: DataFrame) -> DataFrame:
-    """Rebuild each enclosed text from the lines in ``numbers`` and those without words."""
-    blank = F.transform("lines", lambda line, number: F.when(F.col("doc_id").isNull() | ~has_word(line), number))
-    staying = F.sort_array(F.array_union(F.coalesce("numbers", F.array()), F.array_compact(blank)))
-    split = rows.select("*", once(lines(F.col("row.text").cast("string"))).alias("lines"))
-    rest = split.select("row", "lines", once(F.transform(staying, lambda number: F.get("lines", number))).alias("rest"))
-    removed = F.greatest(F.array_size("lines") - F.array_size("rest"), F.lit(0)).cast("bigint")
-    return disclosed(rest, text=F.array_join("rest", "\n"), removed_lines=removed)
+def _with_rest(rows: DataFrame) -> DataFrame:
+    """Add each text's ``lines``, and as ``rest`` those that are in ``numbers`` or have no words."""
+    exempt = F.transform("lines", lambda line, number: F.when(F.col("doc_id").isNull() | ~has_word(line), number))
+    staying = F.sort_array(F.array_union(F.coalesce("numbers", F.array()), F.array_compact(exempt)))
+    split = rows.withColumn("lines", once(lines(F.col("text"))))
+    return split.withColumn("rest", once(F.transform(staying, lambda number: F.get("lines", number))))

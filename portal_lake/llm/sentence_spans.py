@@ -13,7 +13,7 @@ from xxhash import xxh3_128_digest
 
 from portal_lake.functions.evaluation import let
 from portal_lake.llm.batches import Columns, as_bytes, map_texts, offsets
-from portal_lake.llm.columns import disclosed, doc_id, enclosed, whole_text
+from portal_lake.llm.columns import brought_back, doc_id, set_aside, whole_text
 from portal_lake.llm.cuts import remainders, with_cuts
 from portal_lake.operators.joins import Lookup
 from portal_lake.workspace import materialize
@@ -62,9 +62,9 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     )
     is_later = F.col("repeats_own") | (F.col("doc_id") > F.col("first_doc"))
     repeats = Lookup.of(shared, _DIGEST).attach(spans, "left").where(is_later)
-    cleaned = with_cuts(enclosed(docs), repeats, "doc_id").withColumn("rest", _without(F.col("row.text"), F.col("cuts")))
-    removed_chars = F.coalesce(F.length("row.text") - F.length("rest"), F.lit(0)).cast("bigint")
-    return disclosed(cleaned, text=F.col("rest"), removed_chars=removed_chars, removed_spans=F.col("cuts"))
+    cleaned = with_cuts(set_aside(docs), repeats, "doc_id").withColumn("rest", _without(F.col("text"), F.col("cuts")))
+    removed_chars = F.coalesce(F.length("text") - F.length("rest"), F.lit(0)).cast("bigint")
+    return brought_back(cleaned, docs, text=F.col("rest"), removed_chars=removed_chars, removed_spans=F.col("cuts"))
 
 
 def _hash_spans(shape: SpanShape, chunk: pa.RecordBatch) -> Columns:
