@@ -6,10 +6,10 @@ length, ties and empty tables are treated as the stage's operator describes. A s
 so by ``doc_id``: it keeps one row of a repeated id, and none whose id is null.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from portal_lake.llm.columns import disclosed, enclosed, has_word
+from portal_lake.llm.columns import brought_back, has_word, set_aside
 from portal_lake.llm.inputs import default_tokenizer_file, read_corpus_table
 from portal_lake.llm.line_dedup import remove_similar_lines
 from portal_lake.llm.mixing import MixingGoal, mix_sources
@@ -30,10 +30,9 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_similar_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without their repeated lines and with ``n_chars`` counted again. Those without words go."""
-    cleaned = remove_similar_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
-    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
-    columns = (changed.get(name, F.col("rest").getField(name)).alias(name) for name in docs.columns)
-    return cleaned.where(has_word(F.col("text"))).select(*columns)
+    cleaned = remove_similar_lines(set_aside(docs)).where(has_word(F.col("text")))
+    recounted = {"n_chars": F.length("text").cast("bigint")} if "n_chars" in docs.columns else {}
+    return brought_back(cleaned, docs, **recounted)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,5 +69,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row for each ``doc_id`` in ``chosen``: that with the greatest text, should the id be repeated."""
-    single = enclosed(docs).groupBy("doc_id").agg(F.max_by("row", F.struct("row.text")).alias("row"))
-    return disclosed(single.join(chosen.select("doc_id").distinct(), "doc_id", "semi"))
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
+    single = set_aside(docs).withColumn("rank", rank).where(F.col("rank") == 1)
+    return brought_back(single.join(chosen.select("doc_id").distinct(), "doc_id", "semi"), docs)
