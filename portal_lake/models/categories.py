@@ -1,19 +1,14 @@
 """Suggest a catalog category for each dataset from its title, description and tags."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from portal_lake.functions.naming import DATASET_KEY
 from portal_lake.functions.text import words
+from portal_lake.operators.joins import Lookup, with_group_totals
 from portal_lake.workspace import materialize
 
 _TEXT_FIELDS = "name string, description string, category string, tags array<string>"
-# The model has a weight per word and category. With many categories it takes fewer words, to keep its size.
-_MAX_WORDS = 1 << 16
-_MAX_WEIGHTS = 1 << 22
 
 
 def suggest_categories(descriptors: DataFrame, test_one_in: int = 5) -> DataFrame:
@@ -44,14 +39,32 @@ def category_accuracy(suggestions: DataFrame) -> DataFrame:
 
 
 def _predict(training: DataFrame, examples: DataFrame) -> DataFrame:
-    if training.where(F.size("words") > 0).isEmpty():
-        commonest = training.agg(F.mode("known_category", deterministic=True)).scalar()
-        return examples.withColumn("predicted_category", commonest)
-    indexer = StringIndexer(inputCol="known_category", outputCol="label").fit(training)
-    vocabulary_size = min(_MAX_WORDS, max(_MAX_WEIGHTS // len(indexer.labels), 1))
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size),
-        NaiveBayes(rawPredictionCol="", probabilityCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels),
-    ]
-    return Pipeline(stages=stages).fit(indexer.transform(training)).transform(examples)
+    """The model is a table of counts, so every word takes part however many words and categories there are.
+
+    The categories that have seen one of a dataset's words compete for it. If none has, the commonest is taken.
+    """
+    category = F.col("known_category").alias("category")
+    counts = training.select(category, F.explode("words").alias("word")).groupBy("word", "category").count()
+    # A word's shares add up to one over its categories, so their sum counts the words of any set.
+    shared = with_group_totals(materialize(counts), ["word"], (1 / F.count("*")).alias("share"))
+    counts = Lookup.of(shared, ["word"])
+    vocabulary = counts.rows.agg(F.round(F.sum("share"))).scalar()
+    sizes = training.groupBy(category).agg(F.count("*").alias("datasets"), F.sum(F.size("words")).alias("all_words"))
+    categories = Lookup.of(sizes.withColumn("all_words", F.col("all_words") + vocabulary), ["category"])
+
+    evidence = (
+        counts.attach(examples.select(*DATASET_KEY, F.explode("words").alias("word")))
+        .groupBy(*DATASET_KEY, "category")
+        .agg(F.sum(F.log1p("count")).alias("evidence"), F.sum("share").alias("share"))
+        .withColumn("known_words", F.round(F.sum("share").over(Window.partitionBy(*DATASET_KEY))))
+    )
+    # Rounded, so that the order in which a sum was added up cannot decide a tie.
+    surprise = F.round(F.col("known_words") * F.log("all_words") - F.col("evidence") - F.log("datasets"), 9)
+    best = (
+        categories.attach(evidence)
+        .groupBy(*DATASET_KEY)
+        .agg(F.min_by("category", F.struct(surprise, "category")).alias("best"))
+    )
+    commonest = categories.rows.agg(F.min_by("category", F.struct(-F.col("datasets"), "category"))).scalar()
+    predicted = F.coalesce("best", commonest)
+    return examples.join(best, list(DATASET_KEY), "left").withColumn("predicted_category", predicted)

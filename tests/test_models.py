@@ -56,6 +56,18 @@ def test_categories_are_learned_from_training_rows_only(spark):
     ]
 
 
+def test_a_rare_word_decides_a_category_among_very_many_words(spark):
+    common = " ".join(f"w{number}" for number in range(70_000))
+    members = [
+        {"name": "zebra"},
+        {"name": f"{common} zebra", "category": "wildlife"},
+        {"name": f"{common} tram", "category": "transport"},
+        {"name": "tram"},
+    ]
+    predicted = dict(rows_of(suggest_categories(fetched(spark, members)), "dataset_id", "predicted_category"))
+    assert (predicted["d0"], predicted["d3"]) == ("wildlife", "transport")
+
+
 @pytest.mark.parametrize(("category", "name"), [(None, "text"), ("only", "text"), ("only", None)])
 def test_categories_with_next_to_nothing_to_learn_from(spark, category, name):
     suggestions = suggest_categories(fetched(spark, [{}, {"name": name, "category": category}]))
