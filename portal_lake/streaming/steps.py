@@ -1,14 +1,12 @@
 """Watch the steps of ingest runs as their log lines arrive."""
 
-from datetime import timedelta
-from functools import reduce
-from operator import or_
+from datetime import datetime, timedelta
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portal_lake.functions.times import milliseconds_between, utc_literal
-from portal_lake.operators.joins import Lookup
 from portal_lake.operators.runs import LINE_ORDER, RUN_KEY
 from portal_lake.sources.lake import Lake
 from portal_lake.sources.versioned import KeyedTable
@@ -18,16 +16,14 @@ _ATTEMPT_KEY = (*RUN_KEY, "step_name", "attempt")
 _ATTEMPT_SCHEMA = """
     portal string, dataset_id string, run_id bigint, step_name string, attempt int, started_at timestamp_ntz,
     end struct<logged_at: timestamp_ntz, log_id: bigint, outcome: string>"""
-# A batch with lines on more days than this reads the journal from its first line to its last.
-_MAX_SPANS = 32
 
 
 class StepMonitor(StreamJob):
     """Pairs the earliest start of each attempt at a step with its first end within ``patience``.
 
-    A late start can make another end the right one, so lines are kept in a journal. Each batch pairs its
-    attempts again from the part of the journal within ``patience`` of its own lines. The right start and
-    end are both in view when the later of them arrives, and no other pair can outrank them.
+    A late start can make another end the right one, so the stream's state keeps the ends. It has an entry per
+    attempt and period, a little longer than ``patience``, with the earliest start in it and the ends that could
+    belong to such a start. A batch touches only the entries of its own lines.
     """
 
     name = "step_monitor"
@@ -38,22 +34,24 @@ class StepMonitor(StreamJob):
         self.table = KeyedTable(lake, f"{self.key}/attempts", _ATTEMPT_SCHEMA, _ATTEMPT_KEY, _earliest_pair)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        lines = stream.where(F.col("outcome").isin("started", "succeeded", "failed"))
-        return lines.select(*_ATTEMPT_KEY, *LINE_ORDER, "outcome")
+        is_start, time = F.col("outcome") == "started", F.col("logged_at")
+        seconds = (time - utc_literal(datetime(1970, 1, 1))).cast("bigint")
+        own = F.floor(seconds / ceil(self.patience.total_seconds() + 1))
+        periods = F.when(is_start, F.array(own)).otherwise(F.array(own - 1, own))
+        return (
+            stream.where(F.col("outcome").isin("started", "succeeded", "failed"))
+            .withColumn("period", F.explode(periods))
+            .groupBy(*_ATTEMPT_KEY, "period")
+            .agg(
+                F.min(F.when(is_start, time)).alias("started_at"),
+                F.collect_set(F.when(~is_start, F.struct(*LINE_ORDER, "outcome"))).alias("ends"),
+            )
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        is_nearby = self._near_lines_of(batch)
-        if is_nearby is None:
-            return
-        folder, journal = self.lake.folder, f"{self.key}/journal"
-        batch.distinct().sortWithinPartitions("logged_at").write.mode("append").parquet(folder.uri(journal))
-        nearby = batch.sparkSession.read.schema(batch.schema).parquet(folder.pattern(journal)).where(is_nearby)
-        is_start = F.col("outcome") == "started"
-        starts = nearby.where(is_start).groupBy(*_ATTEMPT_KEY).agg(F.min("logged_at").alias("started_at"))
-        touched = starts.join(batch.select(*_ATTEMPT_KEY).distinct(), list(_ATTEMPT_KEY), "semi")
-        ends_in_time = ~is_start & F.col("logged_at").between(F.col("started_at"), F.col("started_at") + self.patience)
-        pairs = Lookup.of(touched, _ATTEMPT_KEY).attach(nearby)
-        self.table.upsert(pairs.withColumn("end", F.when(ends_in_time, F.struct(*LINE_ORDER, "outcome"))))
+        start = F.col("started_at")
+        in_time = F.filter("ends", lambda end: end["logged_at"].between(start, start + self.patience))
+        self.table.upsert(batch.where(start.isNotNull()).withColumn("end", F.array_min(in_time)))
 
     def attempts(self) -> DataFrame:
         """Every started attempt, with its end's ``outcome`` and ``elapsed_ms``, or ``stalled`` without one."""
@@ -64,18 +62,6 @@ class StepMonitor(StreamJob):
             milliseconds_between(F.col("started_at"), F.col("end.logged_at")).alias("elapsed_ms"),
         )
 
-    def _near_lines_of(self, batch: DataFrame) -> Column | None:
-        """A filter for the journal's scan, with a span per day so that one late line does not widen it to weeks."""
-        bounds = F.min("logged_at").alias("first"), F.max("logged_at").alias("last")
-        spans = batch.groupBy(F.col("logged_at").cast("date")).agg(*bounds).take(_MAX_SPANS + 1)
-        if len(spans) > _MAX_SPANS:
-            spans = batch.agg(*bounds).collect()
-        within = [
-            F.col("logged_at").between(utc_literal(span.first) - self.patience, utc_literal(span.last) + self.patience)
-            for span in spans
-        ]
-        return reduce(or_, within) if within else None
-
 
 def _earliest_pair(pairs: DataFrame) -> DataFrame:
     earliest = F.min(F.struct("started_at", F.col("end").isNull().alias("is_open"), "end"))
