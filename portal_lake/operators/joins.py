@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from portal_lake.settings import BROADCAST_BYTES, MATCHES_PER_TILE, ROWS_PER_SALT, SHUFFLE_PARTITIONS
 from portal_lake.workspace import materialize_measured
 
+SALT = "_salt"
+
 # A salt takes at most this part of an average partition, so that a few can meet in one without harm.
 _SALTS_PER_PARTITION = 8
-# Bounds the broadcast list of tiled keys, two integers each. Any less frequent key is a single tile.
-_MAX_TILED_KEYS = 100_000
 # Types whose values can depend on the order in which an attempt happened to see its input.
 _MAY_VARY = re.compile("array<|map<|double|float")
 
@@ -56,10 +56,22 @@ def salted_join(
     Hot keys are found in an extra pass over ``rows``, or over ``count_in`` if that is cheaper to read and
     has about the same keys.
     """
-    salts = _hot_keys(rows if count_in is None else count_in, keys)
-    spread = _with_salts(rows, salts, keys).withColumn("_salt", _own_salt(rows, "_salts")).drop("_salts")
-    copies = _with_salts(lookup, salts, keys).withColumn("_salt", _every_salt("_salts")).drop("_salts")
-    return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    spread, copies = salted(rows, lookup, keys, count_in)
+    return spread.join(copies.hint("merge"), [*keys, SALT], how).drop(SALT)
+
+
+def salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    count_in: DataFrame | None = None,
+    together: Column | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The two sides of a :func:`salted_join` with their ``SALT``. Rows that are equal in ``together`` share theirs."""
+    hot = _hot_keys(rows if count_in is None else count_in, keys)
+    own = _own_salt(rows, "_salts") if together is None else F.pmod(F.xxhash64(together), "_salts")
+    spread = _with_salts(rows, hot, keys).withColumn(SALT, own).drop("_salts")
+    return spread, _with_salts(lookup, hot, keys).withColumn(SALT, _every_salt("_salts")).drop("_salts")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,10 +80,10 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     The matches of such a key are cut into tiles of bounded size, each joined on its own. Both sides are
     read more than once, so pass stored tables.
     """
-    rows, columns = _tiled_keys(left, keys), _tiled_keys(right, keys)
+    rows, columns = _tiled_keys(left, keys, "_rows"), _tiled_keys(right, keys, "_columns")
 
     def with_grid(side: DataFrame) -> DataFrame:
-        return _with_salts(_with_salts(side, rows, keys, "_rows"), columns, keys, "_columns")
+        return columns.attach(rows.attach(side, "left"), "left", count_in=side).fillna(1, ["_rows", "_columns"])
 
     tile = [*keys, "_row", "_column"]
     left_tiles = with_grid(left).select(
@@ -95,29 +107,23 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The salts of each key that needs several. Having more than a set share each, these keys are few."""
-    spark, counts = rows.sparkSession, _key_counts(rows, keys)
+    spark, counts = rows.sparkSession, rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
     share = counts.agg(F.sum("count")).scalar() / (_SALTS_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark))
-    return _split(counts, F.greatest(share, F.lit(ROWS_PER_SALT.of(spark))))
-
-
-def _tiled_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    tile_side = F.lit(isqrt(MATCHES_PER_TILE.of(rows.sparkSession)))
-    return _split(_key_counts(rows, keys), tile_side).orderBy(F.desc("_salts"), "_key_hash").limit(_MAX_TILED_KEYS)
-
-
-def _key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    salts = F.ceil(F.col("count") / F.greatest(share, F.lit(ROWS_PER_SALT.of(spark))))
+    return counts.select("_key_hash", salts.alias("_salts")).where("_salts > 1")
 
 
-def _split(counts: DataFrame, rows_per_salt: Column) -> DataFrame:
-    return counts.select("_key_hash", F.ceil(F.col("count") / rows_per_salt).alias("_salts")).where("_salts > 1")
+def _tiled_keys(rows: DataFrame, keys: Sequence[str], name: str) -> Lookup:
+    """The keys whose rows fill more than one side of a tile, and as ``name`` how many."""
+    sides = F.ceil(F.count("*") / isqrt(MATCHES_PER_TILE.of(rows.sparkSession))).alias(name)
+    return Lookup.of(rows.groupBy(*keys).agg(sides).where(F.col(name) > 1), keys)
 
 
-def _with_salts(rows: DataFrame, salts: DataFrame, keys: Sequence[str], name: str = "_salts") -> DataFrame:
+def _with_salts(rows: DataFrame, salts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         rows.withColumn("_key_hash", F.xxhash64(*keys))
         .join(F.broadcast(salts), "_key_hash", "left")
-        .select(*rows.columns, F.coalesce("_salts", F.lit(1)).alias(name))
+        .select(*rows.columns, F.coalesce("_salts", F.lit(1)).alias("_salts"))
     )
 
 
