@@ -1,9 +1,11 @@
 """Strict parsing of JSON text whose keys are not known beforehand.
 
 A parsed value is a *cell*: a string's unquoted text, null for JSON null, and the compact JSON text of
-anything else.
+anything else, in which every number keeps the spelling that it came with.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,21 +21,32 @@ _END_OBJECT = f'{{"id":"{_END_ID}"}}'
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 
+# Spark's parser would respell any number but a plain integer, so those pass through it as marked strings.
+_NUMBER_MARK = "number-7c41e0b9:"
+_NO_SUCH_NUMBER = r'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9]\d*+)(?![.eE\d]))*+'
+_NEXT_NUMBER = rf"\G({_NO_SUCH_NUMBER})(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,}}\]])"
+_MARKED_NUMBER = rf'"?{_NUMBER_MARK}([^"]*+)"?'
+
 
 def json_object(text: Column) -> Column:
     """Map from each top-level key to its cell; null unless ``text`` is exactly one JSON object."""
-    return let(_whole_value(text, "map<string,string>"), _last_value_per_key)
+
+    def parse(marked: Column) -> Column:
+        return let(_whole_value(marked, "map<string,string>"), _last_value_per_key)
+
+    return _keeping_numbers(text, parse, _restored_numbers)
 
 
 def json_objects(text: Column) -> Column:
     """One map of cells per element; null unless ``text`` is exactly one JSON array of objects."""
-    return let(
-        _whole_value(text, "array<map<string,string>>"),
-        lambda objects: F.when(
-            F.forall(objects, lambda element: element.isNotNull()),
-            F.transform(objects, _last_value_per_key),
-        ),
-    )
+
+    def checked(objects: Column) -> Column:
+        return F.when(F.forall(objects, lambda element: element.isNotNull()), F.transform(objects, _last_value_per_key))
+
+    def parse(marked: Column) -> Column:
+        return let(_whole_value(marked, "array<map<string,string>>"), checked)
+
+    return _keeping_numbers(text, parse, lambda objects: F.transform(objects, _restored_numbers))
 
 
 def json_identity(text: Column) -> Column:
@@ -75,6 +88,18 @@ def _unmarked(text: Column) -> Column:
     return F.substr(text, F.lit(len(_STRING_MARK) + 1))
 
 
+def _keeping_numbers(text: Column, parse: Callable[[Column], Column], restore: Callable[[Column], Column]) -> Column:
+    def parse_and_restore(marked: Column) -> Column:
+        is_unchanged = F.octet_length(marked) == F.octet_length(text)
+        return let(parse(marked), lambda parsed: F.when(is_unchanged, parsed).otherwise(restore(parsed)))
+
+    return let(F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"'), parse_and_restore)
+
+
+def _restored_numbers(cells: Column) -> Column:
+    return F.transform_values(cells, lambda _, cell: F.regexp_replace(cell, _MARKED_NUMBER, "$1"))
+
+
 def _whole_value(text: Column, data_type: str) -> Column:
     """Parse ``text`` as ``data_type``, giving null for any fault.
 

@@ -38,6 +38,19 @@ def test_anything_but_one_whole_array_of_objects_is_null(spark):
     assert evaluate(spark, json_objects, texts) == [None] * len(texts)
 
 
+def test_numbers_keep_their_spelling_at_any_depth(spark):
+    numbers = ["0.0005", "12345678901234567.89", "1e400", "1.50", "-0", "-2E+3", "0", "10"]
+    texts = [f'{{"a": {n} , "s": "\\": {n},", "p": {{"at": [{n}, 7, {n}]}}}}' for n in numbers]
+    expected = [[("a", n), ("s", f'": {n},'), ("p", f'{{"at":[{n},7,{n}]}}')] for n in numbers]
+    assert evaluate(spark, json_object, texts) == expected
+    assert evaluate(spark, json_objects, [f"[{','.join(texts)}]"]) == [expected]
+
+
+def test_a_misspelled_number_spoils_its_object(spark):
+    texts = ['{"a":01.5}', '{"a":1.}', '{"a":.5}', '{"a":1e}', '{"a":+1.5}', '{"a":1.5.5}', "{1.5:1}", '{"a":1.5 2.5}']
+    assert evaluate(spark, json_object, texts) == [None] * len(texts)
+
+
 def test_a_repeated_key_keeps_its_last_value(spark):
     [records] = evaluate(spark, json_objects, ['[{"a":1,"b":2,"a":null}, {}]'])
     assert list(map(dict, records)) == [{"b": "2", "a": None}, {}]

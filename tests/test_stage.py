@@ -32,6 +32,11 @@ def test_the_stage_is_replaced_by_a_numbered_file_per_page_and_the_descriptor(la
     }
 
 
+def test_json_numbers_are_staged_as_they_were_written(lake):
+    stage(lake, ["d"], [response(1, "d", 0, '[{"a":12345678901234567.89,"b":[0.0005, 1e400]}]')])
+    assert lake.folder.read("stage/d/PART-000.csv") == b'b,a\n"[0.0005,1e400]",12345678901234567.89\n'
+
+
 def test_incomplete_downloads_and_unsafe_ids_touch_nothing(lake, tmp_path):
     put_files(lake, {"stage/failed/PART-000.csv": "old", "stage/cut/PART-000.csv": "old"})
     before = {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
