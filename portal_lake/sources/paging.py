@@ -2,11 +2,13 @@
 
 A portal tells no total, and may return fewer rows than were asked for. A dataset's extent is therefore
 bracketed with a few one-row requests and cut into ranges of offsets. Each range is read by one task,
-which advances by the rows that it received. The last range has no end but the first empty page.
+which advances by the rows that it received. The last range has no end but an empty page, which is believed
+only if no request has found a row beyond it.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from math import ceil
 
@@ -22,8 +24,10 @@ from portal_lake.workspace import materialize
 
 CONTENT_TYPES = ("json", "csv")
 
-_RANGE_COLUMNS = "range_no int, range_start bigint, range_stop bigint"
-_PAGE_COLUMNS = "page_offset bigint, page_limit int, http_status int, json_body string, csv_rows array<array<string>>"
+_RANGE_COLUMNS = "range_no int, range_start bigint, range_stop bigint, known_rows bigint"
+_PAGE_COLUMNS = """
+    page_offset bigint, page_limit int, http_status int, rows_received int, json_body string,
+    csv_rows array<array<string>>"""
 _PAGES_PER_BATCH = 32
 
 
@@ -61,13 +65,18 @@ def fetch_descriptors(datasets: DataFrame, client: PortalClient, readers: int =
 def plan_ranges(datasets: DataFrame, client: PortalClient, paging: Paging = DEFAULT_PAGING) -> DataFrame:
     """Cut each ``portal, dataset_id`` into ``range_no, range_start, range_stop``; other columns are kept.
 
-    The ranges are stored, so that a task that runs again reads the same ones even if the dataset has grown.
+    A row with ``gap_start`` and ``gap_stop`` stands for just these offsets, a null stop for all from the start on.
+    ``known_rows`` is how many rows the dataset has at least. The ranges are stored, so that a task that runs again
+    reads the same ones even if the dataset has grown.
     """
 
     def split(row: dict) -> Iterator[dict]:
-        starts = _range_starts(lambda offset: bool(_page(client, paging, row, offset, 1).row_count), paging)
-        for number, (start, stop) in enumerate(pairwise([*starts, None])):
-            yield {**row, "range_no": number, "range_start": start, "range_stop": stop}
+        first, last = row.get("gap_start", 0), row.get("gap_stop")
+        known_rows = last or _known_rows(partial(_has_row_from, client, paging, row), first, paging.limit)
+        pages = max(ceil((known_rows - first) / paging.limit), 1)
+        starts = range(first, first + pages * paging.limit, ceil(pages / paging.readers) * paging.limit)
+        for number, (start, stop) in enumerate(pairwise([*starts, last]), first % paging.readers):
+            yield {**row, "range_no": number, "range_start": start, "range_stop": stop, "known_rows": known_rows}
 
     return materialize(flat_map(datasets.repartition(paging.readers), split, _extended(datasets, _RANGE_COLUMNS)))
 
@@ -85,8 +94,8 @@ def download_ranges(
         offset, stop, pages = row["range_start"], row["range_stop"], 0
         while stop is None or offset < stop:
             limit = paging.limit if stop is None else min(paging.limit, stop - offset)
-            page = Page(None) if pages == max_pages else _page(client, paging, row, offset, limit)
-            yield {**row, **vars(page), "page_offset": offset, "page_limit": limit}
+            page = Page(None) if pages == max_pages else _trusted_page(client, paging, row, offset, limit)
+            yield {**row, **vars(page), "page_offset": offset, "page_limit": limit, "rows_received": page.row_count}
             if not page.row_count:
                 return
             offset, pages = offset + page.row_count, pages + 1
@@ -114,20 +123,36 @@ def download_rows(datasets: DataFrame, client: PortalClient, paging: Paging = DE
     return rows.select(*datasets.columns, row_offset.alias("row_offset"), "names", "cells")
 
 
-def _page(client: PortalClient, paging: Paging, dataset: dict, offset: int, limit: int) -> Page:
+def _page(client: PortalClient, paging: Paging, dataset: dict, offset: int, limit: int, has_rows: bool = False) -> Page:
     content_type = dataset.get("content_type", paging.content_type)
-    return client.page(dataset["portal"], dataset["dataset_id"], content_type, offset, limit)
+    names = [field["field_name"] for field in dataset.get("fields") or ()]
+    return client.page(dataset["portal"], dataset["dataset_id"], content_type, offset, limit, names, has_rows)
 
 
-def _range_starts(has_row_at: Callable[[int], bool], paging: Paging) -> range:
-    """Cut a dataset into at most one range per reader, with a logarithmic number of requests."""
+def _trusted_page(client: PortalClient, paging: Paging, dataset: dict, offset: int, limit: int) -> Page:
+    """A page that is empty only at the end of the dataset, as a request for the next row confirms."""
+    page = _page(client, paging, dataset, offset, limit, has_rows=offset < dataset["known_rows"])
+    if page.row_count == 0 and _page(client, paging, dataset, offset + 1, 1).row_count:
+        return _page(client, paging, dataset, offset, limit, has_rows=True)
+    return page
+
+
+def _has_row_from(client: PortalClient, paging: Paging, dataset: dict, offset: int) -> bool:
+    """Whether a row was seen at or after ``offset``. A failed request tells nothing, so one further on decides."""
+    further = (offset, offset + 1, offset + paging.limit, 2 * offset + 1)
+    counts = (_page(client, paging, dataset, probe, 1).row_count for probe in further)
+    return next((count > 0 for count in counts if count is not None), False)
+
+
+def _known_rows(has_row_from: Callable[[int], bool], first: int, limit: int) -> int:
+    """The rows up to the start of a dataset's last page, found with a logarithmic number of requests."""
     filled, empty = 0, 1
-    while has_row_at(empty * paging.limit):
+    while has_row_from(first + empty * limit):
         filled, empty = empty, empty * 2
     while empty - filled > 1:
         middle = (filled + empty) // 2
-        filled, empty = (middle, empty) if has_row_at(middle * paging.limit) else (filled, middle)
-    return range(0, empty * paging.limit, ceil(empty / paging.readers) * paging.limit)
+        filled, empty = (middle, empty) if has_row_from(first + middle * limit) else (filled, middle)
+    return first + filled * limit + 1 if filled else 0
 
 
 def _extended(rows: DataFrame, columns: str) -> StructType:

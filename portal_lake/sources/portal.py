@@ -8,13 +8,14 @@ import time
 import urllib.error
 import urllib.request
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import suppress
 from dataclasses import dataclass, field
+from email.message import Message
 from http import HTTPStatus
-from http.client import HTTPException
+from http.client import HTTPException, HTTPSConnection
 from itertools import count
-from urllib.parse import quote, urlencode
+from urllib.parse import quote, urlencode, urlsplit
 
 # The portal API: its two addresses, the header for an access token, and its built-in row id.
 _DESCRIPTOR_URL = "https://{portal}/api/views/{dataset_id}.json"
@@ -24,6 +25,7 @@ _ROW_ID = ":id"
 
 _RETRIED_STATUSES = (None, 408, 429, 500, 502, 503, 504)
 _MAX_WAIT_SECONDS = 300
+_BROKEN_TRANSFERS = (OSError, HTTPException, EOFError, zlib.error)
 
 
 @dataclass(frozen=True)
@@ -49,33 +51,75 @@ Transport = Callable[[str, Mapping[str, str], float], Response]
 
 
 def https_get(url: str, headers: Mapping[str, str], timeout: float) -> Response:
-    """The default transport, which accepts compressed answers. ``headers`` are not passed on in a redirect."""
+    """One request on a connection of its own, through any proxy. ``headers`` are not passed on in a redirect."""
     request = urllib.request.Request(url, headers={"Accept-Encoding": "gzip"})
     for name, value in headers.items():
         request.add_unredirected_header(name, value)
     try:
         with urllib.request.urlopen(request, timeout=timeout) as answer:
-            is_compressed = answer.headers.get("Content-Encoding") == "gzip"
-            return Response(answer.status, gzip.decompress(answer.read()) if is_compressed else answer.read())
+            return _response(answer.status, answer.headers, answer.read())
     except urllib.error.HTTPError as error:
-        wait = error.headers.get("Retry-After", "")
-        return Response(error.code, retry_after=int(wait) if wait.isdecimal() else 0)
-    except (OSError, HTTPException, EOFError, zlib.error):
+        return _response(error.code, error.headers, b"")
+    except _BROKEN_TRANSFERS:
         return Response(None)
 
 
+class KeptConnection:
+    """The default transport. Each task gets a copy, which sends its requests to a portal over one connection."""
+
+    def __init__(self):
+        self._host: str | None = None
+        self._connection: HTTPSConnection | None = None
+
+    def __reduce__(self):
+        return type(self), ()
+
+    def __del__(self):
+        self.close()
+
+    def __call__(self, url: str, headers: Mapping[str, str], timeout: float) -> Response:
+        if "https" in urllib.request.getproxies():
+            return https_get(url, headers, timeout)
+        was_open = self._host == urlsplit(url).netloc
+        response = self._send(url, headers, timeout)
+        if response.status is None and was_open:
+            # The portal may have closed a connection that was idle.
+            response = self._send(url, headers, timeout)
+        return https_get(url, headers, timeout) if response.status in range(300, 400) else response
+
+    def close(self) -> None:
+        if self._connection is not None:
+            self._connection.close()
+        self._host = self._connection = None
+
+    def _send(self, url: str, headers: Mapping[str, str], timeout: float) -> Response:
+        host = urlsplit(url).netloc
+        try:
+            if host != self._host:
+                self.close()
+                self._host, self._connection = host, HTTPSConnection(host, timeout=timeout)
+            sent = {"Accept-Encoding": "gzip", "User-Agent": "portal-lake", **headers}
+            self._connection.request("GET", url.removeprefix(f"https://{host}"), headers=sent)
+            answer = self._connection.getresponse()
+            return _response(answer.status, answer.headers, answer.read())
+        except _BROKEN_TRANSFERS:
+            self.close()
+            return Response(None)
+
+
 @dataclass(frozen=True)
 class PortalClient:
     """How to talk to portals.
 
-    Timeouts, throttling, server errors and pages that arrive cut off are retried with growing waits.
+    Timeouts, throttling, server errors and answers that are not the page asked for are retried with growing
+    waits, none longer than five minutes.
     """
 
     app_token: str | None = field(default=None, repr=False)
     timeout: float = 60
     attempts: int = 5
     first_wait: float = 1
-    transport: Transport = https_get
+    transport: Transport = field(default_factory=KeptConnection)
 
     def descriptor(self, portal: str, dataset_id: str) -> str | None:
         """The descriptor's text as it came; ``None`` if the request failed."""
@@ -84,14 +128,29 @@ class PortalClient:
                 return response.body.decode(errors="replace")
         return None
 
-    def page(self, portal: str, dataset_id: str, content_type: str, offset: int, limit: int) -> Page:
-        """Up to ``limit`` rows from ``offset``, in the order of the row id so that pages do not overlap."""
+    def page(
+        self,
+        portal: str,
+        dataset_id: str,
+        content_type: str,
+        offset: int,
+        limit: int,
+        field_names: Collection[str] = (),
+        has_rows: bool = False,
+    ) -> Page:
+        """Up to ``limit`` rows from ``offset``, in the order of the row id so that pages do not overlap.
+
+        A portal in trouble may answer with status 200 and anything at all. A CSV page must therefore have a header,
+        with one of ``field_names`` if any are given, and a page that is known to have rows must not be empty.
+        """
         url = _url(_PAGE_URL, portal=portal, dataset_id=dataset_id, content_type=content_type)
-        decode = _json_page if content_type == "json" else _csv_page
         for response in self._attempts(f"{url}?{urlencode({'$limit': limit, '$offset': offset, '$order': _ROW_ID})}"):
             if response.status == HTTPStatus.OK:
                 with suppress(ValueError, csv.Error):
-                    return decode(response.body.decode("utf-8-sig"))
+                    text = response.body.decode("utf-8-sig")
+                    page = _json_page(text) if content_type == "json" else _csv_page(text, field_names)
+                    if page.row_count or not has_rows:
+                        return page
         return Page(response.status)
 
     def _attempts(self, url: str) -> Iterator[Response]:
@@ -105,6 +164,12 @@ class PortalClient:
             time.sleep(min(max(response.retry_after, self.first_wait * 2 ** (attempt - 1)), _MAX_WAIT_SECONDS))
 
 
+def _response(status: int, headers: Message, body: bytes) -> Response:
+    wait = headers.get("Retry-After", "")
+    content = gzip.decompress(body) if headers.get("Content-Encoding") == "gzip" else body
+    return Response(status, content, int(wait) if wait.isdecimal() else 0)
+
+
 def _url(template: str, **parts: str) -> str:
     return template.format(**{name: quote(part, safe=":") for name, part in parts.items()})
 
@@ -116,10 +181,13 @@ def _json_page(text: str) -> Page:
     return Page(HTTPStatus.OK.value, len(records), json_body=text)
 
 
-def _csv_page(text: str) -> Page:
+def _csv_page(text: str, field_names: Collection[str]) -> Page:
     csv.field_size_limit(max(csv.field_size_limit(), len(text)))
     rows = list(csv.reader(io.StringIO(text, newline=""), strict=True))
     # An empty line is a row only where there is a single column to be empty.
     has_one_column = bool(rows) and len(rows[0]) == 1
     rows = [row or [""] for row in rows if row or has_one_column]
-    return Page(HTTPStatus.OK.value, max(len(rows) - 1, 0), csv_rows=rows)
+    is_markup = text.lstrip().startswith(("<", "{", "["))
+    if not text.strip() or (set(rows[0]).isdisjoint(field_names) if field_names else is_markup):
+        raise ValueError("a page starts with a header of field names")
+    return Page(HTTPStatus.OK.value, len(rows) - 1, csv_rows=rows)

@@ -40,7 +40,8 @@ class RemoteDataset:
     def text_rows(self) -> DataFrame:
         """Every row once, with a text column per declared field; null where the portal sent none."""
         cells = (F.get("cells", position(F.col("names"), F.lit(name))).alias(name) for name in self.schema.names)
-        return download_rows(self._key, self._client, self._paging).select(*cells)
+        described = describe_datasets(self._key.withColumn("raw_json", F.lit(self.descriptor.raw_json)))
+        return download_rows(described.select(*self._key.columns, "fields"), self._client, self._paging).select(*cells)
 
     def rows(self) -> CastRows:
         """The rows converted to :attr:`schema`, and those that do not convert."""

@@ -14,10 +14,11 @@ TOKEN = "made-up-token"
 
 @dataclass
 class FakePortal:
-    """``max_rows`` caps every page. A request for ``broken_offset`` always gets a server error."""
+    """``max_rows`` caps every page. A request for ``broken_offset`` always gets the answer ``broken``."""
 
     max_rows: int | None = None
     broken_offset: int | None = None
+    broken: Response = Response(500)
     descriptors: dict[str, str] = field(default_factory=dict)
     records: dict[str, list[dict]] = field(default_factory=dict)
 
@@ -41,7 +42,7 @@ class FakePortal:
             return Response(200, self.descriptors[dataset_id].encode())
         offset, limit = (int(parse_qs(address.query)[name][0]) for name in ("$offset", "$limit"))
         if offset == self.broken_offset:
-            return Response(500)
+            return self.broken
         page = self.records[dataset_id][offset:][:limit][: self.max_rows]
         return Response(200, (json.dumps(page) if content_type == "json" else self._csv(dataset_id, page)).encode())
 

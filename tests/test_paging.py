@@ -5,7 +5,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from portal_lake.jobs.ingest import dataset_list
-from portal_lake.sources.paging import CONTENT_TYPES, Paging, download_pages, download_rows, fetch_descriptors
+from portal_lake.sources.paging import (
+    CONTENT_TYPES,
+    Paging,
+    download_pages,
+    download_rows,
+    fetch_descriptors,
+    plan_ranges,
+)
+from portal_lake.sources.portal import Response
 from portal_lake.sources.remote import RemoteDataset
 from tests.fake_portal import FakePortal
 from tests.helpers import PORTAL, descriptor, rows_of
@@ -13,7 +21,7 @@ from tests.helpers import PORTAL, descriptor, rows_of
 SIZES = (0, 1, 4, 5, 6, 15, 103)
 
 
-def counting_portal(**faults: int | None) -> FakePortal:
+def counting_portal(**faults: object) -> FakePortal:
     portal = FakePortal(**faults)
     for size in SIZES:
         portal.publish(descriptor(f"d{size}", {"n": "bigint"}), [{"n": str(n)} for n in range(size)])
@@ -35,12 +43,23 @@ def test_a_large_dataset_is_shared_evenly_by_all_readers(spark):
     assert rows_of(pages.groupBy(F.spark_partition_id()).count(), "count") == [(26,)] * 4
 
 
-def test_a_lost_page_is_an_error_rather_than_a_shorter_dataset(spark):
-    rows = download_rows(dataset_list(spark, PORTAL, ["d15"]), counting_portal(broken_offset=5).client, Paging(5))
-    with pytest.raises(PySparkException, match="d15 at offset 5"):
+@pytest.mark.parametrize(
+    ("content_type", "broken", "offset"),
+    [("json", Response(500), 5), ("csv", Response(200), 5), ("json", Response(200, b"[]"), 10)],
+)
+def test_a_lost_page_is_an_error_rather_than_a_shorter_dataset(spark, content_type, broken, offset):
+    client = counting_portal(broken_offset=offset, broken=broken).client
+    rows = download_rows(dataset_list(spark, PORTAL, ["d15"]), client, Paging(5, content_type))
+    with pytest.raises(PySparkException, match=f"d15 at offset {offset}"):
         rows.collect()
 
 
+def test_a_failed_probe_does_not_leave_the_download_to_one_reader(spark):
+    client = counting_portal(broken_offset=5).client
+    ranges = plan_ranges(dataset_list(spark, PORTAL, ["d103"]), client, Paging(5, readers=4))
+    assert rows_of(ranges, "range_start", "range_stop") == [(0, 30), (30, 60), (60, 90), (90, None)]
+
+
 def test_one_unknown_dataset_does_not_stop_the_other_descriptors(spark):
     portal = counting_portal()
     fetched = fetch_descriptors(dataset_list(spark, PORTAL, ["d1", "unknown"]), portal.client)

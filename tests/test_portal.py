@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import pickle
 import urllib.error
 import urllib.request
 from email.message import Message
@@ -12,7 +13,7 @@ from urllib.response import addinfourl
 import pytest
 
 from portal_lake.sources import portal
-from portal_lake.sources.portal import Page, PortalClient, Response, https_get
+from portal_lake.sources.portal import KeptConnection, Page, PortalClient, Response, https_get
 from tests.fake_portal import TOKEN
 from tests.helpers import PORTAL
 
@@ -61,7 +62,11 @@ def test_a_refusal_is_not_retried(waits):
 
 
 @pytest.mark.parametrize(
-    ("content_type", "body"), [("json", b"[{"), ("json", b'{"error":true}'), ("csv", b'a\n"cut'), ("csv", b"\xff")]
+    ("content_type", "body"),
+    [
+        *(("json", body) for body in (b"", b"[{", b'{"error":true}', b"<html>")),
+        *(("csv", body) for body in (b"", b"\r\n", b'a\n"cut', b"\xff", b"\n<html>\n<p>Back soon", b"{}")),
+    ],
 )
 def test_an_unreadable_answer_has_no_row_count(content_type, body, waits):
     assert page_from(*[Response(200, body)] * 4, content_type=content_type) == Page(200)
@@ -71,12 +76,50 @@ def test_an_answer_that_was_cut_off_is_requested_again(waits):
     assert page_from(Response(200, b"[{"), Response(200, b"[{}]")).row_count == 1
 
 
-@pytest.mark.parametrize(("body", "rows"), [(b"", 0), (b"a,b\n", 0), (b"a,b\n\n1,2\n", 1), (b"a\n\n1\n", 2)])
+@pytest.mark.parametrize(("body", "rows"), [(b"a,b\n", 0), (b"a,b\n\n1,2\n", 1), (b"a\n\n1\n", 2)])
 def test_csv_rows_are_counted_without_the_header(body, rows):
     assert page_from(Response(200, body), content_type="csv").row_count == rows
 
 
-def test_the_default_transport_turns_every_outcome_into_a_response(monkeypatch):
+def test_a_csv_page_must_name_a_declared_field(waits):
+    transport = Mock(side_effect=[Response(200, b"Service unavailable\nTry later"), Response(200, b"x,n\n1,2")])
+    assert PortalClient(transport=transport).page(PORTAL, "d", "csv", 0, 5, ["n"]).csv_rows == [["x", "n"], ["1", "2"]]
+
+
+def test_an_empty_page_is_requested_again_where_rows_are_known(waits):
+    client = PortalClient(attempts=2, transport=Mock(side_effect=[Response(200, b"[]")] * 3 + [Response(200, b"[{}]")]))
+    assert [client.page(PORTAL, "d", "json", 0, 5, has_rows=True).row_count for _ in range(2)] == [None, 1]
+
+
+@pytest.fixture
+def connect(monkeypatch: pytest.MonkeyPatch) -> Mock:
+    monkeypatch.setattr(urllib.request, "getproxies", dict)
+    monkeypatch.setattr(portal, "HTTPSConnection", connect := Mock())
+    return connect
+
+
+def answer(status: int, body: bytes = b"") -> Mock:
+    return Mock(status=status, headers=Message(), read=lambda: body)
+
+
+def test_requests_to_one_portal_share_a_connection_until_it_is_closed(connect):
+    answers = [answer(200, b"1"), answer(503), ConnectionResetError(), answer(200, b"2"), answer(200, b"3")]
+    connect.return_value.getresponse.side_effect = answers
+    transport = KeptConnection()
+    responses = [transport(f"https://{host}/a?b", {}, 60) for host in (PORTAL, PORTAL, PORTAL, "other.example")]
+    assert responses == [Response(200, b"1"), Response(503), Response(200, b"2"), Response(200, b"3")]
+    assert [call.args[0] for call in connect.call_args_list] == [PORTAL, PORTAL, "other.example"]
+    assert connect.return_value.request.call_args.args == ("GET", "/a?b")
+    assert vars(pickle.loads(pickle.dumps(transport))) == vars(KeptConnection())
+
+
+def test_a_redirect_is_followed_on_a_connection_of_its_own(connect, monkeypatch):
+    connect.return_value.getresponse.return_value = answer(301)
+    monkeypatch.setattr(portal, "https_get", Mock(return_value=Response(200, b"moved")))
+    assert KeptConnection()(f"https://{PORTAL}/", {}, 60).body == b"moved"
+
+
+def test_a_single_request_turns_every_outcome_into_a_response(monkeypatch):
     throttled, compressed = Message(), Message()
     throttled["Retry-After"], compressed["Content-Encoding"] = "7", "gzip"
     url = f"https://{PORTAL}/"
