@@ -27,25 +27,15 @@ def current_descriptors(fetches: DataFrame) -> DataFrame:
 
 def scan_fetches(fetches: DataFrame) -> DataFrame:
     """Every dataset that was asked for, with its current descriptor, if any, and its counts of fetches."""
-    answer = F.struct("fetch_id", "fetched_at", "raw_json")
-    return (
-        fetches.dropDuplicates(["fetch_id"])
-        .withColumn("is_good", _is_good())
+    counts = (
+        fetches.select(*DATASET_KEY, "fetch_id", _is_good().alias("is_good"))
+        .distinct()
         .groupBy(*DATASET_KEY)
-        .agg(
-            F.max_by(answer, F.when(F.col("is_good"), F.struct(*FETCH_ORDER))).alias("current"),
-            F.count("*").alias("fetches"),
-            F.count_if(~F.col("is_good")).alias("bad_fetches"),
-        )
-        .select(
-            *DATASET_KEY,
-            "current.fetch_id",
-            "current.fetched_at",
-            descriptor.descriptor_field(F.col("current.raw_json"), "name").alias("title"),
-            "current.raw_json",
-            "fetches",
-            "bad_fetches",
-        )
+        .agg(F.count("*").alias("fetches"), F.count_if(~F.col("is_good")).alias("bad_fetches"))
+    )
+    title = descriptor.descriptor_field(F.col("raw_json"), "name").alias("title")
+    return counts.join(current_descriptors(fetches).hint("merge"), list(DATASET_KEY), "left").select(
+        *DATASET_KEY, "fetch_id", "fetched_at", title, "raw_json", "fetches", "bad_fetches"
     )
 
 

@@ -80,8 +80,11 @@ def page_cells(pages: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_pages(pages: DataFrame) -> DataFrame:
-    return pages.where(page_records().isNull())
+def unreadable_pages(responses: DataFrame, content_type: str) -> DataFrame:
+    """Key and ``request_id`` of the unreadable pages of one type. They are judged before the shuffle, without text."""
+    is_unreadable = ((F.col("content_type") == content_type) & page_records().isNull()).alias("is_unreadable")
+    judged = responses.where(_succeeded()).select(*PAGE_KEY, "request_id", is_unreadable)
+    return latest(judged, PAGE_KEY, ["request_id"]).where("is_unreadable").drop("is_unreadable")
 
 
 def download_gaps(responses: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portal_lake.operators import overlap, pages
-from portal_lake.operators.pages import PAGE_KEY
 from portal_lake.plans.common import keep, listed_datasets, open_lake
 from portal_lake.sources.inputs import read_input
 
@@ -16,10 +15,9 @@ def csv_page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_page_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The cells of every record of all JSON pages; pages that cannot be read are reported in the lake."""
-    json_pages = _pages(spark, data_dir).where(F.col("content_type") == "json")
-    unreadable = pages.unreadable_pages(json_pages).select(*PAGE_KEY, "request_id")
+    unreadable = pages.unreadable_pages(read_input(spark, data_dir, "api_pages"), "json")
     keep(open_lake(spark, root), "reports/unreadable_pages", unreadable)
-    return pages.page_cells(json_pages).drop("field_no", "ragged")
+    return pages.page_cells(_pages(spark, data_dir).where(F.col("content_type") == "json")).drop("field_no", "ragged")
 
 
 def download_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
