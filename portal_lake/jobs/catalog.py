@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from portal_lake.functions.naming import DEFAULT_CATALOG
 from portal_lake.operators.casting import quoted
 from portal_lake.operators.catalog import ENTRY_COLUMNS, TABLE_NAME, current_entries, merge_entries
+from portal_lake.sources import delta
 from portal_lake.sources.lake import Lake
 from portal_lake.sources.versioned import SnapshotTable
 
@@ -64,13 +65,16 @@ def expose_table(
     An earlier declaration is dropped, since the columns may have changed. That touches no files.
     """
     spark, name = lake.spark, f"{quoted(schema_name)}.{quoted(table_name)}"
+    source = "delta" if delta.is_delta_table(lake, table_path) else "parquet"
+    if source == "delta":
+        delta.require_connector(spark)
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql(f"DROP TABLE {name}")
     home = lake.folder.uri(f"schemas/{schema_name}")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema_name)} LOCATION :home", {"home": home})
-    spark.catalog.createTable(name, path=lake.folder.uri(table_path), source="parquet", description=title)
+    spark.catalog.createTable(name, path=lake.folder.uri(table_path), source=source, description=title)
     if properties:
         settings = ", ".join(f"{key} = :{key}" for key in properties)
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({settings})", dict(properties))

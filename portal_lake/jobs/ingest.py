@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portal_lake.functions.conversion import STORED_TYPES
-from portal_lake.functions.naming import DEFAULT_CATALOG, DEFAULT_SCHEMA, dataset_of_table
+from portal_lake.functions.naming import DATASET_KEY, DEFAULT_CATALOG, DEFAULT_SCHEMA, dataset_of_table
 from portal_lake.jobs.catalog import open_table, refused_entries, register
 from portal_lake.jobs.publish import LENIENT, STRICT, Publication, PublishOptions, publish_files
 from portal_lake.jobs.resume import ResumableDownload
@@ -21,10 +21,13 @@ from portal_lake.sources.lake import Lake
 from portal_lake.sources.paging import Paging, download_pages, fetch_descriptors
 from portal_lake.sources.portal import PortalClient
 from portal_lake.sources.tasks import one_row
+from portal_lake.workspace import materialize
 
 # The job asks for 2,000 rows at a time, each page becoming one staged file.
 INGEST_PAGING = Paging(limit=2_000)
 
+_TOTALS = ("row_count", "null_cells", "files_rejected", "quarantined_rows")
+
 
 class IngestError(RuntimeError):
     """A dataset that was asked for by itself could not be loaded."""
@@ -96,14 +99,16 @@ def ingest_from_portals(
     A page is staged by the task that fetched it. The report is that of :func:`load_staged`, except that a
     table whose name belongs to another location has the status ``name_taken``. With ``only_changed``, a
     dataset that the portal has not updated since its last finished run is left alone, and out of the report.
-    With ``resume_as``, pages are kept under that name, and a run with the same name fetches only the rest.
+    With ``resume_as``, the pages of unfinished downloads are kept under that name, and a run with the same name
+    fetches only the rest. An id that is listed more than once is refused, since it names one stage folder.
     """
-    repeated = datasets.groupBy("dataset_id").count().where(F.col("count") > 1).first()
-    if repeated is not None:
-        raise ValueError(f"{repeated.dataset_id} is listed twice; both would be staged in one folder")
+    options.check(lake.spark)
     run = RunRecorder(lake)
 
-    listed = list_datasets(fetch_descriptors(datasets, client, paging.readers), apply_overrides)
+    repeated = datasets.groupBy("dataset_id").count().where(F.col("count") > 1)
+    refused = datasets.join(repeated, "dataset_id", "semi").select(*DATASET_KEY, F.lit("refused").alias("status"))
+    described = fetch_descriptors(datasets.join(repeated, "dataset_id", "anti"), client, paging.readers)
+    listed = list_datasets(described, apply_overrides)
     if only_changed:
         due = refresh_plan(listed.rows, run_log(lake)).where(F.col("action") != "skip")
         listed = Lookup.of(listed.rows.join(due, "dataset_id", "semi"), listed.keys)
@@ -116,6 +121,7 @@ def ingest_from_portals(
     run.end_step()
 
     report = _with_name_clashes(lake, _register(lake, listed, publication))
+    report = materialize(report.unionByName(refused.distinct(), allowMissingColumns=True))
     run.end_step()
 
     run.log(report)
@@ -145,6 +151,7 @@ def load_staged(lake: Lake, listed: Lookup, staged: Staged, options: PublishOpti
 
     ``status`` is ``refused`` for an unsound descriptor, ``incomplete`` for a missing or unreadable page,
     ``failed`` for faulty rows, and otherwise ``loaded``, with the catalog entry and the table's totals.
+    ``files_rejected`` and ``quarantined_rows`` count what did not reach the table.
     """
     return _register(lake, listed, publish_files(lake, staged.datasets, staged.files, options))
 
@@ -155,7 +162,7 @@ def _download(lake: Lake, listed: Lookup, client: PortalClient, paging: Paging,
         return stage_pages(lake, listed, download_pages(wanted.rows, client, paging))
     download = ResumableDownload(lake, resume_as)
     download.fetch(listed, client, paging)
-    return download.staged(listed)
+    return download.finish(listed)
 
 
 def _register(lake: Lake, listed: Lookup, publication: Publication) -> DataFrame:
@@ -164,7 +171,7 @@ def _register(lake: Lake, listed: Lookup, publication: Publication) -> DataFrame
     register(lake, entries_of(published.where(is_loaded)))
     not_published = F.when(F.col("verdict") == "ok", "incomplete").otherwise("refused")
     entry = (F.when(is_loaded, F.col(name)).alias(name) for name in ENTRY_COLUMNS)
-    outcomes = published.select("dataset_id", "status", *entry, "row_count", "null_cells")
+    outcomes = published.select("dataset_id", "status", *entry, *_TOTALS)
     return (
         listed.rows.select("dataset_id", "portal", "verdict")
         .join(outcomes, "dataset_id", "left")

@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portal_lake.jobs.manifest import manifest, record_table
-from portal_lake.sources.delta_log import LOG_FOLDER
+from portal_lake.jobs.manifest import manifest, record_tables
+from portal_lake.sources.delta import is_delta_table
 from portal_lake.sources.files import list_subfolders
 from portal_lake.sources.lake import Lake
 from portal_lake.sources.table_reader import data_files
@@ -27,8 +27,7 @@ def compact(lake: Lake, table_path: str, layout: TableLayout = DEFAULT_LAYOUT) -
 
     The new files replace the old only if they hold as many rows.
     """
-    if lake.folder.exists(f"{table_path}/{LOG_FOLDER}"):
-        raise ValueError(f"{table_path} has a Delta log, which new files would not be in; publish it again instead")
+    _refuse_delta(lake, table_path, "OPTIMIZE")
     table = lake.read(table_path)
     row_count = table.count()
     listing = data_files(lake, one_row(lake.spark, table_path=table_path))
@@ -49,6 +48,7 @@ def compact(lake: Lake, table_path: str, layout: TableLayout = DEFAULT_LAYOUT) -
 
 def roll_back(lake: Lake, table_path: str) -> DataFrame:
     """Undo the last replacement of a table, and return it. Its stage and catalog entry stay as they are."""
+    _refuse_delta(lake, table_path, "RESTORE")
     lake.bring_back(table_path)
     _update_manifest(lake, table_path)
     return lake.read(table_path)
@@ -79,9 +79,14 @@ def upsert_partitions(
     return read_table()
 
 
+def _refuse_delta(lake: Lake, table_path: str, command: str) -> None:
+    if is_delta_table(lake, table_path):
+        raise ValueError(f"{table_path} has a Delta log, which must know of every change; use {command} instead")
+
+
 def _update_manifest(lake: Lake, table_path: str) -> None:
     if manifest(lake).exists():
-        record_table(lake, table_path)
+        record_tables(lake, one_row(lake.spark, table_path=table_path))
 
 
 def _in_partitions_of(table: DataFrame, rows: DataFrame, partition: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from portal_lake.operators.joins import Lookup
 from portal_lake.sources.lake import Lake
 from portal_lake.sources.table_reader import data_files, read_footers
-from portal_lake.sources.tasks import one_row
 from portal_lake.sources.versioned import SnapshotTable
 
 
@@ -15,17 +14,21 @@ def manifest(lake: Lake) -> SnapshotTable:
     return SnapshotTable(lake, "manifest", "table_path string, file_name string, size_bytes bigint, row_count bigint")
 
 
+def last_refresh(lake: Lake) -> SnapshotTable:
+    """The tables that the latest publishing run wrote, with the name of that run."""
+    return SnapshotTable(lake, "last_refresh", "table_path string, run string")
+
+
 def record_files(lake: Lake, tables: Lookup, files: DataFrame) -> None:
     """Make ``files`` the lines of ``tables``, keeping the lines of all others."""
     lines = manifest(lake)
     lines.replace(tables.attach(lines.read(), "anti").unionByName(files.select(*lines.schema.names)))
 
 
-def record_table(lake: Lake, table_path: str) -> None:
-    """Take the lines of one table afresh from its files, after they were changed other than by a publish."""
-    lines = manifest(lake)
-    files = read_footers(lake, one_row(lake.spark, table_path=table_path)).select(*lines.schema.names)
-    lines.replace(lines.read().where(F.col("table_path") != table_path).union(files))
+def record_tables(lake: Lake, table_paths: DataFrame) -> None:
+    """Take the lines of some tables afresh from their files, after they were changed other than by a publish."""
+    tables = Lookup.of(table_paths.toDF("table_path"), ["table_path"])
+    record_files(lake, tables, read_footers(lake, tables.rows))
 
 
 def files_by_table(lake: Lake) -> DataFrame:

@@ -12,10 +12,10 @@ from portal_lake.jobs import publish
 from portal_lake.jobs.publish import LENIENT, Publication, PublishOptions
 from portal_lake.operators.chunks import block_chunks
 from portal_lake.operators.datasets import describe_datasets
-from portal_lake.operators.joins import Lookup, salted_join
-from portal_lake.operators.records import record_blocks
-from portal_lake.sources.lake import Lake
-from portal_lake.sources.table_writer import write_data_files
+from portal_lake.operators.joins import Lookup
+from portal_lake.operators.records import blocks_with_targets
+from portal_lake.sources.lake import Draft, Lake
+from portal_lake.sources.table_writer import TableLayout, write_data_files
 
 
 def mirror(lake: Lake, descriptors: DataFrame, records: DataFrame, options: PublishOptions = LENIENT) -> DataFrame:
@@ -23,18 +23,23 @@ def mirror(lake: Lake, descriptors: DataFrame, records: DataFrame, options: Publ
 
     A record that is no JSON object or has a bad value goes to the quarantine.
     """
+    options.check(lake.spark)
     facts = describe_datasets(descriptors.select(*DATASET_KEY, "raw_json")).drop("raw_json")
     described = Lookup.of(facts, DATASET_KEY)
-    targets = publish.table_targets(described).rows
-    # A block without records for each dataset, so that one that has none still gets its table.
-    blocks = record_blocks(records).unionByName(targets.select(*DATASET_KEY), allowMissingColumns=True)
-    clustered = salted_join(blocks, targets, DATASET_KEY, count_in=records).sortWithinPartitions(*DATASET_KEY)
     with lake.draft() as draft:
-        written, faulty = write_data_files(draft.folder, block_chunks(clustered), options.layout)
+        written, faulty = draft_tables(draft, publish.table_targets(described).rows, records, options.layout)
         report = _report(described.rows, written, faulty, options)
         return publish.commit_tables(draft, Publication(report, written, faulty), options).report
 
 
+def draft_tables(
+    draft: Draft, targets: DataFrame, records: DataFrame, layout: TableLayout
+) -> tuple[DataFrame, DataFrame]:
+    """Convert each dataset's records for the table that ``targets`` names; returns the data files and the faults."""
+    clustered = blocks_with_targets(records, targets).sortWithinPartitions("table_path")
+    return write_data_files(draft.folder, block_chunks(clustered), layout)
+
+
 def _report(datasets: DataFrame, written: DataFrame, faulty: DataFrame, options: PublishOptions) -> DataFrame:
     is_refused = F.col("verdict") != "ok"
     is_failed = F.lit(options.on_fault == "fail") & (F.col("quarantined_rows") > 0)

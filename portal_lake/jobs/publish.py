@@ -8,26 +8,28 @@ import logging
 from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portal_lake.concurrency import concurrently
 from portal_lake.functions import naming
 from portal_lake.functions.conversion import convert, wider_type
 from portal_lake.functions.descriptor import override_types
-from portal_lake.jobs.manifest import record_files
+from portal_lake.jobs.manifest import last_refresh, manifest, record_files
 from portal_lake.jobs.stage import staged_csv_files
 from portal_lake.operators.chunks import file_chunks, quarantined
 from portal_lake.operators.datasets import loadable
 from portal_lake.operators.joins import Lookup
-from portal_lake.sources.delta_log import write_first_commits
+from portal_lake.sources import delta, table_writer
 from portal_lake.sources.files import read_files
 from portal_lake.sources.lake import Draft, Lake
-from portal_lake.sources.table_writer import DEFAULT_LAYOUT, TableLayout, place_data_files, table_spec, write_data_files
+from portal_lake.sources.table_writer import DEFAULT_LAYOUT, TableLayout, table_spec, write_data_files
 from portal_lake.sources.versioned import SnapshotTable
 
 QUARANTINE_FOLDER = "quarantine"
 
+_FILE_COLUMNS = ("dataset_id", "object_key", "size_bytes", "part_no")
+
 logger = logging.getLogger(__name__)
 
 
@@ -36,7 +38,7 @@ class PublishOptions:
     """How tables are published.
 
     ``on_fault`` says whether a ragged row or bad value fails its whole dataset or only itself; it is
-    quarantined either way. The ``delta`` format adds a Delta log to the same Parquet files.
+    quarantined either way. The ``delta`` format needs the Delta Lake connector, and takes a job per table.
     """
 
     on_fault: Literal["fail", "quarantine"] = "fail"
@@ -49,6 +51,11 @@ class PublishOptions:
         if self.table_format not in ("parquet", "delta"):
             raise ValueError(f"table_format must be 'parquet' or 'delta', not {self.table_format!r}")
 
+    def check(self, spark: SparkSession) -> None:
+        """Fail before any work is done if the session cannot write the format."""
+        if self.table_format == "delta":
+            delta.require_connector(spark)
+
 
 STRICT = PublishOptions()
 LENIENT = PublishOptions(on_fault="quarantine")
@@ -69,11 +76,13 @@ def publish_stage(lake: Lake, listed: Lookup, options: PublishOptions = STRICT)
 
 def publish_files(lake: Lake, listed: Lookup, files: DataFrame, options: PublishOptions = STRICT) -> Publication:
     """Publish the given ``dataset_id, object_key, size_bytes``. A dataset without any gets an empty table."""
+    options.check(lake.spark)
     targets = table_targets(listed)
     # A row without a file for each dataset, so that one without files still reaches the writer.
     folders = targets.rows.select("*", naming.stage_path().alias("object_key"))
-    sources = targets.attach(files.select("dataset_id", "object_key", "size_bytes"))
-    contents = read_files(lake.folder, sources.unionByName(folders, allowMissingColumns=True))
+    sources = targets.attach(files.select(*(name for name in files.columns if name in _FILE_COLUMNS)))
+    listing = sources.unionByName(folders, allowMissingColumns=True)
+    contents = read_files(lake.folder, listing, options.layout.least_input_bytes)
     with lake.draft() as draft:
         logger.info("Converting staged files to tables in %s", draft.folder.root)
         written, notes = write_data_files(draft.folder, file_chunks(contents), options.layout)
@@ -132,18 +141,16 @@ def store_quarantine(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
 
 def commit_tables(draft: Draft, drafted: Publication, options: PublishOptions) -> Publication:
     """Make the draft's loose data files the content of the ``loaded`` tables, and return what was stored."""
-    report, quarantine, _ = concurrently(
-        draft.lake.spark,
+    lake = draft.lake
+    report, quarantine = concurrently(
+        lake.spark,
         lambda: Lookup.of(drafted.report, ["table_path"]),
-        lambda: store_quarantine(draft.lake, draft.run, drafted.quarantine),
-        lambda: place_data_files(draft.folder, drafted.data_files),
+        lambda: store_quarantine(lake, draft.run, drafted.quarantine),
     )
     loaded = report.where(F.col("status") == "loaded")
     data_files = loaded.attach(drafted.data_files, "semi")
-    if options.table_format == "delta":
-        write_first_commits(draft.folder, loaded.rows, data_files)
-    draft.promote_all(loaded.rows.select("table_path"))
-    record_files(draft.lake, loaded, data_files)
+    commit = _commit_delta if options.table_format == "delta" else _commit_parquet
+    commit(draft, loaded, data_files)
     logger.info("Published run %s; what it set aside is under %s/%s", draft.run, QUARANTINE_FOLDER, draft.run)
     return Publication(report.rows, data_files, quarantine)
 
@@ -156,6 +163,27 @@ def table_totals(data_files: DataFrame) -> DataFrame:
     )
 
 
+def _commit_parquet(draft: Draft, tables: Lookup, data_files: DataFrame) -> None:
+    lake, paths = draft.lake, tables.rows.select("table_path")
+    recorded = tables.attach(manifest(lake).read(), "semi").select(F.concat_ws("/", "table_path", "file_name"))
+    draft.promote_files(paths, table_writer.data_file_moves(data_files, draft.prefix), recorded)
+    concurrently(
+        lake.spark,
+        lambda: record_files(lake, tables, data_files),
+        lambda: last_refresh(lake).replace(paths.withColumn("run", F.lit(draft.run))),
+    )
+
+
+def _commit_delta(draft: Draft, tables: Lookup, data_files: DataFrame) -> None:
+    """The connector takes one table per write. Such a table has its own log and history, and no manifest lines."""
+    lake = draft.lake
+    table_writer.place_data_files(draft.folder, data_files)
+    for table in tables.rows.select("table_path", "title").toLocalIterator():
+        delta.overwrite_delta_table(lake, lake.read(draft.prefix + table.table_path), table.table_path, table.title)
+    record_files(lake, tables, data_files.limit(0))
+    last_refresh(lake).replace(last_refresh(lake).read().limit(0))
+
+
 def _bad_values(quarantine: DataFrame) -> DataFrame:
     return quarantine.select("dataset_id", F.inline("faults")).where(F.col("reason") == "bad_value")
 
@@ -181,6 +209,7 @@ def _report(datasets: DataFrame, written: DataFrame, notes: DataFrame, options:
     counts = {
         "files_used": F.count_if(is_accepted & (F.col("row_no") == 0)),
         "files_rejected": F.count_if(~is_accepted),
+        "quarantined_rows": F.count_if(F.col("row_no") > 0),
         "ragged_rows": faults("ragged"),
         "bad_values": faults("bad_value"),
     }

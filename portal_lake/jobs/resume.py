@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portal_lake.jobs.stage import Staged, complete_downloads, pages_to_stage, write_pages
+from portal_lake.functions.descriptor import descriptor_field
+from portal_lake.jobs.stage import Staged, commit_stage, complete_downloads, pages_to_stage, write_pages
 from portal_lake.operators.datasets import loadable
 from portal_lake.operators.joins import Lookup
 from portal_lake.operators.pages import PAGE_KEY
@@ -14,7 +15,7 @@ from portal_lake.sources.versioned import KeyedTable
 
 _LEDGER_SCHEMA = """
     dataset_id string, page_offset bigint, request_id bigint, object_key string, size_bytes bigint, row_count int,
-    range_no int, range_stop bigint"""
+    range_no int, range_stop bigint, known_rows bigint, edition bigint"""
 
 
 class ResumableDownload:
@@ -22,7 +23,7 @@ class ResumableDownload:
 
     A page enters the ledger only after its file is whole, and only the ledger says what to publish.
     Half-written and superseded files are therefore never read. A line without a ``row_count`` is a page
-    that is still wanted. Use a new name for each download, and whenever a descriptor has changed.
+    that is still wanted.
     """
 
     def __init__(self, lake: Lake, name: str):
@@ -43,16 +44,22 @@ class ResumableDownload:
         """Request from the portals only what the ledger lacks, for as long as that brings pages.
 
         Progress is recorded after every ``pages_per_pass`` of each range, so a stop loses no more than those.
+        A dataset starts again if its columns or the time of its last update have changed since it was begun.
         """
-        datasets = loadable(listed).select("portal", "fields")
-        begun = self.ledger.read().select("dataset_id").distinct()
+        updated_at = descriptor_field(F.col("raw_json"), "rowsUpdatedAt")
+        edition = F.xxhash64(F.to_json(F.struct("portal", "fields.field_name", updated_at))).alias("edition")
+        datasets = loadable(listed).select("portal", "fields", edition)
+        compared = datasets.select(F.col("edition").alias("current")).attach(self.ledger.read(), "left")
+        still_valid = compared.where(F.col("current").isNull() | (F.col("current") == F.col("edition")))
+        begun = self.ledger.replace(still_valid).select("dataset_id").distinct()
         ranges = plan_ranges(datasets.rows.join(begun, "dataset_id", "anti"), client, paging)
         self._record(ranges.withColumns({"page_offset": F.col("range_start"), "request_id": F.lit(0)}))
 
         has_arrived = F.col("row_count").isNotNull()
         while True:
             wanted = self.ledger.read().where(~has_arrived).withColumn("request_id", F.col("request_id") + 1)
-            ranges = wanted.selectExpr("dataset_id", "request_id", "range_no", "page_offset range_start", "range_stop")
+            start = F.col("page_offset").alias("range_start")
+            ranges = wanted.select("dataset_id", "request_id", "range_no", start, "range_stop", "known_rows")
             lines = self._write(download_ranges(datasets.attach(ranges), client, paging, pages_per_pass))
             arrived, missing = lines.agg(F.count_if(has_arrived), F.count_if(~has_arrived)).first()
             if arrived == 0 or missing == 0:
@@ -63,6 +70,14 @@ class ResumableDownload:
         ledger = self.ledger.fold()
         return Staged(complete_downloads(listed, ledger), ledger.where(F.col("row_count") > 0))
 
+    def finish(self, listed: Lookup) -> Staged:
+        """Move the complete datasets into the stage and forget them, so that their next download starts afresh."""
+        ledger = self.ledger.fold()
+        # The ledger lets go first: after a crash in between, it must not name files that have moved.
+        self.ledger.replace(complete_downloads(loadable(listed), ledger).attach(ledger, "anti"))
+        with self.lake.draft() as draft:
+            return commit_stage(draft, loadable(listed), ledger)
+
     def _write(self, pages: DataFrame) -> DataFrame:
         object_key = F.format_string("%s/stage/%s/PAGE-%012d-%d.csv", F.lit(self.key), *PAGE_KEY, "request_id")
         lines = write_pages(self.lake.folder, pages, object_key)

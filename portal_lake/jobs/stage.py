@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portal_lake.concurrency import concurrently
@@ -11,16 +11,21 @@ from portal_lake.functions import naming
 from portal_lake.functions.csv_text import csv_document
 from portal_lake.operators.datasets import loadable
 from portal_lake.operators.joins import Lookup
-from portal_lake.operators.ordering import Ordered, rows_before
 from portal_lake.operators.pages import PAGE_KEY, page_grid, requested_pages
-from portal_lake.operators.stage import csv_files, descriptor_files, in_stage, parse_descriptors
-from portal_lake.sources.files import list_files, list_subfolders, move_files, read_files, write_and_list, write_files
+from portal_lake.operators.stage import csv_files, in_stage, parse_descriptors
+from portal_lake.sources import files as storage
 from portal_lake.sources.folder import Folder
-from portal_lake.sources.lake import Lake
+from portal_lake.sources.lake import Draft, Lake
 from portal_lake.sources.table_writer import LOOSE_FOLDER
 from portal_lake.sources.tasks import fill_cores
+from portal_lake.sources.versioned import SnapshotTable
 from portal_lake.workspace import materialize
 
+# Pages are numbered within blocks of about a million offsets, and the blocks of a dataset among each other.
+_LOG2_BLOCK_OFFSETS = 20
+# Where a stage keeps archived files whose keys go deeper than its folder or could not be paths.
+_NESTED_FOLDER = "_nested"
+
 logger = logging.getLogger(__name__)
 
 
@@ -40,36 +45,59 @@ def stage_pages(lake: Lake, listed: Lookup, pages: DataFrame) -> Staged:
     """Replace the stage of each dataset whose download is complete; the others keep the one they have.
 
     Pages are decoded and written in a single pass. Only then is it known which downloads are complete
-    and which pages have rows, so the files get their numbers by being renamed.
+    and which pages have rows, so the files get their numbers by being moved.
     """
     with lake.draft() as draft:
-        logger.info("Staging pages in %s", draft.folder.root)
-        loose_key = F.format_string(f"{LOOSE_FOLDER}/%s/%d.csv", *PAGE_KEY)
-        ledger = write_pages(draft.folder, pages, loose_key)
-        complete, files = concurrently(
-            lake.spark,
-            lambda: _write_descriptors(draft.folder, complete_downloads(listed, ledger)),
-            lambda: _number_files(draft.folder, ledger),
-        )
-        draft.promote_all(complete.rows.select(naming.stage_path()))
-    return Staged(complete, complete.attach(files, "semi", count_in=ledger))
-
-
-def write_pages(folder: Folder, pages: DataFrame, object_key: Column) -> DataFrame:
+        return commit_stage(draft, listed, draft_pages(draft, pages))
+
+
+def draft_pages(draft: Draft, pages: DataFrame, **measures: Column) -> DataFrame:
+    """:func:`write_pages` to loose files in ``draft``."""
+    logger.info("Staging pages in %s", draft.folder.root)
+    return write_pages(draft.lake.folder, pages, _loose_key(draft, F.col("page_offset")), **measures)
+
+
+def commit_stage(draft: Draft, listed: Lookup, ledger: DataFrame) -> Staged:
+    """Make the ledger's files, and the descriptor, the stage of each dataset whose download is complete."""
+    lake, descriptor = draft.lake, _loose_key(draft, F.lit(naming.DESCRIPTOR_FILE))
+    complete, numbered = concurrently(
+        lake.spark,
+        lambda: _write_descriptors(lake.folder, complete_downloads(listed, ledger), descriptor),
+        lambda: _number_files(ledger),
+    )
+    files = complete.attach(numbered, "semi")
+    moves = files.select("loose_key", "object_key").union(complete.rows.select(descriptor, naming.descriptor_key()))
+    folders = complete.rows.select(naming.stage_path())
+    if lake.folder.renames_folders:
+        draft.promote_files(folders, moves)
+    else:
+        recorded = stage_ledger(lake).read()
+        draft.promote_files(folders, moves, complete.attach(recorded, "semi").select("object_key"))
+        stage_ledger(lake).replace(complete.attach(recorded, "anti").unionByName(files.select(recorded.columns)))
+    return Staged(complete, files.drop("loose_key"))
+
+
+def stage_ledger(lake: Lake) -> SnapshotTable:
+    """The CSV files that the lake has staged on an object store, where a large folder is costly to list."""
+    return SnapshotTable(lake, "stage_ledger", "dataset_id string, object_key string, size_bytes bigint")
+
+
+def write_pages(folder: Folder, pages: DataFrame, object_key: Column, **measures: Column) -> DataFrame:
     """Write each page that has data rows as a CSV file, and return a ledger line for every page.
 
     A line has the page's own columns without its content, ``object_key``, ``size_bytes`` and
-    ``row_count``, which is null for an unreadable page.
+    ``row_count``, which is null for an unreadable page. ``measures`` are further columns, which may use the
+    page's header and rows as ``grid``.
     """
     grid, row_count = F.col("grid"), F.col("row_count")
     files = (
         pages.withColumn("grid", page_grid(F.col("fields.field_name")))
         .withColumn("row_count", F.when(grid.isNotNull(), F.greatest(F.size(grid) - 1, F.lit(0))))
-        .withColumn("object_key", object_key)
+        .withColumns({"object_key": object_key, **measures})
         .withColumn("file_bytes", F.when(row_count > 0, csv_document(grid).cast("binary")))
         .drop("grid", "fields", "json_body", "csv_rows")
     )
-    return write_and_list(folder, files)
+    return storage.write_and_list(folder, files)
 
 
 def complete_downloads(listed: Lookup, ledger: DataFrame) -> Lookup:
@@ -79,24 +107,34 @@ def complete_downloads(listed: Lookup, ledger: DataFrame) -> Lookup:
 
 
 def restore_stage(lake: Lake, archive: DataFrame) -> None:
-    """Unpack a table of ``object_key, file_bytes`` into the stage, ignoring keys that point elsewhere."""
-    is_safe = naming.is_path_segment(F.col("dataset_id")) & naming.is_path_segment(F.col("file_name"))
-    write_files(lake.folder, fill_cores(in_stage(archive).where(is_safe).select("object_key", "file_bytes")))
+    """Unpack a table of ``object_key, file_bytes`` into the stage. No key can lead out of its dataset's folder."""
+    nested = F.concat(naming.stage_path(), F.lit(f"{_NESTED_FOLDER}/"), F.sha2("file_name", 256))
+    key = F.when(naming.is_path_segment(F.col("file_name")), F.col("object_key")).otherwise(nested)
+    files = in_stage(archive).where(naming.is_path_segment(F.col("dataset_id")))
+    storage.write_files(lake.folder, fill_cores(files.select(key.alias("object_key"), "file_bytes")))
 
 
 def list_stage(lake: Lake) -> DataFrame:
     """The files directly in each dataset's stage folder, listed or not."""
-    return list_files(lake.folder, list_subfolders(lake.spark, lake.folder, naming.STAGE_FOLDER))
+    return storage.list_files(lake.folder, _stage_folders(lake))
 
 
 def staged_csv_files(lake: Lake, listed: Lookup) -> DataFrame:
-    """The CSV files in the stage folders of the loadable datasets; no other folder is listed."""
-    return csv_files(list_files(lake.folder, loadable(listed).rows.select(naming.stage_path())))
+    """The CSV files in the stage folders of the loadable datasets. A folder that the ledger knows is not listed."""
+    wanted, ledger = loadable(listed), stage_ledger(lake)
+    if not ledger.exists():
+        return csv_files(storage.list_files(lake.folder, wanted.rows.select(naming.stage_path())))
+    recorded = wanted.attach(ledger.read(), "semi")
+    others = wanted.rows.join(recorded.select("dataset_id").distinct(), "dataset_id", "anti")
+    found = storage.list_files(lake.folder, others.select(naming.stage_path()))
+    return csv_files(found.unionByName(recorded, allowMissingColumns=True))
 
 
 def load_descriptors(lake: Lake) -> DataFrame:
-    """The descriptor that lies in each stage folder."""
-    return parse_descriptors(read_files(lake.folder, descriptor_files(list_stage(lake))))
+    """The descriptor that lies in each stage folder. It is looked up by its name; no page is listed."""
+    key = F.concat_ws("/", "folder_key", F.lit(naming.DESCRIPTOR_FILE))
+    keys = _stage_folders(lake).select(key.alias("object_key"))
+    return parse_descriptors(storage.read_files(lake.folder, in_stage(storage.look_up_files(lake.folder, keys))))
 
 
 def with_staged_descriptors(lake: Lake, datasets: DataFrame) -> DataFrame:
@@ -105,16 +143,26 @@ def with_staged_descriptors(lake: Lake, datasets: DataFrame) -> DataFrame:
     return datasets.drop("raw_json").join(staged, "dataset_id", "left")
 
 
-def _write_descriptors(folder: Folder, datasets: Lookup) -> Lookup:
-    content = F.encode("raw_json", "UTF-8").alias("file_bytes")
-    write_files(folder, datasets.rows.select(naming.descriptor_key(), content))
+def _stage_folders(lake: Lake) -> DataFrame:
+    return storage.list_subfolders(lake.spark, lake.folder, naming.STAGE_FOLDER)
+
+
+def _loose_key(draft: Draft, name: Column) -> Column:
+    return F.concat_ws("/", F.lit(draft.prefix + LOOSE_FOLDER), "dataset_id", name).alias("object_key")
+
+
+def _write_descriptors(folder: Folder, datasets: Lookup, object_key: Column) -> Lookup:
+    storage.write_files(folder, datasets.rows.select(object_key, F.encode("raw_json", "UTF-8").alias("file_bytes")))
     return datasets
 
 
-def _number_files(folder: Folder, ledger: DataFrame) -> DataFrame:
-    """Move the written pages into their datasets' folders, numbered by offset, and list them there."""
-    written = ledger.where(F.col("row_count") > 0).select(*PAGE_KEY, "object_key", "size_bytes")
-    numbered = Ordered.of(written, ["dataset_id"], ["page_offset"]).with_running(part_no=rows_before()).rows
-    part_key = naming.part_key(F.col("part_no"))
-    move_files(folder, numbered.select("object_key", part_key))
-    return numbered.select(part_key, *PAGE_KEY, "size_bytes")
+def _number_files(ledger: DataFrame) -> DataFrame:
+    """The written pages with their ``part_no`` in the order of offsets, and the key that goes with it."""
+    block = ["dataset_id", "block"]
+    written = ledger.where(F.col("row_count") > 0).withColumn("block", F.shiftright("page_offset", _LOG2_BLOCK_OFFSETS))
+    through_block = F.sum("count").over(Window.partitionBy("dataset_id").orderBy("block"))
+    blocks = written.groupBy(*block).count().select(*block, (through_block - F.col("count")).alias("before_block"))
+    part_no = F.col("before_block") + F.row_number().over(Window.partitionBy(*block).orderBy("page_offset")) - 1
+    numbered = written.withColumnRenamed("object_key", "loose_key").join(blocks.hint("merge"), block)
+    files = numbered.select(*PAGE_KEY, "size_bytes", "loose_key", part_no.alias("part_no"))
+    return materialize(files.select("*", naming.part_key(F.col("part_no"))))

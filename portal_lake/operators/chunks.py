@@ -31,7 +31,13 @@ def file_chunks(files: DataFrame) -> DataFrame:
 
 
 def block_chunks(blocks: DataFrame) -> DataFrame:
-    """A chunk per block of JSON records, given its dataset's ``fields``. The notes are the faulty records."""
+    """A chunk per block of JSON records, given its dataset's ``fields``. The notes are the faulty records.
+
+    A field with a ``constant`` text has that in every row, and one without a name is null.
+    """
+    if "constant" not in blocks.schema["fields"].dataType.elementType.names:
+        none = F.lit(None).cast("string")
+        blocks = blocks.withColumn("fields", F.transform("fields", lambda field: field.withField("constant", none)))
     return blocks.select("table_path", "table_spec", _block_chunk())
 
 
@@ -69,7 +75,10 @@ def _file_chunk() -> Column:
 def _block_chunk() -> Column:
     def converted(record: Column, _: Column, grouped_fields: Column) -> Column:
         def of_cells(cells: Column) -> Column:
-            return F.when(cells.isNotNull(), convert_record(grouped_fields, lambda field: cells[field["field_name"]]))
+            def text_of(field: Column) -> Column:
+                return F.coalesce(cells[field["field_name"]], field["constant"])
+
+            return F.when(cells.isNotNull(), convert_record(grouped_fields, text_of))
 
         def entry(row: Column) -> Column:
             faults = F.coalesce(row["faults"], F.array(fault("not_json")))

@@ -14,7 +14,9 @@ from portal_lake.functions.json_text import json_object
 from portal_lake.functions.naming import DATASET_KEY
 from portal_lake.functions.records import id_block
 from portal_lake.functions.times import utc_literal
+from portal_lake.operators.joins import SALT, Lookup, salted
 from portal_lake.operators.ordering import Ordered, following, latest
+from portal_lake.settings import ROWS_PER_SALT
 
 ROW_KEY = (*DATASET_KEY, "row_id")
 FIELD_KEY = (*DATASET_KEY, "field_name")
@@ -24,14 +26,26 @@ VERSION_SCHEMA = """
     is_deleted boolean, record_json string, was_stored boolean, was_changed boolean"""
 
 
-def record_blocks(records: DataFrame) -> DataFrame:
+def record_blocks(records: DataFrame, *more_keys: str) -> DataFrame:
     """Each dataset's ``records`` in arrays of neighbouring rows, without the copies that repeated reads leave.
 
     A block has a bounded size. Shuffled one by one instead, a dataset's rows would be scattered over all
     tasks, and aggregates per field could no longer shrink before their own shuffle.
     """
-    distinct = F.collect_set(F.struct("row_id", "record_json")).alias("records")
-    return records.groupBy(id_block("row_id"), *DATASET_KEY).agg(distinct)
+    distinct = F.collect_set(F.when(F.col("row_id").isNotNull(), F.struct("row_id", "record_json"))).alias("records")
+    return records.groupBy(id_block("row_id"), *DATASET_KEY, *more_keys).agg(distinct)
+
+
+def blocks_with_targets(records: DataFrame, targets: DataFrame) -> DataFrame:
+    """:func:`record_blocks` joined to their dataset's row of ``targets``, in one shuffle of the text.
+
+    A small dataset ends up in one task, and a large one in as many as it needs. Copies of a row share a salt, so
+    they are dropped where they meet. Every target has an empty block too, so one without records is not lost.
+    """
+    rows = _without_mass_copies(records).unionByName(targets.select(*DATASET_KEY), allowMissingColumns=True)
+    spread, copies = salted(rows, targets, DATASET_KEY, records, id_block("row_id"))
+    blocks = record_blocks(spread.repartition(*DATASET_KEY, SALT), SALT)
+    return blocks.join(copies.hint("merge"), [*DATASET_KEY, SALT]).drop(SALT)
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -119,6 +133,15 @@ def history(records: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def _without_mass_copies(records: DataFrame) -> DataFrame:
+    """Reduce the rows that are repeated too often for one task to one each. Only ids are shuffled to find them."""
+    is_mass = F.col("count") > ROWS_PER_SALT.of(records.sparkSession)
+    masses = Lookup.of(records.groupBy(*ROW_KEY).count().where(is_mass), ROW_KEY)
+    if masses.rows.isEmpty():
+        return records
+    return masses.attach(records, "anti").unionByName(masses.attach(records, "semi").distinct())
+
+
 def _versions(rows: DataFrame) -> DataFrame:
     return rows.select(
         *ROW_KEY,

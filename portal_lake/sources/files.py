@@ -10,11 +10,12 @@ from datetime import UTC
 from math import ceil
 
 import pyarrow as pa
+from pyarrow.fs import FileInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from portal_lake.operators.ordering import Ordered, sum_before
+from portal_lake.operators.joins import Lookup
 from portal_lake.settings import BYTES_PER_TASK, MIB
 from portal_lake.sources.folder import Folder
 from portal_lake.sources.tasks import execute, flat_map, for_each, one_row, spread
@@ -23,43 +24,76 @@ from portal_lake.workspace import materialize
 # What opening a file costs, in bytes that could be read and converted in the same time.
 _OPEN_COST = 2 * 1024
 _BATCH_BYTES = 16 * MIB
+# A task reads about this many shares, so that chance does not leave one with much more than the others.
+_SHARES_PER_TASK = 4
+# On an object store a move is a request that mostly waits, so a task keeps several open.
+_OPEN_MOVES = 16
+
+_LISTING = "object_key string, size_bytes bigint, modified_at timestamp_ntz"
 
 
 def list_subfolders(spark: SparkSession, folder: Folder, key: str) -> DataFrame:
     """``folder_key`` of each folder directly in ``key``."""
+    return subfolders_of(folder, one_row(spark, key=key))
+
+
+def subfolders_of(folder: Folder, folder_keys: DataFrame) -> DataFrame:
+    """``folder_key`` of each folder directly in those named by a one-column table."""
 
     def subfolders(row: dict) -> Iterator[dict]:
-        return ({"folder_key": entry.path} for entry in folder.entries(row["key"]) if not entry.is_file)
+        return ({"folder_key": entry.path} for entry in folder.scan(row["key"]) if not entry.is_file)
 
-    return flat_map(one_row(spark, key=key), subfolders, "folder_key string")
+    return flat_map(folder_keys.toDF("key"), subfolders, "folder_key string")
 
 
 def list_files(folder: Folder, folder_keys: DataFrame, recursive: bool = False) -> DataFrame:
-    """``object_key, size_bytes, modified_at`` of the files in the folders named by a one-column table."""
+    """``object_key, size_bytes, modified_at`` of the files in the folders named by a one-column table.
+
+    A task passes the names in a folder on as it reads them, and all tasks share the work of measuring the files.
+    """
 
     def files(row: dict) -> Iterator[dict]:
-        for entry in folder.entries(row["folder_key"], recursive):
-            if entry.is_file:
-                modified_at = entry.mtime.astimezone(UTC).replace(tzinfo=None)
-                yield {"object_key": entry.path, "size_bytes": entry.size, "modified_at": modified_at}
+        return (_listed(entry) for entry in folder.scan(row["folder_key"], recursive) if entry.is_file)
+
+    return look_up_files(folder, flat_map(spread(folder_keys.toDF("folder_key")), files, _LISTING))
+
+
+def look_up_files(folder: Folder, keys: DataFrame) -> DataFrame:
+    """The listing of those values of ``object_key`` that name a file. A row that has its size is taken as it is."""
+
+    def look_up(row: dict) -> Iterator[dict]:
+        if row.get("size_bytes") is not None:
+            yield row
+        elif (entry := folder.info(row["object_key"])).is_file:
+            yield _listed(entry)
 
-    schema = "object_key string, size_bytes bigint, modified_at timestamp_ntz"
-    return materialize(flat_map(spread(folder_keys.toDF("folder_key")), files, schema))
+    return materialize(flat_map(spread(keys), look_up, _LISTING))
 
 
-def share_out(files: DataFrame) -> DataFrame:
-    """Cut a listing into runs of neighbours in ``object_key`` that take about equally long to read."""
+def share_out(files: DataFrame, group: str, least_bytes: int = 0) -> DataFrame:
+    """Deal a listing out to tasks that take about equally long to read it, each in the order of ``object_key``.
+
+    The files of one ``group`` stay together, unless they fill several shares of at least ``least_bytes``. Where
+    files have a ``part_no``, a share is a run of neighbours. ``files`` is read twice.
+    """
     spark, cost = files.sparkSession, F.coalesce("size_bytes", F.lit(0)) + _OPEN_COST
-    ordered = Ordered.of(files, [], ["object_key"])
-    total = ordered.rows.agg(F.sum(cost)).first()[0] or 1
+    groups = Lookup.of(files.groupBy(group).agg(F.sum(cost).alias("_cost"), F.count("*").alias("_files")), [group])
+    total = groups.rows.agg(F.sum("_cost")).first()[0] or 1
     tasks = max(ceil(total / BYTES_PER_TASK.of(spark)), spark.sparkContext.defaultParallelism)
-    task = F.floor(F.col("_cost_before") / total * tasks).cast("int")
-    placed = ordered.with_running(_cost_before=sum_before(cost)).rows
-    return placed.repartitionById(tasks, task).sortWithinPartitions("object_key").drop("_cost_before")
+    shares = F.greatest(F.floor(F.col("_cost") / max(total / tasks / _SHARES_PER_TASK, least_bytes)), F.lit(1))
+    share = F.pmod(F.xxhash64("object_key"), shares)
+    if "part_no" in files.columns:
+        share = F.floor(F.coalesce("part_no", F.lit(0)) * shares / F.col("_files"))
+    task = F.pmod(F.hash(group) + share, F.lit(tasks)).cast("int")
+    dealt = groups.attach(files).repartitionById(tasks, task)
+    return dealt.select(files.columns).sortWithinPartitions(group, "object_key")
 
 
-def read_files(folder: Folder, files: DataFrame) -> DataFrame:
-    """Add ``file_bytes`` to a listing. Rows with null ``size_bytes`` name no file and get null."""
+def read_files(folder: Folder, files: DataFrame, least_bytes: int = 0) -> DataFrame:
+    """Add ``file_bytes`` to a listing, which is shared out by ``dataset_id``.
+
+    Rows with null ``size_bytes`` name no file and get null.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,7 +106,7 @@ def read_files(folder: Folder, files: DataFrame) -> DataFrame:
                     yield part.append_column("file_bytes", pa.array(contents, pa.binary()))
                     start, contents, held = start + len(contents), [], 0
 
-    listing = share_out(files)
+    listing = share_out(files, "dataset_id", least_bytes)
     return listing.mapInArrow(read, StructType([*listing.schema, StructField("file_bytes", BinaryType())]))
 
 
@@ -89,9 +123,19 @@ def write_and_list(folder: Folder, files: DataFrame) -> DataFrame:
     return materialize(_writing(folder, files.withColumn("size_bytes", F.octet_length("file_bytes").cast("bigint"))))
 
 
-def move_files(folder: Folder, moves: DataFrame) -> None:
+def move_files(folder: Folder, moves: DataFrame, missing_ok: bool = False) -> None:
     """Move files from the key in the first column to the key in the second."""
-    for_each(spread(moves.toDF("source", "target")), lambda row: folder.move(row["source"], row["target"]))
+
+    def move(row: dict) -> None:
+        if not missing_ok or folder.exists(row["source"]):
+            folder.move(row["source"], row["target"])
+
+    for_each(spread(moves.toDF("source", "target")), move, 1 if folder.renames_folders else _OPEN_MOVES)
+
+
+def _listed(entry: FileInfo) -> dict:
+    modified_at = entry.mtime and entry.mtime.astimezone(UTC).replace(tzinfo=None)
+    return {"object_key": entry.path, "size_bytes": entry.size, "modified_at": modified_at}
 
 
 def _writing(folder: Folder, files: DataFrame) -> DataFrame:

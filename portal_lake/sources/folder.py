@@ -4,7 +4,8 @@ import os
 import posixpath
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from datetime import UTC, datetime
 from functools import cached_property
 
@@ -66,14 +67,33 @@ class Folder:
         """Location of ``key`` for Spark's readers, which take it as a glob."""
         return re.sub(r"([*?\[\]{}\\])", r"\\\1", self.uri(key))
 
+    def info(self, key: str) -> arrow_fs.FileInfo:
+        return self._files.get_file_info(_checked(key))
+
     def exists(self, key: str) -> bool:
-        return self._files.get_file_info(_checked(key)).type != arrow_fs.FileType.NotFound
+        return self.info(key).type != arrow_fs.FileType.NotFound
 
     def entries(self, key: str, recursive: bool = False) -> list[arrow_fs.FileInfo]:
         """Files and folders in ``key``; none if it does not exist."""
         selector = arrow_fs.FileSelector(_checked(key), allow_not_found=True, recursive=recursive)
         return self._files.get_file_info(selector)
 
+    def scan(self, key: str, recursive: bool = False) -> Iterator[arrow_fs.FileInfo]:
+        """Like :meth:`entries`, for a folder of any size: a mounted file system gives one name after the other.
+
+        Sizes and times would cost a call per file there, so they are left to :meth:`info`. Arrow's clients for
+        other stores give a whole level at once, with sizes and times.
+        """
+        is_mounted = _URI.fullmatch(self.root)["scheme"] == "file"
+        for entry in self._names(_checked(key)) if is_mounted else self.entries(key):
+            yield entry
+            if recursive and not entry.is_file:
+                yield from self.scan(entry.path, recursive)
+
+    def top_folders(self) -> list[str]:
+        selector = arrow_fs.FileSelector("", allow_not_found=True)
+        return sorted(entry.base_name for entry in self._files.get_file_info(selector) if not entry.is_file)
+
     def data_files(self, key: str) -> list[arrow_fs.FileInfo]:
         """Files directly in ``key``, without markers and checksums."""
         return [entry for entry in self.entries(key) if entry.is_file and entry.base_name[0] not in "._"]
@@ -109,6 +129,12 @@ class Folder:
             if self.exists(source) or not self.exists(target):
                 raise
 
+    def _names(self, key: str) -> Iterator[arrow_fs.FileInfo]:
+        with suppress(FileNotFoundError, NotADirectoryError), os.scandir(self._files.base_path + key) as found:
+            for entry in found:
+                kind = arrow_fs.FileType.Directory if entry.is_dir() else arrow_fs.FileType.File
+                yield arrow_fs.FileInfo(f"{key}/{entry.name}", kind)
+
     def _make_parent(self, key: str) -> None:
         if self.renames_folders:
             self._files.base_fs.create_dir(self._files.base_path + posixpath.dirname(_checked(key)))

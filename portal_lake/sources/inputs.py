@@ -15,6 +15,8 @@ INPUT_SCHEMAS = {
         request_id bigint, dataset_id string, content_type string, page_offset bigint, page_limit int,
         http_status int, requested_at timestamp_ntz, elapsed_ms int, json_body string,
         csv_rows array<array<string>>""",
+    # The rows of those datasets as their portals serve them now, in the order of row_id.
+    "served_rows": "row_id bigint, dataset_id string, record_json string",
     # An archive of the stage: one row per file.
     "stage_files": "object_key string, modified_at timestamp_ntz, file_bytes binary",
     # Rows of the portals' datasets, as JSON objects.

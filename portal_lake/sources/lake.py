@@ -5,20 +5,24 @@ it stays available for a rollback until the storage's own retention rule removes
 """
 
 import os
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portal_lake.sources.files import list_files, move_files
 from portal_lake.sources.folder import Folder, OwnedFolder
-from portal_lake.sources.tasks import for_each, one_row, spread
+from portal_lake.sources.promotion import Promotion
+from portal_lake.sources.tasks import one_row
 
 DRAFT_FOLDER = "drafts"
 RETIRED_FOLDER = "retired"
 
+_JOURNAL_FOLDER = "promotions"
+
 
 class Lake:
     """The folder at ``root``, a path or URI with or without trailing slashes."""
@@ -37,10 +41,17 @@ class Lake:
 
         What was not promoted is removed at the end. After an error it is kept for inspection.
         """
+        self.recover()
         own = OwnedFolder(self.folder, DRAFT_FOLDER)
         yield Draft(self, own.name, f"{DRAFT_FOLDER}/{own.name}/")
         own.remove()
 
+    def recover(self) -> None:
+        """Give back their old content to the folders that a crashed run was replacing."""
+        for draft in self.folder.entries(DRAFT_FOLDER):
+            for journal in self.folder.entries(f"{draft.path}/{_JOURNAL_FOLDER}"):
+                Promotion(self.spark, self.folder, journal.path).undo()
+
     def bring_back(self, key: str) -> None:
         """Exchange the folder ``key`` for its most recently retired version. Doing so again undoes it."""
         runs = sorted((entry.path for entry in self.folder.entries(RETIRED_FOLDER)), reverse=True)
@@ -48,7 +59,7 @@ class Lake:
         if source is None:
             raise FileNotFoundError(f"the lake has no earlier version of {key}")
         with self.draft() as draft:
-            Draft(self, draft.run, f"{source}/").promote(key)
+            replace(draft, prefix=f"{source}/").promote(key)
 
 
 @dataclass(frozen=True)
@@ -64,39 +75,37 @@ class Draft:
         return self.lake.folder.child(self.prefix)
 
     def promote(self, key: str) -> None:
-        """Put the drafted folder ``key`` in the place of the live one."""
+        """Put the drafted folder ``key`` in the place of the live one. After an error the live one is as it was."""
         if self.lake.folder.renames_folders:
-            _swap(self.lake.folder, self.prefix + key, key, self._retired + key)
+            self._promotion().swap_folder(key, self.prefix, self._retired)
         else:
             self.promote_all(one_row(self.lake.spark, key=key))
 
     def promote_all(self, keys: DataFrame) -> None:
         """:meth:`promote` for each folder in a one-column table."""
-        folder, drafted, retired = self.lake.folder, self.prefix, self._retired
-        keys = keys.toDF("key")
-        if folder.renames_folders:
-            for_each(spread(keys), lambda row: _swap(folder, drafted + row["key"], row["key"], retired + row["key"]))
-            return
-        old_files = list_files(folder, keys, recursive=True)
-        new_files = list_files(self.folder, keys, recursive=True)
-        move_files(folder, old_files.select("object_key", _under(retired)))
-        move_files(folder, new_files.select(_under(drafted), "object_key"))
+        if self.lake.folder.renames_folders:
+            self._promotion().swap_folders(keys, self.prefix, self._retired)
+        else:
+            drafted = list_files(self.folder, keys, recursive=True)
+            self.promote_files(keys, drafted.select(F.concat(F.lit(self.prefix), "object_key"), "object_key"))
+
+    def promote_files(self, keys: DataFrame, moves: DataFrame, recorded: DataFrame | None = None) -> None:
+        """Make loose files the whole content of the folders ``keys``, without listing the new ones.
+
+        ``moves`` has each file's present and final key in the lake. On an object store, where a move is a copy, a
+        file is moved just once, and ``recorded`` keys of the old files spare a listing of those too.
+        """
+        if self.lake.folder.renames_folders:
+            drafted = F.concat(F.lit(self.prefix), "target")
+            move_files(self.lake.folder, moves.toDF("source", "target").select("source", drafted))
+            self.promote_all(keys)
+        else:
+            self._promotion().replace_files(keys, moves, self._retired, recorded)
 
     @property
     def _retired(self) -> str:
         return f"{RETIRED_FOLDER}/{self.run}/"
 
-
-def _under(prefix: str) -> Column:
-    return F.concat(F.lit(prefix), "object_key")
-
-
-def _swap(folder: Folder, drafted: str, live: str, retired: str) -> None:
-    """Two renames; an attempt that stops between them is completed by the next."""
-    # The live folder is looked at first: if the draft is still there afterwards, it was the old one.
-    has_old = folder.exists(live)
-    if has_old and not folder.exists(drafted):
-        return
-    if has_old:
-        folder.move(live, retired)
-    folder.move(drafted, live)
+    def _promotion(self) -> Promotion:
+        journal = f"{DRAFT_FOLDER}/{self.run}/{_JOURNAL_FOLDER}/{uuid.uuid4().hex}"
+        return Promotion(self.lake.spark, self.lake.folder, journal)

@@ -17,8 +17,8 @@ from portal_lake.workspace import materialize
 _DATA_FILE = r"(?s)\A(.*)/([^/._][^/]*)\z"
 _FOOTER_SCHEMA = """
     table_path string, file_name string, size_bytes bigint, row_count bigint, group_rows array<bigint>,
-    field_names array<string>, spark_types array<string>"""
-_VALUE_FIELDS = {
+    field_names array<string>, spark_types array<string>, null_counts array<bigint>"""
+VALUE_FIELDS = {
     "bigint": "long_value",
     "double": "double_value",
     "timestamp_ntz": "time_value",
@@ -26,7 +26,7 @@ _VALUE_FIELDS = {
     "string": "text_value",
 }
 _VALUE_SCHEMA = "table_path string, field_name string, spark_type string, " + ", ".join(
-    f"{field} {spark_type}" for spark_type, field in _VALUE_FIELDS.items()
+    f"{field} {spark_type}" for spark_type, field in VALUE_FIELDS.items()
 )
 
 
@@ -45,19 +45,21 @@ def data_files(lake: Lake, table_paths: DataFrame) -> DataFrame:
 
 
 def read_footers(lake: Lake, table_paths: DataFrame) -> DataFrame:
-    """Rows, rows per row group and stored schema of each data file, as of now."""
+    """Rows, rows per row group, nulls per column and stored schema of each data file, as of now."""
     folder = lake.folder
 
     def footer(file: dict) -> Iterator[dict]:
         with folder.open(file["object_key"]) as source:
             metadata = pq.read_metadata(source)
         schema = metadata.schema.to_arrow_schema()
+        groups = [metadata.row_group(number) for number in range(metadata.num_row_groups)]
         yield {
             **file,
             "row_count": metadata.num_rows,
-            "group_rows": [metadata.row_group(group).num_rows for group in range(metadata.num_row_groups)],
+            "group_rows": [group.num_rows for group in groups],
             "field_names": schema.names,
             "spark_types": [_spark_type(field.type) for field in schema],
+            "null_counts": [_null_count(groups, column) for column in range(metadata.num_columns)],
         }
 
     return materialize(flat_map(spread(data_files(lake, table_paths)), footer, _FOOTER_SCHEMA))
@@ -85,13 +87,19 @@ def scan_values(lake: Lake, table_paths: DataFrame) -> DataFrame:
                     for name, values in zip(rows.schema.names, rows.columns, strict=True):
                         yield _long_form(file["table_path"], name, values, arrow_schema)
 
-    return share_out(data_files(lake, table_paths)).mapInArrow(scan, schema)
+    return share_out(data_files(lake, table_paths), "object_key").mapInArrow(scan, schema)
+
+
+def _null_count(groups: list[pq.RowGroupMetaData], column: int) -> int | None:
+    """``None`` if the file's writer did not record it."""
+    recorded = [group.column(column).statistics for group in groups]
+    return sum(each.null_count for each in recorded) if all(each and each.has_null_count for each in recorded) else None
 
 
 def _long_form(table_path: str, name: str, values: pa.Array, schema: pa.Schema) -> pa.RecordBatch:
     spark_type = _spark_type(values.type)
-    columns = {field: pa.nulls(len(values), schema.field(field).type) for field in _VALUE_FIELDS.values()}
-    columns[_VALUE_FIELDS[spark_type]] = values
+    columns = {field: pa.nulls(len(values), schema.field(field).type) for field in VALUE_FIELDS.values()}
+    columns[VALUE_FIELDS[spark_type]] = values
     labels = [pa.repeat(label, len(values)) for label in (table_path, name, spark_type)]
     return pa.record_batch([*labels, *columns.values()], schema=schema)
 

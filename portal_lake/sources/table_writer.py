@@ -14,9 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from portal_lake.settings import MIB
+from portal_lake.sources.files import move_files
 from portal_lake.sources.folder import Folder
 from portal_lake.sources.lake import Lake
-from portal_lake.sources.tasks import for_each, runs, spread
+from portal_lake.sources.tasks import runs
 from portal_lake.workspace import materialize
 
 # Where data files wait until the job that wrote them has succeeded.
@@ -39,6 +40,11 @@ class TableLayout:
         if not 0 <= self.min_rows_per_group <= self.max_rows_per_group or self.max_rows_per_group < 1:
             raise ValueError("rows per group need 0 <= minimum <= maximum and a maximum of at least 1")
 
+    @property
+    def least_input_bytes(self) -> int:
+        """How much of a table's input one task should get, so that it can fill row groups to the minimum."""
+        return _MAX_GROUP_BYTES if self.min_rows_per_group else 0
+
     @property
     def writer_options(self) -> dict[str, int]:
         return {"parquet.block.row.count.limit": self.max_rows_per_group}
@@ -98,13 +104,15 @@ def write_data_files(
     return receipts.where("file IS NOT NULL").select("file.*"), receipts.where("note IS NOT NULL").select("note.*")
 
 
-def place_data_files(folder: Folder, files: DataFrame) -> None:
-    """Move loose data files into their tables' folders."""
+def data_file_moves(files: DataFrame, prefix: str = "") -> DataFrame:
+    """The key of each loose data file, which was written under ``prefix``, and its key in its table's folder."""
+    loose = F.concat_ws("/", F.lit(prefix + LOOSE_FOLDER), F.substring_index("file_name", "-", 2), "file_name")
+    return files.select(loose, F.concat_ws("/", "table_path", "file_name"))
 
-    def place(file: dict) -> None:
-        folder.move(_loose_key(file["file_name"]), f"{file['table_path']}/{file['file_name']}")
 
-    for_each(spread(files.select("table_path", "file_name")), place)
+def place_data_files(folder: Folder, files: DataFrame) -> None:
+    """Add loose data files to their tables' folders."""
+    move_files(folder, data_file_moves(files))
 
 
 def _loose_key(file_name: str) -> str:
@@ -125,11 +133,15 @@ class _PartitionWriter:
     def append(self, batch: pa.RecordBatch) -> None:
         specs, typed = batch["table_spec"], dict(zip(batch["typed"].type.names, batch["typed"].flatten(), strict=True))
         for table_path, chunks in runs(batch["table_path"]):
-            if self._open is None or self._open.table_path != table_path or self._open.is_full:
+            continues = self._open is not None and self._open.table_path == table_path
+            spec = self._open.spec if continues else json.loads(specs[chunks.start].as_py())
+            rows = _table({spark_type: values[chunks].flatten() for spark_type, values in typed.items()}, spec)
+            if not continues or self._open.is_full:
+                # The rows that a full file has not written yet start the next, which might else get too few.
+                rows = pa.concat_tables([self._open.take_held(), rows]) if continues else rows
                 file_name = f"part-{self._attempt}-{len(self.close()):05d}.parquet"
-                spec = json.loads(specs[chunks.start].as_py())
                 self._open = _DataFile(self._folder, table_path, file_name, spec, self._layout)
-            self._open.append({spark_type: values[chunks].flatten() for spark_type, values in typed.items()})
+            self._open.append(rows)
 
     def close(self) -> list[dict]:
         """Finish the open file and return all files so far."""
@@ -144,8 +156,8 @@ class _DataFile:
 
     def __init__(self, folder: Folder, table_path: str, file_name: str, spec: dict, layout: TableLayout):
         self.table_path = table_path
+        self.spec = spec
         self._file_name = file_name
-        self._spec = spec
         self._layout = layout
         self._sink = folder.create(_loose_key(file_name))
         self._writer: pq.ParquetWriter | None = None
@@ -155,23 +167,29 @@ class _DataFile:
 
     @property
     def is_full(self) -> bool:
-        return self._sink.tell() >= self._layout.file_bytes
+        return self._row_count > 0 and self._sink.tell() >= self._layout.file_bytes
 
-    def append(self, typed: dict[str, pa.Array]) -> None:
-        columns = _columns(typed, self._spec["types"])
-        rows = pa.Table.from_arrays(columns, self._spec["names"], metadata=self._spec["footer"])
-        self._row_count += rows.num_rows
-        self._null_counts += [column.null_count for column in columns]
+    def append(self, rows: pa.Table) -> None:
+        """Write full row groups, holding back enough rows for the last group to reach the minimum."""
         if self._writer is None:
             self._writer, self._held = pq.ParquetWriter(self._sink, rows.schema), rows
         else:
             self._held = pa.concat_tables([self._held, rows])
-        if full_groups := self._held.num_rows // self._layout.max_rows_per_group:
-            self._flush(full_groups * self._layout.max_rows_per_group)
+        least, most = self._layout.min_rows_per_group, self._layout.max_rows_per_group
+        spare = self._held.num_rows - least
+        if spare >= most:
+            self._flush(spare - spare % most)
         elif self._held.get_total_buffer_size() >= _MAX_GROUP_BYTES:
-            self._flush(self._held.num_rows)
+            self._flush(spare if spare >= least else self._held.num_rows)
+
+    def take_held(self) -> pa.Table:
+        held, self._held = self._held, self._held.slice(0, 0)
+        return held
 
     def close(self) -> dict:
+        least, most = self._layout.min_rows_per_group, self._layout.max_rows_per_group
+        if self._held.num_rows > most and self._held.num_rows >= 2 * least:
+            self._flush(self._held.num_rows - least)
         self._flush(self._held.num_rows)
         self._writer.close()
         size_bytes = self._sink.tell()
@@ -186,16 +204,19 @@ class _DataFile:
 
     def _flush(self, rows: int) -> None:
         if rows:
-            self._writer.write_table(self._held.slice(0, rows), self._layout.max_rows_per_group)
-            self._held = self._held.slice(rows)
+            written, self._held = self._held.slice(0, rows), self._held.slice(rows)
+            self._writer.write_table(written, self._layout.max_rows_per_group)
+            self._row_count += rows
+            self._null_counts += [column.null_count for column in written.columns]
 
 
-def _columns(typed: dict[str, pa.Array], column_types: list[str]) -> list[pa.Array]:
+def _table(typed: dict[str, pa.Array], spec: dict) -> pa.Table:
     """Cut values that come row after row, in an array per type, into the table's columns."""
 
     def of_type(spark_type: str) -> Iterator[pa.Array]:
-        values, width = typed[spark_type], column_types.count(spark_type)
+        values, width = typed[spark_type], spec["types"].count(spark_type)
         return (values[first::width] for first in range(width))
 
     remaining = {spark_type: of_type(spark_type) for spark_type in typed}
-    return [next(remaining[spark_type]) for spark_type in column_types]
+    columns = [next(remaining[spark_type]) for spark_type in spec["types"]]
+    return pa.Table.from_arrays(columns, spec["names"], metadata=spec["footer"])

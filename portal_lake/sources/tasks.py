@@ -1,6 +1,7 @@
 """Run input and output, such as requests and file operations, for the rows of a DataFrame."""
 
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from itertools import batched, pairwise
 
 import pyarrow as pa
@@ -34,13 +35,22 @@ def flat_map(
     return rows.mapInArrow(apply, schema)
 
 
-def for_each(rows: DataFrame, action: Callable[[dict], None]) -> None:
-    """Call ``action`` for each row. A lost task runs again, so ``action`` must be safe to repeat."""
+def for_each(rows: DataFrame, action: Callable[[dict], None], at_once: int = 1) -> None:
+    """Call ``action`` for each row, ``at_once`` rows at a time in each task."""
+
+    def apply(batch: list[dict]) -> None:
+        with ThreadPoolExecutor(at_once) as pool:
+            list(pool.map(lambda first: list(map(action, batch[first::at_once])), range(at_once)))
+
+    for_each_batch(rows, apply)
+
+
+def for_each_batch(rows: DataFrame, action: Callable[[list[dict]], None]) -> None:
+    """Call ``action`` for each batch of rows. A lost task runs again, so ``action`` must be safe to repeat."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                action(row)
+            action(batch.to_pylist())
         return iter(())
 
     execute(rows.mapInArrow(apply, "done boolean"))

@@ -1,21 +1,24 @@
 """Parquet tables that can be replaced or upserted while they are being read.
 
-Every write goes to a new numbered folder that counts only once it is marked complete. A job that stops
-midway therefore leaves the table as it was. A table has one writer at a time.
+Every write goes to a new numbered folder, which counts only once a small file names it among the table's live
+folders. A job that stops midway therefore leaves the table as it was. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from portal_lake.operators.joins import Lookup
 from portal_lake.operators.ordering import latest
+from portal_lake.sources.folder import Folder
 from portal_lake.sources.lake import Lake
 
-_COMPLETE = "_COMPLETE"
-_VERSION = re.compile(r"(?P<number>\d{8})-(?P<kind>full|changes)")
+LIVE_FILE = "_LIVE"
+
+_VERSION = re.compile(r"\d{8}-(?:full|changes)")
 _SHARE_TO_FOLD = 0.2
 
 
@@ -36,32 +39,24 @@ class SnapshotTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content and return them as stored."""
-        return self._scan([self._write(rows, "full")])
-
-    def _write(self, rows: DataFrame, kind: str) -> str:
-        last = max((int(version["number"]) for version in self._versions()), default=0)
-        key = f"{self.key}/{last + 1:08d}-{kind}"
+        return self._scan([self._write(rows, "full", after=[])])
+
+    def _write(self, rows: DataFrame, kind: str, after: Sequence[str]) -> str:
+        """Store ``rows`` in a new folder, and make the folders ``after`` and that one the live ones."""
+        last = max(map(_number, self._live_versions()), default=0)
+        # A write that failed may have left its folder behind.
+        keys = (f"{self.key}/{number:08d}-{kind}" for number in count(last + 1))
+        key = next(key for key in keys if not self.lake.folder.exists(key))
         rows.select(*self.schema.names).write.parquet(self.lake.folder.uri(key))
-        self.lake.folder.write(f"{key}/{_COMPLETE}", b"")
+        names = (version.rpartition("/")[2] for version in [*after, key])
+        self.lake.folder.write(f"{self.key}/{LIVE_FILE}", "\n".join(names).encode())
         return key
 
     def _scan(self, keys: Sequence[str]) -> DataFrame:
         return self.lake.spark.read.schema(self.schema).parquet(*map(self.lake.folder.pattern, keys))
 
-    def _versions(self) -> list[re.Match]:
-        names = sorted(entry.base_name for entry in self.lake.folder.entries(self.key))
-        return [version for version in map(_VERSION.fullmatch, names) if version]
-
     def _live_versions(self) -> list[str]:
-        """Keys of the latest complete full version and of the complete changes after it."""
-        live = []
-        for version in reversed(self._versions()):
-            key = f"{self.key}/{version.string}"
-            if self.lake.folder.exists(f"{key}/{_COMPLETE}"):
-                live.insert(0, key)
-                if version["kind"] == "full":
-                    break
-        return live
+        return _live_versions(self.lake.folder, self.key)
 
 
 class KeyedTable(SnapshotTable):
@@ -69,8 +64,8 @@ class KeyedTable(SnapshotTable):
 
     ``merge`` reduces rows to one per key. Its result must not depend on their order, on repeats or on
     how they were split, which makes late and replayed upserts harmless. Upserts are stored beside the
-    last full version and applied by :meth:`read`. Every ``fold_after`` upserts they are folded in, if they
-    have grown to a share of the table that is worth rewriting it for.
+    last full version and applied by :meth:`read`. Once ``fold_after`` are pending, they are folded into
+    the table if they are worth rewriting it for, and otherwise merged with each other.
     """
 
     def __init__(
@@ -80,7 +75,7 @@ class KeyedTable(SnapshotTable):
         schema: str | StructType,
         keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
-        fold_after: int = 50,
+        fold_after: int = 32,
     ):
         super().__init__(lake, key, schema)
         self.keys = list(keys)
@@ -109,21 +104,47 @@ class KeyedTable(SnapshotTable):
         return touched.unionByName(changed.attach(stored, "anti"))
 
     def upsert(self, rows: DataFrame) -> None:
-        self._write(self._merged(rows), "changes")
-        if len(self._versions()) % self.fold_after == 0 and self._pending_share() >= _SHARE_TO_FOLD:
-            self.fold()
+        versions = self._live_versions()
+        versions.append(self._write(self._merged(rows), "changes", after=versions))
+        if len(_changes(versions)) >= self.fold_after:
+            self._shorten(versions)
 
     def fold(self) -> DataFrame:
         """Rewrite the table with its pending upserts applied, and return it as stored."""
         return self.replace(self.read())
 
-    def _pending_share(self) -> float:
-        sizes = {key: sum(file.size for file in self.lake.folder.data_files(key)) for key in self._live_versions()}
-        return sum(sizes[key] for key in _changes(list(sizes))) / sum(sizes.values())
+    def _shorten(self, versions: list[str]) -> None:
+        """Merge the newest folders. An older one takes part if they are a fair share of it, so few bytes move often."""
+        sizes = [sum(file.size for file in self.lake.folder.data_files(key)) for key in versions]
+        worthwhile = (first for first in range(len(sizes)) if sum(sizes[first + 1 :]) >= _SHARE_TO_FOLD * sizes[first])
+        first = next(worthwhile, len(versions) - 2)
+        if first <= 0:
+            self.fold()
+        else:
+            self._write(self._merged(self._scan(versions[first:])), "changes", after=versions[:first])
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows.select(*self.schema.names)).select(*self.schema.names)
 
 
+def superseded_versions(folder: Folder, key: str) -> Iterator[str]:
+    """The numbered folders of the table in ``key`` that are no longer read. One that is being written is not named."""
+    live = _live_versions(folder, key)
+    numbered = (entry.path for entry in folder.scan(key) if _VERSION.fullmatch(entry.base_name))
+    return (version for version in numbered if version not in live and _number(version) <= _number(live[-1]))
+
+
+def _live_versions(folder: Folder, key: str) -> list[str]:
+    """Keys of the table's full version, if it has one, and of the changes after it."""
+    try:
+        return [f"{key}/{name}" for name in folder.read(f"{key}/{LIVE_FILE}").decode().split()]
+    except FileNotFoundError:
+        return []
+
+
+def _number(version: str) -> int:
+    return int(version.rpartition("/")[2].partition("-")[0])
+
+
 def _changes(versions: Sequence[str]) -> list[str]:
     return [key for key in versions if key.endswith("-changes")]

@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import hypothesis
@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from portal_lake.session import build_session
+from portal_lake.sources.folder import Folder
 from portal_lake.sources.lake import Lake
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.helpers import AS_IF_LARGE, configured
+from tests.helpers import AS_IF_LARGE, FlatFolder, configured
 
 # Each example is a whole batch of values and costs a Spark job.
 hypothesis.settings.register_profile(
@@ -38,6 +39,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -46,6 +49,19 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake(spark, tmp_path / "lake")
 
 
+@pytest.fixture(params=[Folder, FlatFolder])
+def any_lake(request: pytest.FixtureRequest, lake: Lake) -> Lake:
+    """A lake on a file system, and one on an object store."""
+    lake.folder = request.param(lake.folder.root)
+    return lake
+
+
+@pytest.fixture
+def tables(spark: SparkSession, tmp_path: Path) -> Callable[..., str]:
+    """Writes the input tables given by keyword, all others empty, and returns their folder."""
+    return lambda **rows: str(write_tables(tmp_path / "inputs", rows))
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     with configured(spark, AS_IF_LARGE):

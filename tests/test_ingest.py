@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from portal_lake.jobs.catalog import catalog, open_table, refused_entries, register
 from portal_lake.jobs.ingest import IngestError, dataset_list, ingest_dataset, ingest_from_portals, resume_responses
 from portal_lake.jobs.manifest import verify_tables
+from portal_lake.jobs.publish import LENIENT
 from portal_lake.jobs.resume import ResumableDownload
 from portal_lake.jobs.run_log import run_log
 from portal_lake.operators.catalog import ENTRY_COLUMNS, entries_of
@@ -98,10 +99,31 @@ def test_a_dataset_cannot_take_the_name_of_one_from_another_portal(lake):
     assert rows_of(restart_plan(run_log(lake)), "portal", "resume_step") == [("other.example", "register")]
 
 
-def test_one_id_on_two_portals_is_refused_before_any_request(spark, lake):
-    datasets = dataset_list(spark, PORTAL, ["d"]).union(dataset_list(spark, "other.example", ["d"]))
-    with pytest.raises(ValueError, match="d is listed twice"):
-        ingest_from_portals(lake, datasets, FakePortal().client)
+def test_one_id_on_two_portals_costs_only_its_own_datasets(spark, lake):
+    portal = FakePortal().publish(descriptor("d", FIELDS), RECORDS).publish(descriptor("e", FIELDS), RECORDS)
+    datasets = dataset_list(spark, PORTAL, ["d", "e"]).union(dataset_list(spark, "other.example", ["d"]))
+    assert rows_of(ingest_from_portals(lake, datasets, portal.client), "dataset_id", "portal", "status") == [
+        ("d", PORTAL, "refused"),
+        ("d", "other.example", "refused"),
+        ("e", PORTAL, "loaded"),
+    ]
+    assert not lake.folder.exists("stage/d")
+
+
+def test_a_false_page_in_mid_download_leaves_the_old_table_alone(spark, lake):
+    records, wanted = [{"n": str(n)} for n in range(40)], dataset_list(spark, PORTAL, ["d"])
+
+    def run(content_type: str, **faults: object) -> list[tuple]:
+        client = FakePortal(**faults).publish(descriptor("d", FIELDS), [*records, {"n": "x"}]).client
+        report = ingest_from_portals(lake, wanted, client, Paging(5, content_type, 2), LENIENT)
+        return rows_of(report, "status", "row_count", "files_rejected", "quarantined_rows")
+
+    assert run("json") == [("loaded", 40, 0, 1)]
+    before = files_in(lake, table_of("d"))
+    # Made-up answers of a portal in trouble, all with status 200.
+    for content_type, body in [("json", b"[]"), ("csv", b""), ("csv", b"<html>\n<h1>Maintenance</h1>\n</html>")]:
+        assert run(content_type, broken_offset=5, broken=Response(200, body)) == [("incomplete", None, None, None)]
+        assert files_in(lake, table_of("d")) == before
 
 
 def test_a_name_keeps_its_location(spark, lake):
@@ -147,6 +169,21 @@ def test_a_resumed_download_requests_only_the_pages_that_it_lacks(spark, lake):
     assert rows_of(lake.read(table_of("d"))) == [(n, "second" if 6 <= n < 10 else "first") for n in range(20)]
 
 
+def test_a_finished_or_outdated_download_is_not_resumed(spark, lake):
+    def run(rows: int, text: str, updated_at: int, **faults: int) -> list[tuple]:
+        records = [{"n": str(n), "text": text} for n in range(rows)]
+        portal = FakePortal(**faults).publish(descriptor("d", FIELDS, rowsUpdatedAt=updated_at), records)
+        wanted = dataset_list(spark, PORTAL, ["d"])
+        ingest_from_portals(lake, wanted, portal.client, Paging(5, readers=2), resume_as="daily")
+        return rows_of(lake.read(table_of("d")).groupBy("text").count())
+
+    assert run(10, "first", updated_at=1) == [("first", 10)]
+    assert set(files_in(lake, "stage/d")) == {"PART-000.csv", "PART-001.csv", "metadata.json"}
+    assert run(30, "unfinished", updated_at=1, broken_offset=25) == [("first", 10)]
+    assert run(30, "third", updated_at=2) == [("third", 30)]
+    assert run(12, "fourth", updated_at=2) == [("fourth", 12)]
+
+
 def lose_first_attempt() -> None:
     """End the worker process of a task's first attempt at once, as the loss of its executor would."""
     task = TaskContext.get()

@@ -1,6 +1,5 @@
 """Folders and versioned tables are replaced whole or not at all, and nothing is lost."""
 
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -8,28 +7,13 @@ from pyspark.sql import functions as F
 
 from portal_lake.sources.folder import Folder
 from portal_lake.sources.lake import Lake
-from portal_lake.sources.versioned import KeyedTable, SnapshotTable
+from portal_lake.sources.versioned import KeyedTable, SnapshotTable, superseded_versions
 from portal_lake.workspace import fresh_location, materialize, scratch_scope
 from tests.helpers import configured, files_in, frame, put_files, rows_of
 
 VERSIONS = "key int, version int, text string"
 
 
-class FlatFolder(Folder):
-    """A local folder that, like an object store, can move files but not folders."""
-
-    renames_folders = False
-
-    def _make_parent(self, key: str) -> None:
-        Path(self.uri(key).removeprefix("file://")).parent.mkdir(parents=True, exist_ok=True)
-
-
-@pytest.fixture(params=[Folder, FlatFolder])
-def any_lake(request: pytest.FixtureRequest, lake: Lake) -> Lake:
-    lake.folder = request.param(lake.folder.root)
-    return lake
-
-
 def replace(lake: Lake, files: dict[str, bytes]) -> None:
     with lake.draft() as draft:
         for name, content in files.items():
@@ -99,6 +83,18 @@ def test_upserts_may_come_late_or_twice_and_survive_folding(request, spark, lake
         assert rows_of(table.read()) == [(key, version, f"v{version}") for key, version in sorted(expected.items())]
 
 
+def test_small_upserts_to_a_large_table_do_not_pile_up(spark, lake):
+    table = KeyedTable(lake, "t", "key bigint", ["key"], merge=lambda rows: rows, fold_after=8)
+    table.replace(spark.range(1_000, 200_000).select(F.xxhash64("id").alias("key")))
+    [base] = table._live_versions()
+    for key in range(100):
+        table.upsert(spark.range(key, key + 1, numPartitions=1).toDF("key"))
+        assert table._live_versions()[0] == base and len(table._live_versions()) <= 8
+    assert rows_of(table.read().where("key BETWEEN 0 AND 999")) == [(key,) for key in range(100)]
+    stored = {entry.path for entry in lake.folder.entries("t") if not entry.is_file}
+    assert set(superseded_versions(lake.folder, "t")) == stored - set(table._live_versions())
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark, tmp_path):
     session, shared = spark.newSession(), Lake(spark, tmp_path)
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

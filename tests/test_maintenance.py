@@ -7,7 +7,7 @@ import pytest
 
 from portal_lake.jobs.maintenance import compact, roll_back, upsert_partitions
 from portal_lake.jobs.manifest import verify_tables
-from portal_lake.jobs.publish import PublishOptions, publish_stage
+from portal_lake.jobs.publish import STRICT, publish_stage
 from portal_lake.plans.indicators import cast_projection, table_layout
 from portal_lake.sources.table_writer import TableLayout, write_table
 from tests.helpers import descriptor, files_in, frame, listed, put_files, rows_of, table_of
@@ -65,13 +65,18 @@ def test_compaction_and_rollback_keep_the_manifest_true(spark, lake):
     assert compact(lake, table_of("d")).files_after == 1
     assert rows_of(verify_tables(lake), "row_count", "verdict") == [(20, "intact")]
 
-    publish_stage(lake, listed(spark, descriptor("d", {"renamed": "string"})), PublishOptions(table_format="delta"))
-    with pytest.raises(ValueError, match="Delta log"):
-        compact(lake, table_of("d"))
+    publish_stage(lake, listed(spark, descriptor("d", {"renamed": "string"})), STRICT)
     assert rows_of(roll_back(lake, table_of("d"))) == [(page,) for page in range(20)]
     assert rows_of(verify_tables(lake), "row_count", "verdict") == [(20, "intact")]
 
 
+@pytest.mark.parametrize("upkeep", [compact, roll_back])
+def test_a_delta_table_is_not_changed_behind_its_log(lake, upkeep):
+    put_files(lake, {"t/_delta_log/0.json": "{}"})
+    with pytest.raises(ValueError, match="Delta log"):
+        upkeep(lake, "t")
+
+
 def test_a_partition_refresh_neither_reads_nor_writes_other_partitions(spark, lake):
     old = [(1, 2020, "old"), (2, 2021, "old"), (3, 2021, "old"), (4, None, "old")]
     new = [(3, 2021, "new"), (5, 2022, "new"), (6, None, "new")]

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from portal_lake.jobs.publish import table_targets
 from portal_lake.operators.chunks import file_chunks
-from portal_lake.operators.records import record_blocks
+from portal_lake.operators.pages import unreadable_pages
+from portal_lake.operators.records import blocks_with_targets, record_blocks
 from portal_lake.operators.stage import in_stage
 from portal_lake.plans.common import listed_datasets
 from portal_lake.plans.registry import PLANS
@@ -50,6 +51,19 @@ def test_descriptors_are_judged_before_their_text_would_be_shuffled(explain):
     assert "raw_json" not in "".join(shuffled_columns(explain("descriptor_validation")))
 
 
+def test_text_is_shuffled_at_most_once(spark, data_root, explain):
+    def shuffles_of(column: str, plan: DataFrame | str) -> int:
+        return sum(bool(re.search(column, columns)) for columns in shuffled_columns(explain(plan)))
+
+    data_dir = str(data_root / "sf0.001")
+    records, responses = (read_input(spark, data_dir, name) for name in ("portal_records", "api_pages"))
+    blocks = blocks_with_targets(records, listed_datasets(spark, data_dir).select("portal", "fields").rows)
+    assert shuffles_of("record_json|records|buf#", blocks) == 1
+    assert shuffles_of("raw_json|valueWithExtremumOrdering", "descriptor_scan") == 1
+    assert shuffles_of("json_body|valueWithExtremumOrdering", "json_page_rows") == 1
+    assert "json_body" not in "".join(re.findall("partial_max_by.*", explain(unreadable_pages(responses, "json"))))
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [

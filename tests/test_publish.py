@@ -1,18 +1,17 @@
 """The tables that publishing leaves in the lake, as other readers see them."""
 
 import io
-import json
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from portal_lake.jobs.manifest import manifest, verify_tables
 from portal_lake.jobs.mirror import mirror
 from portal_lake.jobs.publish import LENIENT, STRICT, PublishOptions, publish_stage, publish_widening
 from portal_lake.plans.publishing import table_manifest
+from portal_lake.sources import delta
 from portal_lake.sources.table_writer import TableLayout
 from tests.helpers import PORTAL, descriptor, files_in, frame, listed, put_files, rows_of, table_of
 
@@ -86,23 +85,28 @@ def test_row_groups_span_pages_up_to_their_bound_and_files_carry_the_title(spark
         assert (footer.metadata[b"table_name"], footer.metadata[b"title"]) == (b"d", b"Title of d")
 
 
-@pytest.mark.parametrize(("fields", "reader_version"), [(NUMBER, 1), (FIELDS, 3)])
-def test_the_delta_log_describes_the_stored_files(spark, lake, fields, reader_version):
-    put_files(lake, {f"stage/d-1/PART-00{page}.csv": "n\n1\n2\n" for page in range(5)})
-    publish_stage(lake, listed(spark, descriptor("d-1", fields)), PublishOptions(table_format="delta"))
-    stored, log = files_in(lake, table_of("d-1")), files_in(lake, f"{table_of('d-1')}/_delta_log")
-    protocol, metadata, *adds = map(json.loads, log[f"{0:020d}.json"].splitlines())
-
-    assert protocol["protocol"]["minReaderVersion"] == reader_version
-    assert (metadata["metaData"]["name"], metadata["metaData"]["description"]) == ("d_1", "Title of d-1")
-    assert StructType.fromJson(json.loads(metadata["metaData"]["schemaString"])) == lake.read(table_of("d-1")).schema
-    sizes = {name: len(content) for name, content in stored.items() if "/" not in name}
-    assert {add["add"]["path"]: add["add"]["size"] for add in adds} == sizes
-    assert sum(json.loads(add["add"]["stats"])["numRecords"] for add in adds) == 10
-
-    checkpoint = pq.read_table(io.BytesIO(log[f"{0:020d}.checkpoint.parquet"]))
-    assert {add["path"] for add in checkpoint["add"].drop_null().to_pylist()} == set(sizes)
-    assert json.loads(log["_last_checkpoint"]) == {"version": 0, "size": checkpoint.num_rows}
+@pytest.mark.parametrize(("pages", "file_bytes"), [(40, 10**9), (46, 10**9), (130, 1)])
+def test_no_row_group_falls_below_the_minimum(spark, lake, pages, file_bytes):
+    put_files(lake, {f"stage/d/PART-{page:03d}.csv": "n\n" + f"{page}\n" * 50 for page in range(pages)})
+    options = PublishOptions(layout=TableLayout(1_000, 2_000, file_bytes))
+    report = publish_stage(lake, listed(spark, descriptor("d", NUMBER)), options).report
+    footers = [pq.read_metadata(io.BytesIO(content)) for content in files_in(lake, table_of("d")).values()]
+    groups = [footer.row_group(group).num_rows for footer in footers for group in range(footer.num_row_groups)]
+    assert 1_000 <= min(groups) and max(groups) <= 2_000 and all(footer.num_rows for footer in footers)
+    assert rows_of(report, "row_count") == [(sum(groups),)] == [(50 * pages,)]
+
+
+def test_the_delta_format_is_left_to_its_connector(spark, lake, monkeypatch):
+    put_files(lake, {"stage/d/PART-000.csv": "n\n1\n2\n", "stage/bad/PART-000.csv": "n\nx\n"})
+    datasets = listed(spark, descriptor("d", NUMBER), descriptor("bad", NUMBER))
+    with pytest.raises(ValueError, match="Delta Lake connector"):
+        publish_stage(lake, datasets, PublishOptions(table_format="delta"))
+
+    commits = []
+    monkeypatch.setattr(delta, "require_connector", lambda spark: None)
+    monkeypatch.setattr(delta, "overwrite_delta_table", lambda _, rows, *more: commits.append((rows_of(rows), *more)))
+    publish_stage(lake, datasets, PublishOptions(table_format="delta"))
+    assert commits == [([(1,), (2,)], table_of("d"), "Title of d")]
 
 
 def test_the_manifest_matches_the_files_on_disk(spark, lake, awkward_dir):
