@@ -13,8 +13,11 @@ from portal_lake.functions.naming import DEFAULT_CATALOG, DEFAULT_SCHEMA
 from portal_lake.jobs import maintenance
 from portal_lake.jobs.catalog import catalog, open_table
 from portal_lake.jobs.ingest import INGEST_PAGING, dataset_list, ingest_from_portals
+from portal_lake.jobs.locations import table_uri
 from portal_lake.jobs.manifest import verify_tables
 from portal_lake.jobs.publish import PublishOptions
+from portal_lake.jobs.retention import plan_retention, superseded_folders
+from portal_lake.jobs.undo import undo_refresh
 from portal_lake.plans.registry import PLANS
 from portal_lake.session import build_session
 from portal_lake.sources.lake import Lake
@@ -53,8 +56,9 @@ def ingest(args: argparse.Namespace) -> int:
 
 
 def tables(args: argparse.Namespace) -> None:
-    """List the entries of the lake's catalog."""
-    _deliver(catalog(_lake(args)).read().drop("action"), args)
+    """List the entries of the lake's catalog, each with a URI that other engines can open."""
+    lake = _lake(args)
+    _deliver(catalog(lake).read().drop("action").select("*", table_uri(lake)), args, truncate=False)
 
 
 def sql(args: argparse.Namespace) -> None:
@@ -84,6 +88,19 @@ def rollback(args: argparse.Namespace) -> None:
     logger.info("%s has %d rows again", args.table_path, restored.count())
 
 
+def undo(args: argparse.Namespace) -> None:
+    """Take back what the latest ingest did to the tables of some datasets."""
+    lake = _lake(args)
+    _deliver(undo_refresh(lake, dataset_list(lake.spark, args.portal, args.dataset_ids)), args)
+
+
+def retention(args: argparse.Namespace) -> None:
+    """List the folders that later runs have superseded, and that may therefore be deleted."""
+    lake = _lake(args)
+    copies = plan_retention(lake).where(F.col("action") == "delete").select("folder", "total_bytes")
+    _deliver(copies.union(superseded_folders(lake)), args, truncate=False)
+
+
 def plans(args: argparse.Namespace) -> None:
     """List the ready-made plans."""
     print("\n".join(f"{name:<28}{_summary(plan)}" for name, plan in PLANS.items()))
@@ -121,6 +138,8 @@ def _parser() -> argparse.ArgumentParser:
     command(verify)
     for upkeep in (compact, rollback):
         command(upkeep, has_result=False).add_argument("table_path", help="such as delta/PORTAL/DATASET_ID")
+    _add_dataset_arguments(command(undo))
+    command(retention)
     command(plans, on_lake=False, has_result=False)
     plan = command(run, on_lake=False)
     plan.add_argument("plan", choices=PLANS, metavar="PLAN")
@@ -129,13 +148,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_dataset_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--portal", required=True, help="host name of the portal")
+    parser.add_argument("dataset_ids", nargs="+", metavar="DATASET_ID")
+
+
 def _add_ingest_arguments(parser: argparse.ArgumentParser) -> None:
     def option(name: str, default: object, purpose: str, **more: object) -> None:
         parser.add_argument(name, type=type(default), default=default, help=f"{purpose} (%(default)s)", **more)
 
     parser.epilog = f"The portal's access token is read from {TOKEN_VARIABLE}."
-    parser.add_argument("--portal", required=True, help="host name of the portal")
-    parser.add_argument("dataset_ids", nargs="+", metavar="DATASET_ID")
+    _add_dataset_arguments(parser)
     parser.add_argument("--type", type=_pair, action="append", default=[], metavar="FIELD=TYPE", help="set a type")
     parser.add_argument("--only-changed", action="store_true", help="skip datasets not updated since their last load")
     parser.add_argument("--resume-as", metavar="NAME", help="keep the pages, so that a rerun fetches only the rest")
@@ -146,7 +169,7 @@ def _add_ingest_arguments(parser: argparse.ArgumentParser) -> None:
     option("--readers", INGEST_PAGING.readers, "most requests open at a time")
     option("--timeout", float(PortalClient.timeout), "seconds to wait for an answer")
     option("--attempts", PortalClient.attempts, "times to try each request")
-    option("--format", "delta", "table format", choices=("delta", "parquet"))
+    option("--format", "parquet", "table format; delta needs the Delta Lake connector", choices=("parquet", "delta"))
     option("--on-fault", "fail", "whether a faulty row fails its dataset", choices=("fail", "quarantine"))
     option("--min-rows-per-group", DEFAULT_LAYOUT.min_rows_per_group, "rows that a row group should have")
     option("--max-rows-per-group", DEFAULT_LAYOUT.max_rows_per_group, "rows that a row group may have")
@@ -171,8 +194,8 @@ def _lake(args: argparse.Namespace) -> Lake:
     return Lake(_session(args), args.root)
 
 
-def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+def _deliver(result: DataFrame, args: argparse.Namespace, truncate: int | bool = 80) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(args.show, truncate=80)
+        result.show(args.show, truncate=truncate)

@@ -37,6 +37,10 @@ def fetched_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_descriptors(read_input(spark, data_dir, "descriptor_fetches"))
 
 
+def loaded(report: DataFrame) -> DataFrame:
+    return report.where(report.status == "loaded")
+
+
 def keep(lake: Lake, key: str, rows: DataFrame) -> DataFrame:
     """Store ``rows`` as the latest version of the table ``key``, and return them as stored."""
     logger.info("Storing %s", lake.folder.uri(key))

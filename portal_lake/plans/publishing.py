@@ -11,16 +11,17 @@ from portal_lake.functions.naming import DATASET_KEY
 from portal_lake.functions.times import utc_literal
 from portal_lake.jobs import publish
 from portal_lake.jobs.catalog import import_catalog
+from portal_lake.jobs.editions import stack_series
 from portal_lake.jobs.ingest import ingest_responses, resume_responses
+from portal_lake.jobs.locations import locate_tables
 from portal_lake.jobs.manifest import files_by_table, verify_tables
 from portal_lake.jobs.mirror import mirror
 from portal_lake.jobs.resume import ResumableDownload
-from portal_lake.jobs.stage import with_staged_descriptors
-from portal_lake.operators.catalog import TABLE_NAME
-from portal_lake.operators.datasets import list_datasets
-from portal_lake.plans.common import fetched_descriptors, listed_datasets, open_lake, staged_lake
+from portal_lake.operators.catalog import TABLE_NAME, current_entries
+from portal_lake.operators.editions import SERIES_KEY
+from portal_lake.plans.common import fetched_descriptors, listed_datasets, loaded, open_lake, staged_lake
 from portal_lake.sources.inputs import read_input
-from portal_lake.sources.table_reader import describe_tables, scan_values
+from portal_lake.sources.table_reader import scan_values
 
 _TOTALS = ("row_count", "null_cells")
 
@@ -52,6 +53,20 @@ def mirror_portals(spark: SparkSession, data_dir: str, root: str | None = None)
     return report.select(*DATASET_KEY, "status", "table_path", "column_count", *_TOTALS, "quarantined_rows")
 
 
+def stack_editions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the yearly editions of each dataset into one table with reconciled columns; one row per column."""
+    records = read_input(spark, data_dir, "portal_records")
+    report = stack_series(open_lake(spark, root), fetched_descriptors(spark, data_dir), records)
+    return report.select(*SERIES_KEY, "field_name", "spark_type", "editions", "row_count", "filled_values")
+
+
+def catalog_locations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Mirror the portals, then give each table its full URI and find entries without a table and the reverse."""
+    lake = open_lake(spark, root)
+    mirror(lake, fetched_descriptors(spark, data_dir), read_input(spark, data_dir, "portal_records"))
+    return locate_tables(lake, current_entries(read_input(spark, data_dir, "catalog_records")))
+
+
 def publish_stage(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Convert each listed dataset's staged files into one typed table, or fail that dataset without harm."""
     report = publish.publish_stage(staged_lake(spark, data_dir, root), listed_datasets(spark, data_dir)).report
@@ -83,30 +98,6 @@ def stage_quarantine(spark: SparkSession, data_dir: str, root: str | None = None
     return records.select("dataset_id", "object_key", "row_no", F.inline("faults"))
 
 
-def transactional_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish each stage as a Delta table with name, description and checkpoint, for other engines to read."""
-    lake, listed = staged_lake(spark, data_dir, root), listed_datasets(spark, data_dir)
-    tables = _loaded(publish.publish_stage(lake, listed, publish.PublishOptions(table_format="delta")).report)
-    return tables.select("dataset_id", "table_path", "table_name", F.col("title").alias("description"), "row_count")
-
-
-def table_overwrite(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish the old stage under its own descriptors, then refresh from the latest download."""
-    lake, datasets = staged_lake(spark, data_dir, root), read_input(spark, data_dir, "datasets")
-    first = publish.publish_stage(lake, list_datasets(with_staged_descriptors(lake, datasets))).report
-    second = ingest_responses(lake, datasets, read_input(spark, data_dir, "api_pages"))
-    table = ["dataset_id", "table_path"]
-    tables = (
-        _loaded(first)
-        .select(*table, F.col("row_count").alias("rows_before"))
-        .join(_loaded(second).select(*table, "status"), table, "full")
-    )
-    outcome = F.when(F.isnull("status"), "kept").when(F.isnull("rows_before"), "created").otherwise("replaced")
-    return tables.join(describe_tables(lake, tables.select("table_path")), "table_path").select(
-        "dataset_id", outcome.alias("outcome"), "field_names", "spark_types", "rows_before", "row_count"
-    )
-
-
 def table_manifest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the stage, and list each table's data files from the stored manifest."""
     lake = staged_lake(spark, data_dir, root)
@@ -124,9 +115,5 @@ def table_verification(spark: SparkSession, data_dir: str, root: str | None = No
 def table_scan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the stage, and read all tables back as one long table of typed values."""
     lake = staged_lake(spark, data_dir, root)
-    tables = _loaded(publish.publish_stage(lake, listed_datasets(spark, data_dir)).report)
+    tables = loaded(publish.publish_stage(lake, listed_datasets(spark, data_dir)).report)
     return scan_values(lake, tables.select("table_path")).select(naming.dataset_of_table(), "*").drop("table_path")
-
-
-def _loaded(report: DataFrame) -> DataFrame:
-    return report.where(F.col("status") == "loaded")

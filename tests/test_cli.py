@@ -29,9 +29,9 @@ def test_ingest_query_and_verify(spark, lake, portal, tmp_path, capsys):
     assert "failed" in capsys.readouterr().out
 
     assert cli.main([*ingest, "--type", "n=double", "--show", "0"]) == 0
-    assert lake.folder.exists(f"{table_of('ab-12')}/_delta_log")
     assert cli.main(["tables", *root]) == 0
-    assert "Title of ab-12" in capsys.readouterr().out
+    listing = capsys.readouterr().out
+    assert "Title of ab-12" in listing and lake.folder.uri(table_of("ab-12")) in listing
 
     assert cli.main(["sql", *root, "--table", "city.ab_12", "--output", output, "SELECT sum(n) FROM city.ab_12"]) == 0
     assert rows_of(spark.read.parquet(output)) == [(3.5,)]
@@ -41,6 +41,22 @@ def test_ingest_query_and_verify(spark, lake, portal, tmp_path, capsys):
     assert cli.main(["verify", *root]) == 1
 
 
+def test_a_default_ingest_can_be_undone_and_compacted_and_its_leftovers_listed(lake, portal, capsys):
+    root = ["--root", lake.folder.root]
+    for rows in (40, 3):
+        portal.publish(descriptor("d", {"n": "bigint"}), [{"n": str(n)} for n in range(rows)])
+        assert cli.main(["ingest", *root, "--portal", PORTAL, "--page-size", "2", "d"]) == 0
+    assert cli.main(["undo", *root, "--portal", PORTAL, "d"]) == 0
+    assert len(lake.folder.data_files(table_of("d"))) > 1
+    assert cli.main(["compact", *root, table_of("d")]) == cli.main(["verify", *root]) == 0
+    assert (len(lake.folder.data_files(table_of("d"))), lake.read(table_of("d")).count()) == (1, 40)
+
+    capsys.readouterr()
+    assert cli.main(["retention", *root]) == 0
+    leftovers = capsys.readouterr().out
+    assert leftovers.count(table_of("d")) == 2 and "catalog/entries/00000001-full" in leftovers
+
+
 def test_a_plan_runs_by_name(spark, lake, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
     locations = ["--data-dir", str(awkward_dir), "--root", lake.folder.root]
@@ -55,6 +71,7 @@ def test_a_plan_runs_by_name(spark, lake, awkward_dir, tmp_path):
         (["sql", "--table", "unknown", "SELECT 1"], "no table PublicHealth.sdoh.unknown"),
         (["rollback", table_of("d")], "no earlier version"),
         (["ingest", "--portal", PORTAL, "--type", "n=int", "d"], "cannot store int"),
+        (["ingest", "--portal", PORTAL, "--format", "delta", "d"], "needs the Delta Lake connector"),
     ],
 )
 def test_a_wrong_request_is_explained(lake, caplog, command, message):
