@@ -1,35 +1,18 @@
-"""The blocks of text and the subtrees of one page, and what its own markup says about them."""
+"""The blocks of text and the subtrees of one page."""
 
-import re
 from bisect import bisect_left
-from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import groupby
 
-from portal_lake.llm.html_tree import HEADINGS, Element, Page
-
-# Elements, ARIA roles and words in a class or id that mark something as no part of an article.
-_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer label menu nav select svg template video".split())
-_FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sidebar
-    social sponsor sponsored subscribe toolbar widget""".split()
-)
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-# Such a class describes the layout or the topic, as in "has-sidebar" and "tag-cookies", and not its element.
-_DESCRIBES_OTHERS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
-_NAME_PART = re.compile("[a-z0-9]+")
-_PROSE_TAGS = HEADINGS | frozenset("blockquote dd dt li p pre td th".split())
-_MAX_LINK_SHARE = 0.8
+from portal_lake.llm.html_hints import Hints
+from portal_lake.llm.html_tree import Page, collapsed
 
 
 @dataclass(frozen=True)
 class Outline:
     """``blocks`` has the text of each block, or None where the markup says that it is no part of the article.
 
-    ``subtrees`` has, for each block element with text, its hash, its range of blocks, and whether it is prose:
-    a plain paragraph, or anything in or around an element that is marked as the article.
+    ``subtrees`` has, for each block element with text, its hash, its range of blocks, and whether it is prose.
     """
 
     blocks: list[str | None]
@@ -38,102 +21,19 @@ class Outline:
 
 def outline(markup: str, markup_hints: bool = True) -> Outline:
     page = Page(markup)
-    furniture = _furniture(page) if markup_hints else set()
-    article = _article(page, furniture)
-    readable = range(article.start, article.stop) if article and markup_hints else range(len(page.runs))
-    links = _with_descendants(page, lambda element: element.tag == "a") if markup_hints and not article else set()
+    hints = Hints(page)
 
     blocks, first_runs = [], []
-    for _, members in groupby(enumerate(page.runs), key=lambda member: member[1].block_no):
-        numbers, runs = zip(*members, strict=True)
-        if all(run.text.isspace() for run in runs):
-            continue
-        shown = [run for run in runs if run.element not in furniture] if numbers[0] in readable else []
-        text = " ".join("".join(run.text for run in shown).split())
-        linked = sum(len(run.text) for run in shown if run.element in links and run.element.block.tag != "h1")
-        blocks.append(text if linked < _MAX_LINK_SHARE * len(text) else None)
-        first_runs.append(numbers[0])
+    for _, members in groupby(page.runs, key=lambda run: run.block_no):
+        runs = list(members)
+        if not all(run.text.isspace() for run in runs):
+            blocks.append(hints.article_text(runs) if markup_hints else collapsed(runs))
+            first_runs.append(runs[0].number)
 
     subtrees = []
     for element in page.elements[1:]:
         start, stop = bisect_left(first_runs, element.start), bisect_left(first_runs, element.stop)
         if element.is_block and start < stop:
             digest = int.from_bytes(element.digest.digest(), signed=True)
-            subtrees.append((digest, start, stop, _is_prose(element, article)))
+            subtrees.append((digest, start, stop, hints.is_prose(element)))
     return Outline(blocks, subtrees)
-
-
-def _is_prose(element: Element, article: Element | None) -> bool:
-    if article:
-        return element.start < article.stop and article.start < element.stop
-    return element.tag in _PROSE_TAGS and not element.attributes
-
-
-def _furniture(page: Page) -> set[Element]:
-    """The elements that are marked as menus, adverts, comments and the like, and all that is inside them."""
-    headlined = _with_ancestors(page, lambda element: element.tag == "h1")
-    in_content = _with_descendants(page, lambda element: element.tag == "article" or _is_main(element))
-    in_article = _with_descendants(page, lambda element: element.tag == "article")
-    holds_content = _with_ancestors(page, lambda own: _is_main(own) or (own.tag == "article" and own in headlined))
-    chars_before = [0, *accumulate(len(run.text.strip()) for run in page.runs)]
-
-    def is_furniture(element: Element) -> bool:
-        if element.tag in _FURNITURE_TAGS or _is_hidden(element) or element.attributes.get("role") in _FURNITURE_ROLES:
-            return True
-        names = _names(element)
-        is_header = (element.tag == "header" or "header" in names) and not (element in in_content and element in headlined)
-        is_comment = element.tag == "article" and element.parent in in_article
-        if not (is_header or is_comment or element.tag == "form" or names & _FURNITURE_NAMES):
-            return False
-        # Sites wrap whole pages in a form or in a layout named after its sidebar.
-        has_most_text = 2 * (chars_before[element.stop] - chars_before[element.start]) > chars_before[-1]
-        return not (element in holds_content or (element in headlined and has_most_text))
-
-    return _with_descendants(page, is_furniture)
-
-
-def _article(page: Page, furniture: set[Element]) -> Element | None:
-    """The element that is marked as the article, or else as the main content; of several, the one with most text."""
-    chars_before = [0, *accumulate(0 if run.element in furniture else len(run.text.strip()) for run in page.runs)]
-    headlined = _with_ancestors(page, lambda element: element.tag == "h1")
-
-    def chars(element: Element) -> int:
-        return chars_before[element.stop] - chars_before[element.start]
-
-    filled = [element for element in page.elements if element.is_block and chars(element)]
-    # An article without the headline may be a mere teaser, so it must hold a good part of the page's text.
-    articles = [own for own in filled if own.tag == "article" and (own in headlined or 3 * chars(own) > chars_before[-1])]
-    return max(articles or filter(_is_main, filled), key=lambda own: (own in headlined, chars(own)), default=None)
-
-
-def _is_main(element: Element) -> bool:
-    return element.tag == "main" or element.attributes.get("role") == "main"
-
-
-def _is_hidden(element: Element) -> bool:
-    named = element.attributes
-    return bool(named) and bool(
-        "hidden" in named or named.get("aria-hidden") == "true" or _INVISIBLE.search(named.get("style", ""))
-    )
-
-
-def _names(element: Element) -> set[str]:
-    given = [element.attributes[name] for name in ("class", "id") if name in element.attributes]
-    return set(_NAME_PART.findall(_DESCRIBES_OTHERS.sub("", " ".join(given)))) if given else set()
-
-
-def _with_descendants(page: Page, is_chosen: Callable[[Element], bool]) -> set[Element]:
-    chosen = set()
-    for element in page.elements:
-        if element.parent in chosen or is_chosen(element):
-            chosen.add(element)
-    return chosen
-
-
-def _with_ancestors(page: Page, is_chosen: Callable[[Element], bool]) -> set[Element]:
-    chosen = set()
-    for element in filter(is_chosen, page.elements):
-        while element and element not in chosen:
-            chosen.add(element)
-            element = element.parent
-    return chosen

@@ -3,6 +3,7 @@
 import html
 import re
 from collections import defaultdict
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,7 +22,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
-    form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
+    form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr
+    ul""".split()
 )
 _WITHOUT_CONTENT = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FRAME = frozenset("html head body".split())
@@ -53,15 +55,24 @@ class Element:
     def is_block(self) -> bool:
         return self.block is self
 
+    def holds(self, run_number: int) -> bool:
+        return self.start <= run_number < self.stop
+
 
 class Run(NamedTuple):
     """Decoded text between two tags. Runs with the same ``block_no`` are not parted by any block element."""
 
+    number: int
     text: str
     element: Element
     block_no: int
 
 
+def collapsed(runs: Iterable[Run]) -> str:
+    """The text of some runs, trimmed and with one space for each stretch of white space."""
+    return " ".join("".join(run.text for run in runs).split())
+
+
 class Page:
     """``elements`` in document order, the first being the root, and ``runs`` of text."""
 
@@ -85,11 +96,25 @@ class Page:
             self._close(self._open)
         self._open.stop = len(self.runs)
 
+    def with_descendants(self, is_chosen: Callable[[Element], bool]) -> set[Element]:
+        chosen = set()
+        for element in self.elements:
+            if element.parent in chosen or is_chosen(element):
+                chosen.add(element)
+        return chosen
+
+    def with_ancestors(self, is_chosen: Callable[[Element], bool]) -> set[Element]:
+        chosen = set()
+        for element in filter(is_chosen, self.elements):
+            while element and element not in chosen:
+                chosen.add(element)
+                element = element.parent
+        return chosen
+
     def _add_text(self, encoded: str) -> None:
-        if encoded:
-            text = html.unescape(encoded)
+        if text := html.unescape(encoded):
             self._open.digest.update(" ".join(text.split()).encode())
-            self.runs.append(Run(text, self._open, self._block_no))
+            self.runs.append(Run(len(self.runs), text, self._open, self._block_no))
 
     def _start(self, tag: str, attributes: str) -> None:
         is_block = tag in _BLOCKS

@@ -60,7 +60,8 @@ def extract_main_text(
     }
     outlines = materialize(map_texts(given, partial(_outline_pages, markup_hints), _OUTLINES).withColumns(keys), "zstd")
     trimmed = with_cuts(outlines, _template_parts(outlines.where(F.col("host").isNotNull()), layout, prose), "row_no")
-    staying = F.transform(remainders(F.col("cuts"), F.size("blocks")), lambda part: F.slice("blocks", part.position, part.length))
+    rest = remainders(F.col("cuts"), F.size("blocks"))
+    staying = F.transform(rest, lambda part: F.slice("blocks", part.position, part.length))
     deleted = F.aggregate("cuts", F.lit(0).cast("bigint"), lambda total, cut: total + cut.stop - cut.start)
     text = F.array_join(F.flatten(staying), "\n\n")
     return trimmed.select("page_id", "url", text.alias("text"), deleted.alias("template_blocks"))
@@ -85,4 +86,5 @@ def _template_parts(outlines: DataFrame, layout: Recurrence, prose: Recurrence)
     hosts = Lookup.of(outlines.groupBy("host").agg(F.count_distinct("content").alias("host_pages")), ["host"])
     seen = F.col("pages"), F.col("host_pages")
     is_template = F.when(F.col("is_prose"), prose.is_reached(*seen)).otherwise(layout.is_reached(*seen))
-    return hosts.attach(recurring.attach(subtrees), count_in=subtrees).where(is_template).select("row_no", "start", "stop")
+    counted = hosts.attach(recurring.attach(subtrees), count_in=subtrees)
+    return counted.where(is_template).select("row_no", "start", "stop")
