@@ -20,7 +20,7 @@ from xxhash import xxh3_64_intdigest
 
 from portal_lake.llm.batches import Columns, as_bytes, map_groups, map_texts
 from portal_lake.llm.columns import doc_id, whole_text
-from portal_lake.operators.joins import Lookup
+from portal_lake.operators.joins import Lookup, salted_join
 from portal_lake.settings import MIB
 from portal_lake.workspace import materialize
 
@@ -36,15 +36,28 @@ _ENTRY = "key bigint, content binary, sha256 binary, copies bigint, doc_id bigin
 _DIRECTORY = "slot bigint, bucket int, local_depth int, pages int"
 
 
+@dataclass(frozen=True)
+class HashIndex:
+    """The ``directory``, with a row per slot, and the ``entries``, with a file per bucket in key order."""
+
+    directory: DataFrame
+    entries: DataFrame
+
+
 def exact_duplicates(
-    docs: DataFrame, index_location: str | None = None, bucket_bytes: int = 32 * MIB, key_bits: int = _KEY_BITS
+    docs: DataFrame,
+    index_location: str | None = None,
+    earlier: HashIndex | None = None,
+    bucket_bytes: int = 32 * MIB,
+    key_bits: int = _KEY_BITS,
 ) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, text_sha256`` for every row of ``docs``; other columns are ignored.
 
     Texts are equal if they are identical without their ASCII white space. Of equal texts the row with the most
     code points stays, and on a tie that with the least ``doc_id``. ``text_sha256`` is the address of the text's
     index entry. The index is written to the unused ``index_location``, where :func:`read_index` finds it, or
-    else to scratch tables. Neither ``bucket_bytes`` nor ``key_bits`` changes a result.
+    else to scratch tables. It takes in the ``earlier`` index, if one with the same ``key_bits`` is given, so that a
+    new batch is judged together with all before it. Neither ``bucket_bytes`` nor ``key_bits`` changes a result.
 
     Null, empty and blank texts are all equal. A text of any length is compared whole. Repeated rows each count,
     and exactly one row of a group is ``kept``. A null id loses every tie. An empty table gives no rows.
@@ -54,9 +67,12 @@ def exact_duplicates(
     texts = docs.select(doc_id(), whole_text()).withColumn("chars", F.length("text"))
     schema = f"doc_id bigint, row_no bigint, sha256 binary, entry struct<{_ENTRY}>"
     rows = materialize(map_texts(texts, _EntryMaker(key_bits), schema), "zstd")
-    index = _build_index(rows.where(F.col("entry.key").isNotNull()).select("entry.*"), bucket_bytes, index_location)
+    entries = rows.where(F.col("entry.key").isNotNull()).select("entry.*")
+    if earlier is not None:
+        entries = entries.union(earlier.entries.withColumn("row_no", F.lit(-1)))
+    index = _build_index(entries, bucket_bytes, index_location)
     groups = index.entries.select("sha256", "copies", F.struct("doc_id", "row_no").alias("keeper"))
-    return Lookup.of(groups, ["sha256"]).attach(rows.drop("entry")).select(
+    return salted_join(rows.drop("entry"), groups, ["sha256"]).select(
         "doc_id",
         F.col("keeper.doc_id").alias("keep_id"),
         F.col("copies").alias("group_size"),
@@ -65,14 +81,6 @@ def exact_duplicates(
     )
 
 
-@dataclass(frozen=True)
-class HashIndex:
-    """The ``directory``, with a row per slot, and the ``entries``, with a file per bucket in key order."""
-
-    directory: DataFrame
-    entries: DataFrame
-
-
 def read_index(spark: SparkSession, location: str) -> HashIndex:
     return HashIndex(
         spark.read.schema(_DIRECTORY).parquet(f"{location}/directory"),

@@ -15,7 +15,7 @@ from portal_lake.functions.evaluation import let
 from portal_lake.llm.batches import Columns, as_bytes, map_texts, offsets
 from portal_lake.llm.columns import brought_back, doc_id, set_aside, whole_text
 from portal_lake.llm.cuts import remainders, with_cuts
-from portal_lake.operators.joins import Lookup
+from portal_lake.operators.joins import salted_join
 from portal_lake.workspace import materialize
 
 # A sentence ends at a line break, at closing punctuation before white space, or at a full-width stop.
@@ -61,7 +61,7 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
         .drop("last_doc")
     )
     is_later = F.col("repeats_own") | (F.col("doc_id") > F.col("first_doc"))
-    repeats = Lookup.of(shared, _DIGEST).attach(spans, "left").where(is_later)
+    repeats = salted_join(spans, shared, _DIGEST, "left").where(is_later)
     cleaned = with_cuts(set_aside(docs), repeats, "doc_id").withColumn("rest", _without(F.col("text"), F.col("cuts")))
     removed_chars = F.coalesce(F.length("text") - F.length("rest"), F.lit(0)).cast("bigint")
     return brought_back(cleaned, docs, text=F.col("rest"), removed_chars=removed_chars, removed_spans=F.col("cuts"))
@@ -85,7 +85,8 @@ def _spans(shape: SpanShape, text: bytes) -> tuple[list[bytes], np.ndarray, np.n
     bounds = list(dict.fromkeys([indent, *(end.end() for end in _SENTENCE_END.finditer(text, indent)), len(text)]))
     sentences = [text[start:stop].split() for start, stop in pairwise(bounds)]
     words_before = offsets(np.fromiter(map(len, sentences), np.int64))
-    shortest, longest = (np.searchsorted(words_before, words_before[:-1] + n) for n in (shape.min_words, shape.enough_words))
+    shortest = np.searchsorted(words_before, words_before[:-1] + shape.min_words)
+    longest = np.searchsorted(words_before, words_before[:-1] + shape.enough_words)
     stops = np.clip(np.arange(len(sentences)) + shape.sentences, shortest, longest)
     stops = stops[stops <= len(sentences)]
     plain = list(map(b" ".join, sentences))
@@ -99,6 +100,7 @@ def _spans(shape: SpanShape, text: bytes) -> tuple[list[bytes], np.ndarray, np.n
 def _without(text: Column, cuts: Column) -> Column:
     def join_rest(content: Column) -> Column:
         rest = remainders(cuts, F.length(content))
-        return F.array_join(F.transform(rest, lambda part: content.substr(part.position, part.length).cast("string")), "")
+        parts = F.transform(rest, lambda part: content.substr(part.position, part.length).cast("string"))
+        return F.array_join(parts, "")
 
     return F.when(text.isNull() | (F.size(cuts) == 0), text).otherwise(let(text.cast("binary"), join_rest))

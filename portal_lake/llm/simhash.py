@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 from portal_lake.llm.batches import Columns, as_bytes, map_buckets, map_texts, run_bounds
 from portal_lake.llm.columns import doc_id, whole_text
 from portal_lake.operators.graph import as_stars, connected_components
-from portal_lake.operators.joins import Lookup
+from portal_lake.operators.joins import Lookup, salted_join
 from portal_lake.workspace import materialize
 
 _ALL_BITS = (1 << 64) - 1
@@ -48,11 +48,11 @@ def simhash_groups(
     identified = signed.where(F.col("doc_id").isNotNull())
     nodes = materialize(identified.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     components = connected_components(_links(nodes, Ring.over(_ALL_BITS, max_distance), bucket_rows))
-    named = nodes.join(components, "node", "left").select(
+    named = nodes.join(components.hint("merge"), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
     kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept")
-    return Lookup.of(named, ["fingerprint"]).attach(signed, "left").select("doc_id", "fingerprint", "component_id", kept)
+    return salted_join(signed, named, ["fingerprint"], "left").select("doc_id", "fingerprint", "component_id", kept)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3, seed: int = 42) -> DataFrame:
