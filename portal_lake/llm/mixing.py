@@ -45,6 +45,11 @@ class Mixture:
     weights: DataFrame
     draws: DataFrame
 
+    def texts(self, docs: DataFrame) -> DataFrame:
+        """The draws with the ``text`` of their documents, in the order in which to read them."""
+        texts = docs.groupBy(doc_id()).agg(F.max("text").alias("text"))
+        return self.draws.join(texts, "doc_id").orderBy("progress", "doc_id")
+
 
 def mix_sources(
     docs: DataFrame,
@@ -102,7 +107,8 @@ def _acceptable(sources: DataFrame, exponents: Column, goal: MixingGoal) -> Data
     total = F.sum(size**exponent)
     entropy = F.log(total) - exponent * F.sum(size**exponent * F.log(size)) / total
     most_epochs = goal.budget * F.sum(size) * F.min(size) ** (exponent - 1) / total
-    is_acceptable = (entropy <= goal.entropy * F.log(F.count("*")) + _ROUNDING) & (most_epochs <= goal.max_epochs + _ROUNDING)
+    is_uneven_enough = entropy <= goal.entropy * F.log(F.count("*")) + _ROUNDING
+    is_acceptable = is_uneven_enough & (most_epochs <= goal.max_epochs + _ROUNDING)
     tried = sources.select(size, F.explode(exponents).alias("exponent"))
     return tried.groupBy("exponent").agg(is_acceptable.alias("is_acceptable")).where("is_acceptable")
 
@@ -136,7 +142,8 @@ def _draw(counted: DataFrame, weights: Lookup, block_docs: int, seed: int) -> Da
         .rows.where(F.col("block_start") < F.col("budget_tokens"))
         .select("source_key", "block", "epoch", "block_start")
     )
-    in_block = Window.partitionBy("source_key", "block", "epoch").orderBy(F.xxhash64(F.lit(seed), "epoch", "doc_id"), "doc_id")
+    turn = F.xxhash64(F.lit(seed), "epoch", "doc_id")
+    in_block = Window.partitionBy("source_key", "block", "epoch").orderBy(turn, "doc_id")
     position = F.col("block_start") + F.sum("tokens").over(in_block) - F.col("tokens")
     return (
         placed.join(funded, ["source_key", "block"])
