@@ -50,7 +50,8 @@ class CumulativeLink:
         opening = -np.expm1(lower - upper)
         loss = np.logaddexp(0, lower - score) + np.logaddexp(0, score - upper) - np.log(opening)
         too_low, too_high, narrow = _sigmoid(lower - score), _sigmoid(score - upper), 1 / opening - 1
-        by_edge = np.bincount(levels, too_low + narrow, len(edges)) - np.bincount(levels + 1, too_high + narrow, len(edges))
+        by_edge = np.bincount(levels, too_low + narrow, len(edges))
+        by_edge -= np.bincount(levels + 1, too_high + narrow, len(edges))
         by_weight = features.transposed_times(too_high - too_low, len(self.weights)) + penalty * self.weights
         return loss.sum() + penalty * _dot(self.weights, self.weights) / 2, np.concatenate([by_weight, by_edge[1:-1]])
 
@@ -64,7 +65,9 @@ def _dot(left: np.ndarray, right: np.ndarray) -> float:
     return np.einsum("i,i", left, right)
 
 
-def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, iterations: int) -> np.ndarray:
+def _minimise(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, iterations: int
+) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search, for a convex objective."""
     loss, gradient = objective(point)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)

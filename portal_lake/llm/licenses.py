@@ -125,5 +125,6 @@ def _best_matches(text: str, patterns: Sequence[_Pattern], min_coverage: float)
         passage = range(match.first, match.last + 1)
         if taken.isdisjoint(passage):
             taken.update(passage)
-            chosen.append((match.license, match.category, match.coverage, found[match.first].start(), found[match.last].end()))
+            start, stop = found[match.first].start(), found[match.last].end()
+            chosen.append((match.license, match.category, match.coverage, start, stop))
     return chosen

@@ -22,7 +22,8 @@ def align(left: Sequence[str], right: Sequence[str]) -> list[Pair]:
         anchors = [(place, other[word]) for word, place in own.items() if word in other]
         if pairs := longest_rising(anchors) or _equal_ends(left, right, ours, theirs):
             aligned += pairs
-            for (i, j), (next_i, next_j) in pairwise([(ours.start - 1, theirs.start - 1), *pairs, (ours.stop, theirs.stop)]):
+            posts = [(ours.start - 1, theirs.start - 1), *pairs, (ours.stop, theirs.stop)]
+            for (i, j), (next_i, next_j) in pairwise(posts):
                 if i + 1 < next_i and j + 1 < next_j:
                     gaps.append((range(i + 1, next_i), range(j + 1, next_j)))
     return sorted(aligned)

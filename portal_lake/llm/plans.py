@@ -90,10 +90,8 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graded_ratings(labels: DataFrame) -> DataFrame:
     """The two flags of ``labels`` as one grade; null where a missing flag leaves it open."""
-    is_sound = F.col("quality") == 1
-    grade = (
-        F.when(~is_sound, JUNK).when(is_sound & (F.col("toxic") == 1), TOXIC).when(is_sound & (F.col("toxic") == 0), CLEAN)
-    )
+    sound_grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, CLEAN)
+    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, sound_grade)
     return labels.select("doc_id", grade.alias("grade"))
 
 

@@ -31,7 +31,11 @@ DEFAULT_RULES = (
     Rule("symbols", "n_symbols > 0.1 * n_words", "n_symbols < 0.02 * n_words"),
     Rule("letterless_words", "n_letterless_words > 0.2 * n_words", "n_letterless_words < 0.05 * n_words"),
     Rule("stop_words", "n_stop_words + 0.5 < 0.05 * n_words", "n_stop_words > 0.1 * n_words"),
-    Rule("word_length", "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words", "word_chars BETWEEN 4 * n_words AND 7 * n_words"),
+    Rule(
+        "word_length",
+        "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words",
+        "word_chars BETWEEN 4 * n_words AND 7 * n_words",
+    ),
     Rule("capitals", "n_upper_words > 0.3 * n_words", "n_upper_words < 0.1 * n_words"),
     Rule("exclamations", "n_exclamations > 0.2 * n_words", "n_exclamations < 0.05 * n_words"),
     Rule("sentences", "n_sentence_ends + 1 < 0.01 * n_words", "n_sentence_ends > 0.03 * n_words"),

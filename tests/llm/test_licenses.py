@@ -25,7 +25,8 @@ def test_the_rising_subsequence_is_a_longest_one():
     chance = random.Random(0)
     for _ in range(100):
         values = chance.sample(range(20), chance.randint(0, 8))
-        rising = [run for size in range(len(values) + 1) for run in combinations(values, size) if list(run) == sorted(run)]
+        runs = (run for size in range(len(values) + 1) for run in combinations(values, size))
+        rising = [run for run in runs if list(run) == sorted(run)]
         found = tuple(value for _, value in longest_rising(list(enumerate(values))))
         assert found in rising and len(found) == len(rising[-1])
 
