@@ -17,7 +17,7 @@ from portal_lake.llm.batches import map_buckets
 from portal_lake.llm.columns import brought_back, doc_id, has_word, lines, set_aside, whole_text, words
 from portal_lake.llm.line_filters import PROPOSALS, propose_partners, search_tiles
 from portal_lake.llm.line_sketches import Jaccard, first_lines
-from portal_lake.operators.joins import Lookup
+from portal_lake.operators.joins import Lookup, salted_join
 from portal_lake.settings import MATCHES_PER_TILE, ROWS_PER_SALT
 from portal_lake.workspace import materialize
 
@@ -58,7 +58,9 @@ def _later_matches(firsts: DataFrame, texts: DataFrame, jaccard: Jaccard) -> Dat
 
     # These postings have not seen all their candidates: they stopped early, or met only one salt of their word.
     partly_searched = proposals.where("has_more").unionByName(crowded.attach(postings), allowMissingColumns=True)
-    probes = materialize(partly_searched.select(*_LINE, "size", "token").join(matched, _LINE, "anti").distinct())
+    # Not an anti join, which Spark would move below the join with the crowded words, and so apply to all lines.
+    marked = partly_searched.join(matched.withColumn("is_settled", F.lit(True)), _LINE, "left")
+    probes = materialize(marked.where(F.isnull("is_settled")).select(*_LINE, "size", "token").distinct())
     if probes.isEmpty():
         return matched
     return matched.union(_search_in_full(probes, postings, texts, jaccard))
@@ -75,10 +77,10 @@ def _verify(proposals: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFra
     )
     proposed = pairs.select("partner.other_doc", "partner.other_line").toDF(*_LINE).distinct()
     contents = materialize(_with_lines(pairs.unionByName(proposed, allowMissingColumns=True), texts))
-    earlier = Lookup.of(contents.where(F.isnull("partner")).select(*_LINE, "line").toDF(*_OTHER, "other"), _OTHER)
+    earlier = contents.where(F.isnull("partner")).select(*_LINE, "line").toDF(*_OTHER, "other")
     overlap = F.size(F.array_intersect(words(F.col("line")), words(F.col("other")))).cast("bigint")
-    both = earlier.attach(contents.where(F.isnotnull("partner")).select(*_LINE, "line", "partner.*"))
-    return both.where(jaccard.is_met(overlap, F.col("sizes"))).select(*_LINE)
+    both = salted_join(contents.where(F.isnotnull("partner")).select(*_LINE, "line", "partner.*"), earlier, _OTHER)
+    return both.where(jaccard.is_met(overlap, F.col("sizes"))).select(*_LINE).distinct()
 
 
 def _search_in_full(probes: DataFrame, postings: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFrame:
@@ -129,7 +131,7 @@ def _share(shares: Column) -> Column:
 def _with_lines(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the ``line`` that each row names. The rows travel to their documents, where the lines are picked."""
     by_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct(*wanted.drop("doc_id").columns)).alias("wanted"))
-    split = Lookup.of(by_doc, ["doc_id"]).attach(texts).select("doc_id", "wanted", once(lines(F.col("text"))).alias("lines"))
+    split = Lookup.of(by_doc, ["doc_id"]).attach(texts).withColumn("lines", once(lines(F.col("text"))))
     picked = F.transform("wanted", lambda row: row.withField("line", F.get("lines", row.line_no)))
     return split.select("doc_id", F.inline(picked)).where(F.isnotnull("line"))
 
