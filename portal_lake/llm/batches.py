@@ -1,7 +1,6 @@
 """Array helpers for the Python side of tasks, which works on a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -10,11 +9,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from xxhash import xxh3_64_intdigest
 
 from portal_lake.settings import MIB, SHUFFLE_PARTITIONS
 
-CHUNK_BYTES = 4 * MIB
+# Small enough for the arrays made from a chunk to stay in the cache of a core.
+CHUNK_BYTES = MIB
 
 Columns = dict[str, pa.Array | np.ndarray | Sequence]
 Step = Callable[[pa.RecordBatch], Columns]
@@ -53,8 +52,18 @@ def as_strings(texts: pa.Array) -> Iterator[str]:
     return (text.decode(errors="replace") for text in as_bytes(texts))
 
 
-def hashes(texts: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, as_bytes(texts)), np.uint64, len(texts))
+def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds of the texts, and the bytes of all of them, without copying those."""
+    values = texts.cast(pa.large_binary())
+    _, bounds, content = values.buffers()
+    bounds = np.frombuffer(bounds, np.int64)[values.offset : values.offset + len(values) + 1]
+    return bounds - bounds[0], np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
+
+
+def sliced_bytes(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``content`` between consecutive ``bounds``, without copying them."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * content.itemsize), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
@@ -75,23 +84,6 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
 
 
-@dataclass(frozen=True)
-class Words:
-    """The words of some texts in order: for each its place in ``vocabulary`` and the row of its text."""
-
-    vocabulary: pa.Array
-    codes: np.ndarray
-    rows: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Words":
-        pieces = pc.ascii_split_whitespace(texts)
-        encoded = pieces.flatten().dictionary_encode()
-        codes = encoded.indices.to_numpy()
-        is_word = codes != encoded.dictionary.index("").as_py()
-        return cls(encoded.dictionary, codes[is_word], pc.list_parent_indices(pieces).to_numpy()[is_word])
-
-
 def _map_chunks(
     rows: DataFrame, chunks: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], step: Step, schema: str
 ) -> DataFrame:

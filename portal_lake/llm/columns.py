@@ -23,7 +23,7 @@ def word_count(text: Column) -> Column:
 
 
 def has_word(text: Column) -> Column:
-    return F.btrim(text, F.lit(" \t\n\v\f\r")) != ""
+    return F.ltrim(text, F.lit(" \t\n\v\f\r")) != ""
 
 
 def lines(text: Column) -> Column:

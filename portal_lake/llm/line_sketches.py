@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portal_lake.llm.batches import Columns, Words, hashes, map_texts, offsets, ranges, run_bounds, text_chunks
+from portal_lake.llm.batches import Columns, map_texts, offsets, ranges, run_bounds, text_chunks
+from portal_lake.llm.words import Words, hashed_words, hashes
 
 # Words are counted in this many hashed cells, so the table that tasks receive has 1 MiB for any vocabulary.
 _RARITY_CELLS = 1 << 20
@@ -83,9 +84,8 @@ def _commonness(texts: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(_RARITY_CELLS, np.int64)
-        for words in (Words.of(chunk["text"]) for chunk in text_chunks(batches)):
-            occurrences = np.bincount(words.codes, minlength=len(words.vocabulary))
-            np.add.at(table, hashes(words.vocabulary) % _RARITY_CELLS, occurrences)
+        for chunk in text_chunks(batches):
+            np.add.at(table, _cells(hashed_words(chunk["text"])), 1)
         rows = table.reshape(-1, _CELLS_PER_ROW)
         filled = np.flatnonzero(rows.any(axis=1))
         counts = pa.ListArray.from_arrays(np.arange(len(filled) + 1) * _CELLS_PER_ROW, rows[filled].ravel())
@@ -99,6 +99,10 @@ def _commonness(texts: DataFrame) -> np.ndarray:
     return np.ceil(4 * np.log2(1 + table.ravel())).astype(np.uint8)
 
 
+def _cells(hashed: np.ndarray) -> np.ndarray:
+    return hashed.view(np.int64) & (_RARITY_CELLS - 1)
+
+
 def _sketch_lines(jaccard: Jaccard, commonness: np.ndarray, chunk: pa.RecordBatch) -> Columns:
     lines = pc.split_pattern(chunk["text"], "\n")
     lines_per_doc = lines.value_lengths().to_numpy()
@@ -125,7 +129,7 @@ def _sketch_lines(jaccard: Jaccard, commonness: np.ndarray, chunk: pa.RecordBatc
 def _tokens_by_rarity(words: Words, commonness: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The line and the hash of each line's distinct words, the rarest first."""
     hashed = hashes(words.vocabulary)
-    by_rarity = np.argsort(commonness[hashed % _RARITY_CELLS].astype(np.uint64) << 56 | hashed >> 8)
+    by_rarity = np.argsort(commonness[_cells(hashed)].astype(np.uint64) << 56 | hashed >> 8)
     rank = np.empty_like(by_rarity)
     rank[by_rarity] = np.arange(len(rank))
     pairs = np.sort(words.rows << 32 | rank[words.codes])

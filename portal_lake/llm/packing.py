@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portal_lake.llm.batches import Columns, map_texts, offsets
+from portal_lake.llm.batches import Columns, map_texts, offsets, sliced_bytes
 from portal_lake.llm.columns import doc_id, whole_text
-from portal_lake.llm.tokenizing import TextEncoder, sliced_bytes
+from portal_lake.llm.tokenizing import TextEncoder
 from portal_lake.operators.joins import Lookup
 from portal_lake.operators.ordering import Ordered, sum_before
 from portal_lake.workspace import materialize

@@ -7,10 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from portal_lake.llm.batches import Words, hashes
+from portal_lake.llm.words import Words, hashes, mixed
 
-# An odd constant with well-spread bits, which turns small numbers into hashes.
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _STEM_LENGTHS = (4, 6)
 
 
@@ -42,7 +40,7 @@ def hashed_features(texts: pa.Array, bits: int) -> SparseRows:
     words = Words.of(texts)
     terms = pc.utf8_lower(pc.ascii_trim(words.vocabulary, string.punctuation))
     forms = [terms, *(pc.utf8_slice_codeunits(terms, 0, length) for length in _STEM_LENGTHS)]
-    hashed = [_styles(words), *(_hash_once_each(form)[words.codes] for form in forms)]
+    hashed = [_styles(words), *(hashes(form)[words.codes] for form in forms)]
     cells = np.concatenate([words.rows << bits | (each >> (64 - bits)).view(np.int64) for each in hashed])
     filled, counts = np.unique(cells, return_counts=True)
     rows = filled >> bits
@@ -51,14 +49,9 @@ def hashed_features(texts: pa.Array, bits: int) -> SparseRows:
     return SparseRows(bounds, (filled - (rows << bits)).astype(np.int32), values.astype(np.float32))
 
 
-def _hash_once_each(forms: pa.Array) -> np.ndarray:
-    distinct = forms.dictionary_encode()
-    return hashes(distinct.dictionary)[distinct.indices.to_numpy()]
-
-
 def _styles(words: Words) -> np.ndarray:
     closing = pc.utf8_slice_codeunits(words.vocabulary, -1)
     mark = pc.index_in(closing, pa.array(list(string.punctuation))).fill_null(-1).to_numpy()
     look = 2 * (mark + 2) + pc.utf8_is_upper(words.vocabulary).to_numpy(zero_copy_only=False)
     stutters = (np.diff(words.codes, prepend=-1) == 0) & (np.diff(words.rows, prepend=-1) == 0)
-    return (2 * look[words.codes] + stutters).astype(np.uint64) * _MIXER
+    return mixed((2 * look[words.codes] + stutters).astype(np.uint64))

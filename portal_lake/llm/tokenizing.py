@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from portal_lake.llm.batches import as_bytes, as_strings, offsets
+from portal_lake.llm.batches import as_bytes, as_strings, joined_bytes, offsets, sliced_bytes
 
 ID_TYPE = np.dtype("<u4")
 
@@ -46,7 +46,7 @@ class TextEncoder:
         fragments, text_bounds = _fragments(texts)
         coded = fragments.dictionary_encode()
         ids = pa.array(self._look_up(as_bytes(coded.dictionary).tolist()), pa.large_binary()).take(coded.indices)
-        bounds, content = _buffers(ids)
+        bounds, content = joined_bytes(ids)
         return content.view(ID_TYPE), np.diff(bounds[text_bounds]) // ID_TYPE.itemsize
 
     def _look_up(self, fragments: list[bytes]) -> list[bytes]:
@@ -67,7 +67,8 @@ class TextEncoder:
         byte_bounds = offsets(np.fromiter(map(len, learned), np.int64))
         bounds = np.searchsorted(offsets(self._widths[ids]), byte_bounds) * ID_TYPE.itemsize
         content = ids.tobytes()
-        self._known.update(zip(learned, (content[start:stop] for start, stop in pairwise(bounds.tolist())), strict=True))
+        parts = (content[start:stop] for start, stop in pairwise(bounds.tolist()))
+        self._known.update(zip(learned, parts, strict=True))
         self._known_bytes += len(learned) * _BYTES_PER_ENTRY + len(content) + byte_bounds[-1]
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
@@ -90,7 +91,7 @@ class TextEncoder:
 
 
 def _is_plain_byte_bpe(definition: dict) -> bool:
-    """Whether the tokenizer spells out every byte, splits by the standard pattern, and has no token that spans a cut."""
+    """Whether the tokenizer spells out every byte, splits by the standard pattern, and has no token across a cut."""
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     return (
         model.get("type") == "BPE"
@@ -112,23 +113,10 @@ def _is_bracketed_name(token: dict) -> bool:
 
 def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut before each space that precedes a word, and the bounds of each text's fragments."""
-    text_bounds, content = _buffers(texts.cast(pa.large_binary()))
+    text_bounds, content = joined_bytes(texts)
     is_cut = np.zeros(len(content) + 1, bool)
     spaces = np.flatnonzero(content[:-1] == 0x20)
     is_cut[spaces] = _STARTS_WORD[content[spaces + 1]]
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     return sliced_bytes(content, cuts), np.searchsorted(cuts, text_bounds)
-
-
-def sliced_bytes(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The bytes of ``content`` between consecutive ``bounds``, without copying them."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * content.itemsize), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-
-
-def _buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """The inverse of :func:`sliced_bytes`."""
-    _, bounds, content = values.buffers()
-    bounds = np.frombuffer(bounds, np.int64)[values.offset : values.offset + len(values) + 1]
-    return bounds - bounds[0], np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
