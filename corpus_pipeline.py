@@ -6,6 +6,10 @@ length, ties and empty tables are treated as the stage's operator describes. A s
 so by ``doc_id``: it keeps one row of a repeated id, and none whose id is null.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,11 +21,16 @@ from portal_lake.llm.packing import pack_documents
 from portal_lake.llm.plans import piece_manifest
 from portal_lake.llm.quality_rules import judge_documents
 from portal_lake.llm.simhash import simhash_groups
-from portal_lake.workspace import materialize
+from portal_lake.session import build_session
+from portal_lake.sources.lake import Lake
+from portal_lake.sources.table_writer import write_table
+from portal_lake.workspace import fresh_location, scratch_scope
 
 # The earlier stages have removed repetition, so the sources are evened out by thinning the large ones.
 MIXING_GOAL = MixingGoal(budget=0.8, max_epochs=1.0)
 
+logger = logging.getLogger(__name__)
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality rules keep."""
@@ -59,16 +68,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each one's result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` table. Each one's result is written as Parquet and read by the next.
+
+    Results go to a folder per stage in ``output_dir``, by default a new one in ``spark.checkpoint.dir``. A run that
+    stopped goes on after its last finished stage if it is given the same folder again.
+    """
+    output = Lake(spark, output_dir or fresh_location(spark, "corpus"))
+    output.recover()
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not output.folder.data_files(name):
+            logger.info("Writing %s", output.folder.uri(name))
+            with scratch_scope(spark):
+                write_table(output, stage(spark, docs, sf_dir), name)
+        docs = output.read(name)
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="folder for the result of each stage")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logger.setLevel(logging.INFO)
+    logger.info("Packed %d sequences", run(build_session(), args.data_dir, args.output_dir).count())
+
+
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row for each ``doc_id`` in ``chosen``: that with the greatest text, should the id be repeated."""
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
     single = set_aside(docs).withColumn("rank", rank).where(F.col("rank") == 1)
     return brought_back(single.join(chosen.select("doc_id").distinct(), "doc_id", "semi"), docs)
+
+
+if __name__ == "__main__":
+    main()
