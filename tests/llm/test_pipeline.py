@@ -58,11 +58,14 @@ def test_mixing_thins_the_large_source_and_repeats_nothing(spark):
     assert rows_of(counts) == [("large", 700, 700), ("small", 100, 100)]
 
 
-def test_the_whole_pipeline_packs_clean_documents_and_no_junk(spark, data_root):
+def test_the_whole_pipeline_packs_clean_documents_and_no_junk(spark, data_root, tmp_path, monkeypatch):
     data_dir = data_root / "sf0.01"
-    packed = corpus_pipeline.run(spark, str(data_dir))
+    packed = corpus_pipeline.run(spark, str(data_dir), str(tmp_path))
     whole = packed.groupBy("doc_id", "doc_tokens").agg(F.sum("length").alias("packed"))
     assert whole.where(F.col("packed") != F.col("doc_tokens")).isEmpty()
     labels = spark.read.parquet(str(data_dir / "labels.parquet")).join(whole, "doc_id", "left")
     [(_, junk), (_, sound)] = rows_of(labels.groupBy("quality").agg(F.count("packed") / F.count("*")))
     assert junk < 0.05 and sound > 0.55
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name in STAGES])
+    assert corpus_pipeline.run(spark, str(data_dir), str(tmp_path)).count() == packed.count()
