@@ -16,12 +16,12 @@ from portal_lake.functions.evaluation import once
 from portal_lake.llm.batches import map_buckets
 from portal_lake.llm.columns import brought_back, doc_id, has_word, lines, set_aside, whole_text, words
 from portal_lake.llm.line_filters import PROPOSALS, propose_partners, search_tiles
+from portal_lake.llm.line_postings import LINE, index_prefixes
 from portal_lake.llm.line_sketches import Jaccard, first_lines
 from portal_lake.operators.joins import Lookup, salted_join
-from portal_lake.settings import MATCHES_PER_TILE, ROWS_PER_SALT
+from portal_lake.settings import MATCHES_PER_TILE
 from portal_lake.workspace import materialize
 
-_LINE = ["doc_id", "line_no"]
 _OTHER = ["other_doc", "other_line"]
 
 
@@ -39,7 +39,7 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     jaccard = Jaccard.at_least(threshold)
     texts = docs.select(doc_id(), whole_text()).where(F.col("doc_id").isNotNull())
     firsts = materialize(first_lines(texts, jaccard))
-    unique = firsts.join(_later_matches(firsts, texts, jaccard), _LINE, "anti")
+    unique = firsts.join(_later_matches(firsts, texts, jaccard), LINE, "anti")
     numbers = Lookup.of(unique.groupBy("doc_id").agg(F.collect_list("line_no").alias("numbers")), ["doc_id"])
     rebuilt = _with_rest(numbers.attach(set_aside(docs), "left"))
     removed = F.greatest(F.array_size("lines") - F.array_size("rest"), F.lit(0)).cast("bigint")
@@ -48,19 +48,18 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def _later_matches(firsts: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The lines of ``firsts`` that are similar to an earlier one."""
-    postings = firsts.select(*_LINE, "size", "bits", "upper_bits", F.posexplode("prefix").alias("position", "token"))
-    salts = F.ceil(F.count("*") / ROWS_PER_SALT.of(firsts.sparkSession)).alias("salts")
-    crowded = Lookup.of(postings.groupBy("token").agg(salts).where("salts > 1"), ["token"])
-    bucket = F.shiftleft(F.col("token").cast("bigint"), 32) + _share(F.coalesce("salts", F.lit(1)))
+    postings, crowded = index_prefixes(firsts, jaccard)
+    bucket = F.col("token").bitwiseXOR(F.shiftleft(_share(F.coalesce("salts", F.lit(1))), 32))
     salted = crowded.attach(postings, "left").withColumn("bucket", bucket).drop("token", "salts")
     proposals = materialize(map_buckets(salted, ["bucket"], partial(propose_partners, jaccard), PROPOSALS))
     matched = materialize(_verify(proposals, texts, jaccard))
 
-    # These postings have not seen all their candidates: they stopped early, or met only one salt of their word.
-    partly_searched = proposals.where("has_more").unionByName(crowded.attach(postings), allowMissingColumns=True)
-    # Not an anti join, which Spark would move below the join with the crowded words, and so apply to all lines.
-    marked = partly_searched.join(matched.withColumn("is_settled", F.lit(True)), _LINE, "left")
-    probes = materialize(marked.where(F.isnull("is_settled")).select(*_LINE, "size", "token").distinct())
+    # These postings have not seen all their candidates: they stopped early, or met only one salt of their token.
+    stopped_early = proposals.where("has_more").withColumnRenamed("bucket", "token")
+    partly_searched = stopped_early.unionByName(crowded.attach(postings), allowMissingColumns=True)
+    # Not an anti join, which Spark would move below the join with the crowded tokens, and so apply to all lines.
+    marked = partly_searched.join(matched.withColumn("is_settled", F.lit(True)), LINE, "left")
+    probes = materialize(marked.where(F.isnull("is_settled")).select(*LINE, "size", "token").distinct())
     if probes.isEmpty():
         return matched
     return matched.union(_search_in_full(probes, postings, texts, jaccard))
@@ -70,21 +69,21 @@ def _verify(proposals: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFra
     """The lines that are similar to a partner that they proposed. Each text is moved once, to meet its partner's."""
     partner = F.struct(*_OTHER, (F.col("size").cast("bigint") + F.col("other_size")).alias("sizes")).alias("partner")
     pairs = materialize(
-        proposals.groupBy(*_LINE, partner)
+        proposals.groupBy(*LINE, partner)
         .agg((F.bool_or("has_more") | (F.count("*") >= F.max("words_needed"))).alias("is_candidate"))
         .where("is_candidate")
         .drop("is_candidate")
     )
-    proposed = pairs.select("partner.other_doc", "partner.other_line").toDF(*_LINE).distinct()
+    proposed = pairs.select("partner.other_doc", "partner.other_line").toDF(*LINE).distinct()
     contents = materialize(_with_lines(pairs.unionByName(proposed, allowMissingColumns=True), texts))
-    earlier = contents.where(F.isnull("partner")).select(*_LINE, "line").toDF(*_OTHER, "other")
+    earlier = contents.where(F.isnull("partner")).select(*LINE, "line").toDF(*_OTHER, "other")
     overlap = F.size(F.array_intersect(words(F.col("line")), words(F.col("other")))).cast("bigint")
-    both = salted_join(contents.where(F.isnotnull("partner")).select(*_LINE, "line", "partner.*"), earlier, _OTHER)
-    return both.where(jaccard.is_met(overlap, F.col("sizes"))).select(*_LINE).distinct()
+    both = salted_join(contents.where(F.isnotnull("partner")).select(*LINE, "line", "partner.*"), earlier, _OTHER)
+    return both.where(jaccard.is_met(overlap, F.col("sizes"))).select(*LINE).distinct()
 
 
 def _search_in_full(probes: DataFrame, postings: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """The lines of ``probes`` that are similar to any earlier line with the same prefix word."""
+    """The lines of ``probes`` that are similar to any earlier line with the same token."""
     reach = probes.groupBy("token").agg(
         F.max("doc_id").alias("last_doc"),
         F.min("size").cast("bigint").alias("least"),
@@ -113,7 +112,7 @@ def _search_in_full(probes: DataFrame, postings: DataFrame, texts: DataFrame, ja
 
 
 def _places_in_grid() -> Column:
-    """A probe visits every tile of one row of its word's grid, and each member waits in every tile of one column."""
+    """A probe visits every tile of one row of its token's grid, and each member waits in every tile of one column."""
 
     def place(row: Column, column: Column, is_probe: bool) -> Column:
         return F.struct(F.xxhash64("token", row, column).alias("tile"), F.lit(is_probe).alias("is_probe"))
@@ -125,7 +124,7 @@ def _places_in_grid() -> Column:
 
 
 def _share(shares: Column) -> Column:
-    return F.pmod(F.xxhash64(*_LINE), shares)
+    return F.pmod(F.xxhash64(*LINE), shares)
 
 
 def _with_lines(wanted: DataFrame, texts: DataFrame) -> DataFrame:

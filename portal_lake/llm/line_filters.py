@@ -17,7 +17,7 @@ _PAIRS_AT_ONCE = 500_000
 
 PROPOSALS = """
     doc_id bigint, line_no int, size int, other_doc bigint, other_line int, other_size int, words_needed int,
-    token int, has_more boolean"""
+    bucket bigint, has_more boolean"""
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,7 @@ def propose_partners(jaccard: Jaccard, buckets: pa.RecordBatch) -> Columns:
         "other_line": postings.line_no[earlier],
         "other_size": postings.size[earlier],
         "words_needed": 1 + jaccard.extra_words(np.minimum(postings.size[later], postings.size[earlier])),
-        "token": buckets["bucket"].to_numpy()[later] >> 32,
+        "bucket": buckets["bucket"].to_numpy()[later],
         "has_more": has_more[proposed],
     }
 

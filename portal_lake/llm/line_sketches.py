@@ -26,7 +26,8 @@ _MAX_EXTRA_WORDS = 4
 SHORT_LINE = 72
 
 _SKETCHES = """
-    doc_id bigint, line_no int, set_hash bigint, size int, bits bigint, upper_bits bigint, prefix array<int>"""
+    doc_id bigint, line_no int, set_hash bigint, size int, bits bigint, upper_bits bigint, prefix array<int>,
+    next_word int"""
 
 
 @dataclass(frozen=True)
@@ -69,10 +70,11 @@ def first_lines(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
     Sets count as equal if they agree in size, prefix, bitmap and a 64-bit hash of all words.
     """
     sketches = map_texts(texts, partial(_sketch_lines, jaccard, _commonness(texts)), _SKETCHES)
+    sketch = ("size", "bits", "upper_bits", "prefix", "next_word")
     return (
-        sketches.groupBy("set_hash", "size", "bits", "upper_bits", "prefix")
+        sketches.groupBy("set_hash", *sketch)
         .agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
-        .select("first.*", "size", "bits", "upper_bits", "prefix")
+        .select("first.*", *sketch)
     )
 
 
@@ -123,6 +125,7 @@ def _sketch_lines(jaccard: Jaccard, commonness: np.ndarray, chunk: pa.RecordBatc
         "bits": np.bitwise_xor.reduceat(bit, starts).view(np.int64),
         "upper_bits": upper_half.view(np.int64),
         "prefix": pa.ListArray.from_arrays(offsets(prefix_lengths), prefixes),
+        "next_word": (tokens[starts + np.minimum(prefix_lengths, sizes - 1)] >> 32).astype(np.int32),
     }
 
 

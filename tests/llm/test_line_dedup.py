@@ -29,7 +29,7 @@ def edited_lines(seed: int) -> list[str]:
     """Families of lines of many lengths, edited about as much as the threshold allows."""
     chance = random.Random(seed)
     vocabulary = [f"w{n}" for n in range(900)]
-    families = [chance.sample(vocabulary[: 3 * size], size) for size in (1, 2, 4, 5, 9, 10, 10, 20, 45, 70, 130, 280)]
+    families = [chance.sample(vocabulary[: 3 * size], size) for size in (1, 2, 4, 5, 9, 10, 10, 20, 45, 80, 130, 430)]
 
     def line() -> str:
         original = chance.choice([*families, *[families[7]] * 5])
@@ -41,7 +41,7 @@ def edited_lines(seed: int) -> list[str]:
     return ["\n".join(line() for _ in range(chance.randint(1, 6))) for _ in range(170)]
 
 
-@pytest.mark.parametrize(("threshold", "is_large"), [(0.8, False), (0.8, True), (0.5, False), (0.9, True), (1, False)])
+@pytest.mark.parametrize(("threshold", "is_large"), [(0.8, False), (0.8, True), (0.5, True), (0.9, False), (1, False)])
 def test_removed_lines_equal_brute_force(spark, threshold, is_large):
     texts = edited_lines(seed=int(10 * threshold) + is_large)
     with configured(spark, AS_IF_LARGE | {MATCHES_PER_TILE.key: "100"} if is_large else {}):
