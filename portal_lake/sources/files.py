@@ -11,7 +11,7 @@ from math import ceil
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -26,6 +26,7 @@ _OPEN_COST = 2 * 1024
 _BATCH_BYTES = 16 * MIB
 # A task reads about this many shares, so that chance does not leave one with much more than the others.
 _SHARES_PER_TASK = 4
+_FILES_PER_SORT = 100_000
 # On an object store a move is a request that mostly waits, so a task keeps several open.
 _OPEN_MOVES = 16
 
@@ -70,23 +71,25 @@ def look_up_files(folder: Folder, keys: DataFrame) -> DataFrame:
     return materialize(flat_map(spread(keys), look_up, _LISTING))
 
 
-def share_out(files: DataFrame, group: str, least_bytes: int = 0) -> DataFrame:
-    """Deal a listing out to tasks that take about equally long to read it, each in the order of ``object_key``.
+def share_out(files: DataFrame, group: str | None = None, least_bytes: int = 0) -> DataFrame:
+    """Deal a listing out to tasks that take about equally long to read it, in runs of neighbours in ``object_key``.
 
-    The files of one ``group`` stay together, unless they fill several shares of at least ``least_bytes``. Where
-    files have a ``part_no``, a share is a run of neighbours. ``files`` is read twice.
+    The files of one ``group`` stay together, unless they fill several shares of at least ``least_bytes``.
+    ``files`` is read twice.
     """
     spark, cost = files.sparkSession, F.coalesce("size_bytes", F.lit(0)) + _OPEN_COST
-    groups = Lookup.of(files.groupBy(group).agg(F.sum(cost).alias("_cost"), F.count("*").alias("_files")), [group])
+    grouped = files.withColumn("_group", F.col(group) if group else F.lit(""))
+    sizes = grouped.groupBy("_group").agg(F.sum(cost).alias("_cost"), F.count("*").alias("_files"))
+    groups = Lookup.of(sizes, ["_group"])
     total = groups.rows.agg(F.sum("_cost")).first()[0] or 1
     tasks = max(ceil(total / BYTES_PER_TASK.of(spark)), spark.sparkContext.defaultParallelism)
     shares = F.greatest(F.floor(F.col("_cost") / max(total / tasks / _SHARES_PER_TASK, least_bytes)), F.lit(1))
-    share = F.pmod(F.xxhash64("object_key"), shares)
-    if "part_no" in files.columns:
-        share = F.floor(F.coalesce("part_no", F.lit(0)) * shares / F.col("_files"))
-    task = F.pmod(F.hash(group) + share, F.lit(tasks)).cast("int")
-    dealt = groups.attach(files).repartitionById(tasks, task)
-    return dealt.select(files.columns).sortWithinPartitions(group, "object_key")
+    # A large group is not sorted as a whole: a file is about as far through a random part of it as through all.
+    part = Window.partitionBy("_group", F.pmod(F.xxhash64("object_key"), F.ceil(F.col("_files") / _FILES_PER_SORT)))
+    progress = (F.sum(cost).over(part.orderBy("object_key")) - cost) / F.sum(cost).over(part)
+    task = F.pmod(F.hash("_group") + F.floor(progress * shares), F.lit(tasks)).cast("int")
+    dealt = groups.attach(grouped).withColumn("_task", task).repartitionById(tasks, "_task")
+    return dealt.select(files.columns).sortWithinPartitions("object_key")
 
 
 def read_files(folder: Folder, files: DataFrame, least_bytes: int = 0) -> DataFrame:
