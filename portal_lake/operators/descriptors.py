@@ -11,10 +11,13 @@ from portal_lake.functions import descriptor, naming
 from portal_lake.functions.evaluation import once
 from portal_lake.functions.json_text import json_members
 from portal_lake.functions.naming import DATASET_KEY
+from portal_lake.functions.times import from_epoch_seconds
 from portal_lake.operators.ordering import Ordered, following, latest, previous, sum_before
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
+_SECONDS_PER_DAY = 86_400
+
 
 def good_fetches(fetches: DataFrame) -> DataFrame:
     return fetches.where(_is_good())
@@ -27,18 +30,43 @@ def current_descriptors(fetches: DataFrame) -> DataFrame:
 
 def scan_fetches(fetches: DataFrame) -> DataFrame:
     """Every dataset that was asked for, with its current descriptor, if any, and its counts of fetches."""
+    # In the order in which the current descriptors are grouped, so that their text is not shuffled again.
+    key = list(reversed(DATASET_KEY))
     counts = (
         fetches.select(*DATASET_KEY, "fetch_id", _is_good().alias("is_good"))
         .distinct()
-        .groupBy(*DATASET_KEY)
+        .groupBy(key)
         .agg(F.count("*").alias("fetches"), F.count_if(~F.col("is_good")).alias("bad_fetches"))
     )
     title = descriptor.descriptor_field(F.col("raw_json"), "name").alias("title")
-    return counts.join(current_descriptors(fetches).hint("merge"), list(DATASET_KEY), "left").select(
+    return counts.join(current_descriptors(fetches).hint("merge"), key, "left").select(
         *DATASET_KEY, "fetch_id", "fetched_at", title, "raw_json", "fetches", "bad_fetches"
     )
 
 
+def update_cadence(fetches: DataFrame) -> DataFrame:
+    """How often each dataset's rows change, going by the times of last update that its good fetches have shown.
+
+    With two or more such times, ``next_expected`` is the last one plus the mean of the gaps between them. Updates
+    between two fetches are seen as one, so the true gap may be shorter.
+    """
+    seconds = descriptor.descriptor_field(F.col("raw_json"), "rowsUpdatedAt", "bigint")
+    updates = good_fetches(fetches).select(*DATASET_KEY, once(seconds).alias("second"))
+    second = F.col("second")
+    mean_gap = F.try_divide(F.max(second) - F.min(second), F.count("*") - 1)
+    return (
+        updates.where(from_epoch_seconds(second).isNotNull())
+        .distinct()
+        .groupBy(*DATASET_KEY)
+        .agg(
+            F.count("*").alias("updates_seen"),
+            from_epoch_seconds(F.max(second)).alias("last_update"),
+            (mean_gap / _SECONDS_PER_DAY).alias("mean_gap_days"),
+            from_epoch_seconds(F.max(second) + F.floor(mean_gap)).alias("next_expected"),
+        )
+    )
+
+
 def validate_fetches(fetches: DataFrame) -> DataFrame:
     """The verdict on each fetch. Repeats are dropped after the text has been, which keeps the shuffle small."""
     raw_json = F.col("raw_json")

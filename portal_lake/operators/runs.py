@@ -7,6 +7,7 @@ from portal_lake.functions import naming
 from portal_lake.functions.descriptor import UNKNOWN_LICENSE, descriptor_field
 from portal_lake.functions.naming import DATASET_KEY
 from portal_lake.functions.times import from_epoch_seconds, milliseconds_between
+from portal_lake.operators.joins import salted_join
 from portal_lake.operators.ordering import Ordered, latest, max_before
 
 STEPS = ("describe", "stage", "publish", "register")
@@ -141,5 +142,29 @@ def step_reliability(run_log: DataFrame) -> DataFrame:
     )
 
 
+def failure_causes(run_log: DataFrame) -> DataFrame:
+    """Per portal, step and ``cause``: the runs that failed so, how many of them recovered, and when it was seen.
+
+    A cause is the first line of an error with its quoted texts and numbers masked. A run has recovered if the
+    step succeeded afterwards, so a cause from which few runs recover is not worth retrying.
+    """
+    first_line = F.trim(F.substring_index(F.coalesce("error_text", F.lit("")), "\n", 1))
+    cause = F.regexp_replace(F.regexp_replace(first_line, '"[^"]*"', '"?"'), "[0-9]+", "#").alias("cause")
+    step, time = [*RUN_KEY, "step_name"], F.col("logged_at")
+    failures = run_log.where(F.col("outcome") == "failed").groupBy(*step, cause)
+    successes = run_log.where(F.col("outcome") == "succeeded").groupBy(*step).agg(F.max(time).alias("succeeded_at"))
+    return (
+        salted_join(failures.agg(F.min(time).alias("first"), F.max(time).alias("last")), successes, step, "left")
+        .groupBy("portal", "step_name", "cause")
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(F.col("succeeded_at") >= F.col("last")).alias("recovered"),
+            F.count_distinct("dataset_id").alias("datasets"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
+        )
+    )
+
+
 def _succeeded(step: str) -> Column:
     return (F.col("step_name") == step) & (F.col("outcome") == "succeeded")

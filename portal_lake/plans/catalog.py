@@ -78,6 +78,11 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.overlapping_runs(read_input(spark, data_dir, "run_log"))
 
 
+def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why ingest steps fail on each portal, and which failures a retry overcomes."""
+    return runs.failure_causes(read_input(spark, data_dir, "run_log"))
+
+
 def step_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each step of the ingest succeeds, fails, stops or is retried, by portal."""
     return runs.step_reliability(read_input(spark, data_dir, "run_log"))

@@ -72,6 +72,11 @@ def similar_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.similar_schemas(fetched_descriptors(spark, data_dir))
 
 
+def update_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each dataset is updated and when to expect that next, for scheduling its refreshes."""
+    return descriptors.update_cadence(read_input(spark, data_dir, "descriptor_fetches"))
+
+
 def view_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset that every derived view ultimately comes from."""
     return lineage.view_lineage(fetched_descriptors(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portal_lake.operators import overlap, pages
+from portal_lake.operators import overlap, pages, staleness
 from portal_lake.plans.common import keep, listed_datasets, open_lake
 from portal_lake.sources.inputs import read_input
 
@@ -25,6 +25,12 @@ def download_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.download_gaps(read_input(spark, data_dir, "api_pages"))
 
 
+def download_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each dataset has moved on since its download, to choose between a repair and a new download."""
+    served = read_input(spark, data_dir, "served_rows")
+    return staleness.download_staleness(listed_datasets(spark, data_dir), _pages(spark, data_dir), served)
+
+
 def repeated_page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows delivered more than once within a download, as happens when paging without an order."""
     return pages.repeated_rows(_pages(spark, data_dir))

@@ -221,3 +221,28 @@ def test_the_search_scores_whole_words_by_bm25(spark, tables):
     found = rows_of(catalog.catalog_search(spark, tables(descriptor_fetches=answers)), "place", "dataset_id", "score")
     rarity = math.log(1 + 1.5 / 2.5)
     assert found == [(1, "b", pytest.approx(rarity * 2.2 / 1.75)), (2, "a", pytest.approx(rarity * 4.4 / 3.65))]
+
+
+def test_failures_share_a_cause_if_they_differ_in_values_only(spark, tables):
+    lines = log(
+        ("d", 1, "publish", "failed", 1),
+        ("e", 2, "publish", "failed", 5),
+        ("e", 2, "stage", "failed", 3),
+        ("d", 1, "publish", "succeeded", 2),
+        ("e", 2, "publish", "succeeded", 4),
+    )
+    lines[0]["error_text"], lines[1]["error_text"] = 'bad "1.5" in row 7', 'bad "x" in row 12\n  while retrying'
+    assert rows_of(catalog.failure_causes(spark, tables(run_log=lines * 2))) == [
+        ("p", "publish", 'bad "?" in row #', 2, 1, 2, second(1), second(5)),
+        ("p", "stage", "", 1, 0, 1, second(3), second(3)),
+    ]
+
+
+def test_the_next_update_is_expected_one_mean_gap_after_the_last(spark, tables):
+    days = {"often": (0, 0, 1, 4, 10**9), "once": (2,), "never": ()}
+    answers = [descriptor(name, rowsUpdatedAt=86_400 * number) for name, numbers in days.items() for number in numbers]
+    data_dir = tables(descriptor_fetches=fetches(*answers, descriptor("never", rowsUpdatedAt="yesterday")))
+    assert rows_of(descriptors.update_cadence(spark, data_dir)) == [
+        ("p", "often", 3, datetime(1970, 1, 5), 2.0, datetime(1970, 1, 7)),
+        ("p", "once", 1, datetime(1970, 1, 3), None, None),
+    ]

@@ -65,6 +65,16 @@ def test_gaps_come_from_failed_short_and_unreadable_pages(spark, tables):
     assert of_dataset(downloads.download_gaps(spark, tables(api_pages=responses * 2))) == [(0, 2, 2), (5, 4, 2)]
 
 
+def test_a_download_is_compared_with_the_served_rows_offset_by_offset(spark, tables):
+    served = ['{"a":"0"}', '{"b":"","a":1.50,"undeclared":1}', '{"a":"edited"}', '{"a":']
+    data_dir = tables(
+        datasets=[dataset("d", a="double", b="string"), dataset("empty", a="string")],
+        served_rows=[(10 * offset, "d", text) for offset, text in enumerate(served)],
+        api_pages=[response(1, "d", 1, [["a"], ["1.50"], ["2"], ["3"], ["4"]])],
+    )
+    assert rows_of(downloads.download_staleness(spark, data_dir)) == [("d", 1, 2, 1, 1), ("empty", 0, 0, 0, 0)]
+
+
 def test_json_cells_keep_the_spelling_of_their_numbers(spark, tables):
     data_dir = tables(api_pages=[response(1, "d", 0, '[{"a":0.0005,"b":{"at":[1e400, 12345678901234567.89]}}]')])
     cells = rows_of(downloads.json_page_rows(spark, data_dir), "field_name", "cell_value")
