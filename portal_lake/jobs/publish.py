@@ -77,10 +77,9 @@ def publish_files(lake: Lake, listed: Lookup, files: DataFrame, options: Publish
     options.check(lake.spark)
     targets = table_targets(listed)
     # A row without a file for each dataset, so that one without files still reaches the writer.
-    folders = targets.rows.select("*", naming.stage_path().alias("object_key"))
-    sources = targets.attach(files.select("dataset_id", "object_key", "size_bytes"))
-    listing = sources.unionByName(folders, allowMissingColumns=True)
-    contents = read_files(lake.folder, listing, options.layout.least_input_bytes)
+    folders = targets.rows.select("dataset_id", naming.stage_path().alias("object_key"))
+    listing = files.unionByName(folders, allowMissingColumns=True)
+    contents = read_files(lake.folder, listing, targets, options.layout.least_input_bytes)
     with lake.draft() as draft:
         logger.info("Converting staged files to tables in %s", draft.folder.root)
         written, notes = write_data_files(draft.folder, file_chunks(contents), options.layout)
@@ -155,10 +154,12 @@ def commit_tables(draft: Draft, drafted: Publication, options: PublishOptions) -
 
 def table_totals(data_files: DataFrame) -> DataFrame:
     """``row_count`` and ``null_cells`` of each table."""
+    return data_files.groupBy("table_path").agg(*_totals())
+
+
+def _totals() -> tuple[Column, Column]:
     null_cells = F.aggregate("null_counts", F.lit(0).cast("bigint"), lambda total, nulls: total + nulls)
-    return data_files.groupBy("table_path").agg(
-        F.sum("row_count").alias("row_count"), F.sum(null_cells).alias("null_cells")
-    )
+    return F.sum("row_count").alias("row_count"), F.sum(null_cells).alias("null_cells")
 
 
 def _commit_parquet(draft: Draft, tables: Lookup, data_files: DataFrame) -> None:
@@ -214,11 +215,11 @@ def _report(datasets: DataFrame, written: DataFrame, notes: DataFrame, options:
     is_refused = F.col("verdict") != "ok"
     is_failed = F.lit(options.on_fault == "fail") & (F.col("ragged_rows") + F.col("bad_values") > 0)
     is_loaded = F.col("status") == "loaded"
-    tallies = notes.groupBy("dataset_id").agg(*(count.alias(name) for name, count in counts.items()))
+    receipts = notes.unionByName(written.select(naming.dataset_of_table(), "*"), allowMissingColumns=True)
+    tallies = receipts.groupBy("dataset_id").agg(*(count.alias(name) for name, count in counts.items()), *_totals())
     return (
         datasets.drop("raw_json")
         .join(tallies, "dataset_id", "left")
-        .join(table_totals(written), "table_path", "left")
         .withColumns({name: F.when(~is_refused, F.coalesce(name, F.lit(0))) for name in counts})
         .withColumn("status", F.when(is_refused, "refused").when(is_failed, "failed").otherwise("loaded"))
         .withColumns({name: F.when(is_loaded, F.col(name)) for name in ("table_path", "row_count", "null_cells")})

@@ -68,13 +68,13 @@ class ResumableDownload:
     def staged(self, listed: Lookup) -> Staged:
         """The datasets that are complete, and the files of all."""
         ledger = self.ledger.fold()
-        return Staged(complete_downloads(listed, ledger), ledger.where(F.col("row_count") > 0))
+        return Staged(Lookup.of(complete_downloads(listed, ledger), listed.keys), ledger.where(F.col("row_count") > 0))
 
     def finish(self, listed: Lookup) -> Staged:
         """Move the complete datasets into the stage and forget them, so that their next download starts afresh."""
         ledger = self.ledger.fold()
         # The ledger lets go first: after a crash in between, it must not name files that have moved.
-        self.ledger.replace(complete_downloads(loadable(listed), ledger).attach(ledger, "anti"))
+        self.ledger.replace(Lookup.of(complete_downloads(loadable(listed), ledger), listed.keys).attach(ledger, "anti"))
         with self.lake.draft() as draft:
             return commit_stage(draft, loadable(listed), ledger)
 

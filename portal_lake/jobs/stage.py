@@ -3,10 +3,9 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from portal_lake.concurrency import concurrently
 from portal_lake.functions import naming
 from portal_lake.functions.csv_text import csv_document
 from portal_lake.operators.datasets import loadable
@@ -60,12 +59,10 @@ def draft_pages(draft: Draft, pages: DataFrame, **measures: Column) -> DataFrame
 def commit_stage(draft: Draft, listed: Lookup, ledger: DataFrame) -> Staged:
     """Make the ledger's files, and the descriptor, the stage of each dataset whose download is complete."""
     lake, descriptor = draft.lake, _loose_key(draft, F.lit(naming.DESCRIPTOR_FILE))
-    complete, numbered = concurrently(
-        lake.spark,
-        lambda: _write_descriptors(lake.folder, complete_downloads(listed, ledger), descriptor),
-        lambda: _number_files(ledger),
-    )
-    files = complete.attach(numbered, "semi")
+    own_file = {"object_key": descriptor, "file_bytes": F.encode("raw_json", "UTF-8")}
+    saving = storage.writing(lake.folder, complete_downloads(listed, ledger).withColumns(own_file))
+    complete = Lookup.of(saving.drop("object_key"), listed.keys)
+    files = materialize(complete.attach(_number_files(ledger), "semi", count_in=ledger))
     moves = files.select("loose_key", "object_key").union(complete.rows.select(descriptor, naming.descriptor_key()))
     folders = complete.rows.select(naming.stage_path())
     if lake.folder.renames_folders:
@@ -100,10 +97,10 @@ def write_pages(folder: Folder, pages: DataFrame, object_key: Column, **measures
     return storage.write_and_list(folder, files)
 
 
-def complete_downloads(listed: Lookup, ledger: DataFrame) -> Lookup:
+def complete_downloads(listed: Lookup, ledger: DataFrame) -> DataFrame:
     """The datasets that have pages in the ledger, all of them readable."""
     complete = ledger.groupBy("dataset_id").agg(F.bool_and(F.col("row_count").isNotNull()).alias("is_complete"))
-    return Lookup.of(listed.rows.join(complete.where("is_complete"), "dataset_id", "semi"), listed.keys)
+    return listed.rows.join(complete.where("is_complete"), "dataset_id", "semi")
 
 
 def restore_stage(lake: Lake, archive: DataFrame) -> None:
@@ -151,18 +148,26 @@ def _loose_key(draft: Draft, name: Column) -> Column:
     return F.concat_ws("/", F.lit(draft.prefix + LOOSE_FOLDER), "dataset_id", name).alias("object_key")
 
 
-def _write_descriptors(folder: Folder, datasets: Lookup, object_key: Column) -> Lookup:
-    storage.write_files(folder, datasets.rows.select(object_key, F.encode("raw_json", "UTF-8").alias("file_bytes")))
-    return datasets
-
-
 def _number_files(ledger: DataFrame) -> DataFrame:
-    """The written pages with their ``part_no`` in the order of offsets, and the key that goes with it."""
-    block = ["dataset_id", "block"]
+    """The written pages under keys that are numbered by offset, and the costs by which to share them out."""
+    block, cost = ["dataset_id", "block"], storage.reading_cost()
     written = ledger.where(F.col("row_count") > 0).withColumn("block", F.shiftright("page_offset", _LOG2_BLOCK_OFFSETS))
-    through_block = F.sum("count").over(Window.partitionBy("dataset_id").orderBy("block"))
-    blocks = written.groupBy(*block).count().select(*block, (through_block - F.col("count")).alias("before_block"))
-    part_no = F.col("before_block") + F.row_number().over(Window.partitionBy(*block).orderBy("page_offset")) - 1
-    numbered = written.withColumnRenamed("object_key", "loose_key").join(blocks.hint("merge"), block)
-    files = numbered.select(*PAGE_KEY, "size_bytes", "loose_key", part_no.alias("part_no"))
-    return materialize(files.select("*", naming.part_key(F.col("part_no"))))
+    in_dataset, in_block = Window.partitionBy("dataset_id"), Window.partitionBy(*block).orderBy("page_offset")
+
+    def before(value: Column, window: WindowSpec) -> Column:
+        return F.sum(value).over(window) - value
+
+    blocks = written.groupBy(*block).agg(F.count("*").alias("files"), F.sum(cost).alias("cost"))
+    blocks = blocks.select(
+        *block,
+        *(before(F.col(name), in_dataset.orderBy("block")).alias(f"earlier_{name}") for name in ("files", "cost")),
+        F.sum("cost").over(in_dataset).alias("group_cost"),
+    )
+    return written.join(blocks.hint("merge"), block).select(
+        *PAGE_KEY,
+        F.col("object_key").alias("loose_key"),
+        naming.part_key(F.col("earlier_files") + before(F.lit(1), in_block)),
+        "size_bytes",
+        (F.col("earlier_cost") + before(cost, in_block)).alias("cost_before"),
+        "group_cost",
+    )

@@ -40,8 +40,8 @@ def stage_valid_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_scan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The cells of all staged files under their datasets' declared columns, bound by header name."""
     lake, listed = staged_lake(spark, data_dir, root), listed_datasets(spark, data_dir)
-    files = loadable(listed).select("fields").attach(staged_csv_files(lake, listed))
-    return stage.stage_cells(stage.check_files(read_files(lake.folder, files)))
+    files = read_files(lake.folder, staged_csv_files(lake, listed), loadable(listed).select("fields"))
+    return stage.stage_cells(stage.check_files(files))
 
 
 def stage_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from math import ceil
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -71,29 +71,34 @@ def look_up_files(folder: Folder, keys: DataFrame) -> DataFrame:
     return materialize(flat_map(spread(keys), look_up, _LISTING))
 
 
-def share_out(files: DataFrame, group: str | None = None, least_bytes: int = 0) -> DataFrame:
-    """Deal a listing out to tasks that take about equally long to read it, in runs of neighbours in ``object_key``.
+def reading_cost() -> Column:
+    """What it takes to read the row's file, in bytes."""
+    return F.coalesce("size_bytes", F.lit(0)) + _OPEN_COST
 
-    The files of one ``group`` stay together, unless they fill several shares of at least ``least_bytes``.
-    ``files`` is read twice.
+
+def share_out(
+    files: DataFrame, group: str | None = None, least_bytes: int = 0, details: Lookup | None = None
+) -> DataFrame:
+    """Deal a stored listing out to tasks that take about equally long to read it, in runs of neighbours.
+
+    The files of one ``group`` stay together, unless they fill several shares of at least ``least_bytes``. A listing
+    that has each group's ``group_cost``, and the ``cost_before`` each file in it, is not sorted again. ``details``
+    are joined on the way, which drops the files that have none.
     """
-    spark, cost = files.sparkSession, F.coalesce("size_bytes", F.lit(0)) + _OPEN_COST
-    grouped = files.withColumn("_group", F.col(group) if group else F.lit(""))
-    sizes = grouped.groupBy("_group").agg(F.sum(cost).alias("_cost"), F.count("*").alias("_files"))
-    groups = Lookup.of(sizes, ["_group"])
-    total = groups.rows.agg(F.sum("_cost")).first()[0] or 1
+    spark, own_group = files.sparkSession, F.col(group) if group else F.lit("")
+    total = files.agg(F.sum(reading_cost())).first()[0] or 1
     tasks = max(ceil(total / BYTES_PER_TASK.of(spark)), spark.sparkContext.defaultParallelism)
-    shares = F.greatest(F.floor(F.col("_cost") / max(total / tasks / _SHARES_PER_TASK, least_bytes)), F.lit(1))
-    # A large group is not sorted as a whole: a file is about as far through a random part of it as through all.
-    part = Window.partitionBy("_group", F.pmod(F.xxhash64("object_key"), F.ceil(F.col("_files") / _FILES_PER_SORT)))
-    progress = (F.sum(cost).over(part.orderBy("object_key")) - cost) / F.sum(cost).over(part)
-    task = F.pmod(F.hash("_group") + F.floor(progress * shares), F.lit(tasks)).cast("int")
-    dealt = groups.attach(grouped).withColumn("_task", task).repartitionById(tasks, "_task")
-    return dealt.select(files.columns).sortWithinPartitions("object_key")
+    shares = F.greatest(F.floor(F.col("group_cost") / max(total / tasks / _SHARES_PER_TASK, least_bytes)), F.lit(1))
+    share = F.coalesce(F.floor(F.col("cost_before") / F.col("group_cost") * shares), F.lit(0))
+    weighed = files if "cost_before" in files.columns else _with_costs(files.withColumn("_group", own_group))
+    dealt = (details.attach(weighed, count_in=files) if details else weighed).repartitionById(
+        tasks, F.pmod(F.hash(own_group) + share, F.lit(tasks)).cast("int")
+    )
+    return dealt.drop("group_cost", "cost_before").sortWithinPartitions("object_key")
 
 
-def read_files(folder: Folder, files: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """Add ``file_bytes`` to a listing, which is shared out by ``dataset_id``.
+def read_files(folder: Folder, files: DataFrame, details: Lookup | None = None, least_bytes: int = 0) -> DataFrame:
+    """Add ``file_bytes`` to a listing after :func:`share_out` by ``dataset_id``.
 
     Rows with null ``size_bytes`` name no file and get null.
     """
@@ -109,7 +114,7 @@ def read_files(folder: Folder, files: DataFrame, least_bytes: int = 0) -> DataFr
                     yield part.append_column("file_bytes", pa.array(contents, pa.binary()))
                     start, contents, held = start + len(contents), [], 0
 
-    listing = share_out(files, "dataset_id", least_bytes)
+    listing = share_out(files, "dataset_id", least_bytes, details)
     return listing.mapInArrow(read, StructType([*listing.schema, StructField("file_bytes", BinaryType())]))
 
 
@@ -118,12 +123,24 @@ def write_files(folder: Folder, files: DataFrame) -> None:
 
     Each file appears whole or not at all, so a task can be repeated.
     """
-    execute(_writing(folder, files))
+    execute(writing(folder, files))
 
 
 def write_and_list(folder: Folder, files: DataFrame) -> DataFrame:
     """:func:`write_files`, returning the rows with ``size_bytes`` in the place of ``file_bytes``."""
-    return materialize(_writing(folder, files.withColumn("size_bytes", F.octet_length("file_bytes").cast("bigint"))))
+    return materialize(writing(folder, files.withColumn("size_bytes", F.octet_length("file_bytes").cast("bigint"))))
+
+
+def writing(folder: Folder, files: DataFrame) -> DataFrame:
+    """The rows without ``file_bytes``. Their files are written when they are computed."""
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, content in zip(batch["object_key"].to_pylist(), batch["file_bytes"], strict=True):
+                if content.is_valid:
+                    folder.write(key, content.as_buffer())
+            yield batch.drop_columns("file_bytes")
+
+    return files.mapInArrow(write, files.drop("file_bytes").schema)
 
 
 def move_files(folder: Folder, moves: DataFrame, missing_ok: bool = False) -> None:
@@ -136,17 +153,16 @@ def move_files(folder: Folder, moves: DataFrame, missing_ok: bool = False) -> No
     for_each(spread(moves.toDF("source", "target")), move, 1 if folder.renames_folders else _OPEN_MOVES)
 
 
+def _with_costs(files: DataFrame) -> DataFrame:
+    cost = reading_cost()
+    groups = files.groupBy("_group").agg(F.sum(cost).alias("group_cost"), F.count("*").alias("_files"))
+    # A large group is not sorted as a whole: a file is about as far through a random part of it as through all.
+    part = Window.partitionBy("_group", F.pmod(F.xxhash64("object_key"), F.ceil(F.col("_files") / _FILES_PER_SORT)))
+    progress = (F.sum(cost).over(part.orderBy("object_key")) - cost) / F.sum(cost).over(part)
+    weighed = Lookup.of(groups, ["_group"]).attach(files).withColumn("cost_before", progress * F.col("group_cost"))
+    return weighed.drop("_group", "_files")
+
+
 def _listed(entry: FileInfo) -> dict:
     modified_at = entry.mtime and entry.mtime.astimezone(UTC).replace(tzinfo=None)
     return {"object_key": entry.path, "size_bytes": entry.size, "modified_at": modified_at}
-
-
-def _writing(folder: Folder, files: DataFrame) -> DataFrame:
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, content in zip(batch["object_key"].to_pylist(), batch["file_bytes"], strict=True):
-                if content.is_valid:
-                    folder.write(key, content.as_buffer())
-            yield batch.drop_columns("file_bytes")
-
-    return files.mapInArrow(write, files.drop("file_bytes").schema)

@@ -58,7 +58,7 @@ class StageLoad(StreamJob):
         # Even a repeated batch is read, since only that lets the stream save which files it has seen.
         announced = materialize(batch)
         if not recorded.exists():
-            contents = read_files(self.lake.folder, self.targets.attach(announced), self.layout.least_input_bytes)
+            contents = read_files(self.lake.folder, announced, self.targets, self.layout.least_input_bytes)
             written, notes = write_data_files(self.lake.folder, file_chunks(contents), self.layout)
             self.notes.upsert(notes.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
             recorded.replace(written)
