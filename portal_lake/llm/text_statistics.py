@@ -1,5 +1,7 @@
 """Counts that describe the form of a text, as Spark SQL expressions."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +40,8 @@ def with_statistics(rows: DataFrame, text: Column) -> DataFrame:
         "n_repeat_words": _repeat_words(own_words),
         "n_distinct_words": F.size(F.array_distinct(own_words)),
         "n_stop_words": F.size(F.filter(own_words, lambda word: word.isin(*STOP_WORDS))),
-        "n_upper_words": _matches(text, r"\p{Lu}{2,}+(?!\p{Ll})"),
-        "n_letterless_words": F.size(own_words) - _matches(text, r"\p{L}[^\x20\x09-\x0D]*+"),
+        "n_upper_words": _words_like(text, r"\p{Lu}{2,}+(?!\p{Ll})"),
+        "n_letterless_words": _words_like(text, r"[^\p{L}\s]++(?!\S)"),
         "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
         "n_sentence_ends": _matches(text, r"[.?!。！？]++(?![\p{L}\p{N}&&[^\p{Lo}]])"),
     }
@@ -50,26 +52,50 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern))
 
 
+def _words_like(text: Column, start: str) -> Column:
+    """The words that start with a match. Looking only behind white space spares most tests of a letter's class."""
+    return _matches(F.concat(F.lit(" "), text), rf"\s{start}")
+
+
 def _repeat_words(own_words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(own_words) - (REPEAT_WINDOW - 1))
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(own_words, start, REPEAT_WINDOW)))
+    """Windows are compared by their hashes first, and by their words only where a hash occurs more than once."""
+
+    def window(place: Column) -> Column:
+        return F.concat_ws(" ", F.slice(own_words, place + 1, REPEAT_WINDOW))
+
+    def confirmed(suspects: Column) -> Column:
+        return F.transform(_repeated(F.transform(suspects, window)), lambda rank: F.get(suspects, rank))
+
+    def count(hashes: Column) -> Column:
+        has_no_repeat = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(has_no_repeat, 0).otherwise(let(let(_repeated(hashes), confirmed), _covered))
+
+    return F.when(F.size(own_words) <= REPEAT_WINDOW, 0).otherwise(let(_window_hashes(own_words), count))
+
+
+def _window_hashes(own_words: Column) -> Column:
+    """Each step hashes two neighbouring runs of words into one of twice the length."""
+
+    def doubled(runs: Column, length: int) -> Column:
+        def of_neighbours(known: Column) -> Column:
+            halves = (F.slice(known, start, F.size(known) - length) for start in (1, 1 + length))
+            return F.zip_with(*halves, lambda first, second: F.xxhash64(first, second))
 
-    def count(known: Column) -> Column:
-        return F.when(F.size(F.array_distinct(known)) == F.size(known), 0).otherwise(let(_repeated(known), _covered))
+        return let(runs, of_neighbours)
 
-    return F.when(F.size(own_words) <= REPEAT_WINDOW, 0).otherwise(let(windows, count))
+    return reduce(doubled, (1, 2, 4), own_words)
 
 
-def _repeated(windows: Column) -> Column:
-    """The places of the windows that occur more than once, in order. Sorting makes equal windows neighbours."""
+def _repeated(values: Column) -> Column:
+    """The places of the values that occur more than once, in order. Sorting makes equal values neighbours."""
 
     def with_twin(ranked: Column) -> Column:
         def has_twin(own: Column, rank: Column) -> Column:
-            return (F.get(ranked, rank - 1).window == own.window) | (F.get(ranked, rank + 1).window == own.window)
+            return (F.get(ranked, rank - 1).value == own.value) | (F.get(ranked, rank + 1).value == own.value)
 
         return F.sort_array(F.filter(ranked, has_twin).place)
 
-    placed = F.transform(windows, lambda window, place: F.struct(window.alias("window"), place.alias("place")))
+    placed = F.transform(values, lambda value, place: F.struct(value.alias("value"), place.alias("place")))
     return let(F.sort_array(placed), with_twin)
 
 
