@@ -69,8 +69,10 @@ def commit_stage(draft: Draft, listed: Lookup, ledger: DataFrame) -> Staged:
         draft.promote_files(folders, moves)
     else:
         recorded = stage_ledger(lake).read()
+        # The ledger lets go first, so that after a crash these folders are listed rather than taken for the old ones.
+        others = stage_ledger(lake).replace(complete.attach(recorded, "anti"))
         draft.promote_files(folders, moves, complete.attach(recorded, "semi").select("object_key"))
-        stage_ledger(lake).replace(complete.attach(recorded, "anti").unionByName(files.select(recorded.columns)))
+        stage_ledger(lake).replace(others.unionByName(files.select(recorded.columns)))
     return Staged(complete, files.drop("loose_key"))
 
 

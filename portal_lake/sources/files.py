@@ -26,6 +26,7 @@ _OPEN_COST = 2 * 1024
 _BATCH_BYTES = 16 * MIB
 # A task reads about this many shares, so that chance does not leave one with much more than the others.
 _SHARES_PER_TASK = 4
+# About the most files of one group that a task sorts.
 _FILES_PER_SORT = 100_000
 # On an object store a move is a request that mostly waits, so a task keeps several open.
 _OPEN_MOVES = 16
@@ -133,6 +134,7 @@ def write_and_list(folder: Folder, files: DataFrame) -> DataFrame:
 
 def writing(folder: Folder, files: DataFrame) -> DataFrame:
     """The rows without ``file_bytes``. Their files are written when they are computed."""
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, content in zip(batch["object_key"].to_pylist(), batch["file_bytes"], strict=True):
