@@ -86,6 +86,12 @@ def test_top_values_are_cut_before_they_are_gathered(explain):
     assert re.search(r"row_number\(\), 20, Partial", explain("column_top_values"))
 
 
+def test_a_much_repeated_row_is_reduced_before_its_copies_would_meet(spark, as_if_large):
+    records = spark.range(3_000).selectExpr("'p' portal", "'d' dataset_id", "least(id, 999) row_id", "'' record_json")
+    blocks = blocks_with_targets(records, records.select("portal", "dataset_id").distinct())
+    assert rows_of(blocks.selectExpr("explode(records.row_id)")) == [(row_id,) for row_id in range(1_000)]
+
+
 def test_record_blocks_stay_bounded_for_one_dataset_with_one_much_repeated_row(spark):
     records = spark.range(30_000).selectExpr("'p' portal", "'d' dataset_id", "least(id, 9999) row_id", "'' record_json")
     sizes = [size for [size] in rows_of(record_blocks(records).selectExpr("size(records)"))]
