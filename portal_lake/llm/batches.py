@@ -19,9 +19,9 @@ Columns = dict[str, pa.Array | np.ndarray | Sequence]
 Step = Callable[[pa.RecordBatch], Columns]
 
 
-def map_texts(rows: DataFrame, step: Step, schema: str) -> DataFrame:
-    """Apply ``step`` to slices of about ``CHUNK_BYTES`` of the never-null column ``text``. No text is cut."""
-    return _map_chunks(rows, text_chunks, step, schema)
+def map_texts(rows: DataFrame, step: Step, schema: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Apply ``step`` to slices of about ``chunk_bytes`` of the never-null column ``text``. No text is cut."""
+    return _map_chunks(rows, lambda batches: text_chunks(batches, chunk_bytes), step, schema)
 
 
 def map_buckets(rows: DataFrame, keys: Sequence[str], step: Step, schema: str) -> DataFrame:
@@ -36,10 +36,10 @@ def map_groups(rows: DataFrame, keys: Sequence[str], step: Step, schema: str) ->
     return _map_chunks(rows.sortWithinPartitions(*keys), lambda batches: _whole_groups(batches, keys), step, schema)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         starts = offsets(pc.binary_length(batch["text"]).to_numpy())[:-1]
-        yield from (batch[start:stop] for start, stop in pairwise(run_bounds(starts // CHUNK_BYTES)))
+        yield from (batch[start:stop] for start, stop in pairwise(run_bounds(starts // chunk_bytes)))
 
 
 def as_bytes(texts: pa.Array) -> np.ndarray:

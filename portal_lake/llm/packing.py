@@ -9,6 +9,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +18,12 @@ from portal_lake.llm.columns import doc_id, whole_text
 from portal_lake.llm.tokenizing import TextEncoder
 from portal_lake.operators.joins import Lookup
 from portal_lake.operators.ordering import Ordered, sum_before
+from portal_lake.settings import MIB
 from portal_lake.workspace import materialize
 
+# The more text is encoded together, the more of its words repeat.
+_CHUNK_BYTES = 4 * MIB
+
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary, place_in_task bigint"
 
 
@@ -43,7 +48,8 @@ def pack_documents(
     if max_length.bit_count() != 1 or batch_tokens < max_length or batch_tokens % max_length:
         raise ValueError("max_length must be a power of two that divides batch_tokens")
     texts = docs.select(doc_id(), F.make_valid_utf8(whole_text()).alias("text"))
-    cut = map_texts(texts, _Cutter(TextEncoder(tokenizer_file), max_length, end_id), _PIECES)
+    encoder = TextEncoder(tokenizer_file).broadcast(docs.sparkSession)
+    cut = map_texts(texts, _Cutter(encoder, max_length, end_id), _PIECES, _CHUNK_BYTES)
     pieces = materialize(cut.withColumn("task", F.spark_partition_id()))
     place = F.col("before_task") + F.col("place_in_task")
     return _numbering(pieces, batch_tokens).attach(pieces).select(
@@ -60,13 +66,13 @@ def pack_documents(
 class _Cutter:
     """Cuts the documents of one task into pieces, counting those of each length as it goes."""
 
-    def __init__(self, encoder: TextEncoder, max_length: int, end_id: int):
+    def __init__(self, encoder: Broadcast[TextEncoder], max_length: int, end_id: int):
         self._encoder, self._end_id = encoder, end_id
         self._lengths = max_length >> np.arange(max_length.bit_length())
         self._cut_so_far = dict.fromkeys(self._lengths.tolist(), 0)
 
     def __call__(self, chunk: pa.RecordBatch) -> Columns:
-        ids, counts = self._encoder.encode(chunk["text"])
+        ids, counts = self._encoder.value.encode(chunk["text"])
         ids, doc_tokens = np.insert(ids, np.cumsum(counts), self._end_id), counts + 1
         digits = doc_tokens[:, None] // self._lengths
         digits[:, 1:] %= 2

@@ -8,28 +8,33 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from portal_lake.llm.batches import as_bytes, as_strings, joined_bytes, offsets, sliced_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-# A task forgets the fragments that it has encoded once they take about this much memory.
+# About the most memory that a worker spends on the fragments that it has encoded.
 _CACHE_BYTES = 96 * 1024 * 1024
 _BYTES_PER_ENTRY = 120
-_FRAGMENTS_PER_CALL = 200
+_FRAGMENTS_PER_TEXT = 200
+_TEXTS_PER_CALL = 8
 
 # First bytes of characters that are certainly not white space: ASCII letters and digits, and most UTF-8 lead bytes.
 _STARTS_WORD = np.array(
     [bytes([byte]).isalnum() or (byte > 0xC2 and byte not in (0xE1, 0xE2, 0xE3)) for byte in range(256)]
 )
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_AFTER_CUT = frozenset(bytes([0x20, byte]) for byte in np.flatnonzero(_STARTS_WORD))
 
 
 class TextEncoder:
     """Travels to tasks with the content of the tokenizer file, so executors do not need the file.
 
-    Byte-level BPE never merges across the space before a word. For such a tokenizer, texts are cut at those spaces
-    and each distinct fragment is encoded once, which gives the same ids several times faster.
+    Byte-level BPE never merges a word with what precedes its space, nor with a full stop or comma after it. For such a
+    tokenizer, texts are cut there and each distinct fragment is encoded once, which gives the same ids much faster.
     """
 
     def __init__(self, tokenizer_file: str | os.PathLike):
@@ -38,6 +43,10 @@ class TextEncoder:
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
+    def broadcast(self, spark: SparkSession) -> Broadcast["TextEncoder"]:
+        """For a worker to keep from task to task, with all that it learns. It is as large as the tokenizer file."""
+        return spark.sparkContext.broadcast(_WithItsCode(self))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, without added special tokens, and how many each text has."""
         if not self._cuts_at_words:
@@ -45,23 +54,27 @@ class TextEncoder:
             return np.fromiter(chain.from_iterable(encoded), ID_TYPE), np.fromiter(map(len, encoded), np.int64)
         fragments, text_bounds = _fragments(texts)
         coded = fragments.dictionary_encode()
-        ids = pa.array(self._look_up(as_bytes(coded.dictionary).tolist()), pa.large_binary()).take(coded.indices)
+        ids = pa.array(self._look_up(as_bytes(coded.dictionary)), pa.large_binary()).take(coded.indices)
         bounds, content = joined_bytes(ids)
         return content.view(ID_TYPE), np.diff(bounds[text_bounds]) // ID_TYPE.itemsize
 
-    def _look_up(self, fragments: list[bytes]) -> list[bytes]:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        self._learn([fragment for fragment in fragments if fragment not in self._known])
-        return list(map(self._known.__getitem__, fragments))
-
-    def _learn(self, fragments: list[bytes]) -> None:
+    def _look_up(self, fragments: np.ndarray) -> np.ndarray:
+        ids = np.fromiter(map(self._known.get, fragments), object, len(fragments))
+        is_new = np.equal(ids, None)
+        self._learn(fragments[is_new])
+        ids[is_new] = np.fromiter(map(self._known.get, fragments[is_new]), object)
+        # The fragments that were met last are the rarest, and so the first to go.
+        while self._known_bytes > _CACHE_BYTES:
+            fragment, forgotten = self._known.popitem()
+            self._known_bytes -= _BYTES_PER_ENTRY + len(fragment) + len(forgotten)
+        return ids
+
+    def _learn(self, fragments: np.ndarray) -> None:
         """Encode fragments, strung together where the joints are cuts, and part the ids by their widths in bytes."""
         words, openings = [], []
         for fragment in fragments:
-            follows_cut = len(fragment) > 1 and fragment[0] == 0x20 and _STARTS_WORD[fragment[1]]
-            (words if follows_cut else openings).append(fragment)
-        texts = [*openings, *map(b"".join, batched(words, _FRAGMENTS_PER_CALL))]
+            (words if fragment[:2] in _AFTER_CUT else openings).append(fragment)
+        texts = [*openings, *map(b"".join, batched(words, _FRAGMENTS_PER_TEXT))]
         ids = np.fromiter(chain.from_iterable(self._ids([text.decode() for text in texts])), ID_TYPE)
         learned = openings + words
         byte_bounds = offsets(np.fromiter(map(len, learned), np.int64))
@@ -69,13 +82,17 @@ class TextEncoder:
         content = ids.tobytes()
         parts = (content[start:stop] for start, stop in pairwise(bounds.tolist()))
         self._known.update(zip(learned, parts, strict=True))
-        self._known_bytes += len(learned) * _BYTES_PER_ENTRY + len(content) + byte_bounds[-1]
+        self._known_bytes += len(learned) * _BYTES_PER_ENTRY + len(content) + int(byte_bounds[-1])
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        groups = batched(texts, _TEXTS_PER_CALL)
+        calls = (self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in groups)
+        return [encoding.ids for encodings in calls for encoding in encodings]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -90,6 +107,16 @@ class TextEncoder:
         return widths
 
 
+class _WithItsCode:
+    """Unpickles as ``value``. A broadcast would otherwise name its class, which executors cannot import."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return cloudpickle.loads, (self._pickled,)
+
+
 def _is_plain_byte_bpe(definition: dict) -> bool:
     """Whether the tokenizer spells out every byte, splits by the standard pattern, and has no token across a cut."""
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
@@ -108,15 +135,17 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
 def _is_bracketed_name(token: dict) -> bool:
     name = token["content"]
     takes_context = token["lstrip"] or token["rstrip"] or token["single_word"]
-    return name.isascii() and name.startswith("<") and " " not in name and not takes_context
+    return name.isascii() and name.startswith("<") and set(name).isdisjoint(" .,") and not takes_context
 
 
 def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that precedes a word, and the bounds of each text's fragments."""
+    """The texts cut around their words, and the bounds of each text's fragments."""
     text_bounds, content = joined_bytes(texts)
     is_cut = np.zeros(len(content) + 1, bool)
     spaces = np.flatnonzero(content[:-1] == 0x20)
     is_cut[spaces] = _STARTS_WORD[content[spaces + 1]]
+    marks = np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(","))) + 1
+    is_cut[marks] = _IS_LETTER[content[marks - 1]]
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     return sliced_bytes(content, cuts), np.searchsorted(cuts, text_bounds)

@@ -16,11 +16,12 @@ from tests.helpers import configured, frame, rows_of
 from tests.llm.corpus import DOCS, documents, prose, with_clashing_columns
 
 SPACES = [" ", "  ", "\n", "\t", "\xa0", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "\x85"]
-PARTS = [*SPACES, "a", "Word", "'s", "'", "12", ".", "é", "ж", "日", "😀", "\x00", "<|endoftext|>"]
+PARTS = [*SPACES, "a", "Word", "'s", "'", "12", ".", ",", "é", "ж", "日", "😀", "\x00", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_the_encoder_agrees_with_the_tokenizer(name):
+def test_the_encoder_agrees_with_the_tokenizer(monkeypatch, name):
+    monkeypatch.setattr("portal_lake.llm.tokenizing._CACHE_BYTES", 5_000)
     file = default_tokenizer_file().with_name(name)
     tokenizer, encoder = Tokenizer.from_file(str(file)), TextEncoder(file)
 
