@@ -18,6 +18,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# No code point has so many digits, and Python refuses to read thousands of them as a number.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,}")
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = HEADINGS | frozenset(
@@ -82,7 +84,7 @@ class Page:
         self._open_by_tag: dict[str, list[Element]] = defaultdict(list)
         self._block_no = 0
         self.elements, self.runs = [self._open], []
-        done = 0
+        done = int(markup.startswith("\N{BYTE ORDER MARK}"))
         for token in _MARKUP.finditer(markup):
             self._add_text(markup[done : token.start()])
             done = token.end()
@@ -112,7 +114,7 @@ class Page:
         return chosen
 
     def _add_text(self, encoded: str) -> None:
-        if text := html.unescape(encoded):
+        if text := html.unescape(_OVERLONG_REFERENCE.sub("&#0", encoded)):
             self._open.digest.update(" ".join(text.split()).encode())
             self.runs.append(Run(len(self.runs), text, self._open, self._block_no))
 

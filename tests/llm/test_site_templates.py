@@ -1,6 +1,8 @@
 """What recurs on a host goes, and the article stays. All pages are made up for the tests."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from portal_lake.llm.html_blocks import outline
 from portal_lake.llm.site_templates import extract_main_text
@@ -8,6 +10,8 @@ from tests.helpers import frame, rows_of
 from tests.llm.corpus import with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
+TAGS = ("p", "a", "li", "td", "tr", "h1", "div", "main", "article", "form", "nav", "script", "br")
+SOUP = [*(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")), "text", " ", "<", ">", '="', "<!--", "&#xD800;"]
 
 
 def blocks(markup: str) -> list[str]:
@@ -45,6 +49,18 @@ def test_one_page_by_its_markup(markup, expected):
     assert blocks(markup) == expected
 
 
+def test_a_byte_order_mark_and_an_endless_character_reference():
+    assert blocks("\N{BYTE ORDER MARK}<p>a&#" + "1" * 5_000 + ";b") == ["a\N{REPLACEMENT CHARACTER}b"]
+
+
+@settings(max_examples=500)
+@given(st.lists(st.sampled_from(SOUP), max_size=30).map("".join))
+def test_any_soup_of_tags_gives_trimmed_blocks_and_subtrees_within_them(markup):
+    page = outline(markup)
+    assert all(block is None or block == " ".join(block.split()) != "" for block in page.blocks)
+    assert all(0 <= start < stop <= len(page.blocks) for _, start, stop, _ in page.subtrees)
+
+
 def test_very_deep_and_very_long_pages():
     assert blocks("<div><i>" * 20_000 + "deep" + "</b>" * 20_000) == ["deep"]
     assert len(blocks("<p>text" * 50_000 + "<a " * 50_000)) == 50_000
