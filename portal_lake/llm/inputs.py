@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -15,7 +16,9 @@ CORPUS_SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(CORPUS_SCHEMAS[name]).parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    """One table with just its declared columns, cast to their types, since corpora come from many writers."""
+    stored = spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    return stored.to(StructType.fromDDL(CORPUS_SCHEMAS[name]))
 
 
 def default_tokenizer_file() -> Path:

@@ -6,6 +6,8 @@ import zlib
 
 import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,6 +34,12 @@ def kept_shares(rows, label: str) -> list[float]:
     return [share for _, share in rows_of(rows.groupBy(label).agg(F.avg(F.col("kept").cast("int"))))]
 
 
+def test_a_table_may_have_other_widths_untyped_nulls_and_more_or_fewer_columns(spark, tmp_path):
+    stored = pa.table({"kept": [True], "text": pa.nulls(1), "doc_id": pa.array([7], pa.int32())})
+    pq.write_table(stored, tmp_path / "documents.parquet")
+    assert rows_of(read_corpus_table(spark, str(tmp_path), "documents")) == [(7, None, None, None, None)]
+
+
 def test_main_texts_are_the_blocks_of_each_article(spark, data_root):
     def article(markup: str) -> str:
         parts = re.split("<(?:p|h1)>", re.search("(?s)<article>(.*)</article>", markup)[1])

@@ -1,4 +1,4 @@
-"""How the operators run: which of them stay inside Spark SQL, and that a lost task changes no result."""
+"""How the operators run: which stay inside Spark SQL, and that lost tasks and reused ids do them no harm."""
 
 import os
 import re
@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame
 from portal_lake import workspace
 from portal_lake.llm.exact_dedup import exact_duplicates
 from portal_lake.llm.inputs import default_tokenizer_file
+from portal_lake.llm.line_dedup import remove_similar_lines
 from portal_lake.llm.mixing import mix_sources
 from portal_lake.llm.packing import pack_documents
 from portal_lake.llm.quality_rules import filter_documents
+from portal_lake.llm.sentence_spans import remove_repeated_spans
+from portal_lake.llm.simhash import simhash_groups
 from tests.helpers import configured, frame, rows_of
-from tests.llm.corpus import SOURCED, documents, prose
+from tests.llm.corpus import DOCS, SOURCED, documents, prose
 
 
 def packed(docs: DataFrame) -> DataFrame:
@@ -46,3 +49,9 @@ def test_operators_that_number_rows_in_their_tasks_survive_losing_them(spark, op
     docs = documents(spark, [prose(n % 20) for n in range(90)]).sortWithinPartitions("doc_id")
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
         assert rows_of(operator(docs.mapInArrow(lose_first_attempt_midway, docs.schema))) == rows_of(operator(docs))
+
+
+@pytest.mark.parametrize("operator", [remove_similar_lines, remove_repeated_spans, simhash_groups, exact_duplicates])
+def test_different_texts_under_one_id_still_get_a_row_each(spark, operator):
+    rows = [(1, prose(1)), (2, f"{prose(2)}\n{prose(1)} More"), (2, "short"), (2, None), (3, prose(2))]
+    assert rows_of(operator(frame(spark, DOCS, rows)).toArrow(), "doc_id") == [(doc_id,) for doc_id, _ in rows]
