@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portal_lake.llm.columns import doc_id, whole_text
+from portal_lake.llm.columns import brought_back, doc_id, set_aside, whole_text
 from portal_lake.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
 from portal_lake.llm.text_statistics import with_statistics
 from portal_lake.workspace import materialize
@@ -45,6 +45,20 @@ DEFAULT_RULES = (
 )
 
 
+@dataclass(frozen=True)
+class Standard:
+    """What a document must meet.
+
+    It fails the base check with fewer than ``min_words``, or with more than ``max_repeat_percent`` of its words in
+    repeated windows. Otherwise the votes of the ``rules`` must make it good with ``min_probability``.
+    """
+
+    rules: Sequence[Rule] = DEFAULT_RULES
+    min_probability: float = 0.5
+    min_words: int = 20
+    max_repeat_percent: int = 30
+
+
 @dataclass(frozen=True)
 class Judgement:
     """The ``verdicts``, and the ``model`` with the estimated accuracy of each rule."""
@@ -53,33 +67,35 @@ class Judgement:
     verdicts: DataFrame
 
 
-def judge_documents(
-    docs: DataFrame,
-    rules: Sequence[Rule] = DEFAULT_RULES,
-    min_probability: float = 0.5,
-    min_words: int = 20,
-    max_repeat_percent: int = 30,
-) -> Judgement:
+def judge_documents(docs: DataFrame, standard: Standard = Standard()) -> Judgement:
     """A verdict per row: ``doc_id``, the text's statistics, ``broken_rules, quality_probability, base_failed, kept``.
 
-    A text fails the base check if it has fewer than ``min_words``, or more than ``max_repeat_percent`` of its words
-    in repeated windows. Any other is kept if its posterior probability of being good reaches ``min_probability``.
-    The accuracies are estimated from all rows, without labels.
+    The accuracies of the rules are estimated from all rows, without labels.
 
     A null or empty text has no words and fails the base check. A text of any length is read whole. Each row is
     judged and counted by itself, also a repeated one or one with a null id, and equal texts get equal verdicts.
     Other columns are ignored. An empty table gives no rows and the model's first guess.
     """
-    measured = materialize(with_statistics(docs.select(doc_id(), whole_text()), F.col("text")).drop("text"))
-    votes = [rule.vote() for rule in rules]
+    return _judge(with_statistics(docs.select(doc_id(), "text"), whole_text()).drop("text"), standard)
+
+
+def filter_documents(docs: DataFrame, standard: Standard = Standard()) -> DataFrame:
+    """The rows that :func:`judge_documents` keeps, with all their columns. They wait in storage, unshuffled."""
+    verdicts = _judge(with_statistics(set_aside(docs), whole_text()), standard).verdicts
+    return brought_back(verdicts.where("kept"), docs)
+
+
+def _judge(rows: DataFrame, standard: Standard) -> Judgement:
+    measured, votes = materialize(rows), [rule.vote() for rule in standard.rules]
     model = LabelModel.fit(measured, votes)
-    broken = F.array_compact(F.array(*(F.when(rule.vote() == BAD, rule.name) for rule in rules)))
+    broken = F.array_compact(F.array(*(F.when(rule.vote() == BAD, rule.name) for rule in standard.rules)))
     n_words = F.col("n_words")
+    is_repetitive = 100 * F.col("n_repeat_words") > standard.max_repeat_percent * n_words
     verdicts = measured.withColumns(
         {
             "broken_rules": broken,
             "quality_probability": model.probability(votes),
-            "base_failed": (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words),
+            "base_failed": (n_words < standard.min_words) | is_repetitive,
         }
-    ).withColumn("kept", ~F.col("base_failed") & (F.col("quality_probability") >= min_probability))
+    ).withColumn("kept", ~F.col("base_failed") & (F.col("quality_probability") >= standard.min_probability))
     return Judgement(model, verdicts)

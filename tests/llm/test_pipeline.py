@@ -19,7 +19,7 @@ def corpus(spark, rows: list[tuple]):
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
-        ("quality_rules", [3, 4, 5]),
+        ("quality_rules", [None, 3, 3, 4, 5]),
         ("line_dedup", [None, 3, 3, 5]),
         ("simhash_near_dedup", [1, 3, 5]),
         ("source_mixing", [3, 4, 5]),
