@@ -2,8 +2,8 @@
 
 A stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All but
 the last return the columns that they were given, whatever those are named. Null and empty texts, texts of any
-length, ties and empty tables are treated as the stage's operator describes. A stage that selects documents does
-so by ``doc_id``: it keeps one row of a repeated id, and none whose id is null.
+length, ties and empty tables are treated as the stage's operator describes. The stages for near copies and mixing
+select by ``doc_id``: they keep one row of a repeated id, and none whose id is null.
 """
 
 import argparse
@@ -19,7 +19,7 @@ from portal_lake.llm.line_dedup import remove_similar_lines
 from portal_lake.llm.mixing import MixingGoal, mix_sources
 from portal_lake.llm.packing import pack_documents
 from portal_lake.llm.plans import piece_manifest
-from portal_lake.llm.quality_rules import judge_documents
+from portal_lake.llm.quality_rules import filter_documents
 from portal_lake.llm.simhash import simhash_groups
 from portal_lake.session import build_session
 from portal_lake.sources.lake import Lake
@@ -34,7 +34,7 @@ logger = logging.getLogger(__name__)
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality rules keep."""
-    return _only(docs, judge_documents(docs).verdicts.where("kept"))
+    return filter_documents(docs)
 
 
 def drop_similar_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
