@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portal_lake.llm.batches import Columns, map_texts, offsets, ranges, run_bounds, text_chunks
+from portal_lake.llm.batches import Columns, map_batches, map_texts, offsets, ranges, run_bounds, text_chunks
 from portal_lake.llm.words import Words, hashed_words, hashes
 
 # Words are counted in this many hashed cells, so the table that tasks receive has 1 MiB for any vocabulary.
@@ -94,7 +94,7 @@ def _commonness(texts: DataFrame) -> np.ndarray:
         yield pa.record_batch({"row": filled, "counts": counts})
 
     totals = F.array(*(F.sum(F.col("counts")[cell]) for cell in range(_CELLS_PER_ROW))).alias("totals")
-    counted = texts.select("text").mapInArrow(count, "row bigint, counts array<bigint>")
+    counted = map_batches(texts.select("text"), count, "row bigint, counts array<bigint>")
     summed = counted.groupBy("row").agg(totals).toArrow()
     table = np.zeros((_RARITY_CELLS // _CELLS_PER_ROW, _CELLS_PER_ROW))
     table[summed["row"].to_numpy()] = pc.list_flatten(summed["totals"]).to_numpy().reshape(-1, _CELLS_PER_ROW)

@@ -17,7 +17,7 @@ from portal_lake.llm.batches import as_bytes, as_strings, joined_bytes, offsets,
 ID_TYPE = np.dtype("<u4")
 
 # About the most memory that a worker spends on the fragments that it has encoded.
-_CACHE_BYTES = 96 * 1024 * 1024
+_CACHE_BYTES = 48 * 1024 * 1024
 _BYTES_PER_ENTRY = 120
 _FRAGMENTS_PER_TEXT = 200
 _TEXTS_PER_CALL = 8
