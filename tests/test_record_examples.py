@@ -121,6 +121,21 @@ def test_headers_differ_by_their_names_and_not_by_how_they_are_written(spark, ta
     ]
 
 
+def test_an_unlisted_stage_may_go_once_it_has_been_idle_for_more_than_thirty_days(spark, tables):
+    files = [
+        ("stage/listed/a.csv", datetime(2020, 1, 1), b"1"),
+        ("stage/idle/deep/a.csv", datetime(2024, 2, 29, 23, 59), b"12"),
+        ("stage/idle/empty", datetime(2024, 1, 1), b""),
+        ("stage/border/a.csv", day(1), b"123"),
+        ("elsewhere/newest", day(31), b"1234"),
+    ]
+    assert rows_of(stage.stage_cleanup_plan(spark, tables(datasets=[dataset("listed")], stage_files=files))) == [
+        ("border", 1, 3, day(1), "wait"),
+        ("idle", 2, 2, datetime(2024, 2, 29, 23, 59), "delete"),
+        ("listed", 1, 1, datetime(2020, 1, 1), "keep"),
+    ]
+
+
 def test_a_history_has_a_gap_after_a_delete_and_only_the_last_of_a_tie(spark, tables):
     data_dir = tables(portal_records=stored("first", "second"), record_changes=CHANGES * 2)
     assert of_dataset(records.record_history(spark, data_dir)) == [
