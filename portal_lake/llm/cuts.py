@@ -6,19 +6,19 @@ from pyspark.sql import functions as F
 from portal_lake.operators.joins import Lookup
 
 
-def with_cuts(rows: DataFrame, ranges: DataFrame, key: str) -> DataFrame:
+def with_cuts(rows: DataFrame, ranges: DataFrame, *keys: str) -> DataFrame:
     """Add ``cuts``: the row's ``start, stop`` ranges in order, merged where they overlap or touch."""
-    in_order = Window.partitionBy(key).orderBy("start", "stop")
+    in_order = Window.partitionBy(*keys).orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     merged = (
-        ranges.select(key, "start", "stop", F.coalesce(F.col("start") > reached, F.lit(True)).alias("opens"))
+        ranges.select(*keys, "start", "stop", F.coalesce(F.col("start") > reached, F.lit(True)).alias("opens"))
         .withColumn("cut", F.count_if("opens").over(in_order))
-        .groupBy(key, "cut")
+        .groupBy(*keys, "cut")
         .agg(F.struct(F.min("start").alias("start"), F.max("stop").alias("stop")).alias("range"))
-        .groupBy(key)
+        .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("range")).alias("cuts"))
     )
-    return Lookup.of(merged, [key]).attach(rows, "left").withColumn("cuts", F.coalesce("cuts", F.array()))
+    return Lookup.of(merged, keys).attach(rows, "left").withColumn("cuts", F.coalesce("cuts", F.array()))
 
 
 def remainders(cuts: Column, length: Column) -> Column:

@@ -1,9 +1,7 @@
 """Remove repeated passages by hashing a sliding span of consecutive sentences."""
 
-import re
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,16 +10,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from portal_lake.functions.evaluation import let
-from portal_lake.llm.batches import Columns, as_bytes, map_texts, offsets
+from portal_lake.llm.batches import Columns, map_texts
 from portal_lake.llm.columns import brought_back, doc_id, set_aside, whole_text
 from portal_lake.llm.cuts import remainders, with_cuts
+from portal_lake.llm.sentences import Sentences
 from portal_lake.operators.joins import salted_join
 from portal_lake.workspace import materialize
 
-# A sentence ends at a line break, at closing punctuation before white space, or at a full-width stop.
-_SENTENCE_END = re.compile(r"""(?:\n|[.!?]["')\]]*+\s|。|！|？)\s*""".encode())
 _DIGEST = ("digest_high", "digest_low")
-_SPANS = "doc_id bigint, digest_high bigint, digest_low bigint, start int, stop int, repeats_own boolean"
+# The order of the corpus. ``version`` tells different texts under one id apart.
+_PLACE = ("doc_id", "version", "start")
+_SPANS = "digest_high bigint, digest_low bigint, doc_id bigint, version int, start int, stop int"
 
 
 @dataclass(frozen=True)
@@ -30,11 +29,16 @@ class SpanShape:
 
     Short sentences recur by chance, so a span takes more until it has ``min_words``. Long ones do not, so it
     takes no more once it has ``enough_words``. Where the text ends too early, there is no span.
+
+    A sentence of more than ``max_sentence_words``, as in a transcript or a list of keywords, counts as several, cut
+    at places that its words decide. By default a repeat is certain to hold a span if it has 30 words in whole
+    sentences, or 50 within one sentence, or 90 wherever it starts and stops.
     """
 
     sentences: int = 3
     min_words: int = 24
     enough_words: int = 30
+    max_sentence_words: int = 30
 
     def __post_init__(self):
         if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
@@ -44,59 +48,48 @@ class SpanShape:
 def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame:
     """``docs`` without the sentences that lie in any span which occurs earlier in the corpus.
 
-    Earlier means a smaller ``doc_id``, or further ahead in the same text. Spans are equal if their sentences have
-    the same words, as told by a 128-bit hash. A sentence goes with the white space after it, and all else stays
-    as it is. Adds ``removed_chars`` and ``removed_spans``, the removed ranges of the original's UTF-8 bytes.
+    Earlier means a smaller ``doc_id``, or further ahead in the same text. Spans are equal if they have the same
+    words, as told by a 128-bit hash of the words' hashes. A sentence goes with the white space after it, and all else
+    stays as it is. Adds ``removed_chars`` and ``removed_spans``, the removed ranges of the original's UTF-8 bytes.
 
     Every row is returned, with its other columns; one that has the name of an added column is replaced. A null
-    text stays null. A text of any length is read whole. Rows that repeat a ``doc_id`` are one document and are
-    all cut alike. A row with a null id is left as it is and shortens no other. An empty table gives no rows.
+    text stays null. A text of any length is read whole. Rows with the same id and text are one document and are
+    all cut alike; different texts under one id are documents of their own, ordered by their hashes. A row with a
+    null id is left as it is and shortens no other. An empty table gives no rows.
     """
-    texts = docs.select(doc_id(), whole_text()).where(F.col("doc_id").isNotNull())
-    spans = materialize(map_texts(texts, partial(_hash_spans, shape), _SPANS))
-    shared = (
-        spans.groupBy(*_DIGEST)
-        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-        .where(F.col("first_doc") < F.col("last_doc"))
-        .drop("last_doc")
-    )
-    is_later = F.col("repeats_own") | (F.col("doc_id") > F.col("first_doc"))
-    repeats = salted_join(spans, shared, _DIGEST, "left").where(is_later)
-    cleaned = with_cuts(set_aside(docs), repeats, "doc_id").withColumn("rest", _without(F.col("text"), F.col("cuts")))
+    version = F.hash("text").alias("version")
+    texts = docs.select(doc_id(), whole_text()).where(F.col("doc_id").isNotNull()).select("*", version)
+    repeats = _later_spans(texts, shape)
+    cleaned = with_cuts(set_aside(docs).select("*", version), repeats, "doc_id", "version")
+    cleaned = cleaned.withColumn("rest", _without(F.col("text"), F.col("cuts")))
     removed_chars = F.coalesce(F.length("text") - F.length("rest"), F.lit(0)).cast("bigint")
     return brought_back(cleaned, docs, text=F.col("rest"), removed_chars=removed_chars, removed_spans=F.col("cuts"))
 
 
+def _later_spans(texts: DataFrame, shape: SpanShape) -> DataFrame:
+    """Every occurrence of a span but its first."""
+    spans, place = materialize(map_texts(texts, partial(_hash_spans, shape), _SPANS)), F.struct(*_PLACE)
+    shared = spans.groupBy(*_DIGEST).agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    return salted_join(spans, shared, _DIGEST).where(place > F.col("first"))
+
+
 def _hash_spans(shape: SpanShape, chunk: pa.RecordBatch) -> Columns:
-    digests, starts, stops, repeats = zip(*(_spans(shape, text) for text in as_bytes(chunk["text"])), strict=True)
-    halves = np.frombuffer(b"".join(map(b"".join, digests)), np.int64).reshape(-1, 2)
+    sentences = Sentences.of(chunk["text"], shape.max_sentence_words)
+    bounds, rows = sentences.word_bounds, sentences.rows
+    shortest, longest = (np.searchsorted(bounds, bounds[:-1] + size) for size in (shape.min_words, shape.enough_words))
+    stops = np.clip(np.arange(len(rows)) + shape.sentences, shortest, longest)
+    firsts = np.flatnonzero(stops <= np.searchsorted(rows, rows, "right"))
+    stops, words = stops[firsts], memoryview(sentences.words)
+    spans = map(slice, bounds[firsts].tolist(), bounds[stops].tolist())
+    digests = np.frombuffer(b"".join(xxh3_128_digest(words[span]) for span in spans), np.int64)
     return {
-        "doc_id": np.repeat(chunk["doc_id"].to_numpy(), list(map(len, digests))),
-        **dict(zip(_DIGEST, halves.T, strict=True)),
-        "start": np.concatenate(starts),
-        "stop": np.concatenate(stops),
-        "repeats_own": np.concatenate(repeats),
+        **dict(zip(_DIGEST, digests.reshape(-1, 2).T, strict=True)),
+        **{name: chunk[name].take(rows[firsts]) for name in ("doc_id", "version")},
+        "start": sentences.starts[firsts].astype(np.int32),
+        "stop": sentences.stops[stops - 1].astype(np.int32),
     }
 
 
-def _spans(shape: SpanShape, text: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """The digest and byte range of each span, and whether the text has had that span before."""
-    indent = len(text) - len(text.lstrip())
-    bounds = list(dict.fromkeys([indent, *(end.end() for end in _SENTENCE_END.finditer(text, indent)), len(text)]))
-    sentences = [text[start:stop].split() for start, stop in pairwise(bounds)]
-    words_before = offsets(np.fromiter(map(len, sentences), np.int64))
-    shortest = np.searchsorted(words_before, words_before[:-1] + shape.min_words)
-    longest = np.searchsorted(words_before, words_before[:-1] + shape.enough_words)
-    stops = np.clip(np.arange(len(sentences)) + shape.sentences, shortest, longest)
-    stops = stops[stops <= len(sentences)]
-    plain = list(map(b" ".join, sentences))
-    digests = [xxh3_128_digest(b"\n".join(plain[first:stop])) for first, stop in enumerate(stops.tolist())]
-    first_seen: dict[bytes, int] = {}
-    repeats = np.fromiter((first_seen.setdefault(digest, place) < place for place, digest in enumerate(digests)), bool)
-    places = np.array(bounds, np.int32)
-    return digests, places[: len(stops)], places[stops], repeats
-
-
 def _without(text: Column, cuts: Column) -> Column:
     def join_rest(content: Column) -> Column:
         rest = remainders(cuts, F.length(content))

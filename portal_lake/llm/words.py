@@ -36,16 +36,20 @@ class Words:
 def hashes(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word."""
     bounds, content = joined_bytes(words)
-    return _hash_ranges(content, bounds[:-1], bounds[1:])
+    return hash_ranges(content, bounds[:-1], bounds[1:])
 
 
 def hashed_words(texts: pa.Array) -> np.ndarray:
     """The :func:`hashes` of all words of ``texts``, which is faster than finding their vocabulary first."""
     bounds, content = joined_bytes(texts)
     spaced = np.insert(content, bounds, 0x20)
-    is_space = (spaced == 0x20) | ((spaced >= 0x09) & (spaced <= 0x0D))
-    edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
-    return _hash_ranges(spaced, edges[::2], edges[1::2])
+    edges = np.flatnonzero(np.diff(is_space(spaced))) + 1
+    return hash_ranges(spaced, edges[::2], edges[1::2])
+
+
+def is_space(content: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return (content == 0x20) | ((content >= 0x09) & (content <= 0x0D))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -55,7 +59,8 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
-def _hash_ranges(content: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+def hash_ranges(content: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The :func:`hashes` of the words that lie between ``starts`` and ``stops``."""
     padded, lengths = content.tobytes() + bytes(8), stops - starts
     eight_from = np.ndarray(len(content) + 1, "<u8", padded, strides=1)
     hashed = mixed((eight_from[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * _GAMMA)

@@ -2,15 +2,22 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from portal_lake.llm.sentence_spans import SpanShape, remove_repeated_spans
+from portal_lake.llm.sentences import PART_WORDS, Sentences
 from tests.helpers import frame, rows_of
-from tests.llm.corpus import DOCS, documents, prose, sentence, with_clashing_columns
+from tests.llm.corpus import DOCS, documents, prose, sentence, with_clashing_columns, word
 
 PLAIN_PAIRS = SpanShape(sentences=2, min_words=1, enough_words=99)
 
 
+def parts(text: str, shape: SpanShape = SpanShape()) -> list[str]:
+    found = Sentences.of(pa.array([text]), shape.max_sentence_words)
+    return [text.encode()[start:stop].decode() for start, stop in zip(found.starts, found.stops, strict=True)]
+
+
 def brute_force(docs: list[list[str]], shape: SpanShape) -> list[str]:
     def is_span(run: list[str]) -> bool:
         words = len(" ".join(run).split())
@@ -29,18 +36,40 @@ def brute_force(docs: list[list[str]], shape: SpanShape) -> list[str]:
     return cleaned
 
 
-@pytest.mark.parametrize("shape", [SpanShape(), PLAIN_PAIRS])
+@pytest.mark.parametrize("shape", [SpanShape(), SpanShape(max_sentence_words=99), PLAIN_PAIRS])
 def test_removed_sentences_equal_brute_force(spark, as_if_large, shape):
     chance = random.Random(1)
     pool = [sentence(chance, words).replace("a", "ä") for words in (1, 2, 3, 5, 8, 9, 11, 13, 20, 35)]
     docs = [[each + chance.choice([" ", "\n", " \n\n"]) for each in chance.choices(pool, k=n % 14)] for n in range(120)]
     cleaned = remove_repeated_spans(documents(spark, map("".join, docs)), shape)
-    expected = brute_force(docs, shape)
+    expected = brute_force([[part for each in doc for part in parts(each, shape)] for doc in docs], shape)
     assert rows_of(cleaned, "doc_id", "text", "removed_chars") == [
         (n, text, len("".join(docs[n])) - len(text)) for n, text in enumerate(expected)
     ]
 
 
+def test_only_a_run_on_sentence_is_divided_and_nothing_of_it_is_lost():
+    ordinary, run_on = (sentence(random.Random(words), words) + " \n" for words in (30, 500))
+    first, *rest = parts(ordinary + run_on)
+    assert (first, "".join(rest)) == (ordinary, run_on)
+    assert max(len(part.split()) for part in rest) <= PART_WORDS
+
+
+@pytest.mark.parametrize(("length", "stop_rate"), [(50, 0), (90, 0.04)])
+def test_a_long_repeat_is_found_wherever_it_starts_and_stops(spark, length, stop_rate):
+    chance = random.Random(length)
+
+    def words(count: int) -> list[str]:
+        return [f"{word(chance)}{chance.getrandbits(30)}" + "." * (chance.random() < stop_rate) for _ in range(count)]
+
+    passages = [words(length) for _ in range(300)] * 2
+    docs = [words(chance.randrange(40)) + passage + words(chance.randrange(40)) for passage in passages]
+    cleaned = rows_of(remove_repeated_spans(documents(spark, map(" ".join, docs))), "doc_id", "text")
+    removed = [set(docs[n]) - set(text.split()) for n, text in cleaned]
+    assert not any(removed[:300])
+    assert all(len(removed[n]) >= 24 and removed[n] <= set(passages[n]) for n in range(300, 600))
+
+
 def test_a_shared_passage_stays_only_in_its_first_document(spark):
     passage, notice = prose(0, 5), "Thank you. Come again. Good bye."
     texts = [f"{prose(n)} {passage} {prose(100 + n)}\n{notice}" for n in (1, 2, 3)]
@@ -67,6 +96,12 @@ def test_odd_rows_keep_their_other_columns(spark):
     assert rows_of(cleaned, "doc_id", "text", "removed_chars") == expected
 
 
-@pytest.mark.parametrize("texts", [[], [None, "Short."]])
+def test_a_cut_in_one_text_spares_another_text_with_the_same_id(spark):
+    rows = [(1, "A. B."), (2, "A. B. C."), (2, "Éééééé.")]
+    cleaned = remove_repeated_spans(frame(spark, DOCS, rows), PLAIN_PAIRS)
+    assert rows_of(cleaned, "doc_id", "text") == [(1, "A. B."), (2, "C."), (2, "Éééééé.")]
+
+
+@pytest.mark.parametrize("texts", [[], [""], [None, "Short."]])
 def test_a_table_without_spans(spark, texts):
     assert rows_of(remove_repeated_spans(documents(spark, texts)), "doc_id", "text") == list(enumerate(texts))
