@@ -16,6 +16,8 @@ from portal_lake.llm.simhash import simhash_groups
 from portal_lake.llm.site_templates import extract_main_text
 
 JUNK, TOXIC, CLEAN = range(3)
+# Keeping a document that is not clean is taken to cost twice as much as losing one that is.
+MIN_CLEAN_PROBABILITY = 2 / 3
 
 # What exact_copy_groups returns, in DuckDB's dialect.
 EXACT_COPY_GROUPS_SQL = r"""
@@ -47,7 +49,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's expected grade, from junk over toxic to clean, and whether it is probably clean."""
     docs = _documents(spark, data_dir)
     model = fit_grade_model(docs, graded_ratings(read_corpus_table(spark, data_dir, "labels")))
-    return model.score(docs, min_grade=CLEAN)
+    return model.score(docs, min_grade=CLEAN, min_probability=MIN_CLEAN_PROBABILITY)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,9 @@ from portal_lake.llm.cumulative_link import CumulativeLink
 from portal_lake.llm.text_features import SparseRows, hashed_features
 from portal_lake.operators.joins import Lookup
 
+# A feature whose scale falls below this part of the greatest is left out of further fits.
+_LEAST_SCALE = 0.01
+
 
 @dataclass(frozen=True)
 class GradeModel:
@@ -61,6 +64,7 @@ def fit_grade_model(
     feature_bits: int = 18,
     penalty: float = 0.01,
     iterations: int = 150,
+    refits: int = 3,
     seed: int = 42,
 ) -> GradeModel:
     """Fit a model to ``ratings`` of ``doc_id`` and an integer ``grade``, where higher is better.
@@ -68,6 +72,9 @@ def fit_grade_model(
     The fit runs in one process on at most ``max_training_rows`` rated documents, chosen by a hash of ``seed`` and
     their id. Ratings with a null, or of an unknown document, are ignored. A document counts once: with its lowest
     grade if it has several, and with its least text if its id is repeated.
+
+    Each of the ``refits`` shifts the penalty onto the features that got little weight, so that in the end a few
+    telling words decide a grade, and not the many that happened to stand beside them.
     """
     graded = (
         ratings.select(doc_id(), F.col("grade").cast("int"))
@@ -90,9 +97,23 @@ def fit_grade_model(
     features = SparseRows(columns.offsets.to_numpy(), columns.flatten().to_numpy(), values.flatten().to_numpy())
     grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     relevance = _relevance(features, 1 << feature_bits, levels)
-    scaled = replace(features, values=features.values * relevance[features.columns])
-    link = CumulativeLink.fit(scaled, len(relevance), levels, penalty, iterations)
-    return GradeModel(tuple(grades.tolist()), feature_bits, replace(link, weights=link.weights * relevance))
+    link = _fit_scaled(features, relevance, levels, penalty, iterations)
+    for _ in range(refits):
+        link = _fit_scaled(features, np.sqrt(relevance * np.abs(link.weights)), levels, penalty, iterations)
+    return GradeModel(tuple(grades.tolist()), feature_bits, link)
+
+
+def _fit_scaled(
+    features: SparseRows, scales: np.ndarray, levels: np.ndarray, penalty: float, iterations: int
+) -> CumulativeLink:
+    """Fit with each weight penalised the more, the smaller its scale. The weights are those of the plain features."""
+    scales = scales / (scales.max() or 1)
+    is_used, weights = scales >= _LEAST_SCALE, np.zeros(len(scales))
+    used, scales = features.only(is_used), scales[is_used].astype(np.float32)
+    scaled = replace(used, values=used.values * scales[used.columns])
+    link = CumulativeLink.fit(scaled, len(scales), levels, penalty, iterations)
+    weights[is_used] = link.weights * scales
+    return replace(link, weights=weights)
 
 
 def _relevance(features: SparseRows, width: int, levels: np.ndarray) -> np.ndarray:

@@ -26,6 +26,11 @@ class SparseRows:
         products[is_filled] = np.add.reduceat(weights[self.columns] * self.values, self.bounds[:-1][is_filled])
         return products
 
+    def only(self, is_used: np.ndarray) -> "SparseRows":
+        """The columns for which ``is_used`` holds, numbered anew."""
+        entries, numbers = np.flatnonzero(is_used[self.columns]), np.cumsum(is_used, dtype=np.int32) - 1
+        return SparseRows(np.searchsorted(entries, self.bounds), numbers[self.columns[entries]], self.values[entries])
+
     def transposed_times(self, factors: np.ndarray, width: int) -> np.ndarray:
         return np.bincount(self.columns, np.repeat(factors, np.diff(self.bounds)) * self.values, width)
 

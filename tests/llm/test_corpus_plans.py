@@ -108,8 +108,9 @@ def test_the_classifier_grades_held_out_documents(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     docs = read_corpus_table(spark, data_dir, "documents")
     ratings = plans.graded_ratings(read_corpus_table(spark, data_dir, "labels"))
-    scored = fit_grade_model(docs, ratings.where("doc_id % 4 > 0")).score(docs, min_grade=plans.CLEAN)
+    model = fit_grade_model(docs, ratings.where("doc_id % 4 > 0"))
+    scored = model.score(docs, plans.CLEAN, plans.MIN_CLEAN_PROBABILITY)
     held_out = scored.join(ratings.where("doc_id % 4 = 0"), "doc_id")
     junk, toxic, clean = kept_shares(held_out, "grade")
-    assert junk < 0.05 and toxic < 0.3 and clean > 0.97
+    assert junk < 0.05 and toxic < 0.12 and clean > 0.98
     assert plans.quality_grades(spark, str(data_root / "sf0.001")).where("expected_grade IS NULL").isEmpty()

@@ -44,6 +44,11 @@ def test_known_weights_and_thresholds_are_recovered():
     assert fitted.thresholds == pytest.approx(thresholds, abs=0.06)
 
 
+def test_unused_columns_can_be_left_out():
+    dense, is_used = np.arange(12.0).reshape(3, 4), np.array([False, True, False, True])
+    assert sparse(dense).only(is_used).times(np.array([2.0, -3.0])).tolist() == (dense[:, is_used] @ [2, -3]).tolist()
+
+
 def test_unseen_texts_get_their_grades(spark):
     docs, scale = documents(spark, map(graded_text, range(900))), (1, 3, 4)
     model = fit_grade_model(docs, frame(spark, RATINGS, [(n, scale[n % 3]) for n in range(600)]), max_training_rows=450)
