@@ -30,9 +30,10 @@ def lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def set_aside(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text``, and the other columns under numbered names that no working column can clash with."""
-    numbered = docs.select(doc_id(), F.col("text").cast("string"), "*").toDF("doc_id", "text", *_numbered(docs))
+def set_aside(docs: DataFrame, **working: Column) -> DataFrame:
+    """``doc_id``, ``text`` and ``working`` columns, and the given ones under numbered names that cannot clash."""
+    columns = docs.select(doc_id(), F.col("text").cast("string"), *working.values(), "*")
+    numbered = columns.toDF("doc_id", "text", *working, *_numbered(docs))
     return numbered.drop(*(alias for alias, name in _numbered(docs).items() if name.lower() == "text"))
 
 

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from portal_lake.llm.columns import doc_id, whole_text, word_count
+from portal_lake.llm.columns import brought_back, doc_id, has_word, set_aside, whole_text, word_count
+from portal_lake.llm.selection import one_row_per_id
 from portal_lake.operators.joins import Lookup
 from portal_lake.operators.ordering import Ordered, sum_before
 from portal_lake.workspace import materialize
@@ -51,6 +52,29 @@ class Mixture:
         return self.draws.join(texts, "doc_id").orderBy("progress", "doc_id")
 
 
+@dataclass(frozen=True)
+class _Permutation:
+    """The order in which an epoch reads a source. It follows from hashes, so each row can tell its own place."""
+
+    block_docs: int
+    seed: int
+
+    def blocks(self) -> Column:
+        return F.ceil(F.col("source_docs") / self.block_docs).alias("blocks")
+
+    def block(self) -> Column:
+        return F.pmod(F.xxhash64(F.lit(self.seed), "doc_id"), "blocks")
+
+    def block_turn(self, epoch: Column, block: Column) -> Column:
+        return F.xxhash64(F.lit(self.seed), "source_key", epoch, block)
+
+    def doc_turn(self, epoch: Column) -> Column:
+        return F.xxhash64(F.lit(self.seed), epoch, "doc_id")
+
+    def place(self, epoch: Column) -> Column:
+        return F.struct(self.block_turn(epoch, self.block()), self.block(), self.doc_turn(epoch), "doc_id")
+
+
 def mix_sources(
     docs: DataFrame,
     goal: MixingGoal = MixingGoal(),
@@ -87,7 +111,30 @@ def mix_sources(
     )
     exponent = _bisect_exponent(sources, goal)
     weights = Lookup.of(_with_budgets(sources, exponent, goal), ["source_key"])
-    return Mixture(exponent, weights.rows.drop("source_key"), _draw(counted, weights, block_docs, seed))
+    return Mixture(exponent, weights.rows.drop("source_key"), _draw(counted, weights, _Permutation(block_docs, seed)))
+
+
+def drawn_documents(
+    docs: DataFrame,
+    goal: MixingGoal = MixingGoal(),
+    tokens: Column | None = None,
+    block_docs: int = 32,
+    seed: int = 42,
+) -> DataFrame:
+    """The rows that :func:`mix_sources` draws at least once, with all their columns.
+
+    They are the beginning of each source's first epoch. Every row is therefore compared with the place of its
+    source's last draw, and no text is joined to a list of documents. Of a repeated id one row is considered.
+    """
+    docs = one_row_per_id(docs)
+    mixture, order = mix_sources(docs, goal, tokens, block_docs, seed), _Permutation(block_docs, seed)
+    source_key, place = F.xxhash64(F.col("source").cast("string")).alias("source_key"), order.place(F.lit(0))
+    sizes = Lookup.of(mixture.weights.select(source_key, order.blocks()), ["source_key"])
+    first_epoch = sizes.attach(mixture.draws.where("epoch = 0").select("doc_id", source_key))
+    ends = Lookup.of(first_epoch.groupBy("source_key", "blocks").agg(F.max(place).alias("last_draw")), ["source_key"])
+    has_tokens = has_word(whole_text()) if tokens is None else tokens.cast("bigint") > 0
+    rows = ends.attach(set_aside(docs, source_key=source_key, has_tokens=has_tokens))
+    return brought_back(rows.where("has_tokens AND doc_id IS NOT NULL").where(place <= F.col("last_draw")), docs)
 
 
 def _bisect_exponent(sources: DataFrame, goal: MixingGoal) -> float:
@@ -122,19 +169,19 @@ def _with_budgets(sources: DataFrame, exponent: float, goal: MixingGoal) -> Data
     return sources.withColumns({"weight": weight, "budget_tokens": budget.cast("bigint")})
 
 
-def _draw(counted: DataFrame, weights: Lookup, block_docs: int, seed: int) -> DataFrame:
+def _draw(counted: DataFrame, weights: Lookup, order: _Permutation) -> DataFrame:
     plans = weights.select(
         "weight",
         "budget_tokens",
-        F.ceil(F.col("source_docs") / block_docs).alias("blocks"),
+        order.blocks(),
         F.ceil(F.col("budget_tokens") / F.col("source_tokens")).cast("int").alias("epochs"),
     ).where(F.col("epochs") > 0)
-    placed = plans.attach(counted).withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), "blocks"))
+    placed = plans.attach(counted).withColumn("block", order.block())
     passes = materialize(
         placed.groupBy("source_key", "block", "epochs", "budget_tokens")
         .agg(F.sum("tokens").alias("block_tokens"))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)))
-        .withColumn("turn", F.xxhash64(F.lit(seed), "source_key", "epoch", "block"))
+        .withColumn("turn", order.block_turn(F.col("epoch"), F.col("block")))
     )
     funded = (
         Ordered.of(passes, ["source_key"], ["epoch", "turn", "block"])
@@ -142,8 +189,7 @@ def _draw(counted: DataFrame, weights: Lookup, block_docs: int, seed: int) -> Da
         .rows.where(F.col("block_start") < F.col("budget_tokens"))
         .select("source_key", "block", "epoch", "block_start")
     )
-    turn = F.xxhash64(F.lit(seed), "epoch", "doc_id")
-    in_block = Window.partitionBy("source_key", "block", "epoch").orderBy(turn, "doc_id")
+    in_block = Window.partitionBy("source_key", "block", "epoch").orderBy(order.doc_turn(F.col("epoch")), "doc_id")
     position = F.col("block_start") + F.sum("tokens").over(in_block) - F.col("tokens")
     return (
         placed.join(funded, ["source_key", "block"])
