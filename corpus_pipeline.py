@@ -10,16 +10,17 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portal_lake.llm.columns import brought_back, has_word, set_aside
 from portal_lake.llm.inputs import default_tokenizer_file, read_corpus_table
 from portal_lake.llm.line_dedup import remove_similar_lines
-from portal_lake.llm.mixing import MixingGoal, mix_sources
+from portal_lake.llm.mixing import MixingGoal, drawn_documents
 from portal_lake.llm.packing import pack_documents
 from portal_lake.llm.plans import piece_manifest
 from portal_lake.llm.quality_rules import filter_documents
+from portal_lake.llm.selection import one_row_per_id, without_ids
 from portal_lake.llm.simhash import simhash_groups
 from portal_lake.session import build_session
 from portal_lake.sources.lake import Lake
@@ -46,12 +47,13 @@ def drop_similar_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the least id of each group of near copies."""
-    return _only(docs, simhash_groups(docs, shingle_words=3, max_distance=2).where("kept"))
+    docs = one_row_per_id(docs)
+    return without_ids(docs, simhash_groups(docs, shingle_words=3, max_distance=2).where("NOT kept"))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mixture draws; none is drawn twice."""
-    return _only(docs, mix_sources(docs, MIXING_GOAL).draws)
+    return drawn_documents(docs, MIXING_GOAL)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -96,12 +98,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logger.info("Packed %d sequences", run(build_session(), args.data_dir, args.output_dir).count())
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row for each ``doc_id`` in ``chosen``: that with the greatest text, should the id be repeated."""
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
-    single = set_aside(docs).withColumn("rank", rank).where(F.col("rank") == 1)
-    return brought_back(single.join(chosen.select("doc_id").distinct(), "doc_id", "semi"), docs)
-
-
 if __name__ == "__main__":
     main()
