@@ -1,26 +1,28 @@
 """Remove repeated passages by hashing a sliding span of consecutive sentences."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from portal_lake.functions.evaluation import let
-from portal_lake.llm.batches import Columns, map_texts
+from portal_lake.llm.batches import Columns, map_batches, run_bounds, text_chunks
 from portal_lake.llm.columns import brought_back, doc_id, set_aside, whole_text
 from portal_lake.llm.cuts import remainders, with_cuts
 from portal_lake.llm.sentences import Sentences
-from portal_lake.operators.joins import salted_join
 from portal_lake.workspace import materialize
 
 _DIGEST = ("digest_high", "digest_low")
 # The order of the corpus. ``version`` tells different texts under one id apart.
 _PLACE = ("doc_id", "version", "start")
-_SPANS = "digest_high bigint, digest_low bigint, doc_id bigint, version int, start int, stop int"
+_SPANS = "digest_high bigint, digest_low bigint, doc_id bigint, version int, start int, stop int, is_later boolean"
+# A task compares about this many spans among themselves, which takes 18 MB, before any is shuffled.
+_SPANS_PER_BLOCK = 500_000
 
 
 @dataclass(frozen=True)
@@ -67,10 +69,39 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
 
 
 def _later_spans(texts: DataFrame, shape: SpanShape) -> DataFrame:
-    """Every occurrence of a span but its first."""
-    spans, place = materialize(map_texts(texts, partial(_hash_spans, shape), _SPANS)), F.struct(*_PLACE)
-    shared = spans.groupBy(*_DIGEST).agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    return salted_join(spans, shared, _DIGEST).where(place > F.col("first"))
+    """Every occurrence of a span but its first, in one shuffle.
+
+    Only the first of each block joins the others, so a passage that is in every document has one row per block there.
+    """
+    spans = materialize(map_batches(texts, partial(_spans_in_blocks, shape), _SPANS))
+    rank = F.rank().over(Window.partitionBy(*_DIGEST).orderBy(*_PLACE))
+    return spans.union(spans.where(~F.col("is_later")).withColumn("is_later", rank > 1)).where("is_later")
+
+
+def _spans_in_blocks(shape: SpanShape, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block: list[pa.RecordBatch] = []
+    for chunk in text_chunks(batches):
+        block.append(pa.record_batch(_hash_spans(shape, chunk)))
+        if sum(map(len, block)) >= _SPANS_PER_BLOCK:
+            yield _mark_later(pa.concat_batches(block))
+            block.clear()
+    if block:
+        yield _mark_later(pa.concat_batches(block))
+
+
+def _mark_later(spans: pa.RecordBatch) -> pa.RecordBatch:
+    """The distinct rows of ``spans``, with ``is_later`` for all but the first of each digest."""
+    high = spans[_DIGEST[0]].to_numpy()
+    by_high = np.argsort(high)
+    copies = np.diff(run_bounds(high[by_high]))
+    recurring = by_high[np.repeat(copies > 1, copies)]
+    keys = np.stack([spans[name].to_numpy()[recurring] for name in (*_DIGEST, *_PLACE)])
+    order = np.lexsort(keys[::-1])
+    recurring, keys = recurring[order], keys[:, order]
+    is_later, is_distinct = np.zeros(len(spans), bool), np.ones(len(spans), bool)
+    is_later[np.delete(recurring, run_bounds(*keys[: len(_DIGEST)])[:-1])] = True
+    is_distinct[np.delete(recurring, run_bounds(*keys)[:-1])] = False
+    return spans.append_column("is_later", pa.array(is_later)).filter(is_distinct)
 
 
 def _hash_spans(shape: SpanShape, chunk: pa.RecordBatch) -> Columns:
@@ -81,7 +112,7 @@ def _hash_spans(shape: SpanShape, chunk: pa.RecordBatch) -> Columns:
     firsts = np.flatnonzero(stops <= np.searchsorted(rows, rows, "right"))
     stops, words = stops[firsts], memoryview(sentences.words)
     spans = map(slice, bounds[firsts].tolist(), bounds[stops].tolist())
-    digests = np.frombuffer(b"".join(xxh3_128_digest(words[span]) for span in spans), np.int64)
+    digests = np.frombuffer(b"".join([xxh3_128_digest(words[span]) for span in spans]), np.int64)
     return {
         **dict(zip(_DIGEST, digests.reshape(-1, 2).T, strict=True)),
         **{name: chunk[name].take(rows[firsts]) for name in ("doc_id", "version")},

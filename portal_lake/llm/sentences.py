@@ -14,7 +14,9 @@ from portal_lake.llm.words import hash_ranges, is_space, mixed
 PART_WORDS = 10
 
 # A sentence ends at a line break, at closing punctuation before white space, or at a full-width stop.
-_SENTENCE_END = re.compile(r"""\n|[.!?]["')\]]*+\s|。|！|？""".encode())
+# Each branch starts with a literal, which lets the search skip all other bytes.
+_CLOSED = r"""["')\]]*+\s"""
+_SENTENCE_END = re.compile(rf"\n|\.{_CLOSED}|!{_CLOSED}|\?{_CLOSED}|。|！|？".encode())
 
 
 @dataclass(frozen=True)
@@ -37,8 +39,10 @@ class Sentences:
         ends = _sentence_ends(content, text_bounds)
         word_starts, word_stops = _word_ranges(content, ends)
         words = hash_ranges(content, word_starts, word_stops)
-        whole = np.unique(np.searchsorted(word_starts, ends))
-        word_bounds = np.union1d(whole, _run_on_parts(words, whole, max_words))
+        is_bound = np.zeros(len(words) + 1, bool)
+        is_bound[np.searchsorted(word_starts, ends)] = True
+        is_bound[_run_on_parts(words, np.flatnonzero(is_bound), max_words)] = True
+        word_bounds = np.flatnonzero(is_bound)
         places = np.append(word_starts, len(content))[word_bounds]
         rows = np.searchsorted(text_bounds, places[:-1], "right") - 1
         stops = np.minimum(places[1:], text_bounds[rows + 1])

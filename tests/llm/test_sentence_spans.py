@@ -5,9 +5,10 @@ import random
 import pyarrow as pa
 import pytest
 
+from portal_lake.llm import sentence_spans
 from portal_lake.llm.sentence_spans import SpanShape, remove_repeated_spans
 from portal_lake.llm.sentences import PART_WORDS, Sentences
-from tests.helpers import frame, rows_of
+from tests.helpers import configured, frame, rows_of
 from tests.llm.corpus import DOCS, documents, prose, sentence, with_clashing_columns, word
 
 PLAIN_PAIRS = SpanShape(sentences=2, min_words=1, enough_words=99)
@@ -77,6 +78,16 @@ def test_a_shared_passage_stays_only_in_its_first_document(spark):
     assert cleaned == [(0, texts[0]), *((n, texts[n].replace(f"{passage} ", "")) for n in (1, 2))]
 
 
+def test_a_passage_in_every_document_is_shuffled_once_per_block(spark, monkeypatch):
+    stored, store = [], sentence_spans.materialize
+    monkeypatch.setattr(sentence_spans, "materialize", lambda rows: stored.append(store(rows)) or stored[-1])
+    monkeypatch.setattr(sentence_spans, "_SPANS_PER_BLOCK", 100)
+    docs = spark.range(600, numPartitions=2).selectExpr("599 - id AS doc_id", "'A. B.' AS text")
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        assert rows_of(remove_repeated_spans(docs, PLAIN_PAIRS).where("text != ''"), "doc_id") == [(0,)]
+    assert stored[0].where("NOT is_later").count() == 6
+
+
 def test_full_width_stops_and_closing_quotes_end_sentences(spark):
     texts = ['一。二！"Three." Four', 'é. 一。二！"Three." v1.2']
     [_, second] = rows_of(remove_repeated_spans(documents(spark, texts), PLAIN_PAIRS))
