@@ -63,7 +63,7 @@ def without_similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of sentences that occur earlier in the corpus."""
+    """Every document without the runs of sentences, and the passages of over 50 words, that occur earlier."""
     return remove_repeated_spans(_documents(spark, data_dir).select("doc_id", "text"))
 
 

@@ -1,4 +1,4 @@
-"""Remove repeated passages by hashing a sliding span of consecutive sentences."""
+"""Remove repeated passages by hashing a sliding span of consecutive sentences, and a sliding window of words."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -6,15 +6,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from portal_lake.functions.evaluation import let
-from portal_lake.llm.batches import Columns, map_batches, run_bounds, text_chunks
+from portal_lake.llm.batches import Columns, Step, map_batches, ranges, run_bounds, text_chunks
 from portal_lake.llm.columns import brought_back, doc_id, set_aside, whole_text
 from portal_lake.llm.cuts import remainders, with_cuts
-from portal_lake.llm.sentences import Sentences
+from portal_lake.llm.sentences import PlacedWords, Sentences
+from portal_lake.llm.stretches import stretches
+from portal_lake.operators.joins import Lookup
 from portal_lake.workspace import materialize
 
 _DIGEST = ("digest_high", "digest_low")
@@ -33,25 +36,30 @@ class SpanShape:
     takes no more once it has ``enough_words``. Where the text ends too early, there is no span.
 
     A sentence of more than ``max_sentence_words``, as in a transcript or a list of keywords, counts as several, cut
-    at places that its words decide. By default a repeat is certain to hold a span if it has 30 words in whole
-    sentences, or 50 within one sentence, or 90 wherever it starts and stops.
+    at places that its words decide.
+
+    Every window of ``passage_words`` consecutive words is a span too. A repeat of that length or more therefore goes
+    whole, wherever in a sentence it starts and stops.
     """
 
     sentences: int = 3
     min_words: int = 24
     enough_words: int = 30
     max_sentence_words: int = 30
+    passage_words: int = 51
 
     def __post_init__(self):
         if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
             raise ValueError("a span needs a sentence, and 1 <= min_words <= enough_words")
+        if self.passage_words < 1:
+            raise ValueError("a passage needs a word")
 
 
 def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame:
-    """``docs`` without the sentences that lie in any span which occurs earlier in the corpus.
+    """``docs`` without the words that lie in any span which occurs earlier in the corpus.
 
     Earlier means a smaller ``doc_id``, or further ahead in the same text. Spans are equal if they have the same
-    words, as told by a 128-bit hash of the words' hashes. A sentence goes with the white space after it, and all else
+    words, as told by a 128-bit hash of the words' hashes. A word goes with the white space after it, and all else
     stays as it is. Adds ``removed_chars`` and ``removed_spans``, the removed ranges of the original's UTF-8 bytes.
 
     Every row is returned, with its other columns; one that has the name of an added column is replaced. A null
@@ -61,7 +69,7 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     """
     version = F.hash("text").alias("version")
     texts = docs.select(doc_id(), whole_text()).where(F.col("doc_id").isNotNull()).select("*", version)
-    repeats = _later_spans(texts, shape)
+    repeats = _later_spans(texts, shape).unionByName(_later_passages(texts, shape.passage_words))
     cleaned = with_cuts(set_aside(docs).select("*", version), repeats, "doc_id", "version")
     cleaned = cleaned.withColumn("rest", _without(F.col("text"), F.col("cuts")))
     removed_chars = F.coalesce(F.length("text") - F.length("rest"), F.lit(0)).cast("bigint")
@@ -73,15 +81,59 @@ def _later_spans(texts: DataFrame, shape: SpanShape) -> DataFrame:
 
     Only the first of each block joins the others, so a passage that is in every document has one row per block there.
     """
-    spans = materialize(map_batches(texts, partial(_spans_in_blocks, shape), _SPANS))
+    spans = materialize(map_batches(texts, partial(_in_blocks, partial(_hash_spans, shape)), _SPANS))
     rank = F.rank().over(Window.partitionBy(*_DIGEST).orderBy(*_PLACE))
     return spans.union(spans.where(~F.col("is_later")).withColumn("is_later", rank > 1)).where("is_later")
 
 
-def _spans_in_blocks(shape: SpanShape, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _later_passages(texts: DataFrame, size: int) -> DataFrame:
+    """Ranges that cover just the windows of ``size`` words which occur earlier.
+
+    Windows are first compared a stretch at a time. One that equals an earlier stretch goes whole. Any other can have a
+    window in common only with a rival, a different stretch of the same seed, so only rivals are taken apart.
+    """
+    matched = materialize(_matched_stretches(texts, size).where("is_later OR has_rival"))
+    rivals = matched.where("NOT is_later").groupBy("doc_id", "version")
+    by_text = Lookup.of(rivals.agg(F.collect_set(F.struct("start", "stop")).alias("rivals")), ["doc_id", "version"])
+    windows = map_batches(by_text.attach(texts), partial(_in_blocks, partial(_hash_windows, size)), _SPANS)
+    equal = Window.partitionBy(*_DIGEST, _apart_if(F.col("is_later"))).orderBy(*_PLACE)
+    ranked = windows.withColumn("is_later", F.col("is_later") | (F.rank().over(equal) > 1))
+    return ranked.unionByName(matched.drop("has_rival")).where("is_later")
+
+
+def _matched_stretches(texts: DataFrame, size: int) -> DataFrame:
+    """All stretches, with ``is_later`` and ``has_rival``. A seed has one row per block where it meets the others."""
+    found = map_batches(texts, partial(_stretches_in_blocks, size), f"{_SPANS}, has_rival boolean, is_settled boolean")
+    seed, content = map(F.col, _DIGEST)
+    in_order = Window.partitionBy(seed, "apart").orderBy(*_PLACE)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    repeats_first = (F.rank().over(in_order) > 1) & (content == F.first(content).over(whole))
+    differ = F.min(content).over(whole) != F.max(content).over(whole)
+    flags = {"is_later": F.col("is_later") | repeats_first, "has_rival": F.max("has_rival").over(whole) | differ}
+    return found.withColumn("apart", _apart_if(F.col("is_settled"))).withColumns(flags).drop("apart", "is_settled")
+
+
+def _apart_if(is_settled: Column) -> Column:
+    """A key that spreads over all tasks the rows which their block has already decided."""
+    return F.when(is_settled, F.col("doc_id"))
+
+
+def _stretches_in_blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _in_blocks(partial(_hash_stretches, size), batches):
+        seeds = block[_DIGEST[0]].to_numpy()
+        distinct = np.flatnonzero(~block["is_later"].to_numpy(zero_copy_only=False))
+        distinct = distinct[np.argsort(seeds[distinct])]
+        bounds = run_bounds(seeds[distinct])
+        has_rival, is_settled = np.zeros(len(block), bool), np.ones(len(block), bool)
+        has_rival[distinct] = np.repeat(np.diff(bounds) > 1, np.diff(bounds))
+        is_settled[distinct[bounds[:-1]]] = False
+        yield block.append_column("has_rival", pa.array(has_rival)).append_column("is_settled", pa.array(is_settled))
+
+
+def _in_blocks(hash_chunk: Step, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block: list[pa.RecordBatch] = []
     for chunk in text_chunks(batches):
-        block.append(pa.record_batch(_hash_spans(shape, chunk)))
+        block.append(pa.record_batch(hash_chunk(chunk)))
         if sum(map(len, block)) >= _SPANS_PER_BLOCK:
             yield _mark_later(pa.concat_batches(block))
             block.clear()
@@ -110,14 +162,44 @@ def _hash_spans(shape: SpanShape, chunk: pa.RecordBatch) -> Columns:
     shortest, longest = (np.searchsorted(bounds, bounds[:-1] + size) for size in (shape.min_words, shape.enough_words))
     stops = np.clip(np.arange(len(rows)) + shape.sentences, shortest, longest)
     firsts = np.flatnonzero(stops <= np.searchsorted(rows, rows, "right"))
-    stops, words = stops[firsts], memoryview(sentences.words)
-    spans = map(slice, bounds[firsts].tolist(), bounds[stops].tolist())
-    digests = np.frombuffer(b"".join([xxh3_128_digest(words[span]) for span in spans]), np.int64)
+    stops = stops[firsts]
+    digests = _digests(sentences.words, bounds[firsts], bounds[stops])
+    return _span_columns(chunk, digests, rows[firsts], sentences.starts[firsts], sentences.stops[stops - 1])
+
+
+def _hash_stretches(size: int, chunk: pa.RecordBatch) -> Columns:
+    """The halves of a stretch's digest are its seed and a hash of all its words."""
+    words = PlacedWords.of(chunk["text"])
+    seeds, firsts, stops = stretches(words, size)
+    contents = np.fromiter(map(xxh3_64_intdigest, _slices(words.hashes, firsts, stops)), np.uint64, len(firsts))
+    return _span_columns(chunk, np.stack([seeds, contents]).view(np.int64), *words.located(firsts, stops))
+
+
+def _hash_windows(size: int, chunk: pa.RecordBatch) -> Columns:
+    words, rivals = PlacedWords.of(chunk["text"]), chunk["rivals"]
+    rows = pc.list_parent_indices(rivals).to_numpy()
+    starts, stops = (words.number_at(rows, places.to_numpy()) for places in rivals.flatten().flatten())
+    firsts = ranges(starts, stops - starts - size + 1)
+    return _span_columns(chunk, _digests(words.hashes, firsts, firsts + size), *words.located(firsts, firsts + size))
+
+
+def _slices(words: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> Iterator[memoryview]:
+    view = memoryview(words)
+    return (view[span] for span in map(slice, firsts.tolist(), stops.tolist()))
+
+
+def _digests(words: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    return np.frombuffer(b"".join(map(xxh3_128_digest, _slices(words, firsts, stops))), np.int64).reshape(-1, 2).T
+
+
+def _span_columns(
+    chunk: pa.RecordBatch, digests: np.ndarray, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> Columns:
     return {
-        **dict(zip(_DIGEST, digests.reshape(-1, 2).T, strict=True)),
-        **{name: chunk[name].take(rows[firsts]) for name in ("doc_id", "version")},
-        "start": sentences.starts[firsts].astype(np.int32),
-        "stop": sentences.stops[stops - 1].astype(np.int32),
+        **dict(zip(_DIGEST, digests, strict=True)),
+        **{name: chunk[name].take(rows) for name in ("doc_id", "version")},
+        "start": starts.astype(np.int32),
+        "stop": stops.astype(np.int32),
     }
 
 

@@ -19,6 +19,37 @@ _CLOSED = r"""["')\]]*+\s"""
 _SENTENCE_END = re.compile(rf"\n|\.{_CLOSED}|!{_CLOSED}|\?{_CLOSED}|。|！|？".encode())
 
 
+@dataclass(frozen=True)
+class PlacedWords:
+    """The ``hashes`` of all words, and their ``places`` in the joined bytes of the texts, followed by the end of those.
+
+    ``text_bounds`` count bytes, and ``sentence_bounds`` words.
+    """
+
+    hashes: np.ndarray
+    places: np.ndarray
+    text_bounds: np.ndarray
+    sentence_bounds: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "PlacedWords":
+        text_bounds, content = joined_bytes(texts)
+        ends = _sentence_ends(content, text_bounds)
+        starts, stops = _word_ranges(content, ends)
+        hashes = hash_ranges(content, starts, stops)
+        return cls(hashes, np.append(starts, len(content)), text_bounds, np.searchsorted(starts, ends))
+
+    def located(self, firsts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text of each range of words, and where its bytes start and stop there, with the white space after it."""
+        rows = np.searchsorted(self.text_bounds, self.places[firsts], "right") - 1
+        origins, ends = self.text_bounds[rows], self.text_bounds[rows + 1]
+        return rows, self.places[firsts] - origins, np.minimum(self.places[stops], ends) - origins
+
+    def number_at(self, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The number of the next word from each of the bytes ``places`` of the texts ``rows``."""
+        return np.searchsorted(self.places, self.text_bounds[rows] + places)
+
+
 @dataclass(frozen=True)
 class Sentences:
     """The hashes of all ``words``, of which sentence ``i`` has those from ``word_bounds[i]`` to the next bound.
@@ -35,18 +66,12 @@ class Sentences:
     @classmethod
     def of(cls, texts: pa.Array, max_words: int) -> "Sentences":
         """A run-on sentence, of more than ``max_words``, is divided into parts that each count as a sentence."""
-        text_bounds, content = joined_bytes(texts)
-        ends = _sentence_ends(content, text_bounds)
-        word_starts, word_stops = _word_ranges(content, ends)
-        words = hash_ranges(content, word_starts, word_stops)
-        is_bound = np.zeros(len(words) + 1, bool)
-        is_bound[np.searchsorted(word_starts, ends)] = True
-        is_bound[_run_on_parts(words, np.flatnonzero(is_bound), max_words)] = True
+        words = PlacedWords.of(texts)
+        is_bound = np.zeros(len(words.hashes) + 1, bool)
+        is_bound[words.sentence_bounds] = True
+        is_bound[_run_on_parts(words.hashes, np.flatnonzero(is_bound), max_words)] = True
         word_bounds = np.flatnonzero(is_bound)
-        places = np.append(word_starts, len(content))[word_bounds]
-        rows = np.searchsorted(text_bounds, places[:-1], "right") - 1
-        stops = np.minimum(places[1:], text_bounds[rows + 1])
-        return cls(words, word_bounds, rows, places[:-1] - text_bounds[rows], stops - text_bounds[rows])
+        return cls(words.hashes, word_bounds, *words.located(word_bounds[:-1], word_bounds[1:]))
 
 
 def _sentence_ends(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

@@ -1,6 +1,8 @@
 """Repeated runs of sentences go, and everything else stays byte for byte."""
 
 import random
+import re
+from itertools import accumulate
 
 import pyarrow as pa
 import pytest
@@ -26,14 +28,19 @@ def brute_force(docs: list[list[str]], shape: SpanShape) -> list[str]:
 
     seen, cleaned = set(), []
     for sentences in docs:
-        removed = set()
+        removed, words = set(), re.findall(r"\S+\s*", "".join(sentences))
+        bounds = [0, *accumulate(len(each.split()) for each in sentences)]
         for first in range(len(sentences)):
             stops = range(first + 1, len(sentences) + 1)
             stop = next((stop for stop in stops if is_span(sentences[first:stop])), first)
             span = tuple(tuple(each.split()) for each in sentences[first:stop])
-            removed.update(range(first, stop) if span in seen else ())
+            removed.update(range(bounds[first], bounds[stop]) if span in seen else ())
             seen.add(span)
-        cleaned.append("".join(each for place, each in enumerate(sentences) if place not in removed))
+        for first in range(len(words) - shape.passage_words + 1):
+            window = tuple(map(str.strip, words[first : first + shape.passage_words]))
+            removed.update(range(first, first + shape.passage_words) if window in seen else ())
+            seen.add(window)
+        cleaned.append("".join(each for place, each in enumerate(words) if place not in removed))
     return cleaned
 
 
@@ -71,6 +78,32 @@ def test_a_long_repeat_is_found_wherever_it_starts_and_stops(spark, length, stop
     assert all(len(removed[n]) >= 24 and removed[n] <= set(passages[n]) for n in range(300, 600))
 
 
+def test_a_repeat_of_over_fifty_words_goes_whole_though_it_holds_no_run_of_sentences(spark):
+    chance = random.Random(2)
+    shapes = [(16, 4, 4, 4, 4, 4, 3, 17), (25, 26), (20, 11, 20), (25, 25)]
+    passages = [" ".join(sentence(chance, words) for words in shape).removesuffix(".") for shape in shapes]
+    texts = [f"Before{n} {passage} after{n}." for n, passage in enumerate(passages * 2)]
+    expected = [*texts[:4], *(f"Before{n} after{n}." for n in (4, 5, 6)), texts[7]]
+    assert rows_of(remove_repeated_spans(documents(spark, texts)), "doc_id", "text") == list(enumerate(expected))
+
+
+@pytest.mark.parametrize(("passage_words", "block"), [(51, 500_000), (51, 1), (7, 40)])
+def test_overlapping_and_periodic_excerpts_equal_brute_force(spark, monkeypatch, passage_words, block):
+    chance = random.Random(3)
+    sources = [[word(chance) for _ in range(period)] * (3_000 // period) for period in (1, 3, 20, 300, 3_000, 3_000)]
+
+    def excerpt() -> list[str]:
+        return chance.choice(sources)[chance.randrange(3_000) :][: chance.randint(1, 130)]
+
+    texts = [" ".join(excerpt() + excerpt()) for _ in range(100)]
+    texts += texts[:10]
+    windows_only = SpanShape(min_words=999, enough_words=999, passage_words=passage_words)
+    monkeypatch.setattr(sentence_spans, "_SPANS_PER_BLOCK", block)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        cleaned = rows_of(remove_repeated_spans(documents(spark, texts), windows_only), "doc_id", "text")
+    assert cleaned == list(enumerate(brute_force([[text] for text in texts], windows_only)))
+
+
 def test_a_shared_passage_stays_only_in_its_first_document(spark):
     passage, notice = prose(0, 5), "Thank you. Come again. Good bye."
     texts = [f"{prose(n)} {passage} {prose(100 + n)}\n{notice}" for n in (1, 2, 3)]
