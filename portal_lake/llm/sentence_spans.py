@@ -32,8 +32,8 @@ _SPANS_PER_BLOCK = 500_000
 class SpanShape:
     """A span starts at every sentence and takes ``sentences`` of them.
 
-    Short sentences recur by chance, so a span takes more until it has ``min_words``. Long ones do not, so it
-    takes no more once it has ``enough_words``. Where the text ends too early, there is no span.
+    Short sentences recur by chance, so a span takes more until it has ``min_words``. Long ones do not, so fewer
+    are a span as well once they have ``enough_words``. Where the text ends too early, there is no span.
 
     A sentence of more than ``max_sentence_words``, as in a transcript or a list of keywords, counts as several, cut
     at places that its words decide.
@@ -160,9 +160,12 @@ def _hash_spans(shape: SpanShape, chunk: pa.RecordBatch) -> Columns:
     sentences = Sentences.of(chunk["text"], shape.max_sentence_words)
     bounds, rows = sentences.word_bounds, sentences.rows
     shortest, longest = (np.searchsorted(bounds, bounds[:-1] + size) for size in (shape.min_words, shape.enough_words))
-    stops = np.clip(np.arange(len(rows)) + shape.sentences, shortest, longest)
-    firsts = np.flatnonzero(stops <= np.searchsorted(rows, rows, "right"))
-    stops = stops[firsts]
+    full = np.maximum(np.arange(len(rows)) + shape.sentences, shortest)
+    early, text_ends = np.minimum(full, longest), np.searchsorted(rows, rows, "right")
+    with_early, with_full = np.flatnonzero(early <= text_ends), np.flatnonzero((early < full) & (full <= text_ends))
+    # The windows of words already cover a repeated span that is as long as they are.
+    with_full = with_full[bounds[full[with_full]] - bounds[with_full] < shape.passage_words]
+    firsts, stops = np.append(with_early, with_full), np.append(early[with_early], full[with_full])
     digests = _digests(sentences.words, bounds[firsts], bounds[stops])
     return _span_columns(chunk, digests, rows[firsts], sentences.starts[firsts], sentences.stops[stops - 1])
 

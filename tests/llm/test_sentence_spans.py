@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import accumulate
+from itertools import accumulate, product
 
 import pyarrow as pa
 import pytest
@@ -22,17 +22,21 @@ def parts(text: str, shape: SpanShape = SpanShape()) -> list[str]:
 
 
 def brute_force(docs: list[list[str]], shape: SpanShape) -> list[str]:
+    def is_full(run: list[str]) -> bool:
+        return len(" ".join(run).split()) >= shape.min_words and len(run) >= shape.sentences
+
     def is_span(run: list[str]) -> bool:
-        words = len(" ".join(run).split())
-        return words >= shape.enough_words or (words >= shape.min_words and len(run) >= shape.sentences)
+        return len(" ".join(run).split()) >= shape.enough_words or is_full(run)
 
     seen, cleaned = set(), []
     for sentences in docs:
         removed, words = set(), re.findall(r"\S+\s*", "".join(sentences))
         bounds = [0, *accumulate(len(each.split()) for each in sentences)]
-        for first in range(len(sentences)):
+        runs = set()
+        for first, suffices in product(range(len(sentences)), (is_span, is_full)):
             stops = range(first + 1, len(sentences) + 1)
-            stop = next((stop for stop in stops if is_span(sentences[first:stop])), first)
+            runs.add((first, next((stop for stop in stops if suffices(sentences[first:stop])), first)))
+        for first, stop in sorted(runs):
             span = tuple(tuple(each.split()) for each in sentences[first:stop])
             removed.update(range(bounds[first], bounds[stop]) if span in seen else ())
             seen.add(span)
@@ -104,6 +108,14 @@ def test_overlapping_and_periodic_excerpts_equal_brute_force(spark, monkeypatch,
     assert cleaned == list(enumerate(brute_force([[text] for text in texts], windows_only)))
 
 
+def test_three_repeated_sentences_all_go_though_fewer_have_enough_words(spark):
+    chance = random.Random(4)
+    runs = [" ".join(sentence(chance, words) for words in shape) for shape in [(26, 7, 17), (30, 4, 5), (26, 7, 21)]]
+    texts = [f"Before{n}. {run} After{n}." for n, run in enumerate(runs * 2)]
+    expected = [*texts[:3], *(f"Before{n}. After{n}." for n in (3, 4, 5))]
+    assert rows_of(remove_repeated_spans(documents(spark, texts)), "doc_id", "text") == list(enumerate(expected))
+
+
 def test_a_shared_passage_stays_only_in_its_first_document(spark):
     passage, notice = prose(0, 5), "Thank you. Come again. Good bye."
     texts = [f"{prose(n)} {passage} {prose(100 + n)}\n{notice}" for n in (1, 2, 3)]
