@@ -28,7 +28,8 @@ from portal_lake.sources.table_writer import write_table
 from portal_lake.workspace import fresh_location, scratch_scope
 
 # The earlier stages have removed repetition, so the sources are evened out by thinning the large ones.
-MIXING_GOAL = MixingGoal(budget=0.8, max_epochs=1.0)
+# No more is dropped than the weights call for, and at most a fifth.
+MIXING_GOAL = MixingGoal(budget=1.0, max_epochs=1.0, min_budget=0.8)
 
 logger = logging.getLogger(__name__)
 

@@ -27,15 +27,25 @@ class MixingGoal:
 
     Sources are evened out until the entropy of the weights is ``entropy`` times the most that it can be, but not
     so far that a source would be read more than ``max_epochs`` times. Shares that are more even stay as they are.
+
+    With ``min_budget`` the mixture shrinks, at most to that size, before it gives up evenness. It is then the largest
+    up to ``budget`` that the weights allow within ``max_epochs``.
     """
 
     budget: float = 1.0
     entropy: float = 0.999
     max_epochs: float = 2.0
+    min_budget: float | None = None
 
     def __post_init__(self):
         if not (0 < self.budget <= self.max_epochs < math.inf and 0 <= self.entropy <= 1):
             raise ValueError("0 < budget <= max_epochs and 0 <= entropy <= 1 must hold")
+        if not 0 < self.least_budget <= self.budget:
+            raise ValueError("0 < min_budget <= budget must hold")
+
+    @property
+    def least_budget(self) -> float:
+        return self.budget if self.min_budget is None else self.min_budget
 
 
 @dataclass(frozen=True)
@@ -153,7 +163,7 @@ def _acceptable(sources: DataFrame, exponents: Column, goal: MixingGoal) -> Data
     size, exponent = F.col("source_tokens"), F.col("exponent")
     total = F.sum(size**exponent)
     entropy = F.log(total) - exponent * F.sum(size**exponent * F.log(size)) / total
-    most_epochs = goal.budget * F.sum(size) * F.min(size) ** (exponent - 1) / total
+    most_epochs = goal.least_budget * F.sum(size) * F.min(size) ** (exponent - 1) / total
     is_uneven_enough = entropy <= goal.entropy * F.log(F.count("*")) + _ROUNDING
     is_acceptable = is_uneven_enough & (most_epochs <= goal.max_epochs + _ROUNDING)
     tried = sources.select(size, F.explode(exponents).alias("exponent"))
@@ -162,10 +172,14 @@ def _acceptable(sources: DataFrame, exponents: Column, goal: MixingGoal) -> Data
 
 def _with_budgets(sources: DataFrame, exponent: float, goal: MixingGoal) -> DataFrame:
     size = F.col("source_tokens")
-    [(corpus_tokens, total)] = sources.agg(F.sum(size), F.sum(size**exponent)).fillna(1).collect()
+    [(corpus_tokens, least, total)] = sources.agg(F.sum(size), F.min(size), F.sum(size**exponent)).fillna(1).collect()
     # Rounded, so that the order in which a sum was added up does not show.
-    weight = size**exponent / float(f"{total:.12g}")
-    budget = F.least(F.round(weight * goal.budget * corpus_tokens), F.floor(size * goal.max_epochs))
+    total = float(f"{total:.12g}")
+    weight = size**exponent / total
+    # The smallest source is read most often, so it is the first to run out.
+    affordable = goal.max_epochs * total * least ** (1 - exponent) / corpus_tokens
+    multiple = min(max(affordable, goal.least_budget), goal.budget)
+    budget = F.least(F.round(weight * multiple * corpus_tokens), F.floor(size * goal.max_epochs))
     return sources.withColumns({"weight": weight, "budget_tokens": budget.cast("bigint")})
 
 

@@ -58,6 +58,13 @@ def test_mixing_thins_the_large_source_and_repeats_nothing(spark):
     assert rows_of(counts) == [("large", 700, 700), ("small", 100, 100)]
 
 
+@pytest.mark.parametrize(("sizes", "kept"), [([100], [100]), ([100, 100], [100, 100]), ([100, 130], [100, 108])])
+def test_mixing_drops_no_more_than_evenness_needs(spark, sizes, kept):
+    sources = [f"s{number}" for number, size in enumerate(sizes) for _ in range(size)]
+    mixed = STAGES["source_mixing"](spark, corpus(spark, [(n, "word", name) for n, name in enumerate(sources)]), "")
+    assert [count for _, count in rows_of(mixed.groupBy("source").count())] == kept
+
+
 def test_the_whole_pipeline_packs_clean_documents_and_no_junk(spark, data_root, tmp_path, monkeypatch):
     data_dir = data_root / "sf0.01"
     packed = corpus_pipeline.run(spark, str(data_dir), str(tmp_path))
