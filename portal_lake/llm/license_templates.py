@@ -6,7 +6,10 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A ``wording`` of a licence. A match must contain all ``key_words``, which tell it from similar wordings."""
+    """A ``wording`` of a licence. A match must contain all ``key_words``, which tell it from similar wordings.
+
+    A long wording that resembles no other needs none.
+    """
 
     license: str
     category: str
@@ -74,9 +77,10 @@ _GNU_GRANT = """
     later version."""
 
 # SPDX identifier: the key words and the published text of the paragraph that grants the licence.
+# Key words only tell a grant from its siblings, its other versions or a plain dedication; coverage decides the rest.
 _GRANTS = {
     "MIT": (
-        "sublicense hereby",
+        "",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
         documentation files (the "Software"), to deal in the Software without restriction, including without
         limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
@@ -84,14 +88,14 @@ _GRANTS = {
         conditions""",
     ),
     "ISC": (
-        "hereby fee",
+        "",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     ),
-    "BSD-2-Clause": ("redistribution reproduce", _BSD_GRANT),
-    "BSD-3-Clause": ("redistribution endorse", _BSD_GRANT + _BSD_THIRD_CLAUSE),
+    "BSD-2-Clause": ("", _BSD_GRANT),
+    "BSD-3-Clause": ("endorse", _BSD_GRANT + _BSD_THIRD_CLAUSE),
     "Apache-2.0": (
-        "apache compliance",
+        "apache",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at""",
     ),
@@ -100,11 +104,11 @@ _GRANTS = {
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
         was not distributed with this file, You can obtain one at""",
     ),
-    "GPL-2.0": ("gnu 2", _GNU_GRANT.format("General", "2")),
-    "GPL-3.0": ("gnu 3", _GNU_GRANT.format("General", "3")),
-    "LGPL-2.1": ("gnu lesser 2.1", _GNU_GRANT.format("Lesser General", "2.1")),
-    "LGPL-3.0": ("gnu lesser 3", _GNU_GRANT.format("Lesser General", "3")),
-    "AGPL-3.0": ("gnu affero 3", _GNU_GRANT.format("Affero General", "3")),
+    "GPL-2.0": ("2", _GNU_GRANT.format("General", "2")),
+    "GPL-3.0": ("3", _GNU_GRANT.format("General", "3")),
+    "LGPL-2.1": ("lesser 2.1", _GNU_GRANT.format("Lesser General", "2.1")),
+    "LGPL-3.0": ("lesser 3", _GNU_GRANT.format("Lesser General", "3")),
+    "AGPL-3.0": ("affero 3", _GNU_GRANT.format("Affero General", "3")),
     "Unlicense": ("unencumbered", "This is free and unencumbered software released into the public domain."),
 }
 

@@ -1,12 +1,11 @@
 """Find licence texts and notices in documents by patience alignment with templates."""
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import product
-from operator import and_
+from operator import and_, or_
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -41,8 +40,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     """
     patterns = [_Pattern.of(template) for template in (default_templates() if templates is None else templates)]
     lowered = docs.select(doc_id(), whole_text()).select("*", once(F.lower("text")).alias("lowered"))
-    screened = lowered.select("doc_id", "text", once(_possible(patterns, F.col("lowered"))).alias("possible"))
-    # Python sees only the texts that contain all key words of some template.
+    possible = _possible(patterns, F.col("lowered"), min_coverage)
+    screened = lowered.select("doc_id", "text", once(possible).alias("possible"))
+    # Python sees only the texts that some template may match.
     texts = screened.withColumn("text", F.when(F.size("possible") > 0, F.col("text")).otherwise(""))
     found = map_texts(texts, partial(_scan, patterns, min_coverage), f"doc_id bigint, matches {_MATCHES}")
     best = F.get("matches", 0)
@@ -70,15 +70,29 @@ class _Pattern:
     @classmethod
     def of(cls, template: Template) -> "_Pattern":
         words, key_words = (list(map(_plain, _WORD.findall(text))) for text in (template.wording, template.key_words))
-        if not key_words or not set(key_words) <= set(words):
-            raise ValueError(f"a template of {template.license} needs key words that occur in its wording")
+        if not words or not set(key_words) <= set(words):
+            raise ValueError(f"a template of {template.license} needs a wording in which its key words occur")
         return cls(template, words, key_words)
 
+    def witnesses(self, min_coverage: float, frequency: Callable[[str], int] = lambda word: 0) -> list[str]:
+        """The least frequent words, long ones first, and so many that no match can lack them all."""
+        counts, chosen, others = Counter(self.words), [], len(self.words)
+        for word in sorted(counts, key=lambda word: (frequency(word), -len(word))):
+            chosen.append(word)
+            others -= counts[word]
+            if others / len(self.words) < min_coverage:
+                break
+        return chosen
+
     def matches(self, words: list[str], places: dict[str, list[int]], min_coverage: float) -> Iterator[_Match]:
-        """Align the template outwards from each occurrence of the key word that the text has least of."""
-        pivot = min(self.key_words, key=lambda word: len(places[word]))
-        joints = [joint for joint, word in enumerate(self.words) if word == pivot]
-        for place, joint in product(places[pivot], joints):
+        """Align the template outwards from each occurrence of the text's rarest key word, or else of any witness."""
+
+        def frequency(word: str) -> int:
+            return len(places[word])
+
+        pivots = [min(self.key_words, key=frequency)] if self.key_words else self.witnesses(min_coverage, frequency)
+        starts = ((place, joint) for joint, word in enumerate(self.words) if word in pivots for place in places[word])
+        for place, joint in starts:
             head, tail = self.words[:joint][::-1], self.words[joint + 1 :]
             before = align(words[max(place - _reach(head), 0) : place][::-1], head)
             after = align(words[place + 1 : place + 1 + _reach(tail)], tail)
@@ -98,12 +112,17 @@ def _plain(word: str) -> str:
     return _SPELLINGS.get(word, word)
 
 
-def _possible(patterns: Sequence[_Pattern], lowered: Column) -> Column:
-    """The numbers of the patterns whose key words all occur in the text, if only inside other words."""
+def _possible(patterns: Sequence[_Pattern], lowered: Column, min_coverage: float) -> Column:
+    """The numbers of the patterns of which the text has all key words and a witness, if only inside other words."""
+
+    def occurs(word: str) -> Column:
+        spellings = [word, *(other for other, plain in _SPELLINGS.items() if plain == word)]
+        return reduce(or_, map(lowered.contains, spellings))
 
     def may_match(pattern: _Pattern) -> Column:
-        spelled_one_way = (word for word in pattern.key_words if word not in _SPELLINGS.values())
-        return reduce(and_, map(lowered.contains, spelled_one_way), F.lit(True))
+        witnesses = pattern.witnesses(min_coverage)
+        has_witness = [reduce(or_, map(occurs, witnesses))] if set(witnesses).isdisjoint(pattern.key_words) else []
+        return reduce(and_, [*map(occurs, pattern.key_words), *has_witness])
 
     numbers = F.array(*(F.when(may_match(pattern), number) for number, pattern in enumerate(patterns)))
     return F.array_except(numbers.cast("array<int>"), F.array(F.lit(None).cast("int")))

@@ -66,6 +66,34 @@ def test_notices_are_found_in_other_words_with_their_places(spark):
     ]
 
 
+def test_a_long_grant_is_found_without_any_one_of_its_rare_words(spark):
+    # The altered grants are made up for the test.
+    edits = [
+        ("MIT", "sublicense", "sub license"),
+        ("MIT", "sublicense", "sub-license"),
+        ("MIT", "hereby", ""),
+        ("ISC", "fee", "charge"),
+        ("BSD-2-Clause", "reproduce", "include"),
+        ("BSD-3-Clause", "Redistribution and", "Re-distribution and"),
+        ("Apache-2.0", "compliance", "accordance"),
+        ("GPL-3.0", "terms of the GNU", "terms of the"),
+    ]
+    grants = [
+        next(own.wording for own in default_templates() if own.license == name and old in own.wording).replace(old, new)
+        for name, old, new in edits
+    ]
+    found = scan_licenses(documents(spark, (f"{prose(1)}\n{grant}\n{prose(2)}" for grant in grants)))
+    assert rows_of(found.selectExpr("doc_id", "matches.license", "coverage BETWEEN 0.95 AND 0.999")) == [
+        (number, [name], True) for number, (name, _, _) in enumerate(edits)
+    ]
+
+
+def test_a_template_without_key_words_is_found_by_its_shortest_words_alone(spark):
+    template = Template("Counting", "permissive", "one two three four five six seven eight nine ten", "")
+    found = scan_licenses(documents(spark, ["one two four five six nine ten", "one two five six nine ten"]), [template])
+    assert rows_of(found, "doc_id", "coverage") == [(0, 0.7), (1, 0.0)]
+
+
 def test_scattered_words_and_other_versions_are_no_match(spark):
     texts = [
         f"All seats are taken. {prose(1)} Human rights matter. {prose(2)} A table was reserved.",
