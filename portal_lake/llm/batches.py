@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from portal_lake.settings import MIB, SHUFFLE_PARTITIONS, Setting
+from portal_lake.settings import MIB, SHUFFLE_PARTITIONS
+from portal_lake.sources.tasks import map_batches
 
 # Small enough for the arrays made from a chunk to stay in the cache of a core.
 CHUNK_BYTES = MIB
-_BATCH_BYTES = Setting("spark.sql.execution.arrow.maxBytesPerBatch", 3 * MIB)
 
 Columns = dict[str, pa.Array | np.ndarray | Sequence]
 Step = Callable[[pa.RecordBatch], Columns]
@@ -37,23 +37,6 @@ def map_groups(rows: DataFrame, keys: Sequence[str], step: Step, schema: str) ->
     return _map_chunks(rows.sortWithinPartitions(*keys), lambda batches: _whole_groups(batches, keys), step, schema)
 
 
-def map_batches(
-    rows: DataFrame, apply: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
-) -> DataFrame:
-    """``mapInArrow`` with little memory outside the JVM's heap, where executors are given little.
-
-    Unless the session has its own limit on the bytes of an Arrow batch, this sets one.
-    """
-    conf = rows.sparkSession.conf
-    conf.set(_BATCH_BYTES.key, conf.get(_BATCH_BYTES.key, str(_BATCH_BYTES.default)))
-
-    def apply_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from apply(batches)
-        pa.default_memory_pool().release_unused()
-
-    return rows.mapInArrow(apply_and_release, schema)
-
-
 def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         starts = offsets(pc.binary_length(batch["text"]).to_numpy())[:-1]

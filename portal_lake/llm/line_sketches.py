@@ -11,8 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portal_lake.llm.batches import Columns, map_batches, map_texts, offsets, ranges, run_bounds, text_chunks
+from portal_lake.llm.batches import Columns, map_texts, offsets, ranges, run_bounds, text_chunks
 from portal_lake.llm.words import Words, hashed_words, hashes
+from portal_lake.sources.tasks import map_batches
 
 # Words are counted in this many hashed cells, so the table that tasks receive has 1 MiB for any vocabulary.
 _RARITY_CELLS = 1 << 20

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from portal_lake.functions.evaluation import let
-from portal_lake.llm.batches import Columns, Step, map_batches, ranges, run_bounds, text_chunks
+from portal_lake.llm.batches import Columns, Step, ranges, run_bounds, text_chunks
 from portal_lake.llm.columns import brought_back, doc_id, set_aside, whole_text
 from portal_lake.llm.cuts import remainders, with_cuts
 from portal_lake.llm.sentences import PlacedWords, Sentences
 from portal_lake.llm.stretches import stretches
 from portal_lake.operators.joins import Lookup
+from portal_lake.sources.tasks import map_batches
 from portal_lake.workspace import materialize
 
 _DIGEST = ("digest_high", "digest_low")

@@ -28,4 +28,7 @@ MATCHES_PER_TILE = Setting("spark.portal_lake.matchesPerTile", 250_000)
 # The bytes of files that one task reads.
 BYTES_PER_TASK = Setting("spark.portal_lake.bytesPerTask", 512 * MIB)
 
+# The bytes that pass between the JVM and Python at a time. A task's Python holds several copies of them.
+BATCH_BYTES = Setting("spark.sql.execution.arrow.maxBytesPerBatch", 3 * MIB)
+
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

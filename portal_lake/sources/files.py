@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from portal_lake.operators.joins import Lookup
-from portal_lake.settings import BYTES_PER_TASK, MIB
+from portal_lake.settings import BATCH_BYTES, BYTES_PER_TASK
 from portal_lake.sources.folder import Folder
-from portal_lake.sources.tasks import execute, flat_map, for_each, one_row, spread
+from portal_lake.sources.tasks import batched_by, execute, flat_map, for_each, map_batches, one_row, spread
 from portal_lake.workspace import materialize
 
 # What opening a file costs, in bytes that could be read and converted in the same time.
 _OPEN_COST = 2 * 1024
-_BATCH_BYTES = 16 * MIB
 # A task reads about this many shares, so that chance does not leave one with much more than the others.
 _SHARES_PER_TASK = 4
 # About the most files of one group that a task sorts.
@@ -106,17 +105,14 @@ def read_files(folder: Folder, files: DataFrame, details: Lookup | None = None,
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            start, contents, held = 0, [], 0
-            for key, size in zip(batch["object_key"].to_pylist(), batch["size_bytes"].to_pylist(), strict=True):
-                contents.append(None if size is None else folder.read(key))
-                held += size or 0
-                if held >= _BATCH_BYTES or start + len(contents) == batch.num_rows:
-                    part = batch.slice(start, len(contents))
-                    yield part.append_column("file_bytes", pa.array(contents, pa.binary()))
-                    start, contents, held = start + len(contents), [], 0
+            named = zip(batch["object_key"].to_pylist(), batch["size_bytes"].to_pylist(), strict=True)
+            contents, start = (None if size is None else folder.read(key) for key, size in named), 0
+            for part in batched_by(contents, lambda content: len(content or b""), BATCH_BYTES.default):
+                yield batch.slice(start, len(part)).append_column("file_bytes", pa.array(part, pa.binary()))
+                start += len(part)
 
     listing = share_out(files, "dataset_id", least_bytes, details)
-    return listing.mapInArrow(read, StructType([*listing.schema, StructField("file_bytes", BinaryType())]))
+    return map_batches(listing, read, StructType([*listing.schema, StructField("file_bytes", BinaryType())]))
 
 
 def write_files(folder: Folder, files: DataFrame) -> None:
@@ -142,7 +138,7 @@ def writing(folder: Folder, files: DataFrame) -> DataFrame:
                     folder.write(key, content.as_buffer())
             yield batch.drop_columns("file_bytes")
 
-    return files.mapInArrow(write, files.drop("file_bytes").schema)
+    return map_batches(files, write, files.drop("file_bytes").schema)
 
 
 def move_files(folder: Folder, moves: DataFrame, missing_ok: bool = False) -> None:

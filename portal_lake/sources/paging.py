@@ -28,7 +28,6 @@ _RANGE_COLUMNS = "range_no int, range_start bigint, range_stop bigint, known_row
 _PAGE_COLUMNS = """
     page_offset bigint, page_limit int, http_status int, rows_received int, json_body string,
     csv_rows array<array<string>>"""
-_PAGES_PER_BATCH = 32
 
 
 @dataclass(frozen=True)
@@ -105,7 +104,7 @@ def download_ranges(
     # No two ranges of a dataset wait for the same reader.
     reader = (F.pmod(F.hash(*DATASET_KEY), F.lit(paging.readers)) + F.col("range_no")) % paging.readers
     assigned = ranges.repartitionById(paging.readers, reader)
-    return flat_map(assigned, read, _extended(ranges, _PAGE_COLUMNS), _PAGES_PER_BATCH)
+    return flat_map(assigned, read, _extended(ranges, _PAGE_COLUMNS), lambda page: page["rows_received"] or 1)
 
 
 def download_pages(datasets: DataFrame, client: PortalClient, paging: Paging = DEFAULT_PAGING) -> DataFrame:

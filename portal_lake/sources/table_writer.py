@@ -17,7 +17,7 @@ from portal_lake.settings import MIB
 from portal_lake.sources.files import move_files
 from portal_lake.sources.folder import Folder
 from portal_lake.sources.lake import Lake
-from portal_lake.sources.tasks import runs
+from portal_lake.sources.tasks import map_batches, runs
 from portal_lake.workspace import materialize
 
 # Where data files wait until the job that wrote them has succeeded.
@@ -100,7 +100,7 @@ def write_data_files(
             yield pa.record_batch({"file": pa.array(files, arrow_file_type), "note": pa.nulls(len(files), note_type)})
 
     schema = StructType().add("file", file_type).add("note", chunks.schema["notes"].dataType.elementType)
-    receipts = materialize(chunks.select("table_path", "table_spec", "typed", "notes").mapInArrow(write, schema))
+    receipts = materialize(map_batches(chunks.select("table_path", "table_spec", "typed", "notes"), write, schema))
     return receipts.where("file IS NOT NULL").select("file.*"), receipts.where("note IS NOT NULL").select("note.*")
 
 

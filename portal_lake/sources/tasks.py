@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from itertools import batched, pairwise
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,28 +11,65 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from portal_lake.settings import BATCH_BYTES
+
+_BATCH_ROWS = 2_000
+
 
 def one_row(spark: SparkSession, **values: str | int) -> DataFrame:
     """A single row of constants, with a column per keyword."""
     return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
 
 
+def map_batches(
+    rows: DataFrame, apply: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
+) -> DataFrame:
+    """``mapInArrow`` with little memory outside the JVM's heap, where executors are given little.
+
+    Unless the session has its own limit on the bytes of an Arrow batch, this sets one.
+    """
+    conf = rows.sparkSession.conf
+    conf.set(BATCH_BYTES.key, conf.get(BATCH_BYTES.key, str(BATCH_BYTES.default)))
+
+    def apply_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from apply(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply_and_release, schema)
+
+
+def batched_by[T](items: Iterable[T], weight: Callable[[T], int], limit: int) -> Iterator[list[T]]:
+    """All ``items`` in lists, each of which ends as soon as its weights add up to ``limit``."""
+    batch, held = [], 0
+    for item in items:
+        batch.append(item)
+        held += weight(item)
+        if held >= limit:
+            yield batch
+            batch, held = [], 0
+    if batch:
+        yield batch
+
+
 def flat_map(
     rows: DataFrame,
     action: Callable[[dict], Iterable[dict]],
     schema: str | StructType,
-    batch_rows: int = 2_000,
+    rows_in: Callable[[dict], int] = lambda result: 1,
 ) -> DataFrame:
-    """The rows that ``action`` yields for each row, handed back to Spark as they come."""
+    """The rows that ``action`` yields for each row, handed back to Spark as they come.
+
+    ``rows_in`` tells how many rows of data a result holds, so that large results do not pile up in a batch.
+    """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = (result for batch in batches for row in batch.to_pylist() for result in action(row))
-        for chunk in batched(results, batch_rows):
-            yield pa.RecordBatch.from_pylist(list(chunk), arrow_schema)
+        for chunk in batched_by(results, rows_in, _BATCH_ROWS):
+            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    return rows.mapInArrow(apply, schema)
+    return map_batches(rows, apply, schema)
 
 
 def for_each(rows: DataFrame, action: Callable[[dict], None], at_once: int = 1) -> None:
@@ -53,7 +90,7 @@ def for_each_batch(rows: DataFrame, action: Callable[[list[dict]], None]) -> Non
             action(batch.to_pylist())
         return iter(())
 
-    execute(rows.mapInArrow(apply, "done boolean"))
+    execute(map_batches(rows, apply, "done boolean"))
 
 
 def execute(rows: DataFrame) -> None:
