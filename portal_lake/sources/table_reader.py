@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from portal_lake.settings import BATCH_BYTES
 from portal_lake.sources.files import list_files, share_out
 from portal_lake.sources.lake import Lake
-from portal_lake.sources.tasks import flat_map, spread
+from portal_lake.sources.tasks import flat_map, map_batches, spread
 from portal_lake.workspace import materialize
 
 _DATA_FILE = r"(?s)\A(.*)/([^/._][^/]*)\z"
+_BATCH_ROWS = 16_384
+_READ_BUFFER_BYTES = 64 * 1024
 _FOOTER_SCHEMA = """
     table_path string, file_name string, size_bytes bigint, row_count bigint, group_rows array<bigint>,
     field_names array<string>, spark_types array<string>, null_counts array<bigint>"""
@@ -83,11 +86,20 @@ def scan_values(lake: Lake, table_paths: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (file for batch in batches for file in batch.to_pylist()):
             with folder.open(file["object_key"]) as source:
-                for rows in pq.ParquetFile(source).iter_batches(batch_size=16_384, use_threads=False):
+                for rows in _stored_rows(source):
                     for name, values in zip(rows.schema.names, rows.columns, strict=True):
                         yield _long_form(file["table_path"], name, values, arrow_schema)
 
-    return share_out(data_files(lake, table_paths)).mapInArrow(scan, schema)
+    return map_batches(share_out(data_files(lake, table_paths)), scan, schema)
+
+
+def _stored_rows(source: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+    """All rows of a file, fewer at a time the wider they are. No batch spans row groups."""
+    file = pq.ParquetFile(source, buffer_size=_READ_BUFFER_BYTES, pre_buffer=False)
+    for number in range(file.num_row_groups):
+        group = file.metadata.row_group(number)
+        fitting = group.num_rows * BATCH_BYTES.default // max(group.total_byte_size, 1)
+        yield from file.iter_batches(min(max(fitting, 1), _BATCH_ROWS), [number], use_threads=False)
 
 
 def _null_count(groups: list[pq.RowGroupMetaData], column: int) -> int | None:

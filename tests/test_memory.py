@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,9 @@ from portal_lake.settings import BATCH_BYTES, MIB
 from portal_lake.sources.files import read_files, writing
 from portal_lake.sources.paging import Paging, download_ranges, plan_ranges
 from portal_lake.sources.portal import PortalClient, Response
-from tests.helpers import PORTAL, configured, frame, put_files
+from portal_lake.sources.table_reader import scan_values
+from portal_lake.sources.tasks import one_row
+from tests.helpers import PORTAL, configured, frame, put_files, rows_of
 
 
 @pytest.fixture
@@ -61,3 +64,12 @@ def test_files_are_read_a_few_at_a_time(spark, lake, batches):
     read = read_files(lake.folder, files, least_bytes=64 * MIB).select("object_key", "file_bytes")
     assert dict(read.collect()) == {**stored, "stage/d/15-none": None}
     assert max(batches()) < 4 * MIB
+
+
+def test_wide_rows_of_a_table_are_scanned_a_few_at_a_time(spark, lake, batches):
+    texts = [f"{number:010000d}" for number in range(2_000)]
+    with lake.folder.create("table/part-0.parquet") as sink:
+        pq.write_table(pa.table({"s": texts}), sink, row_group_size=900)
+    values = scan_values(lake, one_row(spark, table_path="table"))
+    assert rows_of(values, "text_value") == [(text,) for text in texts]
+    assert max(batches()) < 4 * MIB
