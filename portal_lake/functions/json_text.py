@@ -97,7 +97,10 @@ def _keeping_numbers(text: Column, parse: Callable[[Column], Column], restore: C
 
 
 def _restored_numbers(cells: Column) -> Column:
-    return F.transform_values(cells, lambda _, cell: F.regexp_replace(cell, _MARKED_NUMBER, "$1"))
+    def restored(_: Column, cell: Column) -> Column:
+        return F.when(cell.contains(_NUMBER_MARK), F.regexp_replace(cell, _MARKED_NUMBER, "$1")).otherwise(cell)
+
+    return F.transform_values(cells, restored)
 
 
 def _whole_value(text: Column, data_type: str) -> Column:

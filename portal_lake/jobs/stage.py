@@ -53,7 +53,7 @@ def stage_pages(lake: Lake, listed: Lookup, pages: DataFrame) -> Staged:
 def draft_pages(draft: Draft, pages: DataFrame, **measures: Column) -> DataFrame:
     """:func:`write_pages` to loose files in ``draft``."""
     logger.info("Staging pages in %s", draft.folder.root)
-    return write_pages(draft.lake.folder, pages, _loose_key(draft, F.col("page_offset")), **measures)
+    return write_pages(draft.lake.folder, pages, F.concat_ws("/", *PAGE_KEY), draft.prefix + LOOSE_FOLDER, **measures)
 
 
 def commit_stage(draft: Draft, listed: Lookup, ledger: DataFrame) -> Staged:
@@ -81,12 +81,14 @@ def stage_ledger(lake: Lake) -> SnapshotTable:
     return SnapshotTable(lake, "stage_ledger", "dataset_id string, object_key string, size_bytes bigint")
 
 
-def write_pages(folder: Folder, pages: DataFrame, object_key: Column, **measures: Column) -> DataFrame:
+def write_pages(
+    folder: Folder, pages: DataFrame, object_key: Column, aside: str | None = None, **measures: Column
+) -> DataFrame:
     """Write each page that has data rows as a CSV file, and return a ledger line for every page.
 
     A line has the page's own columns without its content, ``object_key``, ``size_bytes`` and
     ``row_count``, which is null for an unreadable page. ``measures`` are further columns, which may use the
-    page's header and rows as ``grid``.
+    page's header and rows as ``grid``. For ``aside``, see :func:`~portal_lake.sources.files.write_and_list`.
     """
     grid, row_count = F.col("grid"), F.col("row_count")
     files = (
@@ -96,7 +98,7 @@ def write_pages(folder: Folder, pages: DataFrame, object_key: Column, **measures
         .withColumn("file_bytes", F.when(row_count > 0, csv_document(grid).cast("binary")))
         .drop("grid", "fields", "json_body", "csv_rows")
     )
-    return storage.write_and_list(folder, files)
+    return storage.write_and_list(folder, files, aside)
 
 
 def complete_downloads(listed: Lookup, ledger: DataFrame) -> DataFrame:

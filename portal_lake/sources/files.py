@@ -5,6 +5,7 @@ with ``_`` or ``.``, and choose the names of what they write. A stage has a file
 that matter, so here a listing is a DataFrame and tasks open the files.
 """
 
+import uuid
 from collections.abc import Iterator
 from datetime import UTC
 from math import ceil
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from portal_lake.operators.joins import Lookup
-from portal_lake.settings import BATCH_BYTES, BYTES_PER_TASK
+from portal_lake.settings import BATCH_BYTES, BYTES_PER_TASK, MIB
 from portal_lake.sources.folder import Folder
 from portal_lake.sources.tasks import batched_by, execute, flat_map, for_each, map_batches, one_row, spread
 from portal_lake.workspace import materialize
@@ -25,6 +26,9 @@ from portal_lake.workspace import materialize
 _OPEN_COST = 2 * 1024
 # A task reads about this many shares, so that chance does not leave one with much more than the others.
 _SHARES_PER_TASK = 4
+# Much input is cut finer still, as long as a share is worth a data file of its own.
+_FINE_SHARES_PER_TASK = 16
+_FINE_SHARE_BYTES = 2 * MIB
 # About the most files of one group that a task sorts.
 _FILES_PER_SORT = 100_000
 # On an object store a move is a request that mostly waits, so a task keeps several open.
@@ -87,8 +91,11 @@ def share_out(
     """
     spark, own_group = files.sparkSession, F.col(group) if group else F.lit("")
     total = files.agg(F.sum(reading_cost())).first()[0] or 1
-    tasks = max(ceil(total / BYTES_PER_TASK.of(spark)), spark.sparkContext.defaultParallelism)
-    shares = F.greatest(F.floor(F.col("group_cost") / max(total / tasks / _SHARES_PER_TASK, least_bytes)), F.lit(1))
+    # Whole waves of tasks, so that the last leaves no core idle.
+    cores = spark.sparkContext.defaultParallelism
+    tasks = ceil(total / BYTES_PER_TASK.of(spark) / cores) * cores
+    share_bytes = min(total / tasks / _SHARES_PER_TASK, max(total / tasks / _FINE_SHARES_PER_TASK, _FINE_SHARE_BYTES))
+    shares = F.greatest(F.floor(F.col("group_cost") / max(share_bytes, least_bytes)), F.lit(1))
     share = F.coalesce(F.floor(F.col("cost_before") / F.col("group_cost") * shares), F.lit(0))
     weighed = files if "cost_before" in files.columns else _with_costs(files.withColumn("_group", own_group))
     dealt = (details.attach(weighed, count_in=files) if details else weighed).repartitionById(
@@ -111,8 +118,12 @@ def read_files(folder: Folder, files: DataFrame, details: Lookup | None = None,
                 yield batch.slice(start, len(part)).append_column("file_bytes", pa.array(part, pa.binary()))
                 start += len(part)
 
-    listing = share_out(files, "dataset_id", least_bytes, details)
-    return map_batches(listing, read, StructType([*listing.schema, StructField("file_bytes", BinaryType())]))
+    # Details can outweigh a small file. Broadcast ones are joined last, which spares them the shuffle and Python.
+    joins_last = details is not None and details.is_small
+    listing = share_out(files, "dataset_id", least_bytes, None if joins_last else details)
+    listing = details.attach(listing, "semi") if joins_last else listing
+    contents = map_batches(listing, read, StructType([*listing.schema, StructField("file_bytes", BinaryType())]))
+    return details.attach(contents) if joins_last else contents
 
 
 def write_files(folder: Folder, files: DataFrame) -> None:
@@ -123,9 +134,14 @@ def write_files(folder: Folder, files: DataFrame) -> None:
     execute(writing(folder, files))
 
 
-def write_and_list(folder: Folder, files: DataFrame) -> DataFrame:
-    """:func:`write_files`, returning the rows with ``size_bytes`` in the place of ``file_bytes``."""
-    return materialize(writing(folder, files.withColumn("size_bytes", F.octet_length("file_bytes").cast("bigint"))))
+def write_and_list(folder: Folder, files: DataFrame, aside: str | None = None) -> DataFrame:
+    """:func:`write_files`, returning the rows with ``size_bytes`` in the place of ``file_bytes``.
+
+    With ``aside``, each task attempt writes into a folder of its own under that key, and ``object_key`` tells where.
+    Nobody learns of the files of a failed attempt, so none needs a temporary name and a rename.
+    """
+    measured = files.withColumn("size_bytes", F.octet_length("file_bytes").cast("bigint"))
+    return materialize(writing(folder, measured) if aside is None else _writing_aside(folder, measured, aside))
 
 
 def writing(folder: Folder, files: DataFrame) -> DataFrame:
@@ -151,6 +167,21 @@ def move_files(folder: Folder, moves: DataFrame, missing_ok: bool = False) -> No
     for_each(spread(moves.toDF("source", "target")), move, 1 if folder.renames_folders else _OPEN_MOVES)
 
 
+def _writing_aside(folder: Folder, files: DataFrame, aside: str) -> DataFrame:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        attempt = f"{aside}/{uuid.uuid4().hex}"
+        for batch in batches:
+            keys = [f"{attempt}/{key}" for key in batch["object_key"].to_pylist()]
+            for key, content in zip(keys, batch["file_bytes"], strict=True):
+                if content.is_valid:
+                    with folder.create(key) as file:
+                        file.write(content.as_buffer())
+            place = batch.schema.get_field_index("object_key")
+            yield batch.set_column(place, batch.field(place), pa.array(keys, pa.string())).drop_columns("file_bytes")
+
+    return map_batches(files, write, files.drop("file_bytes").schema)
+
+
 def _with_costs(files: DataFrame) -> DataFrame:
     cost = reading_cost()
     groups = files.groupBy("_group").agg(F.sum(cost).alias("group_cost"), F.count("*").alias("_files"))

@@ -54,7 +54,7 @@ class Folder:
     def child(self, key: str) -> "Folder":
         return type(self)(self.uri(key), self.s3_options)
 
-    @property
+    @cached_property
     def renames_folders(self) -> bool:
         """Whether a rename is one atomic step. Object stores copy file by file instead."""
         return _URI.fullmatch(self.root)["scheme"] in _SCHEMES_WITH_FOLDERS
@@ -122,6 +122,10 @@ class Folder:
 
     def move(self, source: str, target: str) -> None:
         """Move a file or folder. A move that an earlier attempt has made counts as done."""
+        # Making the target's folder locks its parent, and all but the first of many moves find it there.
+        with suppress(OSError):
+            self._files.move(_checked(source), _checked(target))
+            return
         self._make_parent(target)
         try:
             self._files.move(_checked(source), _checked(target))
@@ -185,6 +189,6 @@ def _s3_options(spark: SparkSession) -> dict[str, str]:
 
 def _checked(key: str) -> str:
     key = key.rstrip("/")
-    if any(segment in ("", ".", "..") for segment in key.split("/")):
+    if not {"", ".", ".."}.isdisjoint(key.split("/")):
         raise ValueError(f"{key!r} does not name a place inside the folder")
     return key
