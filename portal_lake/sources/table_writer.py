@@ -211,11 +211,14 @@ class _DataFile:
 
 
 def _table(typed: dict[str, pa.Array], spec: dict) -> pa.Table:
-    """Cut values that come row after row, in an array per type, into the table's columns."""
+    """Cut values that come row after row, in an array per type, into the table's columns.
+
+    The columns are copies. A slice would keep its whole batch, notes and all, alive until its row group is full.
+    """
 
     def of_type(spark_type: str) -> Iterator[pa.Array]:
         values, width = typed[spark_type], spec["types"].count(spark_type)
-        return (values[first::width] for first in range(width))
+        return (values.take(np.arange(first, len(values), width)) for first in range(width))
 
     remaining = {spark_type: of_type(spark_type) for spark_type in typed}
     columns = [next(remaining[spark_type]) for spark_type in spec["types"]]

@@ -7,13 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from portal_lake.jobs.publish import table_targets
+from portal_lake.operators.chunks import file_chunks
 from portal_lake.settings import BATCH_BYTES, MIB
 from portal_lake.sources.files import read_files, writing
 from portal_lake.sources.paging import Paging, download_ranges, plan_ranges
 from portal_lake.sources.portal import PortalClient, Response
 from portal_lake.sources.table_reader import scan_values
+from portal_lake.sources.table_writer import DEFAULT_LAYOUT, _PartitionWriter
 from portal_lake.sources.tasks import one_row
-from tests.helpers import PORTAL, configured, frame, put_files, rows_of
+from tests.helpers import PORTAL, configured, descriptor, frame, listed, put_files, rows_of
 
 
 @pytest.fixture
@@ -73,3 +76,16 @@ def test_wide_rows_of_a_table_are_scanned_a_few_at_a_time(spark, lake, batches):
     values = scan_values(lake, one_row(spark, table_path="table"))
     assert rows_of(values, "text_value") == [(text,) for text in texts]
     assert max(batches()) < 4 * MIB
+
+
+def test_rows_that_wait_for_their_row_group_do_not_keep_their_batches_alive(spark, lake):
+    # Made up for the test: one sound record, and one long bad value that goes to the notes.
+    content = b"n\n1\n" + b"x" * (MIB // 4)
+    files = frame(spark, "dataset_id string, object_key string, file_bytes binary", [("d", "stage/d/a.csv", content)])
+    targets = table_targets(listed(spark, descriptor("d", {"n": "bigint"})))
+    [batch] = file_chunks(targets.attach(files)).toArrow().to_batches()
+    writer, before = _PartitionWriter(lake.folder, DEFAULT_LAYOUT), pa.total_allocated_bytes()
+    for _ in range(40):
+        writer.append(pa.ipc.read_record_batch(batch.serialize(), batch.schema))
+    assert pa.total_allocated_bytes() - before < MIB
+    assert [file["row_count"] for file in writer.close()] == [40]
